@@ -45,7 +45,7 @@ class DeliveryLoader:
         listed = checkpointed(listed)
         steps = checkpointed(_plan_steps(listed))
         days = self.silver.days_of(steps)
-        if not days:
+        if runs and not days:
             log.info("No new deliveries")
             return
 
