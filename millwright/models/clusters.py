@@ -29,7 +29,8 @@ def equipment_clusters(readings: DataFrame, clusters: int = 4) -> DataFrame:
     scaled = [f"({name} - {mean!r}D) / {sd!r}D" if sd else "0D" for name, (mean, sd) in zip(_PROFILE, scales)]
     points = fleet.selectExpr("*", f"array({', '.join(scaled)}) AS point")
 
-    centres = sorted(_centres(points, size, clusters)) if size else [[0.0] * len(_PROFILE)]
+    varies = any(sd for _, sd in scales)
+    centres = sorted(_centres(points, size, clusters)) if varies else [[0.0] * len(_PROFILE)]
     distances = f"array({', '.join(map(_squared_distance, centres))})"
     return points.selectExpr(*fleet.columns, f"int(array_position({distances}, array_min({distances}))) AS cluster_no")
 

@@ -10,6 +10,9 @@ from millwright.sources.workspace import checkpointed
 # Keys rarer than this are left to adaptive execution, which keeps the list of hot keys to 1,000.
 _MIN_HOT_SHARE = 0.001
 
+# Salts are hashed to tasks, so it takes several per task to fill them evenly.
+_SALTS_PER_TASK = 8
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle."""
@@ -21,9 +24,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """Join on equal keys, spreading the ``rows`` of each hot key over all tasks.
 
     One pass over the keys, in fixed memory and without a shuffle of the rows, finds those that
-    could fill half a task or more. Only their ``lookup`` rows are copied to every task. The salt
-    is the input partition that a row came from, so it separates identical rows and is the same
-    when a lost task runs again. The result is that of the plain join.
+    could fill half a task or more. Only their ``lookup`` rows are copied, once per salt. The salt
+    hashes a row with its input partition, so it separates identical rows and is the same when a
+    lost task runs again. The result is that of the plain join. Select the needed columns first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
@@ -33,8 +36,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         raise ValueError(f"The keys {list(keys)} must have the same types on both sides")
     hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], max(0.5 / tasks, _MIN_HOT_SHARE))
     is_hot = f"{key_hash} IN ({', '.join(['NULL', *(f'{key}L' for key in hashes.collect()[0][0])])})"
-    salted = rows.selectExpr("*", f"IF({is_hot}, pmod(spark_partition_id(), {tasks}), 0) AS salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {tasks - 1}, 0))) AS salt")
+    salts = _SALTS_PER_TASK * tasks
+    salted = rows.selectExpr("*", f"IF({is_hot}, pmod(hash(spark_partition_id(), *), {salts}), 0) AS salt")
+    copied = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS salt")
     joined = salted.join(copied, [*keys, "salt"], how)
     return joined.selectExpr(*map(quoted, dict.fromkeys(rows.columns + joined.columns))).drop("salt")
 

@@ -88,19 +88,20 @@ def measure_columns(measures: Sequence[str]) -> list[str]:
     return [f"{MEASURES[measure]} AS {measure}" for measure in measures]
 
 
-def summarize(silver: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Any of the ``MEASURES`` by any keys, sorted by the keys. Null keys form a group and come first."""
-    return totals_by(silver, keys).selectExpr(*map(quoted, keys), *measure_columns(measures)).orderBy(*keys)
+def summarize(silver: DataFrame, keys: Sequence[str], measures: Sequence[str], sort: bool = True) -> DataFrame:
+    """Any of the ``MEASURES`` by any keys. Null keys form a group, which sorts first."""
+    summary = totals_by(silver, keys).selectExpr(*map(quoted, keys), *measure_columns(measures))
+    return summary.orderBy(*keys) if sort else summary
 
 
-def equipment_summary(silver: DataFrame) -> DataFrame:
+def equipment_summary(silver: DataFrame, sort: bool = True) -> DataFrame:
     """Reliability and maintenance measures per piece of equipment and criticality."""
-    return summarize(silver, EQUIPMENT_KEYS, EQUIPMENT_MEASURES)
+    return summarize(silver, EQUIPMENT_KEYS, EQUIPMENT_MEASURES, sort)
 
 
-def failure_summary(silver: DataFrame) -> DataFrame:
+def failure_summary(silver: DataFrame, sort: bool = True) -> DataFrame:
     """Fault and maintenance measures per failure type. The type ``None`` is text, not null."""
-    return summarize(silver, FAILURE_KEYS, FAILURE_MEASURES)
+    return summarize(silver, FAILURE_KEYS, FAILURE_MEASURES, sort)
 
 
 def expose_to_sql(silver: DataFrame, view: str = SILVER_VIEW) -> DataFrame:

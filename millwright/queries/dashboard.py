@@ -9,11 +9,11 @@ from millwright.sources import landing
 
 
 def _equipment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.equipment_summary(landing.readings(spark, data_dir))
+    return summaries.equipment_summary(landing.readings(spark, data_dir), sort=False)
 
 
 def _failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.failure_summary(landing.readings(spark, data_dir))
+    return summaries.failure_summary(landing.readings(spark, data_dir), sort=False)
 
 
 def criticality_slice(spark: SparkSession, data_dir: str, chosen: Sequence[str] = ("High", "Medium")) -> DataFrame:

@@ -82,8 +82,8 @@ def warehouse_gold_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = landing.readings(spark, data_dir).selectExpr(*ADDRESS, *EQUIPMENT_INPUTS)
     corrected = changes.apply_changes(readings, changes.winning_changes(landing.corrections(spark, data_dir)))
     warehouse = WarehouseCopy(spark, scratch_folder(spark))
-    warehouse.sync(equipment_summary(readings))
-    return warehouse.sync(equipment_summary(corrected))
+    warehouse.sync(equipment_summary(readings, sort=False))
+    return warehouse.sync(equipment_summary(corrected, sort=False))
 
 
 def refresh_restart(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from millwright.functions.clock import HOUR, hour_start, interval
 from millwright.functions.sql import named, present, struct_of
-from millwright.operators.summaries import EQUIPMENT_KEYS, EQUIPMENT_MEASURES, measure_columns, totals_by
+from millwright.operators.summaries import EQUIPMENT_KEYS, equipment_summary
 from millwright.record import READINGS_SCHEMA
 from millwright.sources.keyed_table import KeyedTable
 from millwright.sources.sinks import replace_table
@@ -25,8 +25,7 @@ class EquipmentSummary(StreamJob):
         return self.table.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        summary = totals_by(stream, EQUIPMENT_KEYS).selectExpr(*EQUIPMENT_KEYS, *measure_columns(EQUIPMENT_MEASURES))
-        return upserting(summary, self.table)
+        return upserting(equipment_summary(stream, sort=False), self.table)
 
 
 class EquipmentState(StreamJob):

@@ -48,3 +48,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         alike = row == expected_row or all(_same(a, b, tolerance) for a, b in zip(row, expected_row, strict=True))
         assert alike, f"{row} instead of {expected_row} ({len(got)} rows, {len(wanted)} expected)"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
+
+
+def data_files(folder) -> dict[Path, int]:
+    """The data files under a folder, each with the time at which it was written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}

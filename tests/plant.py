@@ -98,6 +98,12 @@ def write_landing(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def land_readings(folder: Path, rows: list[dict]) -> None:
+    """Add one file of readings to a folder."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, READINGS_SCHEMA), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 def _plausible_reading(rng: random.Random) -> dict:
     machine = rng.choice([7, 7, 7, 1, 2, 3, 10, 11, rng.randrange(20, 90)])
     # Times on a three-hour grid make ties, and gaps of exactly 6, 24, 48 and 168 hours, common.
