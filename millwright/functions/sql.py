@@ -16,6 +16,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """Texts as an array literal."""
+    return f"array({', '.join(map(literal, texts))})"
+
+
 def named(formulas: Mapping[str, str] | None = None, /, **more: str) -> list[Column]:
     """One column per formula, named by its key, for ``select`` or ``agg``."""
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in {**(formulas or {}), **more}.items()]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from millwright.functions.csv_text import split_fields, typed
 from millwright.functions.naming import standard_name_of
-from millwright.functions.sql import literal, named, quoted
+from millwright.functions.sql import named, quoted, text_array
 from millwright.record import FIELDS, RECORD_COLUMNS, STANDARD_HEADERS
 
 KEY_COLUMNS = ("sensor_id", "reading_time", "equipment_id")
@@ -30,7 +30,6 @@ def header_report(headers: DataFrame) -> DataFrame:
     Fields bind by position, so a header that is out of place means values in the wrong column.
     Each header is judged within its own row; nothing is shuffled.
     """
-    expected = f"array({', '.join(map(literal, STANDARD_HEADERS))})"
     return (
         headers.selectExpr("file_id", f"{split_fields('line_text')} AS raw_names")
         .selectExpr("*", f"transform(raw_names, raw -> {standard_name_of('raw')}) AS names")
@@ -40,7 +39,7 @@ def header_report(headers: DataFrame) -> DataFrame:
             "place + 1 AS field_no",
             "raw_name",
             "names[place] AS standard_name",
-            f"coalesce(names[place] = get({expected}, place), false) AS in_place",
+            f"coalesce(names[place] = get({text_array(STANDARD_HEADERS)}, place), false) AS in_place",
             "coalesce(array_size(names) - array_size(array_remove(names, names[place])) > 1, false) AS collides",
         )
     )
@@ -56,16 +55,20 @@ def infer_types(text: DataFrame) -> DataFrame:
         f"WHEN {typed('value', _sql_type(name))} IS NOT NULL THEN {sum(_BIT[fit] for fit in fits)}"
         for name, fits in _FITS.items()
     )
+    # No number or date starts with a letter, which spares most text the tests.
+    wordy = "value >= 'A'"
     narrowest = " ".join(f"WHEN bit_and(fits) & {bit} > 0 THEN '{name}'" for name, bit in _BIT.items())
-    width = len(text.columns)
-    by_position = ", ".join(f"{place}, {quoted(column)}" for place, column in enumerate(text.columns, 1))
-    every_position = text.sparkSession.range(1, width + 1, numPartitions=1).selectExpr("int(id)", "string(NULL)")
+    found = (
+        text.selectExpr("posexplode_outer(array(*)) AS (place, value)")
+        .selectExpr("place", f"CASE WHEN value IS NULL THEN NULL WHEN {wordy} THEN 0 {tests} ELSE 0 END AS fits")
+        .groupBy("place")
+        .agg(*named(fits="bit_and(fits)", filled="count(fits)"))
+    )
+    every_place = text.sparkSession.range(len(text.columns), numPartitions=1).selectExpr("int(id)", "NULL", "0")
     return (
-        text.selectExpr(f"stack({width}, {by_position}) AS (field_no, value)")
-        .union(every_position)
-        .selectExpr("field_no", f"CASE WHEN value IS NULL THEN NULL {tests} ELSE 0 END AS fits")
-        .groupBy("field_no")
-        .agg(*named(inferred_type=f"CASE {narrowest} ELSE 'string' END", filled_values="count(fits)"))
+        found.union(every_place)
+        .groupBy(*named(field_no="place + 1"))
+        .agg(*named(inferred_type=f"CASE {narrowest} ELSE 'string' END", filled_values="sum(filled)"))
     )
 
 

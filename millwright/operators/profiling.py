@@ -4,19 +4,21 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from millwright.functions.sql import literal, named, quoted
+from millwright.functions.sql import literal, named, quoted, text_array
+from millwright.operators.skew import for_sketching
 from millwright.record import CATEGORY_COLUMNS, MEASURE_COLUMNS
 
 
 def long_form(rows: DataFrame, fields: Sequence[str], sql_type: str, *keep: str) -> DataFrame:
     """One row per input row and field, as ``field_name`` and ``field_value``, nulls included."""
-    pairs = ", ".join(f"{literal(field)}, CAST({quoted(field)} AS {sql_type})" for field in fields)
-    return rows.selectExpr(*keep, f"stack({len(fields)}, {pairs}) AS (field_name, field_value)")
+    values = ", ".join(f"CAST({quoted(field)} AS {sql_type})" for field in fields)
+    placed = rows.selectExpr(*keep, f"posexplode_outer(array({values})) AS (place, field_value)")
+    return placed.selectExpr(*keep, f"{text_array(fields)}[place] AS field_name", "field_value")
 
 
 def for_every_field(profile: DataFrame, fields: Sequence[str], zeros: Sequence[str]) -> DataFrame:
     """Give each field a row even if the table was empty, with 0 in the ``zeros`` columns."""
-    names = f"explode(array({', '.join(map(literal, fields))})) AS field_name"
+    names = f"explode({text_array(fields)}) AS field_name"
     blanks = profile.sparkSession.range(1, numPartitions=1).selectExpr(names, *(f"0L AS {zero}" for zero in zeros))
     figures = {column: f"max({quoted(column)})" for column in profile.columns if column != "field_name"}
     return profile.unionByName(blanks, allowMissingColumns=True).groupBy("field_name").agg(*named(figures))
@@ -83,7 +85,7 @@ def numeric_summary(rows: DataFrame, fields: Sequence[str] = MEASURE_COLUMNS, ac
             stddev_samp({value}) AS stddev, min({value}) AS min,
             {quartiles}[0] AS p25, {quartiles}[1] AS p50, {quartiles}[2] AS p75, max({value}) AS max)"""
 
-    return rows.selectExpr(f"inline(array({', '.join(map(description, fields))}))")
+    return for_sketching(rows).selectExpr(f"inline(array({', '.join(map(description, fields))}))")
 
 
 def profile_report(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from millwright.operators.csv_checks import KEY_COLUMNS
 from millwright.operators.profiling import for_every_field, long_form
 from millwright.record import ADDRESS, CATEGORY_COLUMNS, NUMERIC_COLUMNS
 
+_SPACES = " \t\N{NO-BREAK SPACE}"
+
 
 class RowRule(NamedTuple):
     """A rule that judges each row alone: it checks rows that meet ``applies`` and rejects those that meet ``fails``."""
@@ -96,3 +98,38 @@ def leakage_screen(
         )
     )
     return for_every_field(screen, fields, ["labelled_rows", "always_trigger_rows"])
+
+
+def label_variants(readings: DataFrame, fields: Sequence[str] = ("equipment_id", *CATEGORY_COLUMNS)) -> DataFrame:
+    """The spellings that differ from a commoner one only by case or outer spaces, no-break spaces included.
+
+    Summaries compare text exactly, so each of these splits a group. The result maps every
+    ``variant`` to its ``usual_spelling``; of equally common spellings, the first in byte order is usual.
+    """
+    counts = long_form(readings, fields, "string").where(present("field_value")).groupBy("field_name", "field_value")
+    alike = f"PARTITION BY field_name, lower(btrim(field_value, {literal(_SPACES)}))"
+    return (
+        counts.count()
+        .selectExpr("*", f"min(struct(-count, field_value, count)) OVER ({alike}) AS usual")
+        .where("field_value != usual.field_value")
+        .selectExpr(
+            "field_name",
+            "field_value AS variant",
+            "count AS variant_rows",
+            "usual.field_value AS usual_spelling",
+            "usual.count AS usual_rows",
+        )
+    )
+
+
+def arrival_completeness(readings: DataFrame) -> DataFrame:
+    """Per day of reading and day of delay: the rows that arrived, and the share of the day complete by then.
+
+    It shows how long daily totals keep changing, and so how far back a load must restate.
+    Readings that arrived before their own day count as not delayed.
+    """
+    delays = named(reading_day="date(reading_time)", days_late="greatest(datediff(date(arrived_at), date(reading_time)), 0)")
+    arrivals = readings.where(present("reading_time")).groupBy(*delays).agg(*named(arrived_rows="count(*)"))
+    day = "PARTITION BY reading_day"
+    share = f"sum(arrived_rows) OVER ({day} ORDER BY days_late) / sum(arrived_rows) OVER ({day})"
+    return arrivals.selectExpr("*", f"{share} AS complete_share")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from millwright.functions.clock import DAY, micros_between
 from millwright.functions.sql import named, present
-from millwright.operators.timeline import intervals
+from millwright.operators.timeline import intervals, state_runs
 from millwright.record import ADDRESS
+from millwright.sources.workspace import checkpointed
 
 
 def reporting_gaps(readings: DataFrame, factor: float = 3, slice_width: timedelta = DAY) -> DataFrame:
@@ -18,9 +19,8 @@ def reporting_gaps(readings: DataFrame, factor: float = 3, slice_width: timedelt
     for six weeks of whole seconds.
     """
     reports = readings.where(present(*ADDRESS)).select(*ADDRESS).distinct()
-    silences = intervals(reports, "sensor_id", slice_width).selectExpr(
-        "*", f"{micros_between('started_at', 'ended_at')} AS micros"
-    )
+    length = f"{micros_between('started_at', 'ended_at')} AS micros"
+    silences = checkpointed(intervals(reports, "sensor_id", slice_width).selectExpr("*", length))
     # The median goes back to each of the sensor's slices, so a busy sensor's join is spread too.
     usual = (
         silences.groupBy("sensor_id")
@@ -38,3 +38,23 @@ def reporting_gaps(readings: DataFrame, factor: float = 3, slice_width: timedelt
             "usual_micros / 1e6 AS usual_seconds",
         )
     )
+
+
+def stuck_sensors(
+    readings: DataFrame, measure: str = "vibration_ms2", min_reports: int = 3, slice_width: timedelta = DAY
+) -> DataFrame:
+    """The periods in which a sensor gave exactly the same value at ``min_reports`` or more times in a row.
+
+    A live signal jitters, so a flat one hints at a frozen sensor. Times without a value are
+    skipped, and a time with two different values ends a period.
+    """
+    reports = (
+        readings.where(present(*ADDRESS, measure))
+        .groupBy(*ADDRESS)
+        .agg(*named(stuck_value=f"IF(min({measure}) = max({measure}), double(min({measure})), NULL)"))
+    )
+    return (
+        state_runs(reports, "sensor_id", "stuck_value", slice_width)
+        .where(f"{present('stuck_value')} AND moments >= {min_reports}")
+        .selectExpr("sensor_id", "started_at", "last_at", "moments AS reports", "stuck_value", "ended_at AS freed_at")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from millwright.functions.numeric import finite_or_null
 from millwright.functions.sql import literal, named, present, quoted
+from millwright.operators.skew import for_sketching
 
 # HyperLogLog with 2 ** 14 registers: 16 KB at most, and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -23,7 +24,7 @@ def field_cardinality(rows: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFr
     estimates = ", ".join(
         f"{literal(name)}, hll_sketch_estimate(hll_sketch_agg({quoted(name)}, {sketch_bits}))" for name in subjects
     )
-    return hashed.selectExpr(f"stack({len(subjects)}, {estimates}) AS (field_name, approx_distinct)")
+    return for_sketching(hashed).selectExpr(f"stack({len(subjects)}, {estimates}) AS (field_name, approx_distinct)")
 
 
 def active_sensors(readings: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -32,7 +33,7 @@ def active_sensors(readings: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataF
     Weeks are unions of the daily sketches, so no reading is looked at twice.
     """
     days = (
-        readings.where(present("sensor_id", "reading_time"))
+        for_sketching(readings.where(present("sensor_id", "reading_time")))
         .groupBy(*named(day="date(reading_time)"))
         .agg(*named(readings="count(*)", sensors=f"hll_sketch_agg(xxhash64(sensor_id), {sketch_bits})"))
     )
@@ -64,5 +65,5 @@ def equipment_quantiles(
         return f"""struct({literal(field)} AS field_name, count({value}) AS value_count,
                           {quantiles}[0] AS p50, {quantiles}[1] AS p95, {quantiles}[2] AS p99)"""
 
-    described = readings.groupBy("equipment_id").agg(*named(fields=f"array({', '.join(map(description, fields))})"))
+    described = for_sketching(readings).groupBy("equipment_id").agg(*named(fields=f"array({', '.join(map(description, fields))})"))
     return described.selectExpr("equipment_id", "inline(fields)").where("value_count > 0")

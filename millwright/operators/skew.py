@@ -13,6 +13,8 @@ _MIN_HOT_SHARE = 0.001
 # Salts are hashed to tasks, so it takes several per task to fill them evenly.
 _SALTS_PER_TASK = 8
 
+_MAX_PARTIAL_SKETCHES = 16_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle."""
@@ -20,6 +22,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in few enough partitions, without a shuffle, that one task can merge a sketch from each."""
+    return rows.coalesce(_MAX_PARTIAL_SKETCHES)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, spreading the ``rows`` of each hot key over all tasks.
 

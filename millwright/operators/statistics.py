@@ -1,17 +1,20 @@
 """How the measures relate to each other and to faults, and how they move over time."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millwright.functions.clock import week_start
-from millwright.functions.covariance import correlation
-from millwright.functions.numeric import finite
+from millwright.functions.numeric import finite, finite_or_null
 from millwright.functions.sql import literal, named, present
 from millwright.operators.profiling import long_form
 from millwright.operators.skew import running_totals, with_range_slices
 from millwright.record import MEASURE_COLUMNS
+from millwright.sources.workspace import checkpointed
+
+_MAX_BROADCAST_PATTERNS = 2**14
 
 
 def temperature_bands(readings: DataFrame, band_width: int = 5) -> DataFrame:
@@ -33,25 +36,51 @@ def temperature_bands(readings: DataFrame, band_width: int = 5) -> DataFrame:
 def correlations(readings: DataFrame, fields: Sequence[str] = (*MEASURE_COLUMNS, "fault_detected")) -> DataFrame:
     """Pearson's coefficient of every two fields, each pair over the rows where both are finite.
 
-    One scan; each task passes on one row of running moments per pair.
+    Rows are described once per pattern of missing fields. A pair's figures are then pooled from
+    the patterns that have both its fields, so no row is copied per pair.
     """
     pairs = list(combinations(fields, 2))
-    values = ", ".join(f"{number}, double({a}), double({b})" for number, (a, b) in enumerate(pairs))
-    names = ", ".join(f"struct({literal(a)} AS a, {literal(b)} AS b)" for a, b in pairs)
-    every_pair = readings.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id)", "NULL", "NULL")
+    by_pair = ", ".join(f"{literal(a)}, {literal(b)}, {a}, {b}, {a}_{a}, {b}_{b}, {a}_{b}" for a, b in pairs)
+    pooled = "OVER (PARTITION BY field_a, field_b)"
+    parts = (
+        _moments_by_pattern(readings, fields)
+        .selectExpr("readings", f"stack({len(pairs)}, {by_pair}) AS (field_a, field_b, a, b, aa, bb, ab)")
+        .selectExpr("*", "IF(ab IS NULL, NULL, readings) AS n")
+        .selectExpr("*", *(f"{s}.mean - sum(n * {s}.mean) {pooled} / sum(n) {pooled} AS offset_{s}" for s in "ab"))
+    )
+    aa, bb, ab = (f"sum({s}{t} + n * offset_{s} * offset_{t})" for s, t in ("aa", "bb", "ab"))
+    # The extremes say whether a field is constant, because a mean is not exact.
+    varies = " AND ".join(f"min({s}.low) FILTER (WHERE n > 0) < max({s}.high) FILTER (WHERE n > 0)" for s in "ab")
+    coefficient = f"IF({varies}, try_divide({ab}, sqrt({aa}) * sqrt({bb})), NULL)"
     return (
-        readings.selectExpr(f"stack({len(pairs)}, {values}) AS (pair, a, b)")
-        .where(finite("a", "b"))
-        .union(every_pair)
-        .groupBy("pair")
-        .agg(*named(pair_rows="count(a)", r=correlation("a", "b")))
-        .selectExpr(
-            f"array({names})[pair].a AS field_a",
-            f"array({names})[pair].b AS field_b",
-            "pair_rows",
-            "IF(abs(r) > 1, signum(r), r) AS correlation",
-        )
+        parts.groupBy("field_a", "field_b")
+        .agg(*named(pair_rows="coalesce(sum(n), 0)", r=coefficient))
+        .selectExpr("* EXCEPT (r)", "IF(abs(r) > 1, signum(r), r) AS correlation")
+    )
+
+
+def _moments_by_pattern(readings: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per pattern of missing fields: each field's mean and extremes, and the summed products about the means.
+
+    Two scans with plain sums are several times faster than one with a running covariance per pair.
+    """
+    pattern = " + ".join(f"IF({field} IS NULL, {1 << place}L, 0)" for place, field in enumerate(fields))
+    values = readings.select(*named({field: finite_or_null(f"double({field})") for field in fields}))
+    # A row without any value belongs to no pair, but gives every pair a row even if the table is empty.
+    blank = readings.sparkSession.range(1, numPartitions=1).selectExpr(*("NULL" for _ in fields))
+    values = values.union(blank).selectExpr(f"{pattern} AS pattern", *(f"{field} AS own_{field}" for field in fields))
+
+    levels = values.groupBy("pattern").agg(
+        *named({f: f"struct(avg(own_{f}) AS mean, min(own_{f}) AS low, max(own_{f}) AS high)" for f in fields})
     )
+    if 2 ** len(fields) <= _MAX_BROADCAST_PATTERNS:
+        levels = F.broadcast(checkpointed(levels))
+    products = {
+        f"{a}_{b}": f"sum((own_{a} - {a}.mean) * (own_{b} - {b}.mean))"
+        for a, b in combinations_with_replacement(fields, 2)
+    }
+    sums = values.join(levels, "pattern").groupBy("pattern").agg(*named(products, readings="count(*)"))
+    return sums.join(levels, "pattern")
 
 
 def weekly_drift(readings: DataFrame, fields: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:

@@ -42,7 +42,6 @@ class DeliveryLoader:
         if runs:
             loaded = self.ledger.read().selectExpr("file_id", "file_name", "arrived_at", "false AS is_new")
             listed = listed.join(loaded, "file_id", "left_anti").union(loaded)
-        listed = checkpointed(listed)
         steps = checkpointed(_plan_steps(listed))
         days = self.silver.days_of(steps)
         if runs and not days:
@@ -53,7 +52,7 @@ class DeliveryLoader:
         added = to_silver(parse_lines(salted_join(lines, wanted, ["file_id"]), "file_id", "arrival_day"))
         log.info("Restating %d days of %s", len(days), self.silver.path)
         self.silver.restate(days, lambda rows: salted_join(rows, steps, ["file_id"], "left_anti").unionByName(added))
-        self.ledger.commit(len(runs), listed.where("is_new").drop("is_new"))
+        self.ledger.commit(len(runs), steps.where("is_new").select("file_id", "file_name", "arrived_at"))
 
     def contents(self) -> DataFrame:
         """Per file name: the delivery that holds its rows, how many there were, and what Silver has of it."""
@@ -75,11 +74,12 @@ def _plan_steps(listed: DataFrame) -> DataFrame:
         listed.groupBy("file_name")
         .agg(*named(winner=f"max({_RECENCY})", holder=f"max({_RECENCY}) FILTER (WHERE NOT is_new)"))
         .where("winner IS DISTINCT FROM holder")
-        .selectExpr("stack(2, winner, true, holder, false) AS (delivery, holds_rows)")
+        .selectExpr("file_name", "stack(2, winner, true, holder, false) AS (delivery, holds_rows)", "false AS is_new")
         .where("delivery IS NOT NULL")
     )
     return (
-        takeovers.union(listed.where("is_new").selectExpr(_RECENCY, "false"))
-        .groupBy(*named(file_id="delivery.file_id", arrival_day="date(delivery.arrived_at)"))
-        .agg(*named(holds_rows="bool_or(holds_rows)"))
+        takeovers.union(listed.where("is_new").selectExpr("file_name", _RECENCY, "false", "is_new"))
+        .groupBy("file_name", "delivery")
+        .agg(*named(holds_rows="bool_or(holds_rows)", is_new="bool_or(is_new)"))
+        .selectExpr("* EXCEPT (delivery)", "delivery.*", "date(delivery.arrived_at) AS arrival_day")
     )

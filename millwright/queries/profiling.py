@@ -115,6 +115,16 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_report(landing.readings(spark, data_dir), landing.measure_limits(spark, data_dir))
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and labels that split a group only by their case or outer spaces, with their usual spelling."""
+    return quality.label_variants(landing.readings(spark, data_dir))
+
+
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each day's readings were on that day, and on each later day on which more arrived."""
+    return quality.arrival_completeness(landing.readings(spark, data_dir))
+
+
 def trigger_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each category field gives away the maintenance trigger."""
     return quality.leakage_screen(landing.readings(spark, data_dir))

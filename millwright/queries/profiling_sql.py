@@ -110,6 +110,21 @@ FROM ({sql.stacked(_NOT_NULL, ("sensor_id", "reading_time", "equipment_id"))}
       FROM sensor_readings WHERE sensor_id IS NOT NULL AND reading_time IS NOT NULL
 ) AS rules(rule_name, field_name, checked_rows, failed_rows)"""
 
+_SPELLINGS = sql.stacked(_counts("'{0}' AS field_name", "{0} AS variant"), ("equipment_id", *CATEGORY_COLUMNS))
+
+LABEL_VARIANTS = f"""
+SELECT field_name, variant, count AS variant_rows,
+       first(variant) OVER alike AS usual_spelling, first(count) OVER alike AS usual_rows
+FROM {_SPELLINGS}
+WINDOW alike AS (PARTITION BY field_name, lower(trim(variant, ' ' || chr(9) || chr(160))) ORDER BY count DESC, variant)
+QUALIFY variant != usual_spelling"""
+
+ARRIVAL_COMPLETENESS = """
+SELECT DISTINCT reading_day, days_late, count(*) OVER (PARTITION BY reading_day, days_late) AS arrived_rows,
+       cume_dist() OVER (PARTITION BY reading_day ORDER BY days_late) AS complete_share
+FROM (SELECT reading_time::DATE AS reading_day, greatest(arrived_at::DATE - reading_day, 0)::INTEGER AS days_late
+      FROM sensor_readings WHERE reading_time IS NOT NULL)"""
+
 _LEAKAGE = """
 SELECT '{0}' AS field_name, coalesce(sum(n), 0)::BIGINT AS labelled_rows,
        sum(n / total * log2(n * total / (with_value * with_label))) AS mutual_information_bits,

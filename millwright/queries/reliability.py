@@ -66,6 +66,11 @@ def sensor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.reporting_gaps(landing.readings(spark, data_dir))
 
 
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a sensor reported exactly the same vibration three or more times in a row."""
+    return sensors.stuck_sensors(landing.readings(spark, data_dir))
+
+
 def neighbour_fault_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equipment that stands close together and faults in the same hour, which hints at a common cause."""
     return floor.neighbour_fault_pairs(landing.readings(spark, data_dir))

@@ -136,6 +136,19 @@ WITH silences AS (
 SELECT sensor_id, gap_start, gap_end, micros / 1e6 AS gap_seconds, usual / 1e6 AS usual_seconds
 FROM (SELECT *, median(micros::DOUBLE) OVER (PARTITION BY sensor_id) AS usual FROM silences) WHERE micros > 3 * usual"""
 
+STUCK_SENSORS = """
+WITH reports AS (
+    SELECT sensor_id, reading_time, CASE count(DISTINCT vibration_ms2) WHEN 1 THEN max(vibration_ms2) END AS stuck_value,
+           lead(reading_time) OVER in_order AS next_at,
+           row_number() OVER in_order - row_number() OVER (PARTITION BY sensor_id, stuck_value ORDER BY reading_time)
+               AS others_before
+    FROM sensor_readings WHERE sensor_id IS NOT NULL AND reading_time IS NOT NULL AND vibration_ms2 IS NOT NULL
+    GROUP BY 1, 2 WINDOW in_order AS (PARTITION BY sensor_id ORDER BY reading_time)
+)
+SELECT sensor_id, min(reading_time) AS started_at, max(reading_time) AS last_at, count(*) AS reports, stuck_value,
+       last(next_at ORDER BY reading_time) AS freed_at
+FROM reports WHERE stuck_value IS NOT NULL GROUP BY sensor_id, stuck_value, others_before HAVING count(*) >= 3"""
+
 _WITHIN_REACH = """
     b.x BETWEEN a.x::BIGINT - 10 AND a.x::BIGINT + 10
     AND (a.x::DOUBLE - b.x) ** 2 + (a.y::DOUBLE - b.y) ** 2 + (a.z::DOUBLE - b.z) ** 2 <= 100"""

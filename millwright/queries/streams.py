@@ -1,4 +1,4 @@
-"""The streaming jobs, each run over the landed history: part by part, with a restart in between."""
+"""The streaming jobs, each run to the end of the landed history in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from millwright.streaming.replay import replay_csv_lines, replay_readings
 
 def _replayed(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark)
-    return replay_readings(job(spark, f"{root}/job"), landing.readings(spark, data_dir), f"{root}/feed")
+    return replay_readings(job(spark, f"{root}/job"), landing.table_path(data_dir, landing.READINGS), f"{root}/feed")
 
 
 def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+READINGS = "sensor_readings"
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed but uncleaned records, each with the time at which it landed (``arrived_at``)."""
-    return _table(spark, data_dir, "sensor_readings")
+    return _table(spark, data_dir, READINGS)
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

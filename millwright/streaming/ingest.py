@@ -1,20 +1,21 @@
 """Streams that append records: Silver from CSV files, and readings without their resends."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millwright.operators.cleaning import DERIVED_SCHEMA, to_silver, with_reading_day
-from millwright.record import FIELDS, RECORD_COLUMNS, RECORD_SCHEMA, STANDARD_SCHEMA
+from millwright.record import ADDRESS, RECORD_COLUMNS, RECORD_SCHEMA, STANDARD_SCHEMA
 from millwright.sources.csv_files import stream_sensor_csv
 from millwright.sources.day_table import DayTable
-from millwright.streaming.job import MAX_BATCH_BYTES, StreamJob
+from millwright.streaming.job import FILES_PER_BATCH, StreamJob
 
 
 class SilverIngest(StreamJob):
     """Appends the rows of each new CSV file to Silver. The file sink's log makes that exactly once."""
 
-    def watch(self, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-        return stream_sensor_csv(self.spark, folder, maxBytesPerTrigger=max_batch_bytes)
+    def watch(self, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        return stream_sensor_csv(self.spark, folder, maxFilesPerTrigger=files_per_batch)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(f"{STANDARD_SCHEMA}, {DERIVED_SCHEMA}").parquet(f"{self.root}/silver")
@@ -23,35 +24,33 @@ class SilverIngest(StreamJob):
         return to_silver(stream).writeStream.format("parquet").option("path", f"{self.root}/silver")
 
 
-def _fingerprint() -> str:
-    """SHA-256 of the whole record. Times keep their microseconds, and the two zeros are one number."""
-    exact = {"timestamp_ntz": "string({})", "double": "{} + 0D"}
-    values = ", ".join(f"string({exact.get(field.type, '{}').format(field.name)})" for field in FIELDS)
-    return f"unhex(sha2(to_json(array({values})), 256))"
-
-
 class DistinctReadings(StreamJob):
     """Passes each different record on once, however late its copies come.
 
     That rules out a watermark, and Spark's own deduplication would then keep every record in
     its state for ever. Here the output is the memory: a copy has the day of its original, so a
-    batch looks up only the stored fingerprints of the days that it holds.
+    batch is compared only with the stored records of the days that it holds.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, small_batch_rows: int = 2_000_000):
         super().__init__(spark, root)
-        schema = f"{RECORD_SCHEMA}, fingerprint binary, reading_day date, load_id bigint"
-        self.table = DayTable(spark, f"{root}/readings", schema)
+        self.small_batch_rows = small_batch_rows
+        self.table = DayTable(spark, f"{root}/readings", f"{RECORD_SCHEMA}, reading_day date, load_id bigint")
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(*RECORD_COLUMNS)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._append_new)
+        return with_reading_day(stream.selectExpr(*RECORD_COLUMNS)).writeStream.foreachBatch(self._append_new)
 
     def _append_new(self, batch: DataFrame, batch_id: int) -> None:
-        records = with_reading_day(batch.selectExpr(*RECORD_COLUMNS, f"{_fingerprint()} AS fingerprint"))
+        rows_per_day = dict(batch.groupBy("reading_day").count().collect())
         # A repeated batch must not mistake its own earlier output for the originals.
-        seen = self.table.read(self.table.days_of(records)).where(f"load_id < {batch_id}")
-        fresh = records.dropDuplicates(["fingerprint"]).join(seen.select("fingerprint"), "fingerprint", "left_anti")
+        stored = self.table.read(rows_per_day).where(f"load_id < {batch_id}").drop("load_id")
+        if sum(rows_per_day.values()) <= self.small_batch_rows:
+            # A small batch can tell the scan which addresses it holds, at eight bytes each.
+            addresses = F.broadcast(batch.select(F.xxhash64(*ADDRESS).alias("address")))
+            stored = stored.join(addresses, F.xxhash64(*ADDRESS) == F.col("address"), "left_semi")
+        records = batch.selectExpr("*", "false AS seen").unionByName(stored.selectExpr("*", "true AS seen"))
+        fresh = records.groupBy(batch.columns).agg(F.bool_or("seen").alias("seen")).where("NOT seen").drop("seen")
         self.table.add_load(fresh, batch_id)

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from millwright.record import READINGS_SCHEMA
 from millwright.sources.keyed_table import KeyedTable
 
-# A backlog is worked off in batches of this much input, so a restart never repeats more.
-MAX_BATCH_BYTES = 256 * 1024**3
+# A backlog is worked off in batches of this many files, so a restart never repeats more.
+FILES_PER_BATCH = 10_000
 
 
 class StreamJob(ABC):
@@ -23,9 +23,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = root
 
-    def watch(self, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    def watch(self, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The job's input as a stream of the files that land in a folder."""
-        return self.spark.readStream.schema(READINGS_SCHEMA).option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
+        return self.spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. It runs a batch ``every`` interval, or else catches up and stops."""

@@ -1,11 +1,11 @@
-"""Feeding stored history to an incremental or streaming job in the order in which it arrived."""
+"""Feeding stored history to an incremental or streaming job, a part at a time."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from millwright.sources.archive import restore_csv_files
-from millwright.streaming.job import StreamJob
+from millwright.streaming.job import FILES_PER_BATCH, StreamJob
 
 
 def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
@@ -20,9 +20,18 @@ def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
 
 
-def replay_readings(job: StreamJob, readings: DataFrame, folder: str, parts: int = 2) -> DataFrame:
-    """Land the readings in a watched folder by arrival time, and return the job's result."""
-    return _replay(job, instalments(readings, "arrived_at", parts), folder, _land_parquet)
+def replay_readings(job: StreamJob, table: str, folder: str, parts: int = 2) -> DataFrame:
+    """Stream a Parquet table of readings through a job in at least ``parts`` batches, and return its result.
+
+    A table with enough files is streamed where it lies. Any other is first cut by arrival time,
+    and lands part by part in ``folder``.
+    """
+    readings = job.spark.read.parquet(table)
+    files = len(readings.inputFiles())
+    if files < max(parts, 2):
+        return _replay(job, instalments(readings, "arrived_at", parts), folder, _land_parquet)
+    job.start(job.watch(table, min(files // parts, FILES_PER_BATCH))).awaitTermination()
+    return job.read()
 
 
 def replay_csv_lines(job: StreamJob, lines: DataFrame, folder: str, parts: int = 2) -> DataFrame:

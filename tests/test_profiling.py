@@ -7,7 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from millwright.operators import profiling, quality, sketches
+from millwright.operators import profiling, quality, sketches, statistics
 from millwright.queries import profiling as queries
 from millwright.queries.common import raw_records, records
 from millwright.record import FIELDS, MEASURE_COLUMNS, RECORD_COLUMNS
@@ -75,6 +75,13 @@ def test_own_rules_join_the_quality_report(spark):
     assert rows_of(report.where("NOT passed")) == [("stopped_draws_nothing", "current_a", 2, 1, False)]
 
 
+def test_correlations_survive_a_huge_level_and_an_outlier_outside_the_pair(spark):
+    rows = [(1e9 + a, float(b), 0.1) for a, b in [(0, 1), (1, 3), (2, 2), (4, 5)]] + [(1e18, None, None), (1e9 + 7, 1.0, None)]
+    expected = float(np.corrcoef([0, 1, 2, 4, 7], [1, 3, 2, 5, 1])[0, 1])
+    result = statistics.correlations(frame(spark, rows, "u double, v double, flat double"), ["u", "v", "flat"])
+    assert_same_rows(result, [("u", "v", 5, expected), ("u", "flat", 4, None), ("v", "flat", 4, None)], tolerance=1e-6)
+
+
 def test_field_cardinality_is_close(spark, data_dir):
     subjects = {**{name: name for name in RECORD_COLUMNS}, "whole_record": ", ".join(RECORD_COLUMNS)}
     counts = ", ".join(f"count(DISTINCT row({columns})) AS {name}" for name, columns in subjects.items())

@@ -62,7 +62,7 @@ def test_the_worst_equipment_is_thinned_out_before_its_shuffle(spark, odd_dir, p
         "categorical_distributions",
         "numeric_summary",
         "trigger_leakage_screen",
-        "measure_correlations",
+        "label_variants",
         "approx_field_cardinality",
         "approx_active_sensors",
         "failure_criticality_cube",

@@ -11,6 +11,7 @@ from millwright.sources.keyed_table import KeyedTable
 from millwright.streaming.aggregates import EquipmentState, EquipmentSummary, HourlyFaults
 from millwright.streaming.alerts import FaultIncidents, TriggerFollowUp
 from millwright.streaming.ingest import DistinctReadings, SilverIngest
+from millwright.streaming.replay import replay_readings
 from tests.comparison import assert_same_rows, duck
 from tests.plant import at, land_readings, odd_tables, reading
 from tests.stops import stopping
@@ -62,7 +63,7 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
     for hours in range(3):
         land_readings(tmp_path / "feed", [reading(hours / 10)])
     job = HourlyFaults(spark, str(tmp_path / "job"))
-    job.start(job.watch(str(tmp_path / "feed"), max_batch_bytes=1)).awaitTermination()
+    job.start(job.watch(str(tmp_path / "feed"), files_per_batch=1)).awaitTermination()
     assert job.table.versions() == [0, 1, 2]
     assert job.read().first().observations == 3
 
@@ -102,3 +103,14 @@ def test_late_rows_confirm_and_revise_triggers(spark, tmp_path):
         feed(job, tmp_path / "feed", *batches).select("trigger_at", "fault_at"),
         [(at(5.9), None), (at(6), at(30)), (at(20), at(30)), (at(35), at(40)), (at(40), at(40)), (at(41), None)],
     )
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_dir, tmp_path):
+    rows = odd_tables()["sensor_readings"]
+    for part in range(3):
+        land_readings(tmp_path / "table", rows[part::3])
+    job = DistinctReadings(spark, str(tmp_path / "job"), small_batch_rows=0)
+    result = replay_readings(job, str(tmp_path / "table"), str(tmp_path / "feed"), parts=3)
+    assert_same_rows(result, duck(odd_dir, streams_sql.STREAM_DEDUP_READINGS))
+    assert_same_rows(job.table.read().select("load_id").distinct(), [(0,), (1,), (2,)])
+    assert not (tmp_path / "feed").exists()
