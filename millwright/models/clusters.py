@@ -11,7 +11,8 @@ from millwright.functions.numeric import finite_or_null
 from millwright.functions.sql import named, present
 from millwright.sources.workspace import checkpointed
 
-_PROFILE = {f"avg_{field}": f"avg({finite_or_null(field)})" for field in ("temperature_c", "vibration_ms2", "current_a")}
+_FIELDS = ("temperature_c", "vibration_ms2", "current_a")
+_PROFILE = {f"avg_{field}": f"avg({finite_or_null(field)})" for field in _FIELDS}
 _POINTS_PER_TASK = 500_000
 _SEEDS = range(5)
 

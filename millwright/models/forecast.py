@@ -15,7 +15,8 @@ def next_day_forecast(readings: DataFrame, first_day: date) -> DataFrame:
 
     ``fault_next_day`` is what then happened, or null where the next day has no readings yet.
     """
-    days = checkpointed(daily_condition(readings).selectExpr("*", f"max(fault_today) {over_days(1, 1)} AS fault_next_day"))
+    outcome = f"max(fault_today) {over_days(1, 1)} AS fault_next_day"
+    days = checkpointed(daily_condition(readings).selectExpr("*", outcome))
     known = days.where(f"fault_next_day IS NOT NULL AND reading_day + 1 < DATE '{first_day}'")
     model = fit_classifier(known, CONDITION_FEATURES, "fault_next_day")
     return days.where(f"reading_day >= DATE '{first_day}'").selectExpr(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from millwright.functions.clock import HOUR, WEEK, hours_between
 from millwright.models.condition import CONDITION_FEATURES, daily_condition
-from millwright.models.logistic import constant, feature_vector, filled, linear
+from millwright.models.linear import constant, feature_means, feature_vector, filled, linear
 from millwright.sources.workspace import checkpointed
 
 # With fewer failures than this per feature, the fleet gets one constant failure rate instead.
@@ -44,7 +44,9 @@ def life_histories(readings: DataFrame) -> DataFrame:
     return (
         daily_condition(readings)
         .selectExpr(
-            "*", f"min(first_fault_at) {later_days} AS next_fault_at", f"max(last_reading_at) {later_days} AS seen_until"
+            "*",
+            f"min(first_fault_at) {later_days} AS next_fault_at",
+            f"max(last_reading_at) {later_days} AS seen_until",
         )
         .selectExpr(
             "*",
@@ -58,15 +60,19 @@ def life_histories(readings: DataFrame) -> DataFrame:
 def fit_life_model(histories: DataFrame) -> LifeModel:
     """Learn from ``life_histories``. If nothing has ever failed, every estimate is null."""
     examples = histories.where("NOT in_fault AND hours > 0")
-    failures, exposure, means = examples.selectExpr(
-        "count_if(failed)", "sum(hours)", f"struct({', '.join(f'avg({name}) AS {name}' for name in CONDITION_FEATURES)})"
-    ).collect()[0]
+    failures, exposure = examples.selectExpr("count_if(failed)", "sum(hours)").collect()[0]
+    if not failures:
+        return LifeModel("double(NULL)", shape=1)
+    mean_life = exposure / failures
     if failures < _FAILURES_PER_FEATURE * len(CONDITION_FEATURES):
-        return LifeModel(constant(log(exposure / failures)) if failures else "double(NULL)", shape=1)
-    training = examples.select(feature_vector(means.asDict()), "hours", examples.failed.cast("double"))
-    fit = AFTSurvivalRegression(labelCol="hours", censorCol="failed", tol=1e-5, maxIter=100).fit(training)
-    inputs = filled(CONDITION_FEATURES, means.asDict())
-    return LifeModel(linear(fit.intercept, fit.coefficients.toArray(), inputs), shape=1 / fit.scale)
+        return LifeModel(constant(log(mean_life)), shape=1)
+
+    # In units of the mean life, the optimiser's starting point is already the constant-rate model.
+    means = feature_means(examples, CONDITION_FEATURES)
+    training = examples.select(feature_vector(means), *named(label=f"hours / {mean_life!r}D", censor="double(failed)"))
+    fit = AFTSurvivalRegression(tol=1e-5).fit(training)
+    log_scale = linear(fit.intercept + log(mean_life), fit.coefficients.toArray(), filled(CONDITION_FEATURES, means))
+    return LifeModel(log_scale, shape=1 / fit.scale)
 
 
 def remaining_life(readings: DataFrame, coverage: float = 0.8) -> DataFrame:

@@ -1,40 +1,17 @@
 """Logistic regression on named formulas: fitted by MLlib, applied as SQL."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from math import log
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from millwright.functions.sql import named
+from millwright.models.linear import constant, feature_means, feature_vector, filled, linear
 from millwright.sources.workspace import checkpointed
 
 
-def constant(value: float) -> str:
-    """A fitted number as a literal. Seven digits hide the noise that the order of tasks leaves in a sum."""
-    return f"({value:.6e}D)"
-
-
-def filled(features: Mapping[str, str], means: Mapping[str, float | None]) -> list[str]:
-    """The features' formulas, with the training mean standing in for a missing value."""
-    return [f"coalesce(double({formula}), {constant(means[name] or 0)})" for name, formula in features.items()]
-
-
-def feature_vector(means: Mapping[str, float | None]) -> Column:
-    """The ``features`` column that MLlib expects, from columns named after the features."""
-    values = filled({name: name for name in means}, means)
-    return array_to_vector(F.expr(f"array({', '.join(values)})")).alias("features")
-
-
-def linear(intercept: float, weights: Sequence[float], inputs: Sequence[str]) -> str:
-    """The formula of a fitted linear function."""
-    terms = (f"{constant(weight)} * {value}" for weight, value in zip(weights, inputs, strict=True))
-    return f"({' + '.join([constant(intercept), *terms])})"
-
-
 @dataclass(frozen=True)
 class Classifier:
     """One formula of log-odds per class. It is plain text, so it can be stored and used on streams."""
@@ -64,24 +41,20 @@ def fit_classifier(
     from, the result is their smoothed frequencies.
     """
     examples = checkpointed(rows.groupBy(*named(features, label=label)).agg(*named(weight="count(*)")))
-    sizes, means = examples.selectExpr(
-        f"array({', '.join(f'coalesce(sum(IF(label = {number}, weight, 0)), 0)' for number in range(classes))})",
-        f"struct({', '.join(f'sum(weight * {name}) / sum(weight + 0 * {name}) AS {name}' for name in features)})",
-    ).collect()[0]
-    if sum(size > 0 for size in sizes) < 2:
-        return Classifier(tuple(constant(log(size + 1)) for size in sizes))
-
-    means = means.asDict()
-    seen = [number for number, size in enumerate(sizes) if size]
-    scales = ", ".join(constant(sum(sizes) / max(size, 1) if balanced else 1) for size in sizes)
-    training = examples.select(
-        feature_vector(means),
-        *named(label=f"array_position(array{tuple(seen)}, label) - 1", weight=f"weight * array({scales})[label]"),
-    )
-    fit = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, tol=1e-4, maxIter=50).fit(training)
-    inputs = filled(features, means)
-    learnt = {
-        number: linear(intercept, weights, inputs)
-        for number, intercept, weights in zip(seen, fit.interceptVector.toArray(), fit.coefficientMatrix.toArray())
-    }
-    return Classifier(tuple(learnt.get(number, "double('-inf')") for number in range(classes)))
+    sizes = dict(examples.groupBy("label").sum("weight").collect())
+    if len(sizes) < 2:
+        return Classifier(tuple(constant(log(sizes.get(number, 0) + 1)) for number in range(classes)))
+
+    # MLlib wants consecutive labels, so a class without examples is left out, and then never predicted.
+    seen = sorted(sizes)
+    place = f"int(array_position(array{tuple(seen)}, label)) - 1"
+    scales = ", ".join(constant(sum(sizes.values()) / sizes[number] if balanced else 1) for number in seen)
+    means = feature_means(examples, features, "weight")
+    training = examples.select(feature_vector(means), *named(label=place, weight=f"weight * array({scales})[{place}]"))
+    regression = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, tol=1e-4, maxIter=50)
+    fit = regression.fit(training)
+
+    log_odds = ["double('-inf')"] * classes
+    for number, intercept, weights in zip(seen, fit.interceptVector.toArray(), fit.coefficientMatrix.toArray()):
+        log_odds[number] = linear(intercept, weights, filled(features, means))
+    return Classifier(tuple(log_odds))

@@ -58,7 +58,10 @@ def service_effect(readings: DataFrame, days: int = 7) -> DataFrame:
         .selectExpr("*", "stack(2, reading_day, false, last_maintenance_date, true) AS (day, is_service)")
         .where(present("day"))
         .groupBy("equipment_id", "day")
-        .agg(*named({name: f"sum({name}) FILTER (WHERE NOT is_service)" for name in totals}, serviced="max(is_service)"))
+        .agg(
+            *named({name: f"sum({name}) FILTER (WHERE NOT is_service)" for name in totals}),
+            *named(serviced="bool_or(is_service)"),
+        )
     )
     sides = {"before": over_days(-days, -1, "day"), "after": over_days(1, days, "day")}
     return (

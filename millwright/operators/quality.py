@@ -128,7 +128,9 @@ def arrival_completeness(readings: DataFrame) -> DataFrame:
     It shows how long daily totals keep changing, and so how far back a load must restate.
     Readings that arrived before their own day count as not delayed.
     """
-    delays = named(reading_day="date(reading_time)", days_late="greatest(datediff(date(arrived_at), date(reading_time)), 0)")
+    delays = named(
+        reading_day="date(reading_time)", days_late="greatest(datediff(date(arrived_at), date(reading_time)), 0)"
+    )
     arrivals = readings.where(present("reading_time")).groupBy(*delays).agg(*named(arrived_rows="count(*)"))
     day = "PARTITION BY reading_day"
     share = f"sum(arrived_rows) OVER ({day} ORDER BY days_late) / sum(arrived_rows) OVER ({day})"

@@ -65,5 +65,6 @@ def equipment_quantiles(
         return f"""struct({literal(field)} AS field_name, count({value}) AS value_count,
                           {quantiles}[0] AS p50, {quantiles}[1] AS p95, {quantiles}[2] AS p99)"""
 
-    described = for_sketching(readings).groupBy("equipment_id").agg(*named(fields=f"array({', '.join(map(description, fields))})"))
+    descriptions = f"array({', '.join(map(description, fields))})"
+    described = for_sketching(readings).groupBy("equipment_id").agg(*named(fields=descriptions))
     return described.selectExpr("equipment_id", "inline(fields)").where("value_count > 0")

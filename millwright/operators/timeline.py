@@ -138,7 +138,8 @@ def with_trailing(
     steps, rest = divmod(span, slice_width)
     if rest or steps < 1:
         raise ValueError(f"A span of {span} is not a whole number of slices of {slice_width}")
-    placed = checkpointed(with_time_slices(moments, slice_width).selectExpr("*", f"{epoch_micros('reading_time')} AS tick"))
+    tick = f"{epoch_micros('reading_time')} AS tick"
+    placed = checkpointed(with_time_slices(moments, slice_width).selectExpr("*", tick))
     forwards = f"PARTITION BY {key}, slice ORDER BY tick"
 
     expiring = placed.where("part IS NOT NULL").selectExpr(

@@ -48,8 +48,7 @@ class DeliveryLoader:
             log.info("No new deliveries")
             return
 
-        wanted = steps.where("holds_rows").select("file_id", "arrival_day")
-        added = to_silver(parse_lines(salted_join(lines, wanted, ["file_id"]), "file_id", "arrival_day"))
+        added = _silver_of(steps.where("holds_rows").select("file_id", "arrival_day"), lines)
         log.info("Restating %d days of %s", len(days), self.silver.path)
         self.silver.restate(days, lambda rows: salted_join(rows, steps, ["file_id"], "left_anti").unionByName(added))
         self.ledger.commit(len(runs), steps.where("is_new").select("file_id", "file_name", "arrived_at"))
@@ -64,10 +63,17 @@ class DeliveryLoader:
             .agg(*named(row_count="count(*)", total_faults="sum(fault_detected)", latest_reading="max(timestamp)"))
         )
         return files.join(stored, "file_id", "left").selectExpr(
-            "file_name", "file_id", "deliveries", "coalesce(row_count, 0) AS row_count", "total_faults", "latest_reading"
+            *files.columns, "coalesce(row_count, 0) AS row_count", "total_faults", "latest_reading"
         )
 
 
+def _silver_of(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """The Silver rows of some deliveries. Their range of ids lets the scan skip the rest of the archive."""
+    first, last = deliveries.selectExpr("min(file_id)", "max(file_id)").collect()[0]
+    candidates = lines.where(lines.file_id.between(first, last))
+    return to_silver(parse_lines(salted_join(candidates, deliveries, ["file_id"]), *deliveries.columns))
+
+
 def _plan_steps(listed: DataFrame) -> DataFrame:
     """The deliveries that a run concerns: new ones and those they replace, with whether each ``holds_rows``."""
     takeovers = (

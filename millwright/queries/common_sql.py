@@ -10,7 +10,8 @@ SPLIT_LINE = r"""[
     nullif(CASE WHEN regexp_full_match(f, '".*"') THEN replace(f[2:-2], '\"', '"') ELSE f END, '')
     FOR f IN regexp_extract_all(',' || line_text, ',("(?:[^"\\]|\\.)*"|[^,]*)', 1)]"""
 
-SPLIT_LINES = f"(SELECT *, {SPLIT_LINE} AS fields FROM sensor_csv_lines WHERE line_no > 0 AND trim(line_text, ' ') != '')"
+SPLIT_LINES = f"""(
+    SELECT *, {SPLIT_LINE} AS fields FROM sensor_csv_lines WHERE line_no > 0 AND trim(line_text, ' ') != '')"""
 
 # Each type's DuckDB name, and how its values are written in a CSV file.
 _TYPES = {

@@ -31,7 +31,8 @@ def csv_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one reading per sensor and time, the last to arrive."""
-    return replace_table(changes.latest_arrivals(landing.readings(spark, data_dir)), f"{scratch_folder(spark)}/readings")
+    latest = changes.latest_arrivals(landing.readings(spark, data_dir))
+    return replace_table(latest, f"{scratch_folder(spark)}/readings")
 
 
 def silver_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ SELECT {sql.RECORD}, NULL FROM sensor_readings ANTI JOIN winners USING (sensor_i
 
 GOLD_INCREMENTAL_UPDATE = f"""
 WITH runs AS (
-    SELECT DISTINCT date_trunc('week', arrived_at)::DATE AS run_week, equipment_id AS id, equipment_criticality AS rating
+    SELECT DISTINCT date_trunc('week', arrived_at)::DATE AS run_week,
+           equipment_id AS id, equipment_criticality AS rating
     FROM sensor_readings
 )
 SELECT run_week, equipment_id, equipment_criticality, {sql.EQUIPMENT_MEASURES}

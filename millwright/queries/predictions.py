@@ -12,8 +12,11 @@ from millwright.sources import landing
 def trigger_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each later reading's chance of a maintenance trigger, from its measurements alone, beside the truth."""
     history, later = split_at(landing.readings(spark, data_dir), "reading_time", cutoff)
-    scored = diagnosis.with_trigger_score(later.where(diagnosis.HAS_TRIGGER_LABEL), diagnosis.fit_trigger_model(history))
-    return scored.selectExpr("sensor_id", "equipment_id", "reading_time", "predictive_maintenance_trigger AS label", "score")
+    model = diagnosis.fit_trigger_model(history)
+    scored = diagnosis.with_trigger_score(later.where(diagnosis.HAS_TRIGGER_LABEL), model)
+    return scored.selectExpr(
+        "sensor_id", "equipment_id", "reading_time", "predictive_maintenance_trigger AS label", "score"
+    )
 
 
 def failure_type_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

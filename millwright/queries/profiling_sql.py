@@ -59,7 +59,8 @@ LEFT JOIN (SELECT generate_subscripts(fields, 1) AS field_no, unnest(fields) AS
 USING (field_no)
 GROUP BY 1"""
 
-NULL_COUNTS = f"SELECT {', '.join(f'count(*) - count({name}) AS {name}' for name in RECORD_COLUMNS)} FROM sensor_readings"
+NULL_COUNTS = f"""
+SELECT {", ".join(f"count(*) - count({name}) AS {name}" for name in RECORD_COLUMNS)} FROM sensor_readings"""
 
 DUPLICATE_ROWS = f"""
 SELECT count(*) AS total_rows, count(DISTINCT row({sql.RECORD})) AS distinct_rows,
@@ -140,7 +141,9 @@ SELECT '{0[0]}' AS field_a, '{0[1]}' AS field_b, count(*) AS pair_rows,
        CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS correlation
 FROM (SELECT {0[0]}::DOUBLE AS a, {0[1]}::DOUBLE AS b FROM sensor_readings) WHERE isfinite(a) AND isfinite(b)"""
 
-MEASURE_CORRELATIONS = f"SELECT * FROM {sql.stacked(_CORRELATION, combinations((*MEASURE_COLUMNS, 'fault_detected'), 2))}"
+_PAIRS = combinations((*MEASURE_COLUMNS, "fault_detected"), 2)
+
+MEASURE_CORRELATIONS = f"SELECT * FROM {sql.stacked(_CORRELATION, _PAIRS)}"
 
 _WEEKLY_VALUES = """
 SELECT '{0}' AS field_name, date_trunc('week', reading_time)::DATE AS week, {0}::DOUBLE AS value

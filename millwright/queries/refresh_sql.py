@@ -54,7 +54,8 @@ FAILURE_PARQUET_SINK = f"SELECT * FROM {sql.failure_summary_of()}"
 
 def _exported(summary: str, *keys: str) -> str:
     order = ", ".join(f"s.{key} NULLS FIRST" for key in keys)
-    trimmed = ", ".join(rf"nullif(regexp_replace({key}, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'), '') AS {key}" for key in keys)
+    outer_space = r"'^[ \t-\r]+|[ \t-\r]+$'"
+    trimmed = ", ".join(f"nullif(regexp_replace({key}, {outer_space}, '', 'g'), '') AS {key}" for key in keys)
     return f"SELECT row_number() OVER (ORDER BY {order}) AS row_no, * REPLACE ({trimmed}) FROM {summary} AS s"
 
 

@@ -74,7 +74,8 @@ SELECT equipment_id, last_maintenance_date AS service_date, count(*) AS observat
        {sql.two_places("sum(repair_time_hours)::DOUBLE / count(repair_time_hours)")} AS avg_repair_time_hours,
        (service_date - lag(service_date) OVER (PARTITION BY equipment_id ORDER BY service_date))::INTEGER
            AS days_since_previous
-FROM (SELECT *, count(maintenance_type) OVER (PARTITION BY equipment_id, last_maintenance_date, maintenance_type) AS uses
+FROM (SELECT *,
+             count(maintenance_type) OVER (PARTITION BY equipment_id, last_maintenance_date, maintenance_type) AS uses
       FROM {_SERVICED})
 GROUP BY 1, 2"""
 
@@ -138,7 +139,8 @@ FROM (SELECT *, median(micros::DOUBLE) OVER (PARTITION BY sensor_id) AS usual FR
 
 STUCK_SENSORS = """
 WITH reports AS (
-    SELECT sensor_id, reading_time, CASE count(DISTINCT vibration_ms2) WHEN 1 THEN max(vibration_ms2) END AS stuck_value,
+    SELECT sensor_id, reading_time,
+           CASE count(DISTINCT vibration_ms2) WHEN 1 THEN max(vibration_ms2) END AS stuck_value,
            lead(reading_time) OVER in_order AS next_at,
            row_number() OVER in_order - row_number() OVER (PARTITION BY sensor_id, stuck_value ORDER BY reading_time)
                AS others_before
@@ -155,7 +157,8 @@ _WITHIN_REACH = """
 
 NEIGHBOUR_FAULT_PAIRS = f"""
 WITH faults AS (
-    SELECT DISTINCT equipment_id, date_trunc('hour', reading_time) AS hour, x, y, z FROM {_TIMED} WHERE fault_detected = 1
+    SELECT DISTINCT equipment_id, date_trunc('hour', reading_time) AS hour, x, y, z
+    FROM {_TIMED} WHERE fault_detected = 1
 )
 SELECT a.equipment_id AS equipment_a, b.equipment_id AS equipment_b, count(DISTINCT a.hour) AS shared_hours,
        min(a.hour) AS first_hour, max(a.hour) AS last_hour

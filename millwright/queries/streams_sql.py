@@ -10,7 +10,7 @@ STREAM_DEDUP_READINGS = f"SELECT DISTINCT {sql.RECORD} FROM sensor_readings"
 
 STREAM_EQUIPMENT_SUMMARY = f"SELECT * FROM {sql.equipment_summary_of()}"
 
-_CONDITION = ("reading_time", "arrived_at", "sensor_id", "operational_status", "fault_status", "temperature_c", "vibration_ms2")
+_CONDITION = "reading_time arrived_at sensor_id operational_status fault_status temperature_c vibration_ms2".split()
 
 STREAM_EQUIPMENT_STATE = f"""
 SELECT equipment_id, {", ".join(_CONDITION)},
@@ -32,7 +32,8 @@ WITH faults AS (
 )
 SELECT equipment_id, min(reading_time) AS opened_at, max(reading_time) AS last_fault_at, count(*) AS fault_rows,
        max(vibration_ms2) AS peak_vibration_ms2
-FROM (SELECT *, {sql.rows_where("opens")} OVER (PARTITION BY equipment_id ORDER BY reading_time) AS incident FROM faults)
+FROM (SELECT *, {sql.rows_where("opens")} OVER (PARTITION BY equipment_id ORDER BY reading_time) AS incident
+      FROM faults)
 GROUP BY equipment_id, incident"""
 
 STREAM_TRIGGER_FOLLOWUP = f"""

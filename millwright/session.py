@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Checkpoints of intermediate results go once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Deliveries are small files. At the default of 4 MB each, a task would get only 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column costs about ten calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

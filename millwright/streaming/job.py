@@ -25,7 +25,7 @@ class StreamJob(ABC):
 
     def watch(self, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The job's input as a stream of the files that land in a folder."""
-        return self.spark.readStream.schema(READINGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        return self.spark.readStream.schema(READINGS_SCHEMA).options(maxFilesPerTrigger=files_per_batch).parquet(folder)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. It runs a batch ``every`` interval, or else catches up and stops."""

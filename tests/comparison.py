@@ -43,7 +43,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
         columns, expected_columns = ([(f.name, str(f.type)) for f in side.schema] for side in (actual, expected))
         assert columns == expected_columns, f"{columns} instead of {expected_columns}"
-    got, wanted = (sorted(rows_of(side) if isinstance(side, pa.Table) else side, key=_sort_key) for side in (actual, expected))
+    actual, expected = (rows_of(side) if isinstance(side, pa.Table) else side for side in (actual, expected))
+    got, wanted = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for row, expected_row in zip(got, wanted):
         alike = row == expected_row or all(_same(a, b, tolerance) for a, b in zip(row, expected_row, strict=True))
         assert alike, f"{row} instead of {expected_row} ({len(got)} rows, {len(wanted)} expected)"

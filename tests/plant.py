@@ -83,7 +83,8 @@ def csv_line(record: dict | None = None, **texts: str) -> str:
 def arrow_table(rows, schema: str) -> pa.Table:
     """Dicts or tuples as a table with the columns of a DDL string."""
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark, rows, schema: str = READINGS_SCHEMA):
@@ -229,7 +230,8 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         (10, "empty.csv", at(100)),
     ]
     corrections = []
-    for change_id, target in enumerate(rng.choices(readings[:90] + [_plausible_reading(rng) for _ in range(20)], k=160)):
+    targets = readings[:90] + [_plausible_reading(rng) for _ in range(20)]
+    for change_id, target in enumerate(rng.choices(targets, k=160)):
         change = {
             **_dirtied(rng, _plausible_reading(rng)),
             "sensor_id": target["sensor_id"],

@@ -34,7 +34,8 @@ def csv_dir(tmp_path):
 
 def test_refresh_and_sync(spark, run, csv_dir, tmp_path):
     layout = Layout(str(tmp_path / "out"))
-    printed = run("refresh", "--input", csv_dir / "a.csv", "--output", layout.root, "--csv-option", "dateFormat=dd/MM/yyyy")
+    day_first = "dateFormat=dd/MM/yyyy"
+    printed = run("refresh", "--input", csv_dir / "a.csv", "--output", layout.root, "--csv-option", day_first)
     assert "50.00" in printed.partition("Criticality analysis")[2]
     assert spark.read.parquet(layout.silver).where("last_maintenance_date = '2025-01-13'").count() == 1
 
@@ -61,7 +62,8 @@ def test_load_deliveries(spark, run, odd_dir, tmp_path):
 
 
 def test_load_readings(spark, run, odd_dir, tmp_path):
-    assert "new" in run("load-readings", "--input", f"{odd_dir}/sensor_readings.parquet", "--output", tmp_path, "--load-id", 1)
+    arrivals = f"{odd_dir}/sensor_readings.parquet"
+    assert "new" in run("load-readings", "--input", arrivals, "--output", tmp_path, "--load-id", 1)
     gold = IncrementalGold(spark, f"{tmp_path}/equipment_summary")
     assert_same_rows(gold.read(), duck(odd_dir, refresh_sql.EQUIPMENT_PARQUET_SINK))
 

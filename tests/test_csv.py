@@ -31,7 +31,8 @@ def test_fields_bind_by_position_whatever_the_header_says(spark, tmp_path):
 def test_an_ill_typed_value_nulls_only_its_own_field(spark, tmp_path):
     write_csv(tmp_path / "a.csv", HEADER, csv_line(temperature_c="25.5", last_maintenance_date="1/2/2024"))
     (record,) = standardize_names(read_sensor_csv(spark, str(tmp_path))).collect()
-    assert [name for name, value in record.asDict().items() if value is None] == ["temperature_c", "last_maintenance_date"]
+    nulls = [name for name, value in record.asDict().items() if value is None]
+    assert nulls == ["temperature_c", "last_maintenance_date"]
     assert record.failure_type == "None"
 
 

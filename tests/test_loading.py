@@ -40,7 +40,8 @@ def test_deliveries_survive_stops_and_any_order(spark, odd_dir, tmp_path):
 
 def test_daily_silver_has_one_folder_per_day_and_all_columns(spark, tmp_path):
     replace_daily_silver(frame(spark, [reading(100)]), str(tmp_path))
-    stored = replace_daily_silver(frame(spark, [reading(0), reading(23.9), reading(24), reading(reading_time=None)]), str(tmp_path))
+    rows = [reading(0), reading(23.9), reading(24), reading(reading_time=None)]
+    stored = replace_daily_silver(frame(spark, rows), str(tmp_path))
     assert sorted(file.parent.name for file in data_files(tmp_path)) == [
         "reading_day=2025-02-03",
         "reading_day=2025-02-04",
@@ -95,11 +96,13 @@ def test_incremental_gold_equals_a_rebuild_however_often_a_run_is_repeated(spark
 
 def test_the_warehouse_copy_receives_only_differences_and_ends_up_equal(spark, tmp_path):
     def summary(faults):
-        return equipment_summary(frame(spark, [reading(equipment_id=name, fault_detected=n) for name, n in faults.items()]))
+        rows = [reading(equipment_id=name, fault_detected=n) for name, n in faults.items()]
+        return equipment_summary(frame(spark, rows))
 
     copy = WarehouseCopy(spark, str(tmp_path))
     copy.sync(summary({"same": None, None: 0, "gone": 0}))
     new = summary({"same": None, None: 1, "new": 0})
-    assert_same_rows(copy.sync(new).select("action", "equipment_id"), [("update", None), ("delete", "gone"), ("insert", "new")])
+    changes = copy.sync(new).select("action", "equipment_id")
+    assert_same_rows(changes, [("update", None), ("delete", "gone"), ("insert", "new")])
     assert_same_rows(copy.read(), new)
     assert copy.sync(new).isEmpty()

@@ -15,7 +15,13 @@ from millwright.sources import landing
 from tests.comparison import assert_same_rows, duck, rows_of
 from tests.plant import INF, NAN, frame, reading
 
-FITTED = ["trigger_model", "failure_type_model", "next_day_fault_forecast", "equipment_clusters", "remaining_useful_life"]
+FITTED = [
+    "trigger_model",
+    "failure_type_model",
+    "next_day_fault_forecast",
+    "equipment_clusters",
+    "remaining_useful_life",
+]
 
 
 def as_pandas(rows) -> pd.DataFrame:
@@ -53,7 +59,8 @@ def test_each_failure_type_is_recognised_in_later_readings(spark, sample_dir):
 
 def test_trigger_scores_ignore_the_fields_that_give_the_trigger_away(spark, odd_dir):
     def scores(readings):
-        return diagnosis.with_trigger_score(readings, diagnosis.fit_trigger_model(readings)).select("sensor_id", "score")
+        model = diagnosis.fit_trigger_model(readings)
+        return diagnosis.with_trigger_score(readings, model).select("sensor_id", "score")
 
     readings = landing.readings(spark, odd_dir)
     blinded = readings.withColumns({name: F.lit(None) for name in ("failure_type", "fault_status", "fault_detected")})
@@ -62,8 +69,9 @@ def test_trigger_scores_ignore_the_fields_that_give_the_trigger_away(spark, odd_
 
 def test_a_type_that_training_never_saw_is_never_predicted(spark):
     seen = [reading(failure_type="None"), reading(failure_type="Overheating", temperature_c=90)]
-    unseen = [reading(temperature_c=85), reading(temperature_c=40), reading(temperature_c=44, current_a=NAN, vibration_ms2=INF)]
-    diagnosed = diagnosis.with_predicted_type(frame(spark, unseen), diagnosis.fit_failure_type_model(frame(spark, seen)))
+    unseen = [reading(temperature_c=85), reading(temperature_c=40), reading(current_a=NAN, vibration_ms2=INF)]
+    model = diagnosis.fit_failure_type_model(frame(spark, seen))
+    diagnosed = diagnosis.with_predicted_type(frame(spark, unseen), model)
     assert [row.predicted_type for row in diagnosed.collect()] == ["Overheating", "None", "None"]
 
 
@@ -74,7 +82,8 @@ def test_the_forecast_beats_persistence_and_never_looks_ahead(spark, sample_dir)
     cases = duck(
         sample_dir,
         f"""WITH days AS (
-                SELECT equipment_id, reading_time::DATE AS reading_day, max((fault_detected IS NOT DISTINCT FROM 1)::INT) AS fault
+                SELECT equipment_id, reading_time::DATE AS reading_day,
+                       max((fault_detected IS NOT DISTINCT FROM 1)::INT) AS fault
                 FROM sensor_readings GROUP BY 1, 2)
             SELECT a.equipment_id, a.reading_day, a.fault AS fault_today, b.fault AS fault_next_day
             FROM days a JOIN days b ON a.equipment_id = b.equipment_id AND b.reading_day = a.reading_day + 1
@@ -82,12 +91,14 @@ def test_the_forecast_beats_persistence_and_never_looks_ahead(spark, sample_dir)
     )
     assert_same_rows(known.drop("score"), cases)
     known = as_pandas(known)
-    assert area_under_curve(known.fault_next_day, known.score) > area_under_curve(known.fault_next_day, known.fault_today) + 0.1
+    persistence = area_under_curve(known.fault_next_day, known.fault_today)
+    assert area_under_curve(known.fault_next_day, known.score) > persistence + 0.1
 
     stop = CUTOFF + timedelta(days=3)
     without_the_future = forecast.next_day_forecast(split_at(readings, "reading_time", stop)[0], CUTOFF)
     columns = ["equipment_id", "reading_day", "score"]
-    assert_same_rows(without_the_future.select(columns), scores.where(F.col("reading_day") < stop).select(columns), 1e-5)
+    same_days = scores.where(F.col("reading_day") < stop)
+    assert_same_rows(without_the_future.select(columns), same_days.select(columns), tolerance=1e-5)
 
 
 def test_remaining_life_ranks_and_covers_the_failures_that_came_later(spark, sample_dir):
@@ -110,7 +121,8 @@ def test_remaining_life_ranks_and_covers_the_failures_that_came_later(spark, sam
 
 def test_remaining_life_has_one_ordered_range_per_equipment(spark, sample_dir):
     life = predictions.remaining_useful_life(spark, sample_dir)
-    latest = "SELECT equipment_id, max(reading_time) AS as_of FROM sensor_readings GROUP BY 1 HAVING equipment_id IS NOT NULL AND as_of IS NOT NULL"
+    latest = """SELECT equipment_id, max(reading_time) AS as_of FROM sensor_readings
+                WHERE equipment_id IS NOT NULL AND reading_time IS NOT NULL GROUP BY 1"""
     assert_same_rows(life.select("equipment_id", "as_of"), duck(sample_dir, latest))
     ordered = "0 < low_hours AND low_hours < remaining_hours AND remaining_hours < high_hours"
     assert life.where(f"IF(in_fault, high_hours = 0, {ordered}) IS NOT TRUE").isEmpty()
@@ -118,7 +130,8 @@ def test_remaining_life_has_one_ordered_range_per_equipment(spark, sample_dir):
 
 def test_few_failures_give_one_constant_failure_rate(spark):
     rows = [reading(0), reading(100, fault_detected=1), reading(130)]
-    assert lifetime.remaining_life(frame(spark, rows)).first().remaining_hours == pytest.approx(100 * np.log(2), rel=1e-5)
+    median = pytest.approx(100 * np.log(2), rel=1e-5)
+    assert lifetime.remaining_life(frame(spark, rows)).first().remaining_hours == median
     assert lifetime.remaining_life(frame(spark, rows[:1])).first().remaining_hours is None
 
 
@@ -145,7 +158,8 @@ def test_clusters_are_settled_ordered_and_repeatable(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "temperatures, expected", [([40] * 30 + [41, 43, 850], [1] * 30 + [2, 3, 4]), ([40, 40, 50], [1, 1, 2]), ([40], [1])]
+    "temperatures, expected",
+    [([40] * 30 + [41, 43, 850], [1] * 30 + [2, 3, 4]), ([40, 40, 50], [1, 1, 2]), ([40], [1])],
 )
 def test_every_cluster_has_members_if_the_points_allow(spark, temperatures, expected):
     rows = [reading(equipment_id=f"{number:03}", temperature_c=value) for number, value in enumerate(temperatures)]
@@ -214,5 +228,11 @@ def test_anomaly_scores_are_mahalanobis_distances_where_a_profile_is_usable(spar
     scores = anomaly.anomaly_scores(frame(spark, later), anomaly.healthy_profiles(frame(spark, history)))
     assert_same_rows(
         scores.select("equipment_id", "training_rows", "distance"),
-        [("sound", 30, distance), ("young", 29, None), ("flat", 31, None), ("dependent", 32, None), ("unknown", 0, None)],
+        [
+            ("sound", 30, distance),
+            ("young", 29, None),
+            ("flat", 31, None),
+            ("dependent", 32, None),
+            ("unknown", 0, None),
+        ],
     )

@@ -70,13 +70,14 @@ def test_profiles_work_under_the_raw_column_names(spark, odd_dir):
 
 def test_own_rules_join_the_quality_report(spark):
     rule = quality.RowRule("stopped_draws_nothing", "current_a", "operational_status = 'Stopped'", "current_a > 0")
-    rows = [reading(), reading(1, operational_status="Stopped"), reading(2, operational_status="Stopped", current_a=0.0)]
+    rows = [reading(), *(reading(n, operational_status="Stopped", current_a=n - 1.0) for n in (1, 2))]
     report = quality.rule_report(frame(spark, rows), frame(spark, [], SCHEMAS["measure_limits"]), [rule])
     assert rows_of(report.where("NOT passed")) == [("stopped_draws_nothing", "current_a", 2, 1, False)]
 
 
 def test_correlations_survive_a_huge_level_and_an_outlier_outside_the_pair(spark):
-    rows = [(1e9 + a, float(b), 0.1) for a, b in [(0, 1), (1, 3), (2, 2), (4, 5)]] + [(1e18, None, None), (1e9 + 7, 1.0, None)]
+    rows = [(1e9 + a, float(b), 0.1) for a, b in [(0, 1), (1, 3), (2, 2), (4, 5)]]
+    rows += [(1e18, None, None), (1e9 + 7, 1.0, None)]
     expected = float(np.corrcoef([0, 1, 2, 4, 7], [1, 3, 2, 5, 1])[0, 1])
     result = statistics.correlations(frame(spark, rows, "u double, v double, flat double"), ["u", "v", "flat"])
     assert_same_rows(result, [("u", "v", 5, expected), ("u", "flat", 4, None), ("v", "flat", 4, None)], tolerance=1e-6)

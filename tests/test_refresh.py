@@ -83,7 +83,8 @@ def test_each_export_is_one_sorted_headed_file(refreshed):
     assert lines[0] == "EQ-0,High,10,4,40.0,5,45.0,1.25,300.0,2.0"
     assert [line.split(",")[0] for line in lines] == sorted(f"EQ-{number}" for number in range(50))
     (file,) = data_files(layout.bi_failure)
-    assert [line.split(",")[0] for line in file.read_text().splitlines()] == ["failure_type", "None", "Overheating", "Overload"]
+    first_fields = [line.split(",")[0] for line in file.read_text().splitlines()]
+    assert first_fields == ["failure_type", "None", "Overheating", "Overload"]
 
 
 def test_a_stopped_release_stays_hidden_and_is_finished_without_its_source(spark, tmp_path):

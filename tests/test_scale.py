@@ -82,7 +82,8 @@ def hot_join(spark, settings):
     """9,000 rows of which half have the key 0 and a sixth a null key, and a lookup with that key twice."""
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(9000, numPartitions=16).selectExpr("id", "CASE WHEN id % 6 < 3 THEN 0 WHEN id % 6 < 5 THEN id END AS k")
+    key = "CASE WHEN id % 6 < 3 THEN 0 WHEN id % 6 < 5 THEN id END AS k"
+    rows = spark.range(9000, numPartitions=16).selectExpr("id", key)
     return rows, frame(spark, [(0, "a"), (0, "b"), (3, "c"), (None, "d"), (-1, "e")], "k bigint, v string")
 
 

@@ -38,7 +38,10 @@ def test_results_do_not_depend_on_the_slice_width(spark, odd_dir, operator, stat
 
 @pytest.mark.parametrize(
     "operator, statement",
-    [(reliability.fault_pareto, reliability_sql.FAULT_PARETO), (statistics.weekly_drift, profiling_sql.WEEKLY_MEASURE_DRIFT)],
+    [
+        (reliability.fault_pareto, reliability_sql.FAULT_PARETO),
+        (statistics.weekly_drift, profiling_sql.WEEKLY_MEASURE_DRIFT),
+    ],
     ids=["pareto", "drift"],
 )
 def test_running_totals_carry_across_many_ranges(spark, settings, odd_dir, operator, statement):
@@ -55,7 +58,8 @@ def test_a_span_must_be_whole_slices(spark):
 def test_a_warning_counts_from_exactly_48_hours_before_until_just_before_the_onset(spark):
     tick = timedelta(microseconds=1)
     times = [at(2) - tick, at(2), at(2), at(50) - tick, at(50)]
-    rows = [reading(reading_time=time, predictive_maintenance_trigger=1) for time in times] + [reading(50, fault_detected=1)]
+    rows = [reading(reading_time=time, predictive_maintenance_trigger=1) for time in times]
+    rows.append(reading(50, fault_detected=1))
     assert rows_of(reliability.trigger_lead_time(frame(spark, rows))) == [("EQ-1", at(50), 2, at(2), 48.0)]
 
 
@@ -92,7 +96,8 @@ def test_baselines_equal_clipping_by_hand(spark, levels_per_chunk):
 
 def test_components_equal_a_plain_search(spark):
     rng = random.Random(5)
-    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(1000, leaf) for leaf in range(1000, 1050)]
+    star = [(1000, leaf) for leaf in range(1000, 1050)]
+    links = star + [(rng.randrange(300), rng.randrange(300)) for _ in range(170)]
     groups = {node: frozenset([node]) for link in links for node in link}
     for a, b in links:
         joined = groups[a] | groups[b]
@@ -106,5 +111,6 @@ def test_components_equal_a_plain_search(spark):
 def test_a_long_line_of_equipment_is_one_hotspot(spark):
     line = [reading(x=6 * step - 900, y=8 * step, fault_detected=1) for step in range(300)]
     apart = [reading(x=-906, y=-8, z=1, fault_detected=1)]
-    hotspots = floor.fault_hotspots(frame(spark, line + apart)).groupBy("hotspot_x", "hotspot_y", "hotspot_size").count()
+    positions = floor.fault_hotspots(frame(spark, line + apart))
+    hotspots = positions.groupBy("hotspot_x", "hotspot_y", "hotspot_size").count()
     assert_same_rows(hotspots, [(-900, 0, 300, 300), (-906, -8, 1, 1)])

@@ -98,7 +98,10 @@ def test_late_rows_confirm_and_revise_triggers(spark, tmp_path):
         return [reading(hour, predictive_maintenance_trigger=1) for hour in hours]
 
     job = TriggerFollowUp(spark, str(tmp_path / "job"))
-    batches = triggers(5.9, 6, 20) + [reading(40, fault_detected=1)], [reading(30, fault_detected=1)] + triggers(35, 40, 41)
+    batches = [
+        [*triggers(5.9, 6, 20), reading(40, fault_detected=1)],
+        [*triggers(35, 40, 41), reading(30, fault_detected=1)],
+    ]
     assert_same_rows(
         feed(job, tmp_path / "feed", *batches).select("trigger_at", "fault_at"),
         [(at(5.9), None), (at(6), at(30)), (at(20), at(30)), (at(35), at(40)), (at(40), at(40)), (at(41), None)],
