@@ -22,7 +22,6 @@ from millwright.queries.catalogue import all_queries
 from millwright.session import create_session
 from millwright.sources import landing
 from millwright.sources.csv_files import read_sensor_csv
-from millwright.sources.sinks import replace_table
 from millwright.streaming.aggregates import EquipmentState, EquipmentSummary, HourlyFaults
 from millwright.streaming.alerts import FaultIncidents, TriggerFollowUp
 from millwright.streaming.ingest import DistinctReadings, SilverIngest
@@ -112,7 +111,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made report over a landing folder, and show it or store it."""
     result = all_queries()[args.name](spark, args.data)
-    _show(args.name, replace_table(result, args.output) if args.output else result, args.rows)
+    if args.output:
+        result.write.parquet(args.output)
+        result = spark.read.parquet(args.output)
+    _show(args.name, result, args.rows)
 
 
 def _option(text: str) -> tuple[str, str]:
@@ -156,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command("report", _report, data=data)
     report.add_argument("name", choices=all_queries(), metavar="NAME", help="see 'millwright list'")
-    report.add_argument("--output", metavar="PATH", help="Parquet folder to replace with the result")
+    report.add_argument("--output", metavar="PATH", help="new Parquet folder for the whole result")
     report.add_argument("--rows", type=int, default=20, help="rows to show")
     commands.add_parser("list", help="List the ready-made reports.")
     return parser

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from millwright.functions.clock import DAY, HOUR, hours_between, in_micros, micros_between
 from millwright.functions.sql import named, present
 from millwright.operators.skew import running_totals, with_range_slices
-from millwright.operators.timeline import Occurrences, state_runs, with_time_slices, with_trailing
+from millwright.operators.timeline import state_runs, with_time_slices
+from millwright.operators.trailing import Occurrences, trailing
+from millwright.sources.workspace import checkpointed
 
 MOMENT = ("equipment_id", "reading_time")
 
@@ -113,13 +115,13 @@ def availability(readings: DataFrame, slice_width: timedelta = DAY) -> DataFrame
 
 def trigger_lead_time(readings: DataFrame, look_back: timedelta = 48 * HOUR, slice_width: timedelta = DAY) -> DataFrame:
     """Per fault onset: how many trigger moments came in the ``look_back`` before it, and how early the first."""
-    onsets = condition_runs(readings, slice_width).where("faulty").selectExpr("equipment_id", "started_at", "NULL")
-    warnings = moments(readings.where("predictive_maintenance_trigger = 1"), n="1L").selectExpr(
-        *MOMENT, "struct(n, reading_time AS first_at) AS part"
-    )
-    events = warnings.union(onsets).selectExpr("*", "part IS NULL AS is_onset")
+    faulty_runs = condition_runs(readings, slice_width).where("faulty")
+    onsets = faulty_runs.selectExpr("equipment_id", "started_at AS reading_time")
+    warnings = moments(readings.where("predictive_maintenance_trigger = 1"), warned_at="reading_time")
+    events = checkpointed(warnings.unionByName(onsets, allowMissingColumns=True))
+    is_onset = "bool_or(warned_at IS NULL)"
     return (
-        with_trailing(events, "equipment_id", Occurrences(), look_back, slice_width)
+        trailing(events, "equipment_id", Occurrences("warned_at"), look_back, slice_width, is_onset=is_onset)
         .where("is_onset")
         .selectExpr(
             "equipment_id",

@@ -90,12 +90,9 @@ def weekly_drift(readings: DataFrame, fields: Sequence[str] = MEASURE_COLUMNS) -
     built over ranges of values, so a field with very many different values still uses many tasks.
     """
     group = ["field_name", "week_start"]
-    counts = (
-        long_form(readings.where(present("reading_time")), fields, "double", "reading_time")
-        .where(finite("field_value"))
-        .groupBy("field_name", *named(week=week_start("reading_time")), "field_value")
-        .count()
-    )
+    dated = readings.where(present("reading_time")).selectExpr("*", f"{week_start('reading_time')} AS week")
+    values = long_form(dated, fields, "double", "week").where(finite("field_value"))
+    counts = values.groupBy("field_name", "week", "field_value").count()
     # A week's values are compared twice: as the current week, and as the one before the next.
     sides = counts.selectExpr(
         "field_name", "field_value", "stack(2, week, count, 0L, week + 7, 0L, count) AS (week_start, now, before)"

@@ -7,15 +7,12 @@ key's day is too much for a task. Keys and times must not be null.
 """
 
 from datetime import timedelta
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions import spread
-from millwright.functions.clock import DAY, epoch_micros, in_micros, slice_number
-from millwright.functions.sql import evaluated_once, named
-from millwright.sources.workspace import checkpointed
+from millwright.functions.clock import DAY, slice_number
+from millwright.functions.sql import named
 
 
 def with_time_slices(rows: DataFrame, slice_width: timedelta, time: str = "reading_time") -> DataFrame:
@@ -81,89 +78,3 @@ def intervals(moments: DataFrame, key: str, slice_width: timedelta = DAY) -> Dat
         .selectExpr(key, "slice", "started_at", f"lead(first_at) OVER (PARTITION BY {key} ORDER BY slice) AS ended_at")
     )
     return within.union(across).where("ended_at IS NOT NULL")
-
-
-class Summary(Protocol):
-    """A mergeable description of some rows, held in a struct column. Null describes no rows."""
-
-    def over(self, rows: DataFrame, column: str, window: str, frame: str) -> DataFrame:
-        """Replace the column by the summary of its values in a frame that starts at the window's first row."""
-
-    def merged(self, a: str, b: str) -> str:
-        """The formula for two summaries together."""
-
-
-class Occurrences:
-    """How often something happened (``n``), and when it first did (``first_at``)."""
-
-    def over(self, rows: DataFrame, column: str, window: str, frame: str) -> DataFrame:
-        n, first_at = f"sum({column}.n) OVER ({window} {frame})", f"min({column}.first_at) OVER ({window} {frame})"
-        return rows.withColumn(column, F.expr(f"IF({n} > 0, named_struct('n', {n}, 'first_at', {first_at}), NULL)"))
-
-    def merged(self, a: str, b: str) -> str:
-        both = f"named_struct('n', {a}.n + {b}.n, 'first_at', least({a}.first_at, {b}.first_at))"
-        return f"CASE WHEN {a} IS NULL THEN {b} WHEN {b} IS NULL THEN {a} ELSE {both} END"
-
-
-class Spread:
-    """The count, mean and deviation of a measure, as in ``functions.spread``."""
-
-    def over(self, rows: DataFrame, column: str, window: str, frame: str) -> DataFrame:
-        # Sums are taken about the window's first value. Every frame holds it, so they can't cancel.
-        origin = f"first({column}.mean) IGNORE NULLS OVER ({window} ROWS UNBOUNDED PRECEDING) AS origin"
-        offset = f"({column}.mean - origin)"
-        sums = rows.selectExpr("*", origin).selectExpr(
-            "*",
-            f"sum({column}.n) OVER ({window} {frame}) AS s0",
-            f"sum({column}.n * {offset}) OVER ({window} {frame}) AS s1",
-            f"sum({column}.m2 + {column}.n * {offset} * {offset}) OVER ({window} {frame}) AS s2",
-        )
-        summary = spread.spread("s0", "origin + s1 / s0", "greatest(s2 - s1 * s1 / s0, 0)")
-        return sums.withColumn(column, F.expr(f"IF(s0 > 0, {summary}, NULL)")).drop("origin", "s0", "s1", "s2")
-
-    def merged(self, a: str, b: str) -> str:
-        return spread.merged(a, b)
-
-
-def with_trailing(
-    moments: DataFrame, key: str, summary: Summary, span: timedelta, slice_width: timedelta = DAY
-) -> DataFrame:
-    """Replace each row's ``part`` by ``recent``: the summary of the key's parts in the span before it.
-
-    The span includes its start and excludes the row's own time. It consists of the start of the
-    row's slice, the whole slices before that, and the end of the slice one span ago. Each is a
-    frame that only grows, so the cost per row is constant, where Spark's sliding frame would
-    add up the whole span again for every row. The span must be a whole number of slices.
-    """
-    steps, rest = divmod(span, slice_width)
-    if rest or steps < 1:
-        raise ValueError(f"A span of {span} is not a whole number of slices of {slice_width}")
-    tick = f"{epoch_micros('reading_time')} AS tick"
-    placed = checkpointed(with_time_slices(moments, slice_width).selectExpr("*", tick))
-    forwards = f"PARTITION BY {key}, slice ORDER BY tick"
-
-    expiring = placed.where("part IS NOT NULL").selectExpr(
-        key, f"slice + {steps} AS slice", f"tick + {in_micros(span)} AS tick", "part AS oldest"
-    )
-    ends = placed.unionByName(expiring, allowMissingColumns=True)
-    ends = summary.over(ends, "oldest", f"{forwards} DESC, oldest IS NULL", "ROWS UNBOUNDED PRECEDING")
-    ends = ends.where("reading_time IS NOT NULL")
-    ends = summary.over(ends, "part", forwards, "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-
-    return (
-        ends.join(_whole_slices_before(placed, key, summary, steps - 1), [key, "slice"])
-        .selectExpr("*", f"{evaluated_once(summary.merged('oldest', 'middle'))} AS earlier")
-        .selectExpr(*moments.drop("part").columns, f"{evaluated_once(summary.merged('earlier', 'part'))} AS recent")
-    )
-
-
-def _whole_slices_before(placed: DataFrame, key: str, summary: Summary, count: int) -> DataFrame:
-    """Per key and slice, ``middle``: the summary of the ``count`` slices before it."""
-    in_slice = f"PARTITION BY {key}, slice ORDER BY tick"
-    numbered = placed.selectExpr(key, "slice", "tick", "part", f"row_number() OVER ({in_slice}) AS row_no")
-    totals = summary.over(numbered, "part", in_slice, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    nothing = f"CAST(NULL AS {dict(placed.dtypes)['part']})"
-    before = f"OVER (PARTITION BY {key} ORDER BY slice RANGE BETWEEN {count} PRECEDING AND 1 PRECEDING)"
-    parts = f"collect_list(part) {before}" if count else f"array({nothing})"
-    middle = f"aggregate({parts}, {nothing}, (a, b) -> {summary.merged('a', 'b')}) AS middle"
-    return totals.where("row_no = 1").selectExpr(key, "slice", middle)

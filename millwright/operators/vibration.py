@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 
 from millwright.functions.clock import DAY, WEEK
 from millwright.functions.numeric import finite
-from millwright.functions.spread import pooled, spread, spread_of
+from millwright.functions.spread import pooled, spread
 from millwright.functions.sql import named, present
-from millwright.operators.reliability import MOMENT, moments
+from millwright.operators.reliability import MOMENT
 from millwright.operators.skew import salted_join
-from millwright.operators.timeline import Spread, with_trailing
+from millwright.operators.trailing import Spread, trailing
 from millwright.sources.workspace import checkpointed
 
 
@@ -30,10 +30,9 @@ def rolling_alerts(
     measured = readings.where(f"{present(*MOMENT)} AND {finite('vibration_ms2')}").select(
         "equipment_id", "sensor_id", "reading_time", "vibration_ms2"
     )
-    spreads = moments(measured, part=spread_of("vibration_ms2"), peak="max(vibration_ms2)")
     limit = f"baseline_mean + {deviations} * baseline_stddev"
     suspects = (
-        with_trailing(spreads, "equipment_id", Spread(), span, slice_width)
+        trailing(measured, "equipment_id", Spread("vibration_ms2"), span, slice_width, peak="max(vibration_ms2)")
         .selectExpr(
             *MOMENT,
             "peak",

@@ -20,6 +20,15 @@ def numbered_folders(spark: SparkSession, parent: str, marker: str) -> list[int]
     return sorted(int(found.getPath().getParent().getName()) for found in filesystem.globStatus(pattern) or ())
 
 
+def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether the path is free, or a folder whose entries all match the glob pattern."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return True
+    matching = filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return filesystem.isDirectory(location) and len(matching) == len(filesystem.listStatus(location))
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a small text file."""
     filesystem, location = _locate(spark, path)

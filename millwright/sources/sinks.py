@@ -6,19 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millwright.functions.sql import literal, named, quoted
-from millwright.sources.filesystem import exists
+from millwright.sources.filesystem import exists, holds_only
 
 COMPLETE_MARKER = "_SUCCESS"
 
 _ASCII_WHITE_SPACE = " \t\n\v\f\r"
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 _REPLACE_OPTIONS = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
 }
 
 
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """A mistyped path must not cost anyone their files, so only earlier Spark output is ever replaced."""
+    if not holds_only(spark, path, _SPARK_OUTPUT):
+        raise FileExistsError(f"Refusing to replace {path}, which holds something other than a stored table")
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Parquet folder with the rows, and return them as stored."""
+    _require_replaceable(rows.sparkSession, path)
     laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
     laid_out.write.options(**_REPLACE_OPTIONS).parquet(path, "overwrite", list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -35,6 +43,7 @@ def export_csv(summary: DataFrame, path: str, order: Sequence[str]) -> DataFrame
     One file means one writing task, so this is for summaries, never for readings; the
     aggregation before it stays parallel. Text loses its outer white space after sorting.
     """
+    _require_replaceable(summary.sparkSession, path)
     trimmed = {
         name: f"btrim({quoted(name)}, {literal(_ASCII_WHITE_SPACE)})" if kind == "string" else quoted(name)
         for name, kind in summary.dtypes

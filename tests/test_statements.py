@@ -1,6 +1,7 @@
 """Every query that has a DuckDB statement returns the same rows, on sample, odd and empty tables."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,8 +15,21 @@ def statement(name):
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, data_dir):
+    """The selected queries' results. Small jobs mostly wait, so several run at a time."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(case["name"] for case in cases)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, data_dir), duck(data_dir, statement(name)))
+def test_query_matches_its_statement(results, data_dir, name):
+    assert_same_rows(results[name].result(), duck(data_dir, statement(name)))

@@ -10,7 +10,7 @@ from millwright.sources import workspace
 from millwright.sources.day_table import DayTable
 from millwright.sources.filesystem import make_temporary_folder
 from millwright.sources.keyed_table import KeyedTable
-from millwright.sources.sinks import replace_table
+from millwright.sources.sinks import export_csv, replace_table
 from tests.comparison import assert_same_rows, data_files
 from tests.plant import frame
 from tests.stops import Stopped, stopping
@@ -85,6 +85,18 @@ def test_replacing_a_partitioned_table_leaves_no_older_day_in_any_session(spark,
     assert_same_rows(replace_table(frame(spark, [(9, MONDAY)], DAILY), days.path, ["reading_day"]), [(9, MONDAY)])
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    rows = frame(spark, [(9, MONDAY)], DAILY)
+    for path in (str(tmp_path), str(notes)):
+        with pytest.raises(FileExistsError):
+            replace_table(rows, path)
+        with pytest.raises(FileExistsError):
+            export_csv(rows, path, ["v"])
+    assert notes.read_text() == "keep me"
+
+
 def test_scratch_folders_lie_in_the_session_s_checkpoint_folder(spark, settings, tmp_path):
     settings("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     settings(workspace.CHECKPOINT_SETTING, str(tmp_path))
