@@ -17,11 +17,15 @@ class IncrementalGold:
 
     def update(self, run: int, arrivals: DataFrame) -> None:
         """Upsert the groups that a run's new readings touch. Run numbers ascend; a repeat does nothing."""
+        self.add_totals(run, totals_by(arrivals, EQUIPMENT_KEYS))
+
+    def add_totals(self, run: int, totals: DataFrame) -> None:
+        """``update`` for arrivals that ``totals_by`` has already reduced to one row per group."""
         self.table.accumulate(
             run,
-            totals_by(arrivals, EQUIPMENT_KEYS),
+            totals,
             combine=dict.fromkeys(TOTALS, "sum"),
-            finish=lambda totals: totals.selectExpr("*", *measure_columns(EQUIPMENT_MEASURES)),
+            finish=lambda sums: sums.selectExpr("*", *measure_columns(EQUIPMENT_MEASURES)),
         )
 
     def read(self) -> DataFrame:

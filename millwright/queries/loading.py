@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millwright.functions.clock import week_start
 from millwright.operators import changes
 from millwright.operators.cleaning import with_derived
-from millwright.operators.summaries import EQUIPMENT_INPUTS, equipment_summary
+from millwright.operators.summaries import EQUIPMENT_INPUTS, EQUIPMENT_KEYS, equipment_summary, totals_by
 from millwright.plans.corrections import CorrectedReadings
 from millwright.plans.daily_silver import DailyLoader, partition_totals, replace_daily_silver
 from millwright.plans.deliveries import DeliveryLoader
@@ -69,12 +69,14 @@ def corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the equipment summary once per week of arrival, and show each group after every run that touched it."""
     root = scratch_folder(spark)
-    arrivals = landing.readings(spark, data_dir).selectExpr(*EQUIPMENT_INPUTS, f"{week_start('arrived_at')} AS week")
-    # Filed by week first, so that each run reads its own arrivals and no others.
-    inbox = DayTable(spark, f"{root}/arrivals", arrivals.schema, day="week")
+    arrivals = landing.readings(spark, data_dir).selectExpr("*", f"{week_start('arrived_at')} AS week")
+    # One scan reduces the history and files it by week, so that each run reads only its own arrivals.
+    weekly = totals_by(arrivals, [*EQUIPMENT_KEYS, "week"])
+    inbox = DayTable(spark, f"{root}/arrivals", weekly.schema, day="week")
     gold = IncrementalGold(spark, f"{root}/equipment_summary")
-    for week in sorted(inbox.days_of(inbox.replace(arrivals))) or [date.min]:
-        gold.update((week - date.min).days, inbox.read([week]))
+    # A run is numbered by its Monday. Without arrivals, one empty run creates the table.
+    for week in sorted(inbox.days_of(inbox.replace(weekly))) or [date.min]:
+        gold.add_totals((week - date.min).days, inbox.read([week]).drop("week"))
     return gold.history().selectExpr(f"DATE '{date.min}' + int(run) AS run_week", "* EXCEPT (run)")
 
 
