@@ -13,6 +13,7 @@ _MIN_HOT_SHARE = 0.001
 # Salts are hashed to tasks, so it takes several per task to fill them evenly.
 _SALTS_PER_TASK = 8
 
+# Enough tasks to keep a very large cluster busy, and few enough that their sketches fit one task.
 _MAX_PARTIAL_SKETCHES = 16_000
 
 

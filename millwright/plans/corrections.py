@@ -32,8 +32,8 @@ class CorrectedReadings:
     def merge(self, corrections: DataFrame) -> None:
         """Apply corrections, rewriting only the days that they address. Order and repeats don't matter."""
         winners = winning_changes(corrections)
-        merges = self.applied.versions()
-        if merges:
+        version = self.applied.next_version()
+        if version > 0:
             addresses = winners.select(*ADDRESS)
             rivals = self.applied.read(narrow=lambda rows: rows.join(addresses, list(ADDRESS), "left_semi"))
             winners = winning_changes(winners.unionByName(rivals))
@@ -42,7 +42,7 @@ class CorrectedReadings:
         log.info("Restating %d days of %s", len(days), self.table.path)
         if days:
             # Recorded first, so that a merge that stops halfway still outranks older changes.
-            self.applied.commit(len(merges), winners.drop("reading_day"))
+            self.applied.commit(version, winners.drop("reading_day"))
             self.table.restate(days, lambda stored: apply_changes(stored, winners))
 
     def read(self) -> DataFrame:

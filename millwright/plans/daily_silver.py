@@ -54,18 +54,15 @@ class DailyLoader:
 
     def restatements(self, load_id: int) -> DataFrame:
         """What a load did to each day: whether it is ``new``, ``restated`` or ``untouched``, and by how much."""
-        earlier = f"FILTER (WHERE version < {load_id})"
-        days = (
-            self.totals.history()
-            .where(f"version <= {load_id}")
-            .groupBy("reading_day")
-            .agg(
-                *named(
-                    rows_before=f"coalesce(max_by(row_count, version) {earlier}, 0)",
-                    rows_after="max_by(row_count, version)",
-                    faults_before=f"max_by(total_faults, version) {earlier}",
-                    faults_after="max_by(total_faults, version)",
-                )
+        states = self.totals.read(as_of=load_id).selectExpr("*", "true AS is_after")
+        if self.totals.versions()[0] < load_id:
+            states = states.union(self.totals.read(as_of=load_id - 1).selectExpr("*", "false"))
+        days = states.groupBy("reading_day").agg(
+            *named(
+                rows_before="max(IF(is_after, 0, row_count))",
+                rows_after="max(IF(is_after, row_count, 0))",
+                faults_before="max(IF(is_after, NULL, total_faults))",
+                faults_after="max(IF(is_after, total_faults, NULL))",
             )
         )
         return days.selectExpr(

@@ -37,21 +37,21 @@ class DeliveryLoader:
         The ledger is written last. A run that stopped before then is done again, and first takes
         out whatever rows of its deliveries it had already stored.
         """
-        runs = self.ledger.versions()
+        run = self.ledger.next_version()
         listed = deliveries.selectExpr("file_id", "file_name", "arrived_at", "true AS is_new")
-        if runs:
+        if run > 0:
             loaded = self.ledger.read().selectExpr("file_id", "file_name", "arrived_at", "false AS is_new")
             listed = listed.join(loaded, "file_id", "left_anti").union(loaded)
         steps = checkpointed(_plan_steps(listed))
         days = self.silver.days_of(steps)
-        if runs and not days:
+        if run > 0 and not days:
             log.info("No new deliveries")
             return
 
         added = _silver_of(steps.where("holds_rows").select("file_id", "arrival_day"), lines)
         log.info("Restating %d days of %s", len(days), self.silver.path)
         self.silver.restate(days, lambda rows: salted_join(rows, steps, ["file_id"], "left_anti").unionByName(added))
-        self.ledger.commit(len(runs), steps.where("is_new").select("file_id", "file_name", "arrived_at"))
+        self.ledger.commit(run, steps.where("is_new").select("file_id", "file_name", "arrived_at"))
 
     def contents(self) -> DataFrame:
         """Per file name: the delivery that holds its rows, how many there were, and what Silver has of it."""

@@ -45,8 +45,8 @@ class WarehouseCopy:
 
     def sync(self, summary: DataFrame) -> DataFrame:
         """Make the copy equal to the summary in one commit, and return the inserts, updates and deletes."""
-        version = len(self.table.versions())
-        if version:
+        version = self.table.next_version()
+        if version > 0:
             changes = table_changes(self.read(), summary, EQUIPMENT_KEYS)
         else:
             changes = summary.selectExpr("'insert' AS action", "*")

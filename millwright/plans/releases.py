@@ -6,15 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.operators.summaries import equipment_summary, failure_summary
-from millwright.sources.filesystem import numbered_folders, write_marker
+from millwright.sources.filesystem import committed_numbers, mark_committed
 from millwright.sources.sinks import is_complete, replace_table
 
 log = logging.getLogger(__name__)
 
 OUTPUTS = ("silver", "gold_equipment", "gold_failure")
 
-_PUBLISHED_MARKER = "_PUBLISHED"
-
 
 @dataclass(frozen=True)
 class Releases:
@@ -25,7 +23,7 @@ class Releases:
 
     def current(self) -> dict[str, DataFrame]:
         """The tables of the latest published release, by name. A later release does not change them."""
-        published = numbered_folders(self.spark, self.root, _PUBLISHED_MARKER)
+        published = committed_numbers(self.spark, self.root)
         if not published:
             raise FileNotFoundError(f"No release has been published under {self.root}")
         return {name: self.spark.read.parquet(f"{self.root}/{published[-1]}/{name}") for name in OUTPUTS}
@@ -39,7 +37,7 @@ class Releases:
         stored = self.stage_silver(release, silver)
         self._store_once(release, "gold_equipment", equipment_summary(stored))
         self._store_once(release, "gold_failure", failure_summary(stored))
-        write_marker(self.spark, f"{self.root}/{release}/{_PUBLISHED_MARKER}")
+        mark_committed(self.spark, self.root, release)
         log.info("Published release %d under %s", release, self.root)
 
     def _store_once(self, release: int, name: str, rows: DataFrame) -> DataFrame:

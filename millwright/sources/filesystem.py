@@ -1,5 +1,7 @@
 """Marker files and folder listings, on whichever file system a path names."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,10 +16,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def numbered_folders(spark: SparkSession, parent: str, marker: str) -> list[int]:
-    """The numbers of the folders ``parent/<number>`` that hold the marker file, ascending."""
-    filesystem, pattern = _locate(spark, f"{parent}/[0-9]*/{marker}")
-    return sorted(int(found.getPath().getParent().getName()) for found in filesystem.globStatus(pattern) or ())
+def mark_committed(spark: SparkSession, parent: str, number: int) -> None:
+    """Declare the folder ``parent/<number>`` finished, by creating one empty file."""
+    write_marker(spark, f"{parent}/_committed/{number}")
+
+
+def committed_numbers(spark: SparkSession, parent: str) -> list[int]:
+    """The numbers that ``mark_committed`` has recorded, ascending, from one listing."""
+    filesystem, location = _locate(spark, f"{parent}/_committed")
+    if not filesystem.exists(location):
+        return []
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    # Fetched as one text, because a long-lived stream has too many for a call into the JVM each.
+    return sorted(map(int, re.findall(r"/_committed/(\d+)", apache.commons.lang3.ArrayUtils.toString(paths))))
 
 
 def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:

@@ -5,8 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.functions.sql import named, quoted, struct_of
-from millwright.sources.filesystem import numbered_folders
-from millwright.sources.sinks import COMPLETE_MARKER, replace_table
+from millwright.sources.filesystem import committed_numbers, mark_committed
+from millwright.sources.sinks import replace_table
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -14,7 +14,7 @@ Transform = Callable[[DataFrame], DataFrame]
 class KeyedTable:
     """One row per key, stored as numbered versions that hold only the rows that changed.
 
-    A version counts once its folder is complete, so readers never see half an update, and a
+    A version counts once it is marked as committed, so readers never see half an update, and a
     job that numbers versions by run or by batch can repeat one without applying it twice.
     Every ``snapshot_every`` versions the whole table is written out, which bounds the folders
     that a read merges. Null is a key like any other. There must be one writer at a time.
@@ -29,7 +29,11 @@ class KeyedTable:
 
     def versions(self) -> list[int]:
         """The committed versions, ascending."""
-        return numbered_folders(self.spark, f"{self.path}/changes", COMPLETE_MARKER)
+        return committed_numbers(self.spark, f"{self.path}/changes")
+
+    def next_version(self) -> int:
+        """The number after the latest version, or 0 for a table that doesn't exist yet."""
+        return max(self.versions(), default=-1) + 1
 
     def is_committed(self, version: int) -> bool:
         """Whether a version is there already. One that was skipped can't be made up, and raises ValueError."""
@@ -66,7 +70,7 @@ class KeyedTable:
         if self.is_committed(version):
             return False
         self._write(changes, "changes", version)
-        if len(self.versions()) % self.snapshot_every == 0:
+        if len(self._folders_to_merge()) > self.snapshot_every:
             self._write(self.read(), "snapshots", version)
         return True
 
@@ -91,9 +95,9 @@ class KeyedTable:
             )
         return self.commit(version, finish(totals) if finish else totals)
 
-    def _folders_to_merge(self, as_of: int | None) -> list[str]:
+    def _folders_to_merge(self, as_of: int | None = None) -> list[str]:
         versions = [version for version in self.versions() if as_of is None or version <= as_of]
-        snapshots = numbered_folders(self.spark, f"{self.path}/snapshots", COMPLETE_MARKER)
+        snapshots = committed_numbers(self.spark, f"{self.path}/snapshots")
         base = max(set(snapshots) & set(versions), default=-1)
         later = [f"{self.path}/changes/{version}" for version in versions if version > base]
         return later if base < 0 else [f"{self.path}/snapshots/{base}", *later]
@@ -109,3 +113,4 @@ class KeyedTable:
         defaults = [] if "deleted" in rows.columns else ["false AS deleted"]
         stamped = rows.selectExpr("*", *defaults, f"{version}L AS version")
         self._stored_schema = replace_table(stamped, f"{self.path}/{kind}/{version}").schema
+        mark_committed(self.spark, f"{self.path}/{kind}", version)

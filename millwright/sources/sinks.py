@@ -8,8 +8,6 @@ from pyspark.sql.types import StructType
 from millwright.functions.sql import literal, named, quoted
 from millwright.sources.filesystem import exists, holds_only
 
-COMPLETE_MARKER = "_SUCCESS"
-
 _ASCII_WHITE_SPACE = " \t\n\v\f\r"
 _SPARK_OUTPUT = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 _REPLACE_OPTIONS = {
@@ -34,7 +32,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the last ``replace_table`` of the folder ran to its end."""
-    return exists(spark, f"{path}/{COMPLETE_MARKER}")
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def export_csv(summary: DataFrame, path: str, order: Sequence[str]) -> DataFrame:

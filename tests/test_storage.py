@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from millwright.sources import workspace
+from millwright.sources import keyed_table, workspace
 from millwright.sources.day_table import DayTable
 from millwright.sources.filesystem import make_temporary_folder
 from millwright.sources.keyed_table import KeyedTable
@@ -42,8 +42,8 @@ def test_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, tmp_pat
 def test_keyed_table_ignores_an_unfinished_version_and_a_repeated_one(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["k"])
     table.commit(3, frame(spark, [("a", 1, False)], KEYED))
-    table.commit(5, frame(spark, [("a", 2, False), ("half written", 2, False)], KEYED))
-    (tmp_path / "changes/5/_SUCCESS").unlink()
+    with pytest.raises(Stopped), stopping(keyed_table, "mark_committed"):
+        table.commit(5, frame(spark, [("a", 2, False), ("half written", 2, False)], KEYED))
     assert_same_rows(table.read(), [("a", 1)])
     assert table.commit(5, frame(spark, [("a", 3, False)], KEYED))
     assert not table.commit(5, frame(spark, [("a", 4, False)], KEYED))
@@ -52,6 +52,17 @@ def test_keyed_table_ignores_an_unfinished_version_and_a_repeated_one(spark, tmp
         table.commit(4, frame(spark, [], KEYED))
 
 
+def test_keyed_table_carries_on_after_the_versions_below_a_snapshot_have_expired(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], snapshot_every=2)
+    for key in "abc":
+        table.commit(table.next_version(), frame(spark, [(key, 1, False)], KEYED))
+    for expired in (0, 1):
+        shutil.rmtree(tmp_path / f"changes/{expired}")
+        (tmp_path / f"changes/_committed/{expired}").unlink()
+    assert table.commit(table.next_version(), frame(spark, [("a", 2, False)], KEYED))
+    assert_same_rows(table.read(), [("a", 2), ("b", 1), ("c", 1)])
+
+
 @pytest.fixture
 def days(spark, tmp_path):
     table = DayTable(spark, str(tmp_path / "table"), DAILY)
