@@ -1,17 +1,18 @@
 """Joins and running totals that stay parallel when one key holds much of the table."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.functions.sql import named, quoted
 from millwright.sources.workspace import checkpointed
 
-# Keys rarer than this are left to adaptive execution, which keeps the list of hot keys to 1,000.
-_MIN_HOT_SHARE = 0.001
+# A key beyond the commonest thousand holds less than 0.1% of the rows, and is joined without a salt.
+_MAX_HOT_KEYS = 1000
 
 # Salts are hashed to tasks, so it takes several per task to fill them evenly.
-_SALTS_PER_TASK = 8
+_SALTS_PER_TASK = 16
 
 # Enough tasks to keep a very large cluster busy, and few enough that their sketches fit one task.
 _MAX_PARTIAL_SKETCHES = 16_000
@@ -28,26 +29,36 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MAX_PARTIAL_SKETCHES)
 
 
+def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """The hashes of the keys that fill half a task or more, each with the number of salts it needs."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    most = min(2 * tasks, _MAX_HOT_KEYS)
+    sketch = f"approx_top_k({key_hash}, {most}, {max(4 * most, 256)})"
+    total, commonest = for_sketching(rows).selectExpr("count(*)", sketch).collect()[0]
+    return {key: ceil(count / total * tasks * _SALTS_PER_TASK) for key, count in commonest if count * most > total}
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equal keys, spreading the ``rows`` of each hot key over all tasks.
+    """Join on equal keys, spreading the ``rows`` of each hot key over as many tasks as it needs.
 
-    One pass over the keys, in fixed memory and without a shuffle of the rows, finds those that
-    could fill half a task or more. Only their ``lookup`` rows are copied, once per salt. The salt
-    hashes a row with its input partition, so it separates identical rows and is the same when a
-    lost task runs again. The result is that of the plain join. Select the needed columns first.
+    One pass over the keys, in fixed memory and without a shuffle of the rows, finds the hot ones.
+    Only their ``lookup`` rows are copied, once per salt. The salt hashes a row with its input
+    partition, so it separates identical rows and is the same when a lost task runs again. The
+    result is that of the plain join. Select the needed columns first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
-    tasks = shuffle_partitions(rows.sparkSession)
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise ValueError(f"The keys {list(keys)} must have the same types on both sides")
-    hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], max(0.5 / tasks, _MIN_HOT_SHARE))
-    is_hot = f"{key_hash} IN ({', '.join(['NULL', *(f'{key}L' for key in hashes.collect()[0][0])])})"
-    salts = _SALTS_PER_TASK * tasks
-    salted = rows.selectExpr("*", f"IF({is_hot}, pmod(hash(spark_partition_id(), *), {salts}), 0) AS salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS salt")
-    joined = salted.join(copied, [*keys, "salt"], how)
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    on = list(keys)
+    if hot := _hot_keys(rows, key_hash):
+        is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
+        salts = f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})[{key_hash}]"
+        rows = rows.selectExpr("*", f"IF({is_hot}, pmod(hash(spark_partition_id(), *), {salts}), 0) AS salt")
+        lookup = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts} - 1, 0))) AS salt")
+        on.append("salt")
+    joined = rows.join(lookup, on, how)
     return joined.selectExpr(*map(quoted, dict.fromkeys(rows.columns + joined.columns))).drop("salt")
 
 

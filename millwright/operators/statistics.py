@@ -41,20 +41,28 @@ def correlations(readings: DataFrame, fields: Sequence[str] = (*MEASURE_COLUMNS,
     """
     pairs = list(combinations(fields, 2))
     by_pair = ", ".join(f"{literal(a)}, {literal(b)}, {a}, {b}, {a}_{a}, {b}_{b}, {a}_{b}" for a, b in pairs)
-    pooled = "OVER (PARTITION BY field_a, field_b)"
-    parts = (
+
+    def offset(side: str) -> str:
+        """How far a pattern's mean lies from the mean of all the pair's rows."""
+        pair = "OVER (PARTITION BY field_a, field_b)"
+        return f"{side}.mean - sum(n * {side}.mean) {pair} / sum(n) {pair} AS offset_{side}"
+
+    def products(one: str, other: str) -> str:
+        """The summed products about the pair's means: those within the patterns, and those between them."""
+        return f"sum({one}{other} + n * offset_{one} * offset_{other})"
+
+    def varies(side: str) -> str:
+        """The extremes say whether a field is constant, because a mean is not exact."""
+        return f"min({side}.low) FILTER (WHERE n > 0) < max({side}.high) FILTER (WHERE n > 0)"
+
+    coefficient = f"try_divide({products('a', 'b')}, sqrt({products('a', 'a')}) * sqrt({products('b', 'b')}))"
+    return (
         _moments_by_pattern(readings, fields)
         .selectExpr("readings", f"stack({len(pairs)}, {by_pair}) AS (field_a, field_b, a, b, aa, bb, ab)")
         .selectExpr("*", "IF(ab IS NULL, NULL, readings) AS n")
-        .selectExpr("*", *(f"{s}.mean - sum(n * {s}.mean) {pooled} / sum(n) {pooled} AS offset_{s}" for s in "ab"))
-    )
-    aa, bb, ab = (f"sum({s}{t} + n * offset_{s} * offset_{t})" for s, t in ("aa", "bb", "ab"))
-    # The extremes say whether a field is constant, because a mean is not exact.
-    varies = " AND ".join(f"min({s}.low) FILTER (WHERE n > 0) < max({s}.high) FILTER (WHERE n > 0)" for s in "ab")
-    coefficient = f"IF({varies}, try_divide({ab}, sqrt({aa}) * sqrt({bb})), NULL)"
-    return (
-        parts.groupBy("field_a", "field_b")
-        .agg(*named(pair_rows="coalesce(sum(n), 0)", r=coefficient))
+        .selectExpr("*", offset("a"), offset("b"))
+        .groupBy("field_a", "field_b")
+        .agg(*named(pair_rows="coalesce(sum(n), 0)", r=f"IF({varies('a')} AND {varies('b')}, {coefficient}, NULL)"))
         .selectExpr("* EXCEPT (r)", "IF(abs(r) > 1, signum(r), r) AS correlation")
     )
 

@@ -100,6 +100,11 @@ def test_a_salted_join_spreads_a_hot_key_over_the_tasks(hot_join):
     assert max(row["count"] for row in tasks.groupBy("task").count().collect()) < 1.5 * 9000 / 8
 
 
+def test_a_join_without_a_hot_key_is_not_salted(hot_join, plan_of):
+    rows, lookup = hot_join
+    assert "salt" not in plan_of(salted_join(rows.where("k > 0"), lookup, ["k"]))
+
+
 def test_a_salted_join_refuses_what_it_would_get_wrong(hot_join):
     rows, lookup = hot_join
     with pytest.raises(ValueError, match="full"):
