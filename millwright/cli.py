@@ -8,20 +8,21 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.operators import profiling
+from millwright.operators import dashboard, profiling
 from millwright.operators.cleaning import standardize_names, to_silver
-from millwright.operators.summaries import EQUIPMENT_KEYS, FAILURE_KEYS
+from millwright.operators.csv_checks import number_lines
+from millwright.operators.summaries import EQUIPMENT_KEYS, FAILURE_KEYS, SILVER_VIEW, expose_to_sql
 from millwright.plans.corrections import CorrectedReadings
 from millwright.plans.daily_silver import DailyLoader
 from millwright.plans.deliveries import DeliveryLoader
 from millwright.plans.gold import IncrementalGold, WarehouseCopy
 from millwright.plans.quarantine import quarantine_load
-from millwright.plans.refresh import full_refresh, reconcile
+from millwright.plans.refresh import Layout, full_refresh, reconcile
 from millwright.plans.releases import Releases
 from millwright.queries.catalogue import all_queries
 from millwright.session import create_session
 from millwright.sources import landing
-from millwright.sources.csv_files import read_sensor_csv
+from millwright.sources.csv_files import read_sensor_csv, read_text_lines
 from millwright.streaming.aggregates import EquipmentState, EquipmentSummary, HourlyFaults
 from millwright.streaming.alerts import FaultIncidents, TriggerFollowUp
 from millwright.streaming.ingest import DistinctReadings, SilverIngest
@@ -52,6 +53,24 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("Criticality analysis", outputs["criticality_analysis"])
 
 
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the dashboard's figures from the stored Gold tables."""
+    layout = Layout(args.input)
+    equipment, failures = spark.read.parquet(layout.gold_equipment), spark.read.parquet(layout.gold_failure)
+    if args.criticality:
+        equipment = dashboard.criticality_slice(equipment, args.criticality)
+    _show("Headlines", dashboard.overview(equipment).orderBy("is_total", "total_observations", ascending=False))
+    _show("Worst equipment", dashboard.worst_equipment(equipment).orderBy("total_faults", ascending=False), 30)
+    _show("Failure types", dashboard.failure_type_share(failures).orderBy("share_pct", ascending=False))
+    _show("Maintenance by failure type", failures.orderBy("total_records", ascending=False))
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a SQL query from the stored Silver table."""
+    expose_to_sql(spark.read.parquet(Layout(args.input).silver))
+    _show(args.statement, spark.sql(args.statement), 100)
+
+
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Describe CSV files: their first rows, nulls, duplicates, cardinality, measures and categories."""
     records = standardize_names(read_sensor_csv(spark, args.input, **dict(args.csv_option)))
@@ -69,8 +88,9 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace Silver with the sound archived lines, and quarantine the others."""
-    stored = quarantine_load(landing.csv_lines(spark, args.data), args.output)
+    """Replace Silver with the sound lines of CSV files or of the archive, and quarantine the others."""
+    lines = number_lines(read_text_lines(spark, args.input)) if args.input else landing.csv_lines(spark, args.data)
+    stored = quarantine_load(lines, args.output)
     _show("Quarantined lines", profiling.frequencies(stored["quarantine"], "reason"))
 
 
@@ -136,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     csv, data, root = "CSV file or folder", "landing folder", "root folder of the job's tables"
+    refreshed = "output root of a refresh"
     refresh = command("refresh", _refresh, input=csv, output=root)
     profile = command("profile", _profile, input=csv)
     publish = command("publish", _publish, input=csv, output=root)
@@ -145,7 +166,13 @@ def _parser() -> argparse.ArgumentParser:
             "--csv-option", type=_option, action="append", default=[], metavar="KEY=VALUE", help="for the CSV reader"
         )
 
-    command("quarantine", _quarantine, data=data, output=root)
+    slicer = command("dashboard", _dashboard, input=refreshed)
+    slicer.add_argument("--criticality", action="append", help="limit the equipment figures to this; may be repeated")
+    command("sql", _sql, input=refreshed).add_argument("statement", help=f"a query on the view {SILVER_VIEW}")
+
+    lines = command("quarantine", _quarantine, output=root).add_mutually_exclusive_group(required=True)
+    lines.add_argument("--input", metavar="PATH", help=csv)
+    lines.add_argument("--data", metavar="PATH", help=data)
     command("load-deliveries", _load_deliveries, data=data, output=root)
     load = command("load-readings", _load_readings, input="Parquet file or folder of new readings", output=root)
     load.add_argument("--load-id", type=int, required=True, help="ascending number; repeat it to resume")

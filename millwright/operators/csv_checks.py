@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame
 from millwright.functions.csv_text import split_fields, typed
 from millwright.functions.naming import standard_name_of
 from millwright.functions.sql import named, quoted, text_array
-from millwright.record import FIELDS, RECORD_COLUMNS, STANDARD_HEADERS
-
-KEY_COLUMNS = ("sensor_id", "reading_time", "equipment_id")
+from millwright.operators.skew import running_totals
+from millwright.record import FIELDS, KEY_COLUMNS, RECORD_COLUMNS, STANDARD_HEADERS
 
 # The types that inference tries, narrowest first, each with the types that its values fit.
 _FITS = {
@@ -24,6 +23,12 @@ def _sql_type(inferred_type: str) -> str:
     return "timestamp_ntz" if inferred_type == "timestamp" else inferred_type
 
 
+def number_lines(text: DataFrame) -> DataFrame:
+    """Turn ``read_text_lines`` into the shape of the line archive. A large file is numbered split by split."""
+    counted = running_totals(text.withColumnRenamed("split", "slice"), ["file_id"], ["place"], lines="1")
+    return counted.selectExpr("file_id", "running_lines - 1 AS line_no", "line_text")
+
+
 def header_report(headers: DataFrame) -> DataFrame:
     """One row per header field, with its standard name and whether that is in place or used twice.
 

@@ -6,9 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from millwright.functions.sql import literal, named, present
-from millwright.operators.csv_checks import KEY_COLUMNS
 from millwright.operators.profiling import for_every_field, long_form
-from millwright.record import ADDRESS, CATEGORY_COLUMNS, NUMERIC_COLUMNS
+from millwright.record import ADDRESS, CATEGORY_COLUMNS, KEY_COLUMNS, NUMERIC_COLUMNS
 
 _SPACES = " \t\N{NO-BREAK SPACE}"
 

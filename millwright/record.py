@@ -58,6 +58,9 @@ STANDARD_SCHEMA = ", ".join(f"{name} {field.type}" for name, field in zip(STANDA
 # What a resend or a correction uses to say which reading it means.
 ADDRESS = ("sensor_id", "reading_time")
 
+# Without these, a record can't be placed in any history.
+KEY_COLUMNS = (*ADDRESS, "equipment_id")
+
 # The measures and the categories that profiles describe unless told otherwise.
 MEASURE_COLUMNS = (
     "voltage_v",

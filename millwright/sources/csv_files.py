@@ -33,3 +33,13 @@ def read_untyped_csv(spark: SparkSession, path: str, width: int = len(FIELDS)) -
             widened.add(f"_c{position}", "string")
         text = spark.read.schema(widened).options(**_OPTIONS).csv(path)
     return text.drop(*text.columns[width:])
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line_text`` with its file's path (``file_id``), the start of its ``split``, and its ``place`` in that."""
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_id",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+        "value AS line_text",
+    )

@@ -32,13 +32,17 @@ def csv_dir(tmp_path):
     return folder
 
 
-def test_refresh_and_sync(spark, run, csv_dir, tmp_path):
+def test_refresh_and_the_commands_that_read_its_outputs(spark, run, csv_dir, tmp_path):
     layout = Layout(str(tmp_path / "out"))
     day_first = "dateFormat=dd/MM/yyyy"
     printed = run("refresh", "--input", csv_dir / "a.csv", "--output", layout.root, "--csv-option", day_first)
     assert "50.00" in printed.partition("Criticality analysis")[2]
     assert spark.read.parquet(layout.silver).where("last_maintenance_date = '2025-01-13'").count() == 1
 
+    assert "EQ-1" in run("dashboard", "--input", layout.root, "--criticality", "High")
+    assert "EQ-1" not in run("dashboard", "--input", layout.root, "--criticality", "Low")
+    assert "460" in run("sql", "--input", layout.root, "SELECT sum(voltage_v) FROM sensor_maintenance")
+
     assert "insert" in run("sync", "--input", layout.gold_equipment, "--output", tmp_path / "copy")
     assert_same_rows(WarehouseCopy(spark, str(tmp_path / "copy")).read(), spark.read.parquet(layout.gold_equipment))
 
@@ -52,8 +56,12 @@ def test_publish(run, csv_dir, tmp_path):
     assert "gold_failure" in run("publish", "--input", csv_dir, "--output", tmp_path / "out", "--release", 20250213)
 
 
-def test_quarantine(run, odd_dir, tmp_path):
-    assert "ill_typed" in run("quarantine", "--data", odd_dir, "--output", tmp_path)
+def test_quarantine(spark, run, odd_dir, csv_dir, tmp_path):
+    layout = Layout(str(tmp_path / "out"))
+    assert "missing_key" in run("quarantine", "--data", odd_dir, "--output", layout.root)
+    run("quarantine", "--input", csv_dir, "--output", layout.root)
+    rejected = spark.read.parquet(layout.quarantine).drop("line_text")
+    assert_same_rows(rejected, [(f"file:{csv_dir}/a.csv", 2, "ill_typed", 13)])
 
 
 def test_load_deliveries(spark, run, odd_dir, tmp_path):

@@ -5,12 +5,12 @@ from datetime import datetime
 import pytest
 
 from millwright.operators.cleaning import standardize_names, to_silver
-from millwright.operators.csv_checks import infer_types, with_inferred_types
+from millwright.operators.csv_checks import infer_types, number_lines, with_inferred_types
 from millwright.plans.quarantine import quarantine_load
 from millwright.record import FIELDS
 from millwright.sources import landing
 from millwright.sources.archive import data_lines, parse_lines, restore_csv_files
-from millwright.sources.csv_files import read_sensor_csv, read_untyped_csv
+from millwright.sources.csv_files import read_sensor_csv, read_text_lines, read_untyped_csv
 from tests.comparison import assert_same_rows, rows_of
 from tests.plant import HEADER, csv_line, frame
 
@@ -78,6 +78,15 @@ def test_inference_recovers_the_schema_even_under_a_short_header(spark, tmp_path
     assert rows_of(typed)[0][:3] == ("SN-1", datetime(2025, 2, 3), 230)
 
 
+def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, settings, tmp_path):
+    settings("spark.sql.files.maxPartitionBytes", 500)
+    files = {tmp_path / "large.csv": [f"line {n}" for n in range(400)], tmp_path / "b/small.csv": ["a", "", "a"]}
+    for path, lines in files.items():
+        write_csv(path, *lines)
+    expected = [(f"file:{path}", *line) for path, lines in files.items() for line in enumerate(lines)]
+    assert_same_rows(number_lines(read_text_lines(spark, str(tmp_path))), expected)
+
+
 def test_every_data_line_is_either_in_silver_or_in_quarantine(spark, odd_dir, tmp_path):
     lines = landing.csv_lines(spark, odd_dir)
     quarantine_load(lines.limit(20), str(tmp_path))

@@ -32,19 +32,22 @@ def assert_estimates(estimate, exact):
     assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
-def test_preview_returns_rows_of_the_table(spark, sample_dir):
-    shown = Counter(rows_of(queries.raw_preview(spark, sample_dir)))
-    assert shown.total() == 10
-    assert shown <= Counter(rows_of(records(spark, sample_dir)))
+def test_preview_returns_ten_rows_of_the_table_or_all_of_them(spark, data_dir):
+    shown, table = (Counter(map(repr, rows_of(read(spark, data_dir)))) for read in (queries.raw_preview, records))
+    assert shown.total() == min(10, table.total())
+    assert shown <= table
 
 
-def test_numeric_summary_is_exact_but_for_its_quartiles(spark, sample_dir):
-    summary = queries.numeric_summary(spark, sample_dir).collect()
+@pytest.mark.parametrize("data_dir", ["sample_dir", "odd_dir"], indirect=True)
+def test_numeric_summary_is_exact_but_for_its_quartiles(spark, data_dir):
+    summary = queries.numeric_summary(spark, data_dir).collect()
     assert sorted(row.field_name for row in summary) == sorted(MEASURE_COLUMNS)
     for row in summary:
-        values = np.sort(duck(sample_dir, f"SELECT {row.field_name} FROM sensor_readings").column(0).drop_null())
-        exact = [len(values), values.mean(), values.std(ddof=1), values[0], values[-1]]
-        assert [row["count"], row.mean, row.stddev, row["min"], row["max"]] == pytest.approx(exact, rel=1e-9)
+        values = np.sort(duck(data_dir, f"SELECT {row.field_name} FROM sensor_readings").column(0).drop_null())
+        with np.errstate(invalid="ignore"):
+            exact = [len(values), values.mean(), values.std(ddof=1), values[0], values[-1]]
+        described = [row["count"], row.mean, row.stddev, row["min"], row["max"]]
+        assert described == pytest.approx(exact, rel=1e-9, nan_ok=True)
         assert_ranks(values, [row.p25, row.p50, row.p75], [0.25, 0.5, 0.75], len(values) / 10_000 + 2)
 
 
