@@ -1,5 +1,7 @@
 """The text forms of the loggers' CSV format."""
 
+from collections.abc import Iterable
+
 from millwright.functions.sql import literal
 
 _WHOLE_NUMBER = r"[+-]?\d+"
@@ -14,6 +16,16 @@ FORMS = {
     "timestamp_ntz": _DAY + r" \d\d:\d\d:\d\d",
 }
 
+# Narrower forms that are valid on sight: unquoted text, small numbers, and days that every year has.
+_PLAIN_DAY = r"[12]\d{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+_PLAIN_FORMS = {
+    "string": r'[^,"]++',
+    "int": r"-?\d{1,9}+",
+    "double": r"-?\d++(?:\.\d++)?",
+    "date": _PLAIN_DAY,
+    "timestamp_ntz": _PLAIN_DAY + r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+}
+
 # A field in double quotes, which may hold commas and backslash-escaped quotes.
 _QUOTED_FIELD = r'"(?:[^"\\]++|\\.)*+"'
 
@@ -30,6 +42,15 @@ def typed(text: str, sql_type: str) -> str:
     return f"IF({_matches(text, FORMS[sql_type])}, try_cast({text} AS {sql_type}), NULL)"
 
 
+def is_plain(line: str, fields: Iterable[tuple[str, bool]]) -> str:
+    """True only if the line surely has these fields, each given as its type and whether it must be filled.
+
+    It costs one match per line. A line that fails may still be sound, and needs a closer look.
+    """
+    forms = (_PLAIN_FORMS[kind] if required else f"(?:{_PLAIN_FORMS[kind]})?+" for kind, required in fields)
+    return _matches(line, ",".join(forms))
+
+
 def split_fields(line: str) -> str:
     """The fields of a line of any width, as an array: unquoted, untrimmed, null where empty."""
     after_comma = literal(rf"(?s),({_QUOTED_FIELD}(?=,|\z)|[^,]*)")

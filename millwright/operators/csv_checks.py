@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from millwright.functions.csv_text import split_fields, typed
+from millwright.functions.csv_text import is_plain, split_fields, typed
 from millwright.functions.naming import standard_name_of
 from millwright.functions.sql import named, quoted, text_array
 from millwright.operators.skew import running_totals
 from millwright.record import FIELDS, KEY_COLUMNS, RECORD_COLUMNS, STANDARD_HEADERS
 
+# Lines that ``validate_lines`` would certainly accept, which most are.
+PLAINLY_SOUND = is_plain("line_text", [(field.type, field.name in KEY_COLUMNS) for field in FIELDS])
+
 # The types that inference tries, narrowest first, each with the types that its values fit.
 _FITS = {
     "int": ("int", "bigint", "double"),
@@ -33,7 +36,7 @@ def header_report(headers: DataFrame) -> DataFrame:
     """One row per header field, with its standard name and whether that is in place or used twice.
 
     Fields bind by position, so a header that is out of place means values in the wrong column.
-    Each header is judged within its own row; nothing is shuffled.
+    Each header is checked within its own row; nothing is shuffled.
     """
     return (
         headers.selectExpr("file_id", f"{split_fields('line_text')} AS raw_names")
@@ -84,7 +87,7 @@ def with_inferred_types(text: DataFrame) -> DataFrame:
     return text.select(*named(casts))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame) -> DataFrame:
     """Add to each data line its 27 typed fields, under their raw names, and its first fault.
 
     ``reason`` is null for a sound line. Otherwise it is the first of ``field_count``,

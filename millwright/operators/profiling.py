@@ -9,11 +9,20 @@ from millwright.operators.skew import for_sketching
 from millwright.record import CATEGORY_COLUMNS, MEASURE_COLUMNS
 
 
-def long_form(rows: DataFrame, fields: Sequence[str], sql_type: str, *keep: str) -> DataFrame:
-    """One row per input row and field, as ``field_name`` and ``field_value``, nulls included."""
-    values = ", ".join(f"CAST({quoted(field)} AS {sql_type})" for field in fields)
-    placed = rows.selectExpr(*keep, f"posexplode_outer(array({values})) AS (place, field_value)")
-    return placed.selectExpr(*keep, f"{text_array(fields)}[place] AS field_name", "field_value")
+def per_value(
+    rows: DataFrame, fields: Sequence[str], as_type: str = "string", by: Sequence[str] = (), **aggregates: str
+) -> DataFrame:
+    """Aggregates, or else the ``count``, per ``field_name`` and ``field_value`` of several fields, from one scan.
+
+    Null is a value. Fields are grouped by their position, which is cheaper to hash than their name.
+    """
+    values = ", ".join(f"CAST({quoted(field)} AS {as_type})" for field in fields)
+    return (
+        rows.selectExpr("*", f"posexplode_outer(array({values})) AS (field_position, field_value)")
+        .groupBy("field_position", *by, "field_value")
+        .agg(*named(aggregates or {"count": "count(*)"}))
+        .selectExpr(f"{text_array(fields)}[field_position] AS field_name", "* EXCEPT (field_position)")
+    )
 
 
 def for_every_field(profile: DataFrame, fields: Sequence[str], zeros: Sequence[str]) -> DataFrame:
@@ -55,7 +64,7 @@ def key_cardinality(rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
 
     ``keys`` maps each result column to the column that it counts.
     """
-    values = long_form(rows, list(keys.values()), "string").distinct()
+    values = per_value(rows, list(keys.values()))
     return values.agg(*named({name: f"count_if(field_name = {literal(key)})" for name, key in keys.items()}))
 
 
@@ -68,7 +77,7 @@ def frequencies(rows: DataFrame, *keys: str, sort: bool = True) -> DataFrame:
 
 def categorical_distributions(rows: DataFrame, fields: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """The value counts of several fields in one sorted table, from one scan."""
-    return frequencies(long_form(rows, fields, "string"), "field_name", "field_value")
+    return per_value(rows, fields).orderBy("field_name", "field_value")
 
 
 def numeric_summary(rows: DataFrame, fields: Sequence[str] = MEASURE_COLUMNS, accuracy: int = 20_000) -> DataFrame:
@@ -94,11 +103,7 @@ def profile_report(rows: DataFrame) -> DataFrame:
     The table is read once. Values are counted over the distinct records, weighted by their
     copies, so the same pass yields the number of distinct records.
     """
-    values = (
-        long_form(distinct_records(rows), rows.columns, "string", "copies")
-        .groupBy("field_name", "field_value")
-        .agg(*named(holders="sum(copies)", records="count(*)"))
-    )
+    values = per_value(distinct_records(rows), rows.columns, holders="sum(copies)", records="count(*)")
     figures = {
         "total_rows": "sum(holders)",
         "distinct_rows": "sum(records)",

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from millwright.functions.sql import literal, named, present
-from millwright.operators.profiling import for_every_field, long_form
+from millwright.operators.profiling import for_every_field, per_value
 from millwright.record import ADDRESS, CATEGORY_COLUMNS, KEY_COLUMNS, NUMERIC_COLUMNS
 
 _SPACES = " \t\N{NO-BREAK SPACE}"
@@ -83,11 +83,8 @@ def leakage_screen(
     The information is the label's entropy less what is left of it within each value, so two
     aggregations suffice and no totals are joined back.
     """
-    values = (
-        long_form(readings.where(f"{label} IN (0, 1)"), fields, "string", label)
-        .groupBy("field_name", "field_value")
-        .agg(*named(ones=f"count_if({label} = 1)", zeros=f"count_if({label} = 0)"))
-    )
+    labelled = readings.where(f"{label} IN (0, 1)")
+    values = per_value(labelled, fields, ones=f"count_if({label} = 1)", zeros=f"count_if({label} = 0)")
     saved_bits = f"{_bits_to_encode('sum(ones)', 'sum(zeros)')} - sum({_bits_to_encode('ones', 'zeros')})"
     screen = values.groupBy("field_name").agg(
         *named(
@@ -105,10 +102,9 @@ def label_variants(readings: DataFrame, fields: Sequence[str] = ("equipment_id",
     Summaries compare text exactly, so each of these splits a group. The result maps every
     ``variant`` to its ``usual_spelling``; of equally common spellings, the first in byte order is usual.
     """
-    counts = long_form(readings, fields, "string").where(present("field_value")).groupBy("field_name", "field_value")
     alike = f"PARTITION BY field_name, lower(btrim(field_value, {literal(_SPACES)}))"
     return (
-        counts.count()
+        per_value(readings, fields)
         .selectExpr("*", f"min(struct(-count, field_value, count)) OVER ({alike}) AS usual")
         .where("field_value != usual.field_value")
         .selectExpr(

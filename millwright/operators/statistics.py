@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millwright.functions.clock import week_start
 from millwright.functions.numeric import finite, finite_or_null
 from millwright.functions.sql import literal, named, present
-from millwright.operators.profiling import long_form
+from millwright.operators.profiling import per_value
 from millwright.operators.skew import running_totals, with_range_slices
 from millwright.record import MEASURE_COLUMNS
 from millwright.sources.workspace import checkpointed
@@ -99,8 +99,7 @@ def weekly_drift(readings: DataFrame, fields: Sequence[str] = MEASURE_COLUMNS) -
     """
     group = ["field_name", "week_start"]
     dated = readings.where(present("reading_time")).selectExpr("*", f"{week_start('reading_time')} AS week")
-    values = long_form(dated, fields, "double", "week").where(finite("field_value"))
-    counts = values.groupBy("field_name", "week", "field_value").count()
+    counts = per_value(dated, fields, "double", by=["week"]).where(finite("field_value"))
     # A week's values are compared twice: as the current week, and as the one before the next.
     sides = counts.selectExpr(
         "field_name", "field_value", "stack(2, week, count, 0L, week + 7, 0L, count) AS (week_start, now, before)"

@@ -1,33 +1,29 @@
 """A strict load: sound CSV lines go to Silver, and every other line to quarantine with its reason."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millwright.operators.cleaning import to_silver
-from millwright.operators.csv_checks import judge_lines
+from millwright.operators.csv_checks import PLAINLY_SOUND, validate_lines
 from millwright.plans.refresh import Layout
-from millwright.sources.archive import data_lines
+from millwright.sources.archive import data_lines, parse_lines
 from millwright.sources.sinks import replace_table
+from millwright.sources.workspace import checkpointed
 
 QUARANTINE_COLUMNS = ("file_id", "line_no", "reason", "field_no", "line_text")
 
 
 def quarantine_load(lines: DataFrame, output_root: str) -> dict[str, DataFrame]:
-    """Replace ``silver`` and ``quarantine`` from archived lines, and return both as stored.
+    """Replace ``silver`` and ``quarantine`` from numbered lines, and return both as stored.
 
-    Every data line ends up in exactly one of them.
+    Every data line ends up in exactly one of them, and is parsed once. Plainly sound lines go
+    straight to Silver; only the few others are validated field by field and kept for both writes.
     """
     layout = Layout(output_root)
-    # Both writes read the same verdicts, so lines are parsed once. Only rejected lines keep their text.
-    judged = judge_lines(data_lines(lines)).withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
-    judged.persist(StorageLevel.DISK_ONLY)
-    try:
-        accepted = judged.where("reason IS NULL").drop(*QUARANTINE_COLUMNS)
-        rejected = judged.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
-        return {
-            "silver": replace_table(to_silver(accepted), layout.silver),
-            "quarantine": replace_table(rejected, layout.quarantine),
-        }
-    finally:
-        judged.unpersist()
+    validated = checkpointed(validate_lines(data_lines(lines).where(f"NOT {PLAINLY_SOUND}")))
+    cleared = validated.where("reason IS NULL").drop(*QUARANTINE_COLUMNS)
+    accepted = parse_lines(lines.where(PLAINLY_SOUND)).unionByName(cleared)
+    rejected = validated.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+    return {
+        "silver": replace_table(to_silver(accepted), layout.silver),
+        "quarantine": replace_table(rejected, layout.quarantine),
+    }

@@ -5,14 +5,20 @@ from datetime import datetime
 import pytest
 
 from millwright.operators.cleaning import standardize_names, to_silver
-from millwright.operators.csv_checks import infer_types, number_lines, with_inferred_types
-from millwright.plans.quarantine import quarantine_load
+from millwright.operators.csv_checks import (
+    PLAINLY_SOUND,
+    infer_types,
+    number_lines,
+    validate_lines,
+    with_inferred_types,
+)
+from millwright.plans.quarantine import QUARANTINE_COLUMNS, quarantine_load
 from millwright.record import FIELDS
 from millwright.sources import landing
 from millwright.sources.archive import data_lines, parse_lines, restore_csv_files
 from millwright.sources.csv_files import read_sensor_csv, read_text_lines, read_untyped_csv
 from tests.comparison import assert_same_rows, rows_of
-from tests.plant import HEADER, csv_line, frame
+from tests.plant import HEADER, SCHEMAS, csv_line, frame
 
 
 def write_csv(path, *lines):
@@ -87,6 +93,19 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, settings, t
     assert_same_rows(number_lines(read_text_lines(spark, str(tmp_path))), expected)
 
 
+def test_the_quick_screen_passes_only_lines_that_the_full_check_accepts_alike(spark):
+    days = [f"{year}-{month:02}-{day:02}" for year in (2024, 2025) for month in range(14) for day in range(33)]
+    texts = [csv_line(last_maintenance_date=day) for day in days]
+    texts += [csv_line(reading_time=f"2025-01-31 {time}") for time in ("23:59:59", "24:00:00", "10:60:00", "10:00:60")]
+    # One character of a sound line is replaced, at every place.
+    line = csv_line()
+    texts += [line[:at] + other + line[at + 1 :] for at in range(len(line)) for other in ["", *' ,"-.9e\\']]
+    lines = frame(spark, [(1, 1, text) for text in texts], SCHEMAS["sensor_csv_lines"])
+    plain = lines.where(PLAINLY_SOUND)
+    assert plain.count() > 2 * 365
+    assert_same_rows(parse_lines(plain), validate_lines(plain).where("reason IS NULL").drop(*QUARANTINE_COLUMNS))
+
+
 def test_every_data_line_is_either_in_silver_or_in_quarantine(spark, odd_dir, tmp_path):
     lines = landing.csv_lines(spark, odd_dir)
     quarantine_load(lines.limit(20), str(tmp_path))
