@@ -8,6 +8,7 @@ from datetime import date, timedelta
 
 from millwright.functions.numeric import floor_div
 
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
@@ -45,6 +46,11 @@ def epoch_micros(time: str) -> str:
     return micros_between(_EPOCH, time)
 
 
+def in_utc(instant: str) -> str:
+    """A time with a zone, such as a file's, as a UTC clock shows it."""
+    return f"({_EPOCH} + unix_micros({instant}) * INTERVAL 1 MICROSECOND)"
+
+
 def slice_number(time: str, width: timedelta) -> str:
     """Which of the equal slices of time, counted from 1970, holds the time."""
     if width == DAY:

@@ -2,8 +2,9 @@
 
 A window over a whole key would put the busiest equipment's history into one task. Here the
 windows cover one key and one slice, and only a row or two per slice go on to a second step that
-stitches a key's slices together. The results do not depend on ``slice_width``; narrow it if one
-key's day is too much for a task. Keys and times must not be null.
+stitches a key's slices together. The results do not depend on ``slice_width``, and
+``fitting_width`` narrows it where one key's day is too much for a task. Keys and times must not
+be null.
 """
 
 from datetime import timedelta
@@ -11,8 +12,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import DAY, slice_number
-from millwright.functions.sql import named
+from millwright.functions.clock import DAY, HOUR, MINUTE, slice_number
+from millwright.functions.sql import named, present
+
+# A task sorts this many moments in a few seconds.
+MAX_SLICE_MOMENTS = 1_000_000
+
+# Each width divides the one before. Minutes spread six weeks of one key over 60,000 slices.
+_NARROWER_WIDTHS = (HOUR, 10 * MINUTE, MINUTE)
 
 
 def with_time_slices(rows: DataFrame, slice_width: timedelta, time: str = "reading_time") -> DataFrame:
@@ -20,6 +27,25 @@ def with_time_slices(rows: DataFrame, slice_width: timedelta, time: str = "readi
     return rows.selectExpr("*", f"{slice_number(time, slice_width)} AS slice")
 
 
+def fitting_width(readings: DataFrame, key: str, widest: timedelta = DAY, narrowest: timedelta = MINUTE) -> timedelta:
+    """``widest``, or the largest even part of it in which no key has much more than ``MAX_SLICE_MOMENTS`` times.
+
+    A small table needs only its row count. A large one costs a scan of two columns per width tried.
+    """
+    width = widest
+    if readings.count() <= MAX_SLICE_MOMENTS:
+        return width
+    timed = readings.where(present(key, "reading_time"))
+    for narrower in _NARROWER_WIDTHS:
+        if narrowest <= narrower < width and not width % narrower:
+            slices = with_time_slices(timed, width).groupBy(key, "slice")
+            sizes = slices.agg(*named(moments="approx_count_distinct(reading_time, 0.2)"))
+            if sizes.where(f"moments > {MAX_SLICE_MOMENTS}").isEmpty():
+                break
+            width = narrower
+    return width
+
+
 def state_runs(moments: DataFrame, key: str, state: str, slice_width: timedelta = DAY) -> DataFrame:
     """One row per maximal run of the same state, from one row per key and time.
 

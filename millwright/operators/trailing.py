@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions import spread
-from millwright.functions.clock import DAY, epoch_micros, in_micros
+from millwright.functions.clock import DAY, MINUTE, epoch_micros, in_micros
 from millwright.functions.sql import evaluated_once, named
-from millwright.operators.timeline import with_time_slices
+from millwright.operators.timeline import fitting_width, with_time_slices
+
+# Every slice merges all those of one span, so that work grows with the square of their number.
+_NARROWEST_SLICE = 10 * MINUTE
 
 
 class Summary(Protocol):
@@ -89,9 +92,10 @@ def trailing(
     The span includes its start, excludes the moment itself, and must be a whole number of slices.
     Keys and times must not be null.
     """
-    steps, rest = divmod(span, slice_width)
-    if rest or steps < 1:
+    if span < slice_width or span % slice_width:
         raise ValueError(f"A span of {span} is not a whole number of slices of {slice_width}")
+    slice_width = fitting_width(rows, key, slice_width, _NARROWEST_SLICE)
+    steps = span // slice_width
     moments = rows.groupBy(key, "reading_time").agg(*named(aggregates, part=summary.of_group()))
 
     # Each moment appears at its own time, and again one span later, when it is about to expire.

@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millwright.sources.filesystem import exists, read_marker, write_marker
+from millwright.logs import timed
+from millwright.sources.filesystem import entry_names, read_marker, write_marker
 from millwright.sources.sinks import replace_table
 
 log = logging.getLogger(__name__)
 
 Day = date | None
 
+# Spark's name for the partition of a null value.
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class DayTable:
@@ -31,15 +35,14 @@ class DayTable:
     day: str = "reading_day"
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The stored rows, or only those of some days, whose folders alone are then scanned."""
-        if exists(self.spark, self.path):
-            rows = self.spark.read.schema(self.schema).parquet(self.path)
-        else:
-            rows = self.spark.createDataFrame([], self.schema).limit(0)
-        if days is None:
-            return rows
-        dates = ", ".join(["NULL", *(f"DATE '{day}'" for day in days if day is not None)])
-        return rows.where(f"{self.day} IN ({dates}) OR ({self.day} IS NULL AND {None in days})")
+        """The stored rows, or only those of some days, whose folders alone are then listed and scanned."""
+        folders = entry_names(self.spark, self.path, f"{self.day}=[^/,]+?")
+        if days is not None:
+            folders &= set(map(self._folder, days))
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders)))
 
     def days_of(self, rows: DataFrame) -> set[Day]:
         """The days that some rows belong to. The calendar bounds their number."""
@@ -77,7 +80,10 @@ class DayTable:
         write_marker(self.spark, self._state_path, "staged")
         self._swap_in_staged()
         for emptied in stored_days - self.days_of(staged):
-            replace_table(staged.drop(self.day).limit(0), f"{self.path}/{self.day}={emptied}")
+            replace_table(staged.drop(self.day).limit(0), f"{self.path}/{self._folder(emptied)}")
+
+    def _folder(self, day: Day) -> str:
+        return f"{self.day}={day or _NULL_DAY}"
 
     @property
     def _staged_path(self) -> str:
@@ -93,4 +99,5 @@ class DayTable:
         write_marker(self.spark, self._state_path, "settled")
 
     def _overwrite_partitions(self, rows: DataFrame, *partition_by: str) -> None:
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", list(partition_by))
+        with timed("write_days", self.path):
+            rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", list(partition_by))

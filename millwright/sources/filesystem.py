@@ -16,6 +16,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def entry_names(spark: SparkSession, folder: str, pattern: str) -> set[str]:
+    """The names in a folder that match a regular expression, from one listing. A missing folder has none."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        return set()
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    # Fetched as one text, because a long-lived stream has too many for a call into the JVM each.
+    listing = apache.commons.lang3.ArrayUtils.toString(paths)
+    return set(re.findall(f"{re.escape(location.getName())}/({pattern})[,}}]", listing))
+
+
 def mark_committed(spark: SparkSession, parent: str, number: int) -> None:
     """Declare the folder ``parent/<number>`` finished, by creating one empty file."""
     write_marker(spark, f"{parent}/_committed/{number}")
@@ -23,13 +35,7 @@ def mark_committed(spark: SparkSession, parent: str, number: int) -> None:
 
 def committed_numbers(spark: SparkSession, parent: str) -> list[int]:
     """The numbers that ``mark_committed`` has recorded, ascending, from one listing."""
-    filesystem, location = _locate(spark, f"{parent}/_committed")
-    if not filesystem.exists(location):
-        return []
-    apache = spark._jvm.org.apache
-    paths = apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
-    # Fetched as one text, because a long-lived stream has too many for a call into the JVM each.
-    return sorted(map(int, re.findall(r"/_committed/(\d+)", apache.commons.lang3.ArrayUtils.toString(paths))))
+    return sorted(map(int, entry_names(spark, f"{parent}/_committed", r"\d+")))
 
 
 def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:

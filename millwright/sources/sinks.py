@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millwright.functions.sql import literal, named, quoted
+from millwright.logs import timed
 from millwright.sources.filesystem import exists, holds_only
 
 _ASCII_WHITE_SPACE = " \t\n\v\f\r"
@@ -26,7 +27,8 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     """Replace a Parquet folder with the rows, and return them as stored."""
     _require_replaceable(rows.sparkSession, path)
     laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-    laid_out.write.options(**_REPLACE_OPTIONS).parquet(path, "overwrite", list(partition_by))
+    with timed("replace_table", path):
+        laid_out.write.options(**_REPLACE_OPTIONS).parquet(path, "overwrite", list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -47,9 +49,10 @@ def export_csv(summary: DataFrame, path: str, order: Sequence[str]) -> DataFrame
         for name, kind in summary.dtypes
     }
     ordered = summary.repartition(1).sortWithinPartitions(*order).select(*named(trimmed))
-    ordered.write.option("maxRecordsPerFile", 0).csv(
-        path, "overwrite", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    with timed("export_csv", path):
+        ordered.write.option("maxRecordsPerFile", 0).csv(
+            path, "overwrite", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
     return read_export(summary.sparkSession, path, summary.schema)
 
 

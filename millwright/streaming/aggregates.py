@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from millwright.functions.clock import HOUR, hour_start, interval
 from millwright.functions.sql import named, present, struct_of
-from millwright.operators.summaries import EQUIPMENT_KEYS, equipment_summary
+from millwright.operators.summaries import EQUIPMENT_INPUTS, EQUIPMENT_KEYS, equipment_summary
 from millwright.record import READINGS_SCHEMA
 from millwright.sources.keyed_table import KeyedTable
 from millwright.sources.sinks import replace_table
@@ -17,6 +17,8 @@ from millwright.streaming.job import StreamJob, upserting
 class EquipmentSummary(StreamJob):
     """Keeps the Gold equipment summary current. Its state is one row of totals per group."""
 
+    INPUTS = EQUIPMENT_INPUTS
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.table = KeyedTable(spark, f"{root}/equipment_summary", EQUIPMENT_KEYS)
@@ -41,6 +43,7 @@ class EquipmentState(StreamJob):
         "temperature_c",
         "vibration_ms2",
     )
+    INPUTS = ("equipment_id", "fault_detected", *CONDITION)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

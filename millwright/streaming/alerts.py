@@ -4,43 +4,28 @@ A reading may revise either result however late it comes, so the state cannot ex
 stored table itself: each batch reads back only the rows near its own, and commits what changed.
 """
 
-from abc import abstractmethod
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millwright.functions.clock import DAY, HOUR, interval
 from millwright.functions.sql import named, present
+from millwright.operators.cleaning import with_reading_day
 from millwright.operators.reliability import MOMENT
 from millwright.operators.timeline import with_time_slices
+from millwright.sources.day_table import DayTable
 from millwright.sources.keyed_table import KeyedTable
 from millwright.streaming.job import StreamJob
 
 
-class _RevisingJob(StreamJob):
-    """A job whose batches revise the rows of one keyed table."""
-
-    table: KeyedTable
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._relevant(stream.where(present(*MOMENT))).writeStream.foreachBatch(self._revise)
-
-    def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.commit(batch_id, self._changes(batch, is_first=not self.table.versions()))
-
-    @abstractmethod
-    def _relevant(self, readings: DataFrame) -> DataFrame:
-        """The rows and columns that matter, chosen on the stream so that the scan is pruned."""
-
-    @abstractmethod
-    def _changes(self, batch: DataFrame, is_first: bool) -> DataFrame:
-        """What a batch changes in the table."""
-
-
-class FaultIncidents(_RevisingJob):
+class FaultIncidents(StreamJob):
     """Bundles an equipment's fault readings into incidents that end after a silence longer than ``gap``."""
 
+    INPUTS = (*MOMENT, "fault_detected", "vibration_ms2")
+
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = 6 * HOUR):
         super().__init__(spark, root)
         self.gap = gap
@@ -49,10 +34,23 @@ class FaultIncidents(_RevisingJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _relevant(self, readings: DataFrame) -> DataFrame:
-        return readings.where("fault_detected = 1").select(*MOMENT, "vibration_ms2")
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        faults = stream.where(f"{present(*MOMENT)} AND fault_detected = 1").select(*MOMENT, "vibration_ms2")
+        return faults.writeStream.foreachBatch(self._revise)
+
+    def _revise(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.commit(batch_id, self._changes(batch))
+
+    def _stored_near(self, batch: DataFrame) -> DataFrame:
+        """The incidents that a batch may extend. Their ends only move later, so no latest version is missed."""
+        gap = interval(self.gap)
+        reach = batch.groupBy(*named(faulty_id="equipment_id")).agg(
+            *named(earliest=f"min(reading_time) - {gap}", latest=f"max(reading_time) + {gap}")
+        )
+        in_reach = F.expr("equipment_id = faulty_id AND last_fault_at >= earliest AND opened_at <= latest")
+        return self.table.read(narrow=lambda rows: rows.join(reach, in_reach, "left_semi"))
 
-    def _changes(self, batch: DataFrame, is_first: bool) -> DataFrame:
+    def _changes(self, batch: DataFrame) -> DataFrame:
         # Faults within one gap-wide slice belong together, which leaves an equipment a few rows a day.
         bursts = (
             with_time_slices(batch, self.gap)
@@ -68,10 +66,8 @@ class FaultIncidents(_RevisingJob):
             )
             .drop("slice")
         )
-        if not is_first:
-            equipment = batch.select("equipment_id").distinct()
-            stored = self.table.read(narrow=lambda rows: rows.join(equipment, "equipment_id", "left_semi"))
-            bursts = bursts.unionByName(stored.selectExpr("*", "true AS is_stored"))
+        if self.table.versions():
+            bursts = bursts.unionByName(self._stored_near(batch).selectExpr("*", "true AS is_stored"))
 
         in_order = "PARTITION BY equipment_id ORDER BY opened_at, is_stored"
         latest_so_far = f"max(last_fault_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -96,34 +92,54 @@ class FaultIncidents(_RevisingJob):
         return keyed.selectExpr(*bursts.drop("is_stored").columns, "opened_at != first_fault_at AS deleted")
 
 
-class TriggerFollowUp(_RevisingJob):
+class TriggerFollowUp(StreamJob):
     """Matches each trigger with its equipment's first fault within the ``horizon``, its own time included.
 
-    The table has a row for every trigger and every fault. A fault is its own ``fault_at``.
+    The table is a log by day of every trigger and every fault; a fault is its own ``fault_at``.
+    A match can only move earlier, so a batch appends what it revises and the earliest entry wins.
+    Nothing is rewritten, and a batch opens only the days within a horizon of its own.
     """
 
+    INPUTS = (*MOMENT, "fault_detected", "predictive_maintenance_trigger")
+    _SCHEMA = """equipment_id string, reading_time timestamp_ntz, is_trigger boolean, fault_at timestamp_ntz,
+                 reading_day date, load_id bigint"""
+
     def __init__(self, spark: SparkSession, root: str, horizon: timedelta = DAY):
         super().__init__(spark, root)
         self.horizon = horizon
-        self.table = KeyedTable(spark, f"{root}/triggers_and_faults", MOMENT)
+        self.table = DayTable(spark, f"{root}/triggers_and_faults", self._SCHEMA)
 
     def read(self) -> DataFrame:
-        triggers = self.table.read().where("is_trigger")
-        return triggers.selectExpr(
-            "equipment_id", "reading_time AS trigger_at", "fault_at", "fault_at IS NOT NULL AS confirmed"
-        )
+        triggers = self.table.read().where("is_trigger").groupBy("equipment_id", *named(trigger_at="reading_time"))
+        return triggers.agg(*named(fault_at="min(fault_at)")).selectExpr("*", "fault_at IS NOT NULL AS confirmed")
 
-    def _relevant(self, readings: DataFrame) -> DataFrame:
-        return readings.where("predictive_maintenance_trigger = 1 OR fault_detected = 1").selectExpr(
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        relevant = stream.where(f"{present(*MOMENT)} AND (predictive_maintenance_trigger = 1 OR fault_detected = 1)")
+        events = relevant.selectExpr(
             *MOMENT,
             "predictive_maintenance_trigger <=> 1 AS is_trigger",
             "IF(fault_detected = 1, reading_time, NULL) AS fault_at",
         )
+        return events.writeStream.foreachBatch(self._append_revisions)
+
+    def _append_revisions(self, batch: DataFrame, batch_id: int) -> None:
+        # A repeated batch must not mistake its own earlier output for what was known before it.
+        stored = self._stored_near(batch).where(f"load_id < {batch_id}").selectExpr(*batch.columns, "true AS is_stored")
+        events = batch.selectExpr("*", "false AS is_stored").union(stored)
+        self.table.add_load(with_reading_day(self._revisions(events)), batch_id)
 
-    def _changes(self, batch: DataFrame, is_first: bool) -> DataFrame:
-        events = batch.selectExpr("*", "false AS is_stored")
-        if not is_first:
-            events = events.unionByName(self._stored_near(batch).selectExpr("*", "true AS is_stored"))
+    def _stored_near(self, batch: DataFrame) -> DataFrame:
+        reach = ceil(self.horizon / DAY)
+        near = (
+            batch.selectExpr("equipment_id", "date(reading_time) AS day")
+            .distinct()
+            .selectExpr("*", f"explode(sequence({-reach}, {reach})) AS days_apart")
+            .selectExpr("equipment_id", "day + days_apart AS reading_day")
+            .where("year(reading_day) BETWEEN 1 AND 9999")
+        )
+        return self.table.read(self.table.days_of(near)).join(near, near.columns, "left_semi")
+
+    def _revisions(self, events: DataFrame) -> DataFrame:
         moments = events.groupBy(*MOMENT).agg(
             *named(
                 is_trigger="bool_or(is_trigger)",
@@ -145,13 +161,3 @@ class TriggerFollowUp(_RevisingJob):
             .where("is_trigger IS DISTINCT FROM was_trigger OR fault_at IS DISTINCT FROM stored_fault_at")
             .select(*MOMENT, "is_trigger", "fault_at")
         )
-
-    def _stored_near(self, batch: DataFrame) -> DataFrame:
-        near = (
-            with_time_slices(batch, self.horizon)
-            .selectExpr("equipment_id", "explode(array(slice - 1, slice, slice + 1)) AS slice")
-            .distinct()
-        )
-        return self.table.read(
-            narrow=lambda rows: with_time_slices(rows, self.horizon).join(near, ["equipment_id", "slice"], "left_semi")
-        )

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millwright.record import READINGS_SCHEMA
+from millwright.record import READINGS_SCHEMA, RECORD_COLUMNS
 from millwright.sources.keyed_table import KeyedTable
 
 # A backlog is worked off in batches of this many files, so a restart never repeats more.
@@ -19,6 +19,9 @@ class StreamJob(ABC):
     remove the root as a whole.
     """
 
+    # The columns of the readings that the job uses. Its feed may leave out the others.
+    INPUTS: tuple[str, ...] = (*RECORD_COLUMNS, "arrived_at")
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root

@@ -24,12 +24,13 @@ def replay_readings(job: StreamJob, table: str, folder: str, parts: int = 2) ->
     """Stream a Parquet table of readings through a job in at least ``parts`` batches, and return its result.
 
     A table with enough files is streamed where it lies. Any other is first cut by arrival time,
-    and lands part by part in ``folder``.
+    and the columns that the job uses land part by part in ``folder``.
     """
     readings = job.spark.read.parquet(table)
     files = len(readings.inputFiles())
     if files < max(parts, 2):
-        return _replay(job, instalments(readings, "arrived_at", parts), folder, _land_parquet)
+        feed = [part.selectExpr(*job.INPUTS) for part in instalments(readings, "arrived_at", parts)]
+        return _replay(job, feed, folder, _land_parquet)
     job.start(job.watch(table, min(files // parts, FILES_PER_BATCH))).awaitTermination()
     return job.read()
 

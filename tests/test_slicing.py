@@ -6,8 +6,8 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from millwright.functions.clock import HOUR
-from millwright.operators import floor, reliability, sensors, statistics, vibration
+from millwright.functions.clock import DAY, HOUR, MINUTE
+from millwright.operators import floor, reliability, sensors, statistics, timeline, vibration
 from millwright.operators.graph import connected_components
 from millwright.queries import profiling_sql, reliability_sql
 from millwright.sources import landing
@@ -50,6 +50,38 @@ def test_running_totals_carry_across_many_ranges(spark, settings, odd_dir, opera
     assert_same_rows(operator(landing.readings(spark, odd_dir)), duck(odd_dir, statement))
 
 
+@pytest.mark.parametrize(
+    "hours_apart, limits, expected",
+    [
+        (3, {}, DAY),
+        (0, {}, DAY),
+        (0.1, {}, HOUR),
+        (0.0001, {}, MINUTE),
+        (0.0001, {"narrowest": HOUR}, HOUR),
+        (0.015, {"widest": 90 * MINUTE}, 10 * MINUTE),
+    ],
+    ids=["sparse", "copies", "busy day", "burst", "bounded", "uneven"],
+)
+def test_slices_narrow_until_the_busiest_key_fits(spark, monkeypatch, hours_apart, limits, expected):
+    monkeypatch.setattr(timeline, "MAX_SLICE_MOMENTS", 30)
+    rows = [reading(number * hours_apart) for number in range(200)]
+    rows += [reading(number / 1000, equipment_id=None) for number in range(200)]
+    assert timeline.fitting_width(frame(spark, rows), "equipment_id", **limits) == expected
+
+
+@pytest.mark.parametrize(
+    "operator, statement",
+    [
+        (reliability.criticality_history, reliability_sql.CRITICALITY_HISTORY),
+        (vibration.rolling_alerts, reliability_sql.ROLLING_VIBRATION_ALERTS),
+    ],
+    ids=["runs", "trailing"],
+)
+def test_results_stay_the_same_when_crowded_slices_are_narrowed(spark, monkeypatch, odd_dir, operator, statement):
+    monkeypatch.setattr(timeline, "MAX_SLICE_MOMENTS", 1)
+    assert_same_rows(operator(landing.readings(spark, odd_dir)), duck(odd_dir, statement))
+
+
 def test_a_span_must_be_whole_slices(spark):
     with pytest.raises(ValueError, match="whole number of slices"):
         reliability.trigger_lead_time(frame(spark, []), look_back=30 * HOUR)

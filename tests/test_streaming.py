@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millwright.functions.clock import HOUR
 from millwright.queries import streams_sql
 from millwright.sources import landing
 from millwright.sources.archive import restore_csv_files
@@ -12,7 +13,7 @@ from millwright.streaming.aggregates import EquipmentState, EquipmentSummary, Ho
 from millwright.streaming.alerts import FaultIncidents, TriggerFollowUp
 from millwright.streaming.ingest import DistinctReadings, SilverIngest
 from millwright.streaming.replay import replay_readings
-from tests.comparison import assert_same_rows, duck
+from tests.comparison import assert_same_rows, data_files, duck
 from tests.plant import at, land_readings, odd_tables, reading
 from tests.stops import stopping
 
@@ -36,7 +37,7 @@ def feed(job, folder, *batches):
         (EquipmentState, (KeyedTable, "commit"), streams_sql.STREAM_EQUIPMENT_STATE),
         (HourlyFaults, (KeyedTable, "commit"), streams_sql.STREAM_HOURLY_FAULTS),
         (FaultIncidents, (KeyedTable, "commit"), streams_sql.STREAM_FAULT_INCIDENTS),
-        (TriggerFollowUp, (KeyedTable, "commit"), streams_sql.STREAM_TRIGGER_FOLLOWUP),
+        (TriggerFollowUp, (DayTable, "add_load"), streams_sql.STREAM_TRIGGER_FOLLOWUP),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -108,6 +109,18 @@ def test_late_rows_confirm_and_revise_triggers(spark, tmp_path):
     )
 
 
+def test_a_follow_up_batch_opens_only_the_days_within_its_horizon(spark, tmp_path):
+    job = TriggerFollowUp(spark, str(tmp_path / "job"), horizon=30 * HOUR)
+    feed(job, tmp_path / "feed", [reading(hour, predictive_maintenance_trigger=1) for hour in (0, 239)])
+    (old_file,) = data_files(f"{job.table.path}/reading_day={at(0).date()}")
+    content = old_file.read_bytes()
+    # Corrupted on purpose: the next batch fails if it opens this file.
+    old_file.write_bytes(b"not Parquet")
+    feed(job, tmp_path / "feed", [reading(269, fault_detected=1)])
+    old_file.write_bytes(content)
+    assert_same_rows(job.read().select("trigger_at", "fault_at"), [(at(0), None), (at(239), at(269))])
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_dir, tmp_path):
     rows = odd_tables()["sensor_readings"]
     for part in range(3):
