@@ -2,13 +2,15 @@
 
 import argparse
 import inspect
-import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.operators import dashboard, profiling
+from millwright.logs import FORMATS, log, log_to_stderr
+from millwright.operators import dashboard, profiling, quality
 from millwright.operators.cleaning import standardize_names, to_silver
 from millwright.operators.csv_checks import number_lines
 from millwright.operators.summaries import EQUIPMENT_KEYS, FAILURE_KEYS, SILVER_VIEW, expose_to_sql
@@ -16,18 +18,25 @@ from millwright.plans.corrections import CorrectedReadings
 from millwright.plans.daily_silver import DailyLoader
 from millwright.plans.deliveries import DeliveryLoader
 from millwright.plans.gold import IncrementalGold, WarehouseCopy
+from millwright.plans.intake import land_csv_files
 from millwright.plans.quarantine import quarantine_load
 from millwright.plans.refresh import Layout, full_refresh, reconcile
 from millwright.plans.releases import Releases
+from millwright.plans.training import ModelShelf, train
 from millwright.queries.catalogue import all_queries
+from millwright.queries.common import split_at
 from millwright.session import create_session
 from millwright.sources import landing
 from millwright.sources.csv_files import read_sensor_csv, read_text_lines
+from millwright.sources.sinks import replace_table
+from millwright.sources.workspace import checkpointed
 from millwright.streaming.aggregates import EquipmentState, EquipmentSummary, HourlyFaults
 from millwright.streaming.alerts import FaultIncidents, TriggerFollowUp
 from millwright.streaming.ingest import DistinctReadings, SilverIngest
 
-log = logging.getLogger("millwright")
+# Exit statuses. A scheduler may retry a failed job, but rejected data will be rejected again.
+FAILED = 1
+DATA_REJECTED = 3
 
 STREAM_JOBS = {
     "silver": SilverIngest,
@@ -82,11 +91,32 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish Silver and both Gold tables from CSV files as one release, or finish a stopped one."""
+
+    def gate(stored: DataFrame) -> None:
+        limits = spark.read.parquet(args.limits) if args.limits else None
+        report = quality.rule_report(stored.withColumnRenamed("timestamp", "reading_time"), limits)
+        quality.enforce(report, args.tolerance or 0)
+
+    silver = to_silver(read_sensor_csv(spark, args.input, **dict(args.csv_option)))
     releases = Releases(spark, args.output)
-    releases.publish(args.release, to_silver(read_sensor_csv(spark, args.input, **dict(args.csv_option))))
+    releases.publish(args.release, silver, gate if args.limits or args.tolerance is not None else None)
     _show("Current release", reconcile(releases.current()))
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make a landing folder from CSV files, for the reports and the incremental loads."""
+    stored = land_csv_files(spark, args.input, args.output, **dict(args.csv_option))
+    _show("Latest deliveries", stored[landing.DELIVERIES].orderBy("arrived_at", ascending=False))
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the landed readings against the quality rules, and fail if too many rows break one."""
+    readings, limits = landing.readings(spark, args.data), landing.measure_limits(spark, args.data)
+    report = checkpointed(quality.rule_report(readings, limits))
+    _show("Quality rules", report.orderBy("rule_name", "field_name"), 100)
+    quality.enforce(report, args.tolerance)
+
+
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace Silver with the sound lines of CSV files or of the archive, and quarantine the others."""
     lines = number_lines(read_text_lines(spark, args.input)) if args.input else landing.csv_lines(spark, args.data)
@@ -128,9 +158,27 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(job.watch(args.input), args.every).awaitTermination()
 
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit the trigger and failure-type classifiers, measure them on later readings, and store a new version."""
+    models = train(*split_at(landing.readings(spark, args.data), "reading_time", args.cutoff))
+    print("Version:", ModelShelf(spark, args.models).save(models))
+    print("Trigger, area under the ROC curve:", models.trigger_area_under_roc)
+    print("Failure type, mean recall:", models.failure_type_mean_recall)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store readings with their chance of a trigger and their likeliest failure type, by stored models."""
+    models = ModelShelf(spark, args.models).load(args.version)
+    scored = replace_table(models.score(spark.read.parquet(args.input)), args.output)
+    _show("Diagnoses", profiling.frequencies(scored, "predicted_type"))
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made report over a landing folder, and show it or store it."""
-    result = all_queries()[args.name](spark, args.data)
+    query = all_queries()[args.name]
+    if args.cutoff and "cutoff" not in inspect.signature(query).parameters:
+        raise ValueError(f"{args.name} takes no cutoff")
+    result = query(spark, args.data, cutoff=args.cutoff) if args.cutoff else query(spark, args.data)
     if args.output:
         result.write.parquet(args.output)
         result = spark.read.parquet(args.output)
@@ -144,6 +192,12 @@ def _option(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _share(text: str) -> float:
+    if not 0 <= float(text) <= 1:
+        raise argparse.ArgumentTypeError(f"expected a share from 0 to 1, got {text!r}")
+    return float(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millwright", description="Equipment telemetry and maintenance analytics.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -151,21 +205,28 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, **paths: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
+        sub.add_argument("--log-format", choices=FORMATS, default="text", help="of the job's log on stderr")
         for option, meaning in paths.items():
             sub.add_argument(f"--{option}", required=True, metavar="PATH", help=meaning)
         return sub
 
     csv, data, root = "CSV file or folder", "landing folder", "root folder of the job's tables"
-    refreshed = "output root of a refresh"
+    refreshed, shelf = "output root of a refresh", "folder of the stored models"
+    tolerance = "the share of rows that may break a rule"
     refresh = command("refresh", _refresh, input=csv, output=root)
     profile = command("profile", _profile, input=csv)
     publish = command("publish", _publish, input=csv, output=root)
     publish.add_argument("--release", type=int, required=True, help="ascending number; repeat it to resume")
-    for sub in (refresh, profile, publish):
+    publish.add_argument("--tolerance", type=_share, metavar="SHARE", help=f"check the quality rules; {tolerance}")
+    publish.add_argument("--limits", metavar="PATH", help="check the quality rules, and this Parquet table's ranges")
+    land = command("land", _land, input=csv, output=data)
+    for sub in (refresh, profile, publish, land):
         sub.add_argument(
             "--csv-option", type=_option, action="append", default=[], metavar="KEY=VALUE", help="for the CSV reader"
         )
 
+    check = command("check", _check, data=data)
+    check.add_argument("--tolerance", type=_share, default=0, metavar="SHARE", help=tolerance)
     slicer = command("dashboard", _dashboard, input=refreshed)
     slicer.add_argument("--criticality", action="append", help="limit the equipment figures to this; may be repeated")
     command("sql", _sql, input=refreshed).add_argument("statement", help=f"a query on the view {SILVER_VIEW}")
@@ -183,9 +244,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; default: catch up and stop")
 
+    cutoff = {"type": date.fromisoformat, "metavar": "DAY", "help": "the first day after the history, as YYYY-MM-DD"}
+    command("train", _train, data=data, models=shelf).add_argument("--cutoff", required=True, **cutoff)
+    score = command("score", _score, input="Parquet readings or Silver", models=shelf, output="folder to replace")
+    score.add_argument("--version", type=int, help="of the models; default: the latest")
+
     report = command("report", _report, data=data)
     report.add_argument("name", choices=all_queries(), metavar="NAME", help="see 'millwright list'")
     report.add_argument("--output", metavar="PATH", help="new Parquet folder for the whole result")
+    report.add_argument("--cutoff", **cutoff)
     report.add_argument("--rows", type=int, default=20, help="rows to show")
     commands.add_parser("list", help="List the ready-made reports.")
     return parser
@@ -198,11 +265,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in all_queries().items():
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
         return 0
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    log.setLevel(logging.INFO)
+    log_to_stderr(args.log_format)
     try:
         args.run(create_session(f"millwright {args.command}"), args)
-    except (PySparkException, OSError, ValueError) as error:
+    except (PySparkException, Py4JJavaError, OSError, ValueError) as error:
         log.error("%s failed: %s", args.command, error)
-        return 1
+        return DATA_REJECTED if isinstance(error, quality.QualityError) else FAILED
     return 0

@@ -11,6 +11,9 @@ from millwright.record import FIELDS, KEY_COLUMNS, RECORD_COLUMNS, STANDARD_HEAD
 # Lines that ``validate_lines`` would certainly accept, which most are.
 PLAINLY_SOUND = is_plain("line_text", [(field.type, field.name in KEY_COLUMNS) for field in FIELDS])
 
+# Why ``validate_lines`` may reject a line.
+REASONS = ("field_count", "ill_typed", "missing_key")
+
 # The types that inference tries, narrowest first, each with the types that its values fit.
 _FITS = {
     "int": ("int", "bigint", "double"),
@@ -115,3 +118,16 @@ def validate_lines(lines: DataFrame) -> DataFrame:
             "IF(text.miscounted IS NULL, coalesce(ill_typed_at, missing_at), NULL) AS field_no",
         )
     )
+
+
+def delivery_health(lines: DataFrame) -> DataFrame:
+    """Per delivery: its data lines, how many a strict load would reject for each reason, and their share.
+
+    It points to the loggers that need attention. Plainly sound lines are counted without being split.
+    """
+    doubtful = lines.selectExpr("file_id", f"IF({PLAINLY_SOUND}, NULL, line_text) AS line_text")
+    reasons = validate_lines(doubtful).selectExpr("file_id", "IF(line_text IS NULL, NULL, reason) AS reason")
+    rejected = {f"{reason}_lines": f"count_if(reason = '{reason}')" for reason in REASONS}
+    return reasons.groupBy("file_id").agg(
+        *named(data_lines="count(*)", **rejected, rejected_share="count(reason) / count(*)")
+    )

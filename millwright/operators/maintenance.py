@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from millwright.functions.sql import named, present
 from millwright.operators.reliability import over_days
 
+_DAYS_BETWEEN = "datediff(service_date, lag(service_date) OVER (PARTITION BY equipment_id ORDER BY service_date))"
+
 
 def event_log(readings: DataFrame) -> DataFrame:
     """One row per service, with its commonest type, mean cost and repair time, and days since the last."""
@@ -27,7 +29,6 @@ def event_log(readings: DataFrame) -> DataFrame:
         )
     )
     commonest = "min(struct(maintenance_type IS NULL, -readings, maintenance_type)).maintenance_type"
-    previous = "lag(service_date) OVER (PARTITION BY equipment_id ORDER BY service_date)"
     return (
         by_type.groupBy("equipment_id", *named(service_date="last_maintenance_date"))
         .agg(
@@ -38,7 +39,33 @@ def event_log(readings: DataFrame) -> DataFrame:
                 avg_repair_time_hours="round(try_divide(sum(repair), sum(repairs)), 2)",
             )
         )
-        .selectExpr("*", f"datediff(service_date, {previous}) AS days_since_previous")
+        .selectExpr("*", f"{_DAYS_BETWEEN} AS days_since_previous")
+    )
+
+
+def service_schedule(readings: DataFrame) -> DataFrame:
+    """Per equipment: when its next service is due by the median of its own spacing, and how overdue that is.
+
+    It is judged on the day of its last reading (``as_of``). A date that lies after the reading
+    that names it is not a service. With fewer than two services, nothing is due.
+    """
+    past_service = "IF(last_maintenance_date <= date(reading_time), last_maintenance_date, NULL)"
+    return (
+        readings.where(present("equipment_id", "reading_time"))
+        .groupBy("equipment_id", *named(service_date=past_service))
+        .agg(*named(seen_on="max(date(reading_time))"))
+        .selectExpr("*", f"{_DAYS_BETWEEN} AS days_between")
+        .groupBy("equipment_id")
+        .agg(
+            *named(
+                as_of="max(seen_on)",
+                services="count(service_date)",
+                last_service_on="max(service_date)",
+                usual_days="int(ceil(median(days_between)))",
+            )
+        )
+        .selectExpr("*", "last_service_on + usual_days AS due_on")
+        .selectExpr("*", "IF(as_of < due_on, 0, datediff(as_of, due_on)) AS days_overdue")
     )
 
 

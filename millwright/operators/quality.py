@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millwright.functions.sql import literal, named, present
 from millwright.operators.profiling import for_every_field, per_value
@@ -12,6 +13,10 @@ from millwright.record import ADDRESS, CATEGORY_COLUMNS, KEY_COLUMNS, NUMERIC_CO
 _SPACES = " \t\N{NO-BREAK SPACE}"
 
 
+class QualityError(ValueError):
+    """More rows failed a rule than the job tolerates."""
+
+
 class RowRule(NamedTuple):
     """A rule that judges each row alone: it checks rows that meet ``applies`` and rejects those that meet ``fails``."""
 
@@ -64,12 +69,23 @@ def check_one_per_time(readings: DataFrame) -> DataFrame:
     )
 
 
-def rule_report(readings: DataFrame, limits: DataFrame, extra_rules: Sequence[RowRule] = ()) -> DataFrame:
+def rule_report(readings: DataFrame, limits: DataFrame | None = None, extra_rules: Sequence[RowRule] = ()) -> DataFrame:
     """Completeness, range, date and uniqueness rules, one row each, with whether it ``passed``."""
-    outcomes = check_rows(readings, [*STANDARD_RULES, *range_rules(limits), *extra_rules])
+    ranges = [] if limits is None else range_rules(limits)
+    outcomes = check_rows(readings, [*STANDARD_RULES, *ranges, *extra_rules])
     return outcomes.union(check_one_per_time(readings)).selectExpr("*", "failed_rows = 0 AS passed")
 
 
+def enforce(report: DataFrame, tolerance: float = 0) -> None:
+    """Raise QualityError if any rule of a ``rule_report`` failed more than that share of the rows it checked."""
+    breaches = [
+        f"{rule.rule_name} on {rule.field_name} ({rule.failed_rows} of {rule.checked_rows})"
+        for rule in report.where(report.failed_rows / F.nullifzero("checked_rows") > tolerance).collect()
+    ]
+    if breaches:
+        raise QualityError(f"More than {tolerance:.2%} of the rows failed: {'; '.join(sorted(breaches))}")
+
+
 def _bits_to_encode(ones: str, zeros: str) -> str:
     """The entropy of a two-way split, times its number of rows."""
     return " + ".join(f"IF({n} > 0, {n} * log2(({ones} + {zeros}) / {n}), 0)" for n in (ones, zeros))

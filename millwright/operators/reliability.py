@@ -11,12 +11,18 @@ from pyspark.sql import DataFrame
 from millwright.functions.clock import DAY, HOUR, hours_between, in_micros, micros_between
 from millwright.functions.sql import named, present
 from millwright.operators.skew import running_totals, with_range_slices
-from millwright.operators.timeline import state_runs, with_time_slices
+from millwright.operators.timeline import fitting_width, state_runs, with_time_slices
 from millwright.operators.trailing import Occurrences, trailing
 from millwright.sources.workspace import checkpointed
 
 MOMENT = ("equipment_id", "reading_time")
 
+# The values of ``operational_status`` that controllers send.
+STATUSES = ("Running", "Idle", "Stopped", "Servicing")
+
+# A run lasts until the next one starts, and the last run until its own last moment.
+_RUN_MICROS = micros_between("started_at", "coalesce(ended_at, last_at)")
+
 
 def moments(readings: DataFrame, /, **aggregates: str) -> DataFrame:
     """One row per moment, with the given aggregates of its readings."""
@@ -68,7 +74,7 @@ def fault_pareto(readings: DataFrame) -> DataFrame:
 def condition_runs(readings: DataFrame, slice_width: timedelta = DAY) -> DataFrame:
     """Each equipment's alternating healthy and ``faulty`` runs, as ``timeline.state_runs`` gives them."""
     conditions = moments(readings, faulty="bool_or(fault_detected <=> 1)")
-    return state_runs(conditions, "equipment_id", "faulty", slice_width)
+    return state_runs(conditions, "equipment_id", "faulty", fitting_width(readings, "equipment_id", slice_width))
 
 
 def fault_episodes(readings: DataFrame, slice_width: timedelta = DAY) -> DataFrame:
@@ -92,14 +98,13 @@ def availability(readings: DataFrame, slice_width: timedelta = DAY) -> DataFrame
 
     A moment's state lasts until the next moment. Ratios are null where their divisor is 0.
     """
-    length = micros_between("started_at", "coalesce(ended_at, last_at)")
     return (
         condition_runs(readings, slice_width)
         .groupBy("equipment_id")
         .agg(
             *named(
-                uptime_hours=f"sum(IF(faulty, 0, {length})) / {in_micros(HOUR)}",
-                downtime_hours=f"sum(IF(faulty, {length}, 0)) / {in_micros(HOUR)}",
+                uptime_hours=f"sum(IF(faulty, 0, {_RUN_MICROS})) / {in_micros(HOUR)}",
+                downtime_hours=f"sum(IF(faulty, {_RUN_MICROS}, 0)) / {in_micros(HOUR)}",
                 failures="count_if(NOT faulty AND ended_at IS NOT NULL)",
                 recoveries="count_if(faulty AND ended_at IS NOT NULL)",
             )
@@ -113,6 +118,29 @@ def availability(readings: DataFrame, slice_width: timedelta = DAY) -> DataFrame
     )
 
 
+def utilisation(readings: DataFrame, slice_width: timedelta = DAY) -> DataFrame:
+    """Each equipment's hours per operational status, the share of them spent running, and how often it left off.
+
+    A status lasts until the next moment that has one. Where the readings of a moment disagree,
+    the first in byte order counts. Any text beyond the ``STATUSES`` adds to ``other_hours``.
+    """
+    statuses = moments(readings.where(present("operational_status")), status="min(operational_status)")
+    runs = state_runs(statuses, "equipment_id", "status", fitting_width(readings, "equipment_id", slice_width))
+    kinds = {**{status.lower(): f"status = '{status}'" for status in STATUSES}, "other": f"status NOT IN {STATUSES}"}
+    micros = {kind: f"sum(IF({condition}, micros, 0))" for kind, condition in kinds.items()}
+    return (
+        runs.selectExpr("*", f"{_RUN_MICROS} AS micros")
+        .groupBy("equipment_id")
+        .agg(
+            *named(
+                {f"{kind}_hours": f"{total} / {in_micros(HOUR)}" for kind, total in micros.items()},
+                utilisation=f"try_divide({micros['running']}, sum(micros))",
+                halts=f"count_if({kinds['running']} AND ended_at IS NOT NULL)",
+            )
+        )
+    )
+
+
 def trigger_lead_time(readings: DataFrame, look_back: timedelta = 48 * HOUR, slice_width: timedelta = DAY) -> DataFrame:
     """Per fault onset: how many trigger moments came in the ``look_back`` before it, and how early the first."""
     faulty_runs = condition_runs(readings, slice_width).where("faulty")
@@ -139,6 +167,7 @@ def criticality_history(readings: DataFrame, slice_width: timedelta = DAY) -> Da
     Where the readings of one moment disagree, the first rating in byte order counts.
     """
     rating = "equipment_criticality"
+    slice_width = fitting_width(readings, "equipment_id", slice_width)
     ratings = moments(readings.where(present(rating)), equipment_criticality=f"min({rating})")
     periods = with_time_slices(state_runs(ratings, "equipment_id", rating, slice_width), slice_width, "started_at")
     return running_totals(periods, ["equipment_id"], ["started_at"], periods="1").selectExpr(

@@ -1,6 +1,7 @@
 """Publishing Silver and both Gold tables together, so that readers never see a mix of two refreshes."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,15 @@ class Releases:
         """The first and longest step of ``publish``. Readers see nothing of it yet."""
         return self._store_once(release, "silver", silver)
 
-    def publish(self, release: int, silver: DataFrame) -> None:
-        """Write a release and show it. Called again after a stop, it writes only what is missing."""
+    def publish(self, release: int, silver: DataFrame, gate: Callable[[DataFrame], None] | None = None) -> None:
+        """Write a release and show it. Called again after a stop, it writes only what is missing.
+
+        ``gate`` is given the stored Silver, and holds the release back by raising. That Silver
+        stays for inspection, so mended input needs the next number.
+        """
         stored = self.stage_silver(release, silver)
+        if gate:
+            gate(stored)
         self._store_once(release, "gold_equipment", equipment_summary(stored))
         self._store_once(release, "gold_failure", failure_summary(stored))
         mark_committed(self.spark, self.root, release)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.models import anomaly, clusters, cost, diagnosis, forecast, lifetime
+from millwright.models import anomaly, clusters, cost, diagnosis, evaluation, forecast, lifetime
 from millwright.queries.common import CUTOFF, split_at
 from millwright.sources import landing
 
@@ -19,6 +19,11 @@ def trigger_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) ->
     )
 
 
+def trigger_model_thresholds(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The later triggers caught and the false alarms raised at each score, to choose where to act."""
+    return evaluation.threshold_table(trigger_model(spark, data_dir, cutoff))
+
+
 def failure_type_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each later reading's failure type as its measurements suggest it, beside the truth."""
     history, later = split_at(landing.readings(spark, data_dir), "reading_time", cutoff)
@@ -27,6 +32,11 @@ def failure_type_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
     return diagnosed.select("sensor_id", "equipment_id", "reading_time", "failure_type", "predicted_type")
 
 
+def failure_type_confusion(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Which failure types the diagnosis takes for which in the later readings."""
+    return evaluation.confusion(failure_type_model(spark, data_dir, cutoff))
+
+
 def next_day_fault_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each equipment's chance of a fault on the next day, for the later days whose outcome is known."""
     return forecast.next_day_forecast(landing.readings(spark, data_dir), cutoff).where("fault_next_day IS NOT NULL")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millwright.operators import cleaning, csv_checks, profiling, quality, sketches, statistics
 from millwright.queries.common import csv_folder, raw_records, records
 from millwright.sources import landing
-from millwright.sources.archive import header_lines
+from millwright.sources.archive import data_lines, header_lines
 from millwright.sources.csv_files import read_untyped_csv
 
 
@@ -29,6 +29,11 @@ def standardize_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_checks.header_report(header_lines(landing.csv_lines(spark, data_dir)))
 
 
+def csv_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broken lines of each delivered CSV file, by reason, which points to failing loggers."""
+    return csv_checks.delivery_health(data_lines(landing.csv_lines(spark, data_dir)))
+
+
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that the data gives each CSV column when no schema is declared."""
     return csv_checks.infer_types(read_untyped_csv(spark, csv_folder(spark, data_dir)))

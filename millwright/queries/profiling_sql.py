@@ -3,6 +3,7 @@
 from itertools import combinations
 
 from millwright.queries import common_sql as sql
+from millwright.queries.loading_sql import CSV_QUARANTINE_LOAD
 from millwright.record import CATEGORY_COLUMNS, MEASURE_COLUMNS, NUMERIC_COLUMNS, RECORD_COLUMNS, STANDARD_HEADERS
 
 ROW_COUNT = f"SELECT count(*) AS count FROM {sql.SPLIT_LINES}"
@@ -21,6 +22,14 @@ WITH records AS MATERIALIZED {sql.CSV_RECORDS},
      different AS MATERIALIZED (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM records))
 SELECT * FROM {sql.stacked(_FIELD_PROFILE, STANDARD_HEADERS)}"""
 
+CSV_DELIVERY_HEALTH = f"""
+SELECT file_id, count(*) AS data_lines,
+       {sql.rows_where("reason = 'field_count'")} AS field_count_lines,
+       {sql.rows_where("reason = 'ill_typed'")} AS ill_typed_lines,
+       {sql.rows_where("reason = 'missing_key'")} AS missing_key_lines,
+       count(reason) / count(*) AS rejected_share
+FROM {sql.SPLIT_LINES} LEFT JOIN ({CSV_QUARANTINE_LOAD}) USING (file_id, line_no) GROUP BY 1"""
+
 STANDARDIZE_CSV_HEADERS = f"""
 WITH headers AS (
     SELECT file_id, {sql.SPLIT_LINE} AS fields FROM sensor_csv_lines WHERE line_no = 0 AND trim(line_text, ' ') != ''

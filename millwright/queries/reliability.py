@@ -26,6 +26,11 @@ def equipment_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.availability(landing.readings(spark, data_dir))
 
 
+def equipment_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each equipment's hours running, idle, stopped and in service, to set its faults against its use."""
+    return reliability.utilisation(landing.readings(spark, data_dir))
+
+
 def trigger_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fault onset, whether a maintenance trigger warned of it, and how early."""
     return reliability.trigger_lead_time(landing.readings(spark, data_dir))
@@ -41,6 +46,11 @@ def maintenance_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.event_log(landing.readings(spark, data_dir))
 
 
+def service_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each equipment's next service is due by its usual spacing, and by how many days it is overdue."""
+    return maintenance.service_schedule(landing.readings(spark, data_dir))
+
+
 def maintenance_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faults and vibration in the week before and the week after each service."""
     return maintenance.service_effect(landing.readings(spark, data_dir))

@@ -45,6 +45,23 @@ SELECT equipment_id,
        uptime_hours / nullif(uptime_hours + downtime_hours, 0) AS availability
 FROM {_MOMENTS} GROUP BY 1"""
 
+EQUIPMENT_UTILISATION = f"""
+WITH spells AS (
+    SELECT equipment_id, min(operational_status) AS status, lead(status) OVER in_order AS next_status,
+           {_hours("reading_time", "lead(reading_time) OVER in_order")} AS hours
+    FROM {_TIMED} WHERE operational_status IS NOT NULL GROUP BY equipment_id, reading_time
+    WINDOW in_order AS (PARTITION BY equipment_id ORDER BY reading_time)
+)
+SELECT equipment_id,
+       coalesce(sum(hours) FILTER (status = 'Running'), 0) AS running_hours,
+       coalesce(sum(hours) FILTER (status = 'Idle'), 0) AS idle_hours,
+       coalesce(sum(hours) FILTER (status = 'Stopped'), 0) AS stopped_hours,
+       coalesce(sum(hours) FILTER (status = 'Servicing'), 0) AS servicing_hours,
+       coalesce(sum(hours) FILTER (status NOT IN ('Running', 'Idle', 'Stopped', 'Servicing')), 0) AS other_hours,
+       running_hours / nullif(sum(hours), 0) AS utilisation,
+       {sql.rows_where("status = 'Running' AND next_status != status")} AS halts
+FROM spells GROUP BY 1"""
+
 TRIGGER_LEAD_TIME = f"""
 WITH moments AS {_MOMENTS}
 SELECT onset.equipment_id, onset.reading_time AS onset_at, count(earlier.reading_time) AS warnings,
@@ -79,6 +96,18 @@ FROM (SELECT *,
       FROM {_SERVICED})
 GROUP BY 1, 2"""
 
+SERVICE_SCHEDULE = f"""
+WITH services AS (
+    SELECT equipment_id, last_maintenance_date AS day,
+           day - lag(day) OVER (PARTITION BY equipment_id ORDER BY day) AS days_between
+    FROM {_TIMED} WHERE last_maintenance_date <= reading_time::DATE GROUP BY 1, 2
+)
+SELECT equipment_id, as_of, count(day) AS services, max(day) AS last_service_on,
+       ceil(median(days_between))::INTEGER AS usual_days, last_service_on + usual_days AS due_on,
+       CASE WHEN due_on IS NOT NULL THEN greatest(as_of - due_on, 0) END::INTEGER AS days_overdue
+FROM (SELECT equipment_id, max(reading_time)::DATE AS as_of FROM {_TIMED} GROUP BY 1)
+LEFT JOIN services USING (equipment_id) GROUP BY 1, 2"""
+
 MAINTENANCE_EFFECT = f"""
 WITH services AS (SELECT DISTINCT equipment_id, last_maintenance_date AS service_date FROM {_SERVICED}),
 around AS (

@@ -35,6 +35,11 @@ def read_untyped_csv(spark: SparkSession, path: str, width: int = len(FIELDS)) -
     return text.drop(*text.columns[width:])
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``_metadata`` of every file that is not empty. No file is opened."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line_text`` with its file's path (``file_id``), the start of its ``split``, and its ``place`` in that."""
     return spark.read.text(path, recursiveFileLookup=True).selectExpr(

@@ -2,7 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.record import RECORD_SCHEMA
+
 READINGS = "sensor_readings"
+CSV_LINES = "sensor_csv_lines"
+DELIVERIES = "sensor_csv_files"
+CORRECTIONS = "reading_corrections"
+MEASURE_LIMITS = "measure_limits"
+
+# The tables that people fill rather than the loggers, with their columns.
+MAINTAINED_TABLES = {
+    CORRECTIONS: f"change_id bigint, changed_at timestamp_ntz, change_kind string, {RECORD_SCHEMA}",
+    MEASURE_LIMITS: "measure_name string, low_limit double, high_limit double",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,19 +33,19 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of raw CSV files: ``file_id``, ``line_no`` (0 is the header) and ``line_text``."""
-    return _table(spark, data_dir, "sensor_csv_lines")
+    return _table(spark, data_dir, CSV_LINES)
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered CSV file: ``file_id``, ``file_name`` and ``arrived_at``."""
-    return _table(spark, data_dir, "sensor_csv_files")
+    return _table(spark, data_dir, DELIVERIES)
 
 
 def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later changes to readings: ``change_id``, ``changed_at``, ``change_kind`` and the record."""
-    return _table(spark, data_dir, "reading_corrections")
+    return _table(spark, data_dir, CORRECTIONS)
 
 
 def measure_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plausible range of each measure: ``measure_name``, ``low_limit`` and ``high_limit``."""
-    return _table(spark, data_dir, "measure_limits")
+    return _table(spark, data_dir, MEASURE_LIMITS)

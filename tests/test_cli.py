@@ -1,12 +1,17 @@
 """Each command, from its arguments to what it stores and prints."""
 
+import json
+
 import pytest
 
-from millwright.cli import main
+from millwright.cli import DATA_REJECTED, FAILED, main
+from millwright.logs import JsonFormatter
 from millwright.plans.corrections import CorrectedReadings
 from millwright.plans.deliveries import DeliveryLoader
 from millwright.plans.gold import IncrementalGold, WarehouseCopy
 from millwright.plans.refresh import Layout
+from millwright.plans.releases import Releases
+from millwright.plans.training import ModelShelf
 from millwright.queries import dashboard_sql, loading_sql, refresh_sql
 from millwright.queries.catalogue import all_queries
 from millwright.streaming.ingest import SilverIngest
@@ -56,6 +61,23 @@ def test_publish(run, csv_dir, tmp_path):
     assert "gold_failure" in run("publish", "--input", csv_dir, "--output", tmp_path / "out", "--release", 20250213)
 
 
+def test_a_release_that_breaks_the_rules_stays_hidden(spark, run, caplog, csv_dir, tmp_path):
+    releases = Releases(spark, str(tmp_path / "out"))
+    publish = ["publish", "--input", str(csv_dir), "--output", releases.root, "--release", "1", "--tolerance"]
+    assert main([*publish, "0.49"]) == DATA_REJECTED
+    assert "one_per_time on sensor_id (1 of 2)" in caplog.text
+    with pytest.raises(FileNotFoundError):
+        releases.current()
+    run(*publish, "0.5")
+    assert releases.current()["silver"].count() == 2
+
+
+def test_land_and_check(run, csv_dir, tmp_path):
+    assert "arrived_at" in run("land", "--input", csv_dir, "--output", tmp_path / "landing")
+    assert "one_per_time" in run("check", "--data", tmp_path / "landing", "--tolerance", 0.5)
+    assert main(["check", "--data", str(tmp_path / "landing")]) == DATA_REJECTED
+
+
 def test_quarantine(spark, run, odd_dir, csv_dir, tmp_path):
     layout = Layout(str(tmp_path / "out"))
     assert "missing_key" in run("quarantine", "--data", odd_dir, "--output", layout.root)
@@ -87,6 +109,29 @@ def test_stream(spark, run, csv_dir, tmp_path):
     assert SilverIngest(spark, str(tmp_path / "job")).read().count() == 2
 
 
+def test_train_and_score(spark, run, sample_dir, odd_dir, tmp_path):
+    shelf, arrivals = ModelShelf(spark, str(tmp_path / "models")), f"{odd_dir}/sensor_readings.parquet"
+    assert "Version: 1" in run("train", "--data", sample_dir, "--models", shelf.root, "--cutoff", "2025-02-10")
+    assert min(shelf.load().trigger_area_under_roc, shelf.load().failure_type_mean_recall) > 0.85
+    run("score", "--input", arrivals, "--models", shelf.root, "--output", tmp_path / "scored")
+    scored = spark.read.parquet(str(tmp_path / "scored")).where("score BETWEEN 0 AND 1 AND predicted_type IS NOT NULL")
+    assert_same_rows(scored.drop("score", "predicted_type"), spark.read.parquet(arrivals))
+
+
+def test_a_cutoff_reaches_only_the_reports_that_take_one(run, odd_dir):
+    assert "EQ-" not in run("report", "reading_anomaly_scores", "--data", odd_dir, "--cutoff", "2030-01-01")
+    assert main(["report", "row_count", "--data", odd_dir, "--cutoff", "2030-01-01"]) == FAILED
+
+
+def test_a_failed_write_is_logged_with_its_table(spark, caplog, csv_dir, tmp_path):
+    layout = Layout(str(tmp_path / "out"))
+    strictly = ["--csv-option", "mode=FAILFAST"]
+    assert main(["refresh", "--input", str(csv_dir), "--output", layout.root, *strictly]) == FAILED
+    entries = [json.loads(JsonFormatter().format(record)) for record in caplog.records]
+    steps = [(entry["level"], entry["step"], entry["path"], entry["outcome"]) for entry in entries if "step" in entry]
+    assert steps == [("ERROR", "replace_table", layout.silver, "failed")]
+
+
 def test_report(spark, run, odd_dir, tmp_path):
     assert "share_pct" in run("report", "failure_type_share", "--data", odd_dir, "--output", tmp_path / "share")
     assert_same_rows(spark.read.parquet(str(tmp_path / "share")), duck(odd_dir, dashboard_sql.FAILURE_TYPE_SHARE))
