@@ -21,14 +21,13 @@ from millwright.plans.gold import IncrementalGold, WarehouseCopy
 from millwright.plans.intake import land_csv_files
 from millwright.plans.quarantine import quarantine_load
 from millwright.plans.refresh import Layout, full_refresh, reconcile
-from millwright.plans.releases import Releases
+from millwright.plans.releases import OUTPUTS, Releases
 from millwright.plans.training import ModelShelf, train
 from millwright.queries.catalogue import all_queries
 from millwright.queries.common import split_at
 from millwright.session import create_session
 from millwright.sources import landing
 from millwright.sources.csv_files import read_sensor_csv, read_text_lines
-from millwright.sources.sinks import replace_table
 from millwright.sources.workspace import checkpointed
 from millwright.streaming.aggregates import EquipmentState, EquipmentSummary, HourlyFaults
 from millwright.streaming.alerts import FaultIncidents, TriggerFollowUp
@@ -54,6 +53,14 @@ def _show(title: str, rows: DataFrame, count: int = 20) -> None:
     rows.show(count, truncate=60)
 
 
+def _stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Silver and Gold under a root: its latest release, or else what the last refresh left."""
+    releases = Releases(spark, root)
+    if releases.published():
+        return releases.current()
+    return {name: spark.read.parquet(getattr(Layout(root), name)) for name in OUTPUTS}
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace Silver, both Gold tables and both BI exports from CSV files, and run the SQL analysis."""
     outputs = full_refresh(spark, args.input, args.output, **dict(args.csv_option))
@@ -64,8 +71,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the dashboard's figures from the stored Gold tables."""
-    layout = Layout(args.input)
-    equipment, failures = spark.read.parquet(layout.gold_equipment), spark.read.parquet(layout.gold_failure)
+    tables = _stored_tables(spark, args.input)
+    equipment, failures = tables["gold_equipment"], tables["gold_failure"]
     if args.criticality:
         equipment = dashboard.criticality_slice(equipment, args.criticality)
     _show("Headlines", dashboard.overview(equipment).orderBy("is_total", "total_observations", ascending=False))
@@ -76,7 +83,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a SQL query from the stored Silver table."""
-    expose_to_sql(spark.read.parquet(Layout(args.input).silver))
+    expose_to_sql(_stored_tables(spark, args.input)["silver"])
     _show(args.statement, spark.sql(args.statement), 100)
 
 
@@ -169,8 +176,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store readings with their chance of a trigger and their likeliest failure type, by stored models."""
     models = ModelShelf(spark, args.models).load(args.version)
-    scored = replace_table(models.score(spark.read.parquet(args.input)), args.output)
-    _show("Diagnoses", profiling.frequencies(scored, "predicted_type"))
+    models.score(spark.read.parquet(args.input)).write.parquet(args.output)
+    _show("Diagnoses", profiling.frequencies(spark.read.parquet(args.output), "predicted_type"))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -211,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     csv, data, root = "CSV file or folder", "landing folder", "root folder of the job's tables"
-    refreshed, shelf = "output root of a refresh", "folder of the stored models"
+    refreshed, shelf = "output root of refresh or publish", "folder of the stored models"
     tolerance = "the share of rows that may break a rule"
     refresh = command("refresh", _refresh, input=csv, output=root)
     profile = command("profile", _profile, input=csv)
@@ -246,7 +253,7 @@ def _parser() -> argparse.ArgumentParser:
 
     cutoff = {"type": date.fromisoformat, "metavar": "DAY", "help": "the first day after the history, as YYYY-MM-DD"}
     command("train", _train, data=data, models=shelf).add_argument("--cutoff", required=True, **cutoff)
-    score = command("score", _score, input="Parquet readings or Silver", models=shelf, output="folder to replace")
+    score = command("score", _score, input="Parquet readings or Silver", models=shelf, output="new Parquet folder")
     score.add_argument("--version", type=int, help="of the models; default: the latest")
 
     report = command("report", _report, data=data)

@@ -30,6 +30,8 @@ TOTALS = {
     **{f"count_{field}": f"count({field})" for field in _AVERAGED},
 }
 
+_POOLED_TOTALS = {name: f"sum({name})" for name in TOTALS}
+
 # The published measures, from those totals. The rate divides before it multiplies, in doubles.
 MEASURES = {
     "total_observations": "readings",
@@ -124,22 +126,27 @@ def failure_criticality_cube(silver: DataFrame) -> DataFrame:
     """
     keys = ("failure_type", "equipment_criticality")
     grain = "array('both', 'failure', 'criticality', 'total')[int(grouping_id())]"
-    levels = totals_by(silver, keys).cube(*keys).agg(*named({name: f"sum({name})" for name in TOTALS}, grain=grain))
+    levels = totals_by(silver, keys).cube(*keys).agg(*named(_POOLED_TOTALS, grain=grain))
     return levels.selectExpr("grain", *keys, *measure_columns(FAILURE_MEASURES))
 
 
 def summary_preview(silver: DataFrame, equipment_rows: int = 50, other_rows: int = 20) -> DataFrame:
-    """The first rows of the three sorted results, numbered, in one table."""
+    """The first rows of the three sorted results, numbered, in one table. All three share one scan."""
     measures = ("total_records", "total_faults", "maintenance_triggers")
+    all_keys = (*EQUIPMENT_KEYS, *FAILURE_KEYS)
+    finest = totals_by(silver, all_keys)
     heads = [
-        summarize(silver, keys, measures).limit(rows).selectExpr(f"'{name}' AS summary_name", "*")
+        finest.groupBy(*keys)
+        .agg(*named(_POOLED_TOTALS))
+        .orderBy(*keys)
+        .limit(rows)
+        .selectExpr(f"'{name}' AS summary_name", *keys, *measure_columns(measures))
         for name, keys, rows in (
             ("equipment", EQUIPMENT_KEYS, equipment_rows),
             ("failure", FAILURE_KEYS, other_rows),
             ("criticality", ("equipment_criticality",), other_rows),
         )
     ]
-    all_keys = (*EQUIPMENT_KEYS, *FAILURE_KEYS)
     row_no = f"row_number() OVER (PARTITION BY summary_name ORDER BY {', '.join(all_keys)}) AS row_no"
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), heads)
     return together.selectExpr("summary_name", row_no, *all_keys, *measures)

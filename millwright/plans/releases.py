@@ -22,15 +22,22 @@ class Releases:
     spark: SparkSession
     root: str
 
+    def published(self) -> list[int]:
+        """The numbers of the releases that readers can see or have seen, ascending."""
+        return committed_numbers(self.spark, self.root)
+
     def current(self) -> dict[str, DataFrame]:
         """The tables of the latest published release, by name. A later release does not change them."""
-        published = committed_numbers(self.spark, self.root)
+        published = self.published()
         if not published:
             raise FileNotFoundError(f"No release has been published under {self.root}")
         return {name: self.spark.read.parquet(f"{self.root}/{published[-1]}/{name}") for name in OUTPUTS}
 
     def stage_silver(self, release: int, silver: DataFrame) -> DataFrame:
         """The first and longest step of ``publish``. Readers see nothing of it yet."""
+        published = self.published()
+        if release not in published and release < max(published, default=0):
+            raise ValueError(f"Releases of {self.root} must ascend from 0, but got {release} after {published[-1:]}")
         return self._store_once(release, "silver", silver)
 
     def publish(self, release: int, silver: DataFrame, gate: Callable[[DataFrame], None] | None = None) -> None:

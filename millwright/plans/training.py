@@ -19,21 +19,28 @@ class TrainedModels:
 
     trigger: Classifier
     failure_type: Classifier
-    trigger_area_under_roc: float | None
-    failure_type_mean_recall: float | None
+    trigger_area_under_roc: float
+    failure_type_mean_recall: float
 
     def score(self, readings: DataFrame) -> DataFrame:
         """Add ``score`` and ``predicted_type`` to readings or Silver, batch or streaming, without a shuffle."""
-        return diagnosis.with_predicted_type(diagnosis.with_trigger_score(readings, self.trigger), self.failure_type)
+        scored = diagnosis.with_trigger_score(readings.drop("score", "predicted_type"), self.trigger)
+        return diagnosis.with_predicted_type(scored, self.failure_type)
 
 
 def train(history: DataFrame, held_out: DataFrame) -> TrainedModels:
-    """Fit both classifiers on the history, and measure them on the held-out readings."""
+    """Fit both classifiers on the history, and measure them on the held-out readings.
+
+    It raises ValueError unless both do better there than guessing, as when either input is empty.
+    """
     trigger, failure_type = diagnosis.fit_trigger_model(history), diagnosis.fit_failure_type_model(history)
     scored = diagnosis.with_trigger_score(held_out.where(diagnosis.HAS_TRIGGER_LABEL), trigger)
     diagnosed = diagnosis.with_predicted_type(held_out.where(diagnosis.HAS_FAILURE_LABEL), failure_type)
     area = evaluation.area_under_roc(scored.selectExpr("predictive_maintenance_trigger AS label", "score"))
-    return TrainedModels(trigger, failure_type, area, evaluation.mean_recall(diagnosed))
+    recall = evaluation.mean_recall(diagnosed)
+    if (area or 0) <= 1 / 2 or (recall or 0) <= 1 / len(diagnosis.FAILURE_TYPES):
+        raise ValueError(f"The models do no better than guessing: area under the ROC curve {area}, recall {recall}")
+    return TrainedModels(trigger, failure_type, area, recall)
 
 
 @dataclass(frozen=True)

@@ -81,6 +81,8 @@ class DayTable:
         self._swap_in_staged()
         for emptied in stored_days - self.days_of(staged):
             replace_table(staged.drop(self.day).limit(0), f"{self.path}/{self._folder(emptied)}")
+        # The rows that this call staged are as large as the days themselves, so they are not left behind.
+        replace_table(staged.limit(0), self._staged_path)
 
     def _folder(self, day: Day) -> str:
         return f"{self.day}={day or _NULL_DAY}"

@@ -24,7 +24,10 @@ def _require_replaceable(spark: SparkSession, path: str) -> None:
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a Parquet folder with the rows, and return them as stored."""
+    """Replace a Parquet folder with the rows, and return them as stored.
+
+    Spark empties the folder first, so the rows must not come from it. ``DayTable.restate`` allows that.
+    """
     _require_replaceable(rows.sparkSession, path)
     laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
     with timed("replace_table", path):

@@ -59,6 +59,8 @@ def test_profile(run, csv_dir):
 
 def test_publish(run, csv_dir, tmp_path):
     assert "gold_failure" in run("publish", "--input", csv_dir, "--output", tmp_path / "out", "--release", 20250213)
+    assert "460" in run("sql", "--input", tmp_path / "out", "SELECT sum(voltage_v) FROM sensor_maintenance")
+    assert main(["publish", "--input", str(csv_dir), "--output", str(tmp_path / "out"), "--release", "7"]) == FAILED
 
 
 def test_a_release_that_breaks_the_rules_stays_hidden(spark, run, caplog, csv_dir, tmp_path):
@@ -114,6 +116,8 @@ def test_train_and_score(spark, run, sample_dir, odd_dir, tmp_path):
     assert "Version: 1" in run("train", "--data", sample_dir, "--models", shelf.root, "--cutoff", "2025-02-10")
     assert min(shelf.load().trigger_area_under_roc, shelf.load().failure_type_mean_recall) > 0.85
     run("score", "--input", arrivals, "--models", shelf.root, "--output", tmp_path / "scored")
+    onto_itself = ["--input", str(tmp_path / "scored"), "--output", str(tmp_path / "scored")]
+    assert main(["score", "--models", shelf.root, *onto_itself]) == FAILED
     scored = spark.read.parquet(str(tmp_path / "scored")).where("score BETWEEN 0 AND 1 AND predicted_type IS NOT NULL")
     assert_same_rows(scored.drop("score", "predicted_type"), spark.read.parquet(arrivals))
 

@@ -47,6 +47,13 @@ def test_a_headline_neither_sorts_nor_reads_other_measures(spark, odd_dir, plan_
     assert "vibration_ms2" not in plan
 
 
+@pytest.mark.parametrize("name", ["summary_preview", "dashboard_overview"])
+def test_the_parts_of_a_report_share_one_scan(spark, odd_dir, plan_of, name):
+    report = all_queries()[name](spark, odd_dir)
+    report.collect()
+    assert plan_of(report).partition("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_the_worst_equipment_is_thinned_out_before_its_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(dashboard.worst_equipment(spark, odd_dir))
     assert re.search(r"WindowGroupLimit.*Partial", plan)

@@ -80,6 +80,7 @@ def test_restating_can_empty_a_day_and_leaves_other_days_alone(days, tmp_path):
     days.restate([MONDAY, TUESDAY], lambda rows: rows.where("v = 3"))
     assert_same_rows(days.read(), [(3, TUESDAY), (4, WEDNESDAY), (5, None)])
     assert data_files(tmp_path / f"table/reading_day={WEDNESDAY}") == untouched
+    assert days.spark.read.parquet(f"{days.path}.staging/rows").isEmpty()
 
 
 def test_a_stop_in_the_middle_of_the_swap_loses_nothing(days, tmp_path):

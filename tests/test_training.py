@@ -67,8 +67,14 @@ def test_each_failure_type_is_mostly_taken_for_itself_in_later_readings(spark, s
     assert_same_rows(usual.select("failure_type", "predicted_type"), expected)
 
 
+def test_models_that_learnt_nothing_are_refused(spark):
+    held_out = [reading(), reading(failure_type="Overload", predictive_maintenance_trigger=1)]
+    with pytest.raises(ValueError, match="guessing"):
+        training.train(frame(spark, []), frame(spark, held_out))
+
+
 def overheating_above(degrees):
-    return TrainedModels(Classifier(("0D", "0D")), Classifier(("0", "-1", f"temperature_c - {degrees}")), 0.5, None)
+    return TrainedModels(Classifier(("0D", "0D")), Classifier(("0", "-1", f"temperature_c - {degrees}")), 0.8, 0.7)
 
 
 def test_the_shelf_gives_the_latest_finished_version_unless_asked(spark, tmp_path):
