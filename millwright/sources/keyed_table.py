@@ -45,8 +45,8 @@ class KeyedTable:
     def read(self, as_of: int | None = None, narrow: Transform | None = None) -> DataFrame:
         """The current rows, or those after version ``as_of``.
 
-        ``narrow`` picks rows by their key columns before the versions are merged, so a job that
-        needs a few keys does not shuffle the rest.
+        ``narrow`` picks rows before the versions are merged, so a job that needs a few keys does
+        not shuffle the rest. Whenever it keeps a version of a key, it must keep the later ones.
         """
         folders = self._folders_to_merge(as_of)
         rows = self._scan(folders)

@@ -12,7 +12,7 @@ from millwright.queries import profiling as queries
 from millwright.queries.common import raw_records, records
 from millwright.record import FIELDS, MEASURE_COLUMNS, RECORD_COLUMNS
 from tests.comparison import assert_same_rows, duck, rows_of
-from tests.plant import SCHEMAS, frame, reading
+from tests.plant import INF, NAN, SCHEMAS, frame, reading
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
@@ -63,6 +63,22 @@ def test_numeric_summary_of_few_values(spark):
     )
 
 
+def test_numeric_summary_stays_within_its_bound_over_many_values_and_tasks(spark):
+    size = 400_000
+    table = spark.range(size, numPartitions=130).selectExpr("1e9 + id AS level", "IF(id = 0, 7, NULL) AS rare")
+    level, rare = profiling.numeric_summary(table, table.columns).collect()
+    values = 1e9 + np.arange(size)
+    assert [level["count"], level.mean, level.stddev] == pytest.approx([size, values.mean(), values.std(ddof=1)], 1e-9)
+    assert_ranks(values, [level.p25, level.p50, level.p75], [0.25, 0.5, 0.75], size / 10_000 + 2)
+    assert tuple(rare) == ("rare", 1, 7.0, None, *5 * [7.0])
+
+
+def test_numeric_summary_ranks_nan_last_and_describes_an_empty_table(spark):
+    table = frame(spark, [(1.0,), (INF,), (NAN,), (NAN,)], "v double")
+    assert_same_rows(profiling.numeric_summary(table, ["v"]), [("v", 4, NAN, NAN, 1.0, 1.0, INF, NAN, NAN)])
+    assert_same_rows(profiling.numeric_summary(table.where("v < 0"), ["v"]), [("v", 0, *7 * [None])])
+
+
 def test_profiles_work_under_the_raw_column_names(spark, odd_dir):
     raw = raw_records(spark, odd_dir)
     assert profiling.null_counts(raw).columns == [field.header for field in FIELDS]
