@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from millwright.functions.clock import DAY, HOUR, hours_between, in_micros, micros_between
 from millwright.functions.sql import named, present
 from millwright.operators.skew import running_totals, with_range_slices
-from millwright.operators.timeline import fitting_width, state_runs, with_time_slices
+from millwright.operators.timeline import fitting_slices, state_runs
 from millwright.operators.trailing import Occurrences, trailing
 from millwright.sources.workspace import checkpointed
 
@@ -74,7 +74,7 @@ def fault_pareto(readings: DataFrame) -> DataFrame:
 def condition_runs(readings: DataFrame, slice_width: timedelta = DAY) -> DataFrame:
     """Each equipment's alternating healthy and ``faulty`` runs, as ``timeline.state_runs`` gives them."""
     conditions = moments(readings, faulty="bool_or(fault_detected <=> 1)")
-    return state_runs(conditions, "equipment_id", "faulty", fitting_width(readings, "equipment_id", slice_width))
+    return state_runs(conditions, "equipment_id", "faulty", fitting_slices(readings, "equipment_id", slice_width))
 
 
 def fault_episodes(readings: DataFrame, slice_width: timedelta = DAY) -> DataFrame:
@@ -125,7 +125,7 @@ def utilisation(readings: DataFrame, slice_width: timedelta = DAY) -> DataFrame:
     the first in byte order counts. Any text beyond the ``STATUSES`` adds to ``other_hours``.
     """
     statuses = moments(readings.where(present("operational_status")), status="min(operational_status)")
-    runs = state_runs(statuses, "equipment_id", "status", fitting_width(readings, "equipment_id", slice_width))
+    runs = state_runs(statuses, "equipment_id", "status", fitting_slices(readings, "equipment_id", slice_width))
     kinds = {**{status.lower(): f"status = '{status}'" for status in STATUSES}, "other": f"status NOT IN {STATUSES}"}
     micros = {kind: f"sum(IF({condition}, micros, 0))" for kind, condition in kinds.items()}
     return (
@@ -167,9 +167,9 @@ def criticality_history(readings: DataFrame, slice_width: timedelta = DAY) -> Da
     Where the readings of one moment disagree, the first rating in byte order counts.
     """
     rating = "equipment_criticality"
-    slice_width = fitting_width(readings, "equipment_id", slice_width)
+    slices = fitting_slices(readings, "equipment_id", slice_width)
     ratings = moments(readings.where(present(rating)), equipment_criticality=f"min({rating})")
-    periods = with_time_slices(state_runs(ratings, "equipment_id", rating, slice_width), slice_width, "started_at")
+    periods = slices.assign(state_runs(ratings, "equipment_id", rating, slices), "started_at")
     return running_totals(periods, ["equipment_id"], ["started_at"], periods="1").selectExpr(
         "equipment_id",
         "running_periods AS version",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from millwright.functions.clock import DAY, micros_between
 from millwright.functions.sql import named, present
-from millwright.operators.timeline import fitting_width, intervals, state_runs
+from millwright.operators.timeline import fitting_slices, intervals, state_runs
 from millwright.record import ADDRESS
 from millwright.sources.workspace import checkpointed
 
@@ -18,10 +18,10 @@ def reporting_gaps(readings: DataFrame, factor: float = 3, slice_width: timedelt
     span, so there are at most sqrt(2 * ticks) lengths, however often it reports: under 3,000
     for six weeks of whole seconds.
     """
-    slice_width = fitting_width(readings, "sensor_id", slice_width)
+    slices = fitting_slices(readings, "sensor_id", slice_width)
     reports = readings.where(present(*ADDRESS)).select(*ADDRESS).distinct()
     length = f"{micros_between('started_at', 'ended_at')} AS micros"
-    silences = checkpointed(intervals(reports, "sensor_id", slice_width).selectExpr("*", length))
+    silences = checkpointed(intervals(reports, "sensor_id", slices).selectExpr("*", length))
     # The median goes back to each of the sensor's slices, so a busy sensor's join is spread too.
     usual = (
         silences.groupBy("sensor_id")
@@ -55,7 +55,7 @@ def stuck_sensors(
         .agg(*named(stuck_value=f"IF(min({measure}) = max({measure}), double(min({measure})), NULL)"))
     )
     return (
-        state_runs(reports, "sensor_id", "stuck_value", fitting_width(readings, "sensor_id", slice_width))
+        state_runs(reports, "sensor_id", "stuck_value", fitting_slices(readings, "sensor_id", slice_width))
         .where(f"{present('stuck_value')} AND moments >= {min_reports}")
         .selectExpr("sensor_id", "started_at", "last_at", "moments AS reports", "stuck_value", "ended_at AS freed_at")
     )

@@ -2,11 +2,11 @@
 
 A window over a whole key would put the busiest equipment's history into one task. Here the
 windows cover one key and one slice, and only a row or two per slice go on to a second step that
-stitches a key's slices together. The results do not depend on ``slice_width``, and
-``fitting_width`` narrows it where one key's day is too much for a task. Keys and times must not
-be null.
+stitches a key's slices together. The results do not depend on the slices, so ``fitting_slices``
+is free to narrow them for a key whose day is too much for a task. Keys and times must not be null.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -18,41 +18,67 @@ from millwright.functions.sql import named, present
 # A task sorts this many moments in a few seconds.
 MAX_SLICE_MOMENTS = 1_000_000
 
-# Each width divides the one before. Minutes spread six weeks of one key over 60,000 slices.
+# With more busy keys than this, every key is treated as busy.
+MAX_NAMED_KEYS = 1000
+
+# Minutes spread six weeks of one key over 60,000 slices.
 _NARROWER_WIDTHS = (HOUR, 10 * MINUTE, MINUTE)
 
 
-def with_time_slices(rows: DataFrame, slice_width: timedelta, time: str = "reading_time") -> DataFrame:
-    """Add ``slice``, the number of the slice that holds each row's time."""
-    return rows.selectExpr("*", f"{slice_number(time, slice_width)} AS slice")
+@dataclass(frozen=True)
+class TimeSlices:
+    """Slices of time of one ``width`` for the rows that meet the condition ``busy``.
+
+    Other rows get slices ``stretch`` times as wide, each under the number of its first narrow slice.
+    """
+
+    width: timedelta
+    busy: str = "true"
+    stretch: int = 1
 
+    def assign(self, rows: DataFrame, time: str = "reading_time") -> DataFrame:
+        """Add ``slice``, the number of the slice that holds each row's time."""
+        number = slice_number(time, self.width)
+        if self.stretch > 1:
+            number = f"IF({self.busy}, {number}, {slice_number(time, self.width * self.stretch)} * {self.stretch})"
+        return rows.selectExpr("*", f"{number} AS slice")
 
-def fitting_width(readings: DataFrame, key: str, widest: timedelta = DAY, narrowest: timedelta = MINUTE) -> timedelta:
-    """``widest``, or the largest even part of it in which no key has much more than ``MAX_SLICE_MOMENTS`` times.
+
+def fitting_slices(readings: DataFrame, key: str, widest: timedelta = DAY, narrowest: timedelta = MINUTE) -> TimeSlices:
+    """Slices of ``widest``, narrowed for the keys that would have more than about ``MAX_SLICE_MOMENTS`` in one.
 
     A small table needs only its row count. A large one costs a scan of two columns per width tried.
     """
-    width = widest
+    slices = TimeSlices(widest)
     if readings.count() <= MAX_SLICE_MOMENTS:
-        return width
+        return slices
     timed = readings.where(present(key, "reading_time"))
-    for narrower in _NARROWER_WIDTHS:
-        if narrowest <= narrower < width and not width % narrower:
-            slices = with_time_slices(timed, width).groupBy(key, "slice")
-            sizes = slices.agg(*named(moments="approx_count_distinct(reading_time, 0.2)"))
-            if sizes.where(f"moments > {MAX_SLICE_MOMENTS}").isEmpty():
+    for width in _NARROWER_WIDTHS:
+        if narrowest <= width < slices.width and not widest % width:
+            busy = _busy_keys(slices.assign(timed.where(slices.busy)), key)
+            if busy is None:
                 break
-            width = narrower
-    return width
+            slices = TimeSlices(width, busy, widest // width)
+    return slices
+
+
+def _busy_keys(sliced: DataFrame, key: str) -> str | None:
+    """A condition that every key with a crowded slice meets, or None if there is no such key."""
+    sizes = sliced.groupBy(key, "slice").agg(*named(moments="approx_count_distinct(reading_time, 0.2)"))
+    crowded = sizes.where(f"moments > {MAX_SLICE_MOMENTS}").selectExpr(f"xxhash64({key})").distinct()
+    hashes = [f"{row[0]}L" for row in crowded.take(MAX_NAMED_KEYS + 1)]
+    if not hashes:
+        return None
+    return f"xxhash64({key}) IN ({', '.join(hashes)})" if len(hashes) <= MAX_NAMED_KEYS else "true"
 
 
-def state_runs(moments: DataFrame, key: str, state: str, slice_width: timedelta = DAY) -> DataFrame:
+def state_runs(moments: DataFrame, key: str, state: str, slices: TimeSlices) -> DataFrame:
     """One row per maximal run of the same state, from one row per key and time.
 
     A run has its first and last time (``started_at``, ``last_at``), its number of ``moments``,
     and ``ended_at``: the start of the key's next run, or null.
     """
-    pieces = with_time_slices(moments, slice_width).selectExpr(
+    pieces = slices.assign(moments).selectExpr(
         key,
         "slice",
         state,
@@ -89,9 +115,9 @@ def _fuse(pieces: DataFrame, key: str, state: str) -> DataFrame:
     )
 
 
-def intervals(moments: DataFrame, key: str, slice_width: timedelta = DAY) -> DataFrame:
+def intervals(moments: DataFrame, key: str, slices: TimeSlices) -> DataFrame:
     """One row per two consecutive times of a key: ``started_at``, ``ended_at`` and the start's ``slice``."""
-    sliced = with_time_slices(moments, slice_width).repartition(key, "slice")
+    sliced = slices.assign(moments).repartition(key, "slice")
     within = sliced.selectExpr(
         key,
         "slice",

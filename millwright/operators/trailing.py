@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from millwright.functions import spread
 from millwright.functions.clock import DAY, MINUTE, epoch_micros, in_micros
 from millwright.functions.sql import evaluated_once, named
-from millwright.operators.timeline import fitting_width, with_time_slices
+from millwright.operators.timeline import fitting_slices
 
 # Every slice merges all those of one span, so that work grows with the square of their number.
 _NARROWEST_SLICE = 10 * MINUTE
@@ -94,12 +94,12 @@ def trailing(
     """
     if span < slice_width or span % slice_width:
         raise ValueError(f"A span of {span} is not a whole number of slices of {slice_width}")
-    slice_width = fitting_width(rows, key, slice_width, _NARROWEST_SLICE)
-    steps = span // slice_width
+    slices = fitting_slices(rows, key, slice_width, _NARROWEST_SLICE)
+    steps = span // slices.width
     moments = rows.groupBy(key, "reading_time").agg(*named(aggregates, part=summary.of_group()))
 
     # Each moment appears at its own time, and again one span later, when it is about to expire.
-    placed = with_time_slices(moments, slice_width).selectExpr("*", f"{epoch_micros('reading_time')} AS tick")
+    placed = slices.assign(moments).selectExpr("*", f"{epoch_micros('reading_time')} AS tick")
     ends = placed.selectExpr("*", "explode(array(false, true)) AS expiring").selectExpr(
         key,
         f"IF(expiring, slice + {steps}, slice) AS slice",
@@ -112,7 +112,7 @@ def trailing(
     ends = ends.where("reading_time IS NOT NULL")
     ends = summary.running(ends, "part", in_order, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
 
-    middles = _whole_slices_before(with_time_slices(rows, slice_width), key, summary, steps - 1)
+    middles = _whole_slices_before(slices.assign(rows), key, summary, steps - 1)
     return (
         ends.join(middles, [key, "slice"])
         .selectExpr("*", f"{evaluated_once(summary.merged('oldest', 'middle'))} AS earlier")

@@ -15,7 +15,7 @@ from millwright.functions.clock import DAY, HOUR, interval
 from millwright.functions.sql import named, present
 from millwright.operators.cleaning import with_reading_day
 from millwright.operators.reliability import MOMENT
-from millwright.operators.timeline import with_time_slices
+from millwright.operators.timeline import TimeSlices
 from millwright.sources.day_table import DayTable
 from millwright.sources.keyed_table import KeyedTable
 from millwright.streaming.job import StreamJob
@@ -53,7 +53,8 @@ class FaultIncidents(StreamJob):
     def _changes(self, batch: DataFrame) -> DataFrame:
         # Faults within one gap-wide slice belong together, which leaves an equipment a few rows a day.
         bursts = (
-            with_time_slices(batch, self.gap)
+            TimeSlices(self.gap)
+            .assign(batch)
             .groupBy("equipment_id", "slice")
             .agg(
                 *named(
@@ -129,6 +130,7 @@ class TriggerFollowUp(StreamJob):
         self.table.add_load(with_reading_day(self._revisions(events)), batch_id)
 
     def _stored_near(self, batch: DataFrame) -> DataFrame:
+        """What is stored of the batch's equipment within a horizon of its days, as far as the calendar goes."""
         reach = ceil(self.horizon / DAY)
         near = (
             batch.selectExpr("equipment_id", "date(reading_time) AS day")
@@ -149,9 +151,8 @@ class TriggerFollowUp(StreamJob):
             )
         )
         # Slices are one horizon wide, so a fault can confirm triggers of its own slice and the one before.
-        placed = with_time_slices(moments, self.horizon).selectExpr(
-            "*", "explode(IF(is_fault, array(slice, slice - 1), array(slice))) AS seen_in"
-        )
+        sliced = TimeSlices(self.horizon).assign(moments)
+        placed = sliced.selectExpr("*", "explode(IF(is_fault, array(slice, slice - 1), array(slice))) AS seen_in")
         latest_first = "OVER (PARTITION BY equipment_id, seen_in ORDER BY reading_time DESC)"
         in_time = f"IF(next_fault_at <= reading_time + {interval(self.horizon)}, next_fault_at, NULL)"
         return (

@@ -66,16 +66,29 @@ def test_slices_narrow_until_the_busiest_key_fits(spark, monkeypatch, hours_apar
     monkeypatch.setattr(timeline, "MAX_SLICE_MOMENTS", 30)
     rows = [reading(number * hours_apart) for number in range(200)]
     rows += [reading(number / 1000, equipment_id=None) for number in range(200)]
-    assert timeline.fitting_width(frame(spark, rows), "equipment_id", **limits) == expected
+    assert timeline.fitting_slices(frame(spark, rows), "equipment_id", **limits).width == expected
+
+
+@pytest.mark.parametrize("named_keys, quiet_slices", [(1, 1), (0, 3)])
+def test_quiet_keys_keep_wide_slices_unless_too_many_keys_are_busy(spark, monkeypatch, named_keys, quiet_slices):
+    monkeypatch.setattr(timeline, "MAX_SLICE_MOMENTS", 30)
+    monkeypatch.setattr(timeline, "MAX_NAMED_KEYS", named_keys)
+    rows = [reading(number / 10, equipment_id="busy") for number in range(200)]
+    readings = frame(spark, rows + [reading(hours, equipment_id="quiet") for hours in (1, 2, 3)])
+    sliced = timeline.fitting_slices(readings, "equipment_id").assign(readings)
+    counts = sliced.select("equipment_id", "slice").distinct().groupBy("equipment_id").count()
+    assert_same_rows(counts, [("busy", 20), ("quiet", quiet_slices)])
 
 
 @pytest.mark.parametrize(
     "operator, statement",
     [
         (reliability.criticality_history, reliability_sql.CRITICALITY_HISTORY),
+        (sensors.reporting_gaps, reliability_sql.SENSOR_REPORTING_GAPS),
         (vibration.rolling_alerts, reliability_sql.ROLLING_VIBRATION_ALERTS),
+        (reliability.trigger_lead_time, reliability_sql.TRIGGER_LEAD_TIME),
     ],
-    ids=["runs", "trailing"],
+    ids=["runs", "intervals", "trailing spread", "trailing count"],
 )
 def test_results_stay_the_same_when_crowded_slices_are_narrowed(spark, monkeypatch, odd_dir, operator, statement):
     monkeypatch.setattr(timeline, "MAX_SLICE_MOMENTS", 1)
