@@ -38,13 +38,13 @@ def threshold_table(scored: DataFrame, steps: int = 20) -> DataFrame:
         "false_alarm_rate": f"try_divide({flagged('negatives')}, sum(negatives))",
     }
     thresholds = bands.selectExpr("*", f"explode(sequence(0, {steps - 1})) AS step").groupBy("step")
-    return thresholds.agg(*named(figures)).selectExpr(f"step / {steps} AS threshold", *figures)
+    return thresholds.agg(*named(figures)).selectExpr(f"step / {steps} AS threshold", *figures).orderBy("threshold")
 
 
 def confusion(diagnosed: DataFrame, truth: str = "failure_type", verdict: str = "predicted_type") -> DataFrame:
     """The ``cases`` of each true class per verdict, and their ``share`` of that class."""
     cases = diagnosed.groupBy(truth, verdict).agg(*named(cases="count(*)"))
-    return cases.selectExpr("*", f"cases / sum(cases) OVER (PARTITION BY {truth}) AS share")
+    return cases.selectExpr("*", f"cases / sum(cases) OVER (PARTITION BY {truth}) AS share").orderBy(truth, verdict)
 
 
 def mean_recall(diagnosed: DataFrame, truth: str = "failure_type", verdict: str = "predicted_type") -> float | None:

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millwright.functions.sql import literal, named, present
 from millwright.operators.profiling import for_every_field, per_value
@@ -14,7 +13,7 @@ _SPACES = " \t\N{NO-BREAK SPACE}"
 
 
 class QualityError(ValueError):
-    """More rows failed a rule than the job tolerates."""
+    """The data is missing, or more of it failed a rule than the job tolerates."""
 
 
 class RowRule(NamedTuple):
@@ -77,10 +76,17 @@ def rule_report(readings: DataFrame, limits: DataFrame | None = None, extra_rule
 
 
 def enforce(report: DataFrame, tolerance: float = 0) -> None:
-    """Raise QualityError if any rule of a ``rule_report`` failed more than that share of the rows it checked."""
+    """Raise QualityError if any rule of a ``rule_report`` failed more than that share of the rows it checked.
+
+    An empty table breaks no rule, but would blank every report built on it, so it is refused too.
+    """
+    rules = report.where("checked_rows > 0").collect()
+    if not rules:
+        raise QualityError("There are no rows to check")
     breaches = [
         f"{rule.rule_name} on {rule.field_name} ({rule.failed_rows} of {rule.checked_rows})"
-        for rule in report.where(report.failed_rows / F.nullifzero("checked_rows") > tolerance).collect()
+        for rule in rules
+        if rule.failed_rows / rule.checked_rows > tolerance
     ]
     if breaches:
         raise QualityError(f"More than {tolerance:.2%} of the rows failed: {'; '.join(sorted(breaches))}")

@@ -94,6 +94,11 @@ def test_own_rules_join_the_quality_report(spark):
     assert rows_of(report.where("NOT passed")) == [("stopped_draws_nothing", "current_a", 2, 1, False)]
 
 
+def test_an_empty_table_does_not_pass_the_quality_gate(spark):
+    with pytest.raises(quality.QualityError, match="no rows"):
+        quality.enforce(quality.rule_report(frame(spark, [])), tolerance=1)
+
+
 def test_correlations_survive_a_huge_level_and_an_outlier_outside_the_pair(spark):
     rows = [(1e9 + a, float(b), 0.1) for a, b in [(0, 1), (1, 3), (2, 2), (4, 5)]]
     rows += [(1e18, None, None), (1e9 + 7, 1.0, None)]
