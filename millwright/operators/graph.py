@@ -3,35 +3,40 @@
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from millwright.operators.skew import salted_join
 from millwright.sources.workspace import checkpointed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """A ``component`` for every ``node`` of the undirected links (``a``, ``b``). Self-links are allowed.
 
-    In each pass, every node merges into the neighbour with the lowest hash, itself included.
-    That shrinks any graph by a steady factor, so even a long chain takes a logarithmic number
-    of passes, each smaller than the last. A task holds the links of a node, never those of a
-    whole component. The label is one of the component's nodes.
+    In each pass, every node merges into its lowest neighbour, itself included. The first pass
+    compares the nodes themselves, which ends most small groups at once. Later passes compare hashes,
+    which shrinks any graph by a steady factor, so even a long chain takes a logarithmic number of
+    passes. A hub's links are reduced before each shuffle and salted in each join, so no task holds
+    them all. The label is one of the component's nodes.
     """
     merges = []
+    links = checkpointed(links.select("a", "b"))
     for seed in count():
-        both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct()
-        merged = checkpointed(both_ways.selectExpr("a AS node", _leader("a", "b", seed), _leader("b", "a", seed)))
-        merges.append(merged.selectExpr("node", "a AS leader").distinct())
-        links = merged.where("a < b")
+        neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+        rank = F.xxhash64(F.lit(seed), "neighbour") if seed else F.col("neighbour")
+        merges.append(checkpointed(neighbours.groupBy("node").agg(F.min_by("neighbour", rank).alias("leader"))))
+        for end in ("a", "b"):
+            links = _followed(links, end, merges[-1])
+        links = checkpointed(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if links.isEmpty():
             break
 
-    labels = merges.pop().toDF("node", "component")
+    labels = merges.pop()
     for earlier in reversed(merges):
-        followed = earlier.join(labels.toDF("leader", "component"), "leader", "left")
-        labels = followed.selectExpr("node", "coalesce(component, leader) AS component")
-    return labels
+        labels = _followed(earlier, "leader", labels)
+    return labels.toDF("node", "component")
 
 
-def _leader(end: str, other_end: str, seed: int) -> str:
-    """One end of a link, replaced by the node that it merges into."""
-    neighbour = f"min_by({other_end}, xxhash64({seed}, {other_end})) OVER (PARTITION BY {end})"
-    return f"IF(xxhash64({seed}, {end}) < xxhash64({seed}, {neighbour}), {end}, {neighbour}) AS {end}"
+def _followed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace the node in a column by the one that it merges into, if any."""
+    joined = salted_join(rows, merges.toDF(column, "merged"), [column], "left")
+    return joined.withColumn(column, F.coalesce("merged", column)).drop("merged")

@@ -1,6 +1,7 @@
 """Marker files and folder listings, on whichever file system a path names."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with the scheme of its file system."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, location = _locate(spark, path)
@@ -49,10 +56,15 @@ def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
@@ -69,10 +81,15 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away when the application ends. An existing path is refused."""
-    filesystem, location = _locate(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+class TemporaryFolder:
+    """A folder made here under a new name, which goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/millwright-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove it ahead of time."""
+        self._filesystem.delete(self._location, True)

@@ -2,13 +2,15 @@
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.sources.filesystem import make_temporary_folder
+from millwright.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,9 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one, which lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/millwright-{uuid.uuid4().hex}"
-    make_temporary_folder(spark, folder)
-    return folder
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -37,3 +37,35 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+class ScratchTable:
+    """Rows computed once into a new Parquet table in the shared folder.
+
+    Like a checkpoint, it cuts the lineage. Its readers can also skip columns, and a job of many steps
+    needs less disk: the shuffle files behind it go at once, and ``drop`` frees the table itself.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        self._folder = TemporaryFolder(spark, shared_folder(spark))
+        with shuffle_files_released(spark):
+            rows.write.option("parquet.block.size", 32 << 20).option("parquet.page.size.row.check.min", 1).parquet(
+                self._folder.path, mode="append", compression="zstd"
+            )
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+
+    def drop(self) -> None:
+        """Free the table's files, once nothing will read ``rows`` again."""
+        self._folder.remove()
+
+
+@contextmanager
+def shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Have the writes inside free their shuffle files as they end, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

@@ -2,13 +2,15 @@
 
 import shutil
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
 from millwright.sources import keyed_table, workspace
 from millwright.sources.day_table import DayTable
-from millwright.sources.filesystem import make_temporary_folder
+from millwright.sources.filesystem import TemporaryFolder
 from millwright.sources.keyed_table import KeyedTable
 from millwright.sources.sinks import export_csv, replace_table
 from tests.comparison import assert_same_rows, data_files
@@ -124,5 +126,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        make_temporary_folder(spark, str(tmp_path))
+    (tmp_path / "precious").write_text("kept")
+    TemporaryFolder(spark, str(tmp_path)).remove()
+    assert [entry.name for entry in tmp_path.iterdir()] == ["precious"]
+
+
+def test_a_scratch_table_lies_in_the_shared_folder_until_it_is_dropped(spark):
+    table = workspace.ScratchTable(spark.range(10).groupBy("id").count())
+    files = [Path(urlsplit(name).path) for name in table.rows.inputFiles()]
+    assert table.rows.count() == 10
+    assert all(file.is_relative_to(urlsplit(workspace.shared_folder(spark)).path) for file in files)
+    table.drop()
+    assert files and not any(file.exists() for file in files)
