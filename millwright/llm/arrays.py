@@ -8,8 +8,9 @@ import pyarrow as pa
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
-# Ahead of each packed array: its type code, its length and its compressed size.
-_HEADER = struct.Struct("<cQQ")
+# Ahead of each packed array: type code, whether it is sorted, bytes per value, least value, length, compressed size.
+_HEADER = struct.Struct("<c?BQII")
+_CODEC = pa.Codec("zstd", 1)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -69,21 +70,49 @@ def eight_bytes(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     return np.ndarray(len(data), f"{byte_order}u8", padded, strides=(1,))
 
 
-def gaps(ascending: np.ndarray) -> np.ndarray:
-    """The steps between sorted values, which pack smaller than the values do. ``cumsum`` undoes it."""
-    return np.diff(ascending, prepend=ascending.dtype.type(0))
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of evenly spread 64-bit values, at about half the cost.
+
+    Sorting values is much faster than sorting indices, so each index rides in the low bits of its
+    hash. A second sort, which has next to nothing left to do, settles the bits that made room.
+    """
+    if not len(hashes):
+        return np.zeros(0, np.int64)
+    index_mask = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes - hashes.min()
+    keys <<= np.uint64(min(63, 64 - int(keys.max()).bit_length()))
+    keys &= ~index_mask
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    keys &= index_mask
+    order = keys.view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted values a sorted array holds, and the places of those that it does."""
+    places = np.searchsorted(ascending, wanted)
+    found = ascending.take(places, mode="clip") == wanted if len(ascending) else np.zeros(len(wanted), bool)
+    return found, places[found]
 
 
 def pack(*columns: np.ndarray) -> bytes:
     """Compress arrays into one value, so that a shuffle moves a run of records for the price of a row.
 
-    The bytes are regrouped by significance first, which makes unused high bytes cost nothing.
+    A sorted array is stored as its steps. Unused high bytes are left out, and the others are
+    regrouped by significance, which is what lets numbers compress.
     """
     parts = []
     for column in columns:
-        planes = np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T
-        body = pa.compress(planes.tobytes(), "zstd", asbytes=True)
-        parts += [_HEADER.pack(column.dtype.char.encode(), len(column), len(body)), body]
+        values = np.ascontiguousarray(column).view(f"u{column.itemsize}")
+        ascending = bool((values[1:] >= values[:-1]).all())
+        base = values.min() if len(values) else values.dtype.type(0)
+        stored = values - base
+        if ascending:
+            np.subtract(values[1:], values[:-1], out=stored[1:])
+        width = (int(stored.max(initial=0)).bit_length() + 7) // 8
+        body = _CODEC.compress(stored.view(np.uint8).reshape(-1, column.itemsize).T[:width].tobytes(), asbytes=True)
+        parts += [_HEADER.pack(column.dtype.char.encode(), ascending, width, int(base), len(column), len(body)), body]
     return b"".join(parts)
 
 
@@ -91,9 +120,15 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     """The arrays that ``pack`` was given."""
     columns, rest = [], memoryview(packed)
     while rest:
-        code, length, size = _HEADER.unpack_from(rest)
+        code, ascending, width, base, length, size = _HEADER.unpack_from(rest)
         dtype, rest = np.dtype(code.decode()), rest[_HEADER.size :]
-        planes = np.frombuffer(pa.decompress(rest[:size], length * dtype.itemsize, "zstd"), np.uint8)
-        columns.append(np.stack(planes.reshape(dtype.itemsize, length), axis=1).view(dtype).ravel())
+        planes = np.frombuffer(_CODEC.decompress(rest[:size], width * length, asbytes=True), np.uint8)
+        values = np.zeros(length, f"u{dtype.itemsize}")
+        for significance, plane in enumerate(planes.reshape(width, length)):
+            values.view(np.uint8)[significance :: dtype.itemsize] = plane
+        if ascending:
+            np.cumsum(values, out=values, dtype=values.dtype)
+        values += values.dtype.type(base)
+        columns.append(values.view(dtype))
         rest = rest[size:]
     return columns
