@@ -99,19 +99,21 @@ def find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndar
 def pack(*columns: np.ndarray) -> bytes:
     """Compress arrays into one value, so that a shuffle moves a run of records for the price of a row.
 
-    A sorted array is stored as its steps. Unused high bytes are left out, and the others are
-    regrouped by significance, which is what lets numbers compress.
+    Sorted numbers are stored as their steps. Unused high bytes are left out, and the others are regrouped
+    by significance, which is what lets numbers compress. Byte strings of fixed length stay in one piece.
     """
     parts = []
     for column in columns:
-        values = np.ascontiguousarray(column).view(f"u{column.itemsize}")
-        ascending = bool((values[1:] >= values[:-1]).all())
-        base = values.min() if len(values) else values.dtype.type(0)
-        stored = values - base
-        if ascending:
-            np.subtract(values[1:], values[:-1], out=stored[1:])
-        width = (int(stored.max(initial=0)).bit_length() + 7) // 8
-        body = _CODEC.compress(stored.view(np.uint8).reshape(-1, column.itemsize).T[:width].tobytes(), asbytes=True)
+        ascending, width, base, stored = False, column.itemsize, 0, column
+        if column.dtype.kind != "V" and len(column):
+            values = np.ascontiguousarray(column).view(f"u{column.itemsize}")
+            ascending, base = bool((values[1:] >= values[:-1]).all()), values.min()
+            stored = values - base
+            if ascending:
+                np.subtract(values[1:], values[:-1], out=stored[1:])
+            width = (int(stored.max()).bit_length() + 7) // 8
+            stored = stored.view(np.uint8).reshape(-1, column.itemsize).T[:width]
+        body = _CODEC.compress(stored.tobytes(), asbytes=True)
         parts += [_HEADER.pack(column.dtype.char.encode(), ascending, width, int(base), len(column), len(body)), body]
     return b"".join(parts)
 
@@ -121,14 +123,17 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     columns, rest = [], memoryview(packed)
     while rest:
         code, ascending, width, base, length, size = _HEADER.unpack_from(rest)
-        dtype, rest = np.dtype(code.decode()), rest[_HEADER.size :]
-        planes = np.frombuffer(_CODEC.decompress(rest[:size], width * length, asbytes=True), np.uint8)
+        body, rest = rest[_HEADER.size :][:size], rest[_HEADER.size + size :]
+        stored = np.frombuffer(_CODEC.decompress(body, width * length, asbytes=True), np.uint8)
+        if code == b"V":
+            columns.append(stored.view(f"V{width}"))
+            continue
+        dtype = np.dtype(code.decode())
         values = np.zeros(length, f"u{dtype.itemsize}")
-        for significance, plane in enumerate(planes.reshape(width, length)):
+        for significance, plane in enumerate(stored.reshape(width, length)):
             values.view(np.uint8)[significance :: dtype.itemsize] = plane
         if ascending:
             np.cumsum(values, out=values, dtype=values.dtype)
         values += values.dtype.type(base)
         columns.append(values.view(dtype))
-        rest = rest[size:]
     return columns

@@ -11,10 +11,11 @@ The intervals are exact, but are not numbered in alphabetical order, which findi
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from millwright.llm.arrays import GOLDEN, eight_bytes, hash_order, mixed, offsets_of, pack, ranges, run_offsets, unpack
@@ -46,14 +47,14 @@ def later_occurrences(phrases: DataFrame, blocks: int, window: int) -> ScratchTa
         lengths.append((lengths[-1] + 1) // 2)
     lengths.reverse()
     by_block, by_pair = Exchange(blocks), Exchange((blocks + 1) // 2)
-    steps = [_Step(by_block, by_pair, length, longer, window) for length, longer in zip(lengths, lengths[1:])]
+    steps = [_Step(by_block, by_pair, *pair, window, is_first=pair[0] == lengths[0]) for pair in pairwise(lengths)]
 
     text = ScratchTable(map_groups([phrases], "address", _block, _BLOCKS))
-    state, earlier = text.rows.selectExpr("address", "text AS ranks"), None
+    state, earlier = text.rows.select("address", "text"), None
     for step in steps:
         if step.is_last:
             state = state.join(text.rows.select("address", "layout"), "address")
-        pairs = map_batches(state, partial(step.send_pairs, step is steps[0]), PARCELS)
+        pairs = map_batches(state, step.send_pairs, PARCELS)
         answers = by_pair.deliver(pairs, step.rank_pairs, PARCELS)
         if step.is_last:
             stored = ScratchTable(by_block.deliver(answers, step.find_repeats, _REPEATS, text.rows.drop("text")))
@@ -88,53 +89,61 @@ class _Step:
     length: int
     longer: int
     window: int
+    is_first: bool
 
     @property
     def is_last(self) -> bool:
         return self.longer == self.window
 
-    def send_pairs(self, from_text: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def send_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from self._send_block(*(values[row].as_py() for values in batch.columns))
+
+    def _send_block(self, address: int, state: bytes, layout: bytes | None = None) -> Iterator[Columns]:
         """Send each of a block's different pairs once, with a note: whether it recurs, or at last its least id."""
-        for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-            starts, sizes, ranks = self._seeds(*unpack(block["ranks"])) if from_text else unpack(block["ranks"])
-            offset = self.longer - self.length
+        if self.is_first:
+            # The first pairs travel as the text that they cover, which compresses better.
+            sizes, text = unpack(state)
+            places = ranges(offsets_of(sizes + 1)[:-1], sizes - self.longer + 1)
+            pairs = [sliding_window_view(text, self.longer)[places].view(f"V{self.longer}").ravel()]
+        else:
+            (starts, sizes, ranks), offset = unpack(state), self.longer - self.length
             places, at = ranges(starts, sizes - offset), ranges(offsets_of(sizes)[:-1], sizes - offset)
-            first, second = ranks[at], ranks[at + offset]
-            if from_text:
-                second >>= np.uint64(8 * (self.length - offset))
-            order, groups, hashes = _sorted_pairs(first, second)
-            leaders, counts = order[groups[:-1]], np.diff(groups)
-
-            notes = np.zeros(len(places), np.int64)
-            if self.is_last:
-                ids = _ids_by_place(block["layout"])[places[order]]
-                least = np.minimum.reduceat(ids, groups[:-1])
-                earliest = np.flatnonzero(ids == np.repeat(least, counts))
-                leaders = order[earliest[np.searchsorted(earliest, groups[:-1])]]
-                notes[leaders] = least
-            else:
-                notes[leaders] = counts > 1
-            distances = np.empty_like(places)
-            distances[order] = np.repeat(places[leaders], counts)
-            np.subtract(places, distances, out=distances)
-            places += block["address"] << _PLACE_BITS
-
-            sent = np.flatnonzero(distances == 0)
-            to = hashes[sent] % np.uint64(self.by_pair.addresses)
-            yield self.by_pair.send(to, places[sent], first[sent], second[sent], notes[sent], topic=_PAIRS)
-            edges = run_offsets(distances, places - np.arange(len(places)))
-            copied = distances[edges[:-1]] != 0
-            heads = edges[:-1][copied]
-            to = np.full(len(heads), block["address"] % self.by_pair.addresses)
-            yield self.by_pair.send(to, places[heads], np.diff(edges)[copied], distances[heads], topic=_COPIES)
+            pairs = [ranks[at], ranks[at + offset]]
+        order, groups, hashes = _sorted_pairs(*self._ranks_of(pairs))
+        leaders, counts = order[groups[:-1]], np.diff(groups)
+
+        notes = np.zeros(len(places), np.int64)
+        if self.is_last:
+            ids = _ids_by_place(layout)[places[order]]
+            least = np.minimum.reduceat(ids, groups[:-1])
+            earliest = np.flatnonzero(ids == np.repeat(least, counts))
+            leaders = order[earliest[np.searchsorted(earliest, groups[:-1])]]
+            notes[leaders] = least
+        else:
+            notes[leaders] = counts > 1
+        distances = np.empty_like(places)
+        distances[order] = np.repeat(places[leaders], counts)
+        np.subtract(places, distances, out=distances)
+        places += address << _PLACE_BITS
+
+        sent = np.flatnonzero(distances == 0)
+        to = hashes[sent] % np.uint64(self.by_pair.addresses)
+        yield self.by_pair.send(to, *(values[sent] for values in (places, notes, *pairs)), topic=_PAIRS)
+        edges = run_offsets(distances, places - np.arange(len(places)))
+        copied = distances[edges[:-1]] != 0
+        heads = edges[:-1][copied]
+        to = np.full(len(heads), address % self.by_pair.addresses)
+        yield self.by_pair.send(to, places[heads], np.diff(edges)[copied], distances[heads], topic=_COPIES)
 
     def rank_pairs(self, address: int, mail: Mail) -> Iterator[Columns]:
         """Sort one share of the pairs, and tell their blocks the new rank of each that isn't unique."""
         if _COPIES in mail:
             yield self.by_block.send(mail[_COPIES][0] >> _PLACE_BITS, *mail[_COPIES], topic=_COPIES)
         if _PAIRS in mail:
-            positions, first, second, notes = mail.pop(_PAIRS)
-            order, groups, _ = _sorted_pairs(first, second)
+            positions, notes, *pairs = mail.pop(_PAIRS)
+            order, groups, _ = _sorted_pairs(*self._ranks_of(pairs))
             counts, answers = np.diff(groups), np.empty_like(positions)
             if self.is_last:
                 answers[order] = np.repeat(np.minimum.reduceat(notes[order], groups[:-1]), counts)
@@ -173,9 +182,12 @@ class _Step:
         starts -= offsets[phrase]
         yield {"digest": list(map(bytes, digests[phrase])), "start": starts, "end": starts + sizes + self.window - 1}
 
-    def _seeds(self, phrase_sizes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
-        starts, sizes = offsets_of(phrase_sizes + 1)[:-1], phrase_sizes - self.length + 1
-        return starts, sizes, eight_bytes(text)[ranges(starts, sizes)] & np.uint64((1 << 8 * self.length) - 1)
+    def _ranks_of(self, pairs: list[np.ndarray]) -> list[np.ndarray]:
+        """The two ranks of each pair. In the first step, those are its first and its last ``length`` bytes."""
+        if not self.is_first:
+            return pairs
+        words, mask = eight_bytes(pairs[0].view(np.uint8)), np.uint64((1 << 8 * self.length) - 1)
+        return [words[start :: self.longer] & mask for start in (0, self.longer - self.length)]
 
 
 def _sorted_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -21,6 +21,7 @@ quick = settings(deadline=None, database=None)
 @given(st.lists(arrays(st.sampled_from(["i8", "u8", "u1", "f4", "?"]), st.integers(0, 20)), max_size=3), st.booleans())
 def test_packed_arrays_come_back_bit_for_bit(columns, in_order):
     columns = [np.sort(column) if in_order else column for column in columns]
+    columns += [column.view(f"V{column.itemsize}") for column in columns]
     assert [(c.dtype, c.tobytes()) for c in unpack(pack(*columns))] == [(c.dtype, c.tobytes()) for c in columns]
 
 
