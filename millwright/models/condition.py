@@ -6,7 +6,7 @@ Features look only at the day itself and the weeks before, never ahead.
 from pyspark.sql import DataFrame
 
 from millwright.functions.sql import named
-from millwright.models.signals import LOG_VIBRATION, TEMPERATURE_RISE, VOLTAGE_SAG_PCT
+from millwright.models.signals import Signals
 from millwright.operators.reliability import equipment_days, over_days
 
 _FAULTY = "int(fault_detected <=> 1)"
@@ -37,7 +37,7 @@ def _closing(signal: str) -> str:
     return f"sum({weight} * {signal}) / sum(IF({signal} IS NULL, NULL, {weight}))"
 
 
-def daily_condition(readings: DataFrame) -> DataFrame:
+def daily_condition(readings: DataFrame, signals: Signals = Signals()) -> DataFrame:
     """Per equipment and day: the ``CONDITION_FEATURES``, and the times of its last reading and its faults."""
     days = equipment_days(
         readings,
@@ -49,9 +49,9 @@ def daily_condition(readings: DataFrame) -> DataFrame:
         closing_faults=_closing(_FAULTY),
         closing_triggers=_closing("int(predictive_maintenance_trigger <=> 1)"),
         closing_warnings=_closing("int(fault_status <=> 'Warning')"),
-        closing_rise=_closing(TEMPERATURE_RISE),
-        closing_vibration=_closing(LOG_VIBRATION),
-        closing_sag=_closing(VOLTAGE_SAG_PCT),
+        closing_rise=_closing(signals.temperature_rise),
+        closing_vibration=_closing(signals.log_vibration),
+        closing_sag=_closing(signals.voltage_sag_pct),
     )
     kept = ("equipment_id", "reading_day", "last_reading_at", "first_fault_at", "last_fault_at")
     return days.select(*kept, *named(_FEATURES))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from millwright.functions.sql import literal
 from millwright.models.logistic import Classifier, fit_classifier
-from millwright.models.signals import CURRENT, LOG_VIBRATION, TEMPERATURE_RISE, VOLTAGE_SAG_PCT
+from millwright.models.signals import Signals
 
 FAILURE_TYPES = ("None", "Overload", "Overheating")
 
@@ -15,21 +15,30 @@ _TYPE_LIST = ", ".join(map(literal, FAILURE_TYPES))
 HAS_TRIGGER_LABEL = "predictive_maintenance_trigger IN (0, 1)"
 HAS_FAILURE_LABEL = f"failure_type IN ({_TYPE_LIST})"
 
-# Signals in steps of about their noise, so that any number of readings falls into a fixed grid.
-# The square and the logarithm let risk stay flat from idle to normal load, and rise beyond it.
-_FEATURES = {
-    "rise": f"rint({TEMPERATURE_RISE} / 4)",
-    "rise_squared": f"pow(rint({TEMPERATURE_RISE} / 4), 2)",
-    "amperes": f"rint({CURRENT})",
-    "log_amperes": f"log1p(rint({CURRENT}))",
-    "vibration": f"rint({LOG_VIBRATION} * 8)",
-    "sag": f"rint({VOLTAGE_SAG_PCT})",
-}
+# So that a reading far beyond all that training saw can never look healthier than a moderate one.
+_ALARMING = ("rise", "amperes", "vibration")
 
 
-def fit_trigger_model(readings: DataFrame) -> Classifier:
+def _features(signals: Signals) -> dict[str, str]:
+    """Signals in steps of about their noise, so that any number of readings falls into a small grid.
+
+    The two flattening forms let risk bend between idle and normal load. Far out, only the plain signals count.
+    """
+    rise, amperes = f"rint({signals.temperature_rise} / 4)", f"rint({signals.current})"
+    return {
+        "rise": rise,
+        "warmth": f"tanh({rise} / 8)",
+        "amperes": amperes,
+        "log_amperes": f"log1p({amperes})",
+        "vibration": f"rint({signals.log_vibration} * 8)",
+        "sag": f"rint({signals.voltage_sag_pct})",
+    }
+
+
+def fit_trigger_model(readings: DataFrame, signals: Signals = Signals()) -> Classifier:
     """Learn the maintenance trigger from the readings in which it is 0 or 1."""
-    return fit_classifier(readings.where(HAS_TRIGGER_LABEL), _FEATURES, "predictive_maintenance_trigger")
+    labelled = readings.where(HAS_TRIGGER_LABEL)
+    return fit_classifier(labelled, _features(signals), "predictive_maintenance_trigger", alarming=_ALARMING)
 
 
 def with_trigger_score(readings: DataFrame, model: Classifier) -> DataFrame:
@@ -37,10 +46,11 @@ def with_trigger_score(readings: DataFrame, model: Classifier) -> DataFrame:
     return readings.selectExpr("*", f"{model.probability(1)} AS score")
 
 
-def fit_failure_type_model(readings: DataFrame) -> Classifier:
+def fit_failure_type_model(readings: DataFrame, signals: Signals = Signals()) -> Classifier:
     """Learn the three ``FAILURE_TYPES``, weighted alike so that the rare failures are not ignored."""
     label = f"int(array_position(array({_TYPE_LIST}), failure_type)) - 1"
-    return fit_classifier(readings.where(HAS_FAILURE_LABEL), _FEATURES, label, len(FAILURE_TYPES), balanced=True)
+    labelled = readings.where(HAS_FAILURE_LABEL)
+    return fit_classifier(labelled, _features(signals), label, len(FAILURE_TYPES), balanced=True, alarming=_ALARMING)
 
 
 def with_predicted_type(readings: DataFrame, model: Classifier) -> DataFrame:

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 
 from millwright.models.condition import CONDITION_FEATURES, daily_condition
 from millwright.models.logistic import fit_classifier
+from millwright.models.signals import Signals
 from millwright.operators.reliability import over_days
 from millwright.sources.workspace import checkpointed
 
 
-def next_day_forecast(readings: DataFrame, first_day: date) -> DataFrame:
+def next_day_forecast(readings: DataFrame, first_day: date, signals: Signals = Signals()) -> DataFrame:
     """A ``score`` for every equipment and day from ``first_day`` on, learnt only from the days before.
 
     ``fault_next_day`` is what then happened, or null where the next day has no readings yet.
     """
     outcome = f"max(fault_today) {over_days(1, 1)} AS fault_next_day"
-    days = checkpointed(daily_condition(readings).selectExpr("*", outcome))
+    days = checkpointed(daily_condition(readings, signals).selectExpr("*", outcome))
     known = days.where(f"fault_next_day IS NOT NULL AND reading_day + 1 < DATE '{first_day}'")
     model = fit_classifier(known, CONDITION_FEATURES, "fault_next_day")
     return days.where(f"reading_day >= DATE '{first_day}'").selectExpr(

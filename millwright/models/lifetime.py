@@ -9,24 +9,29 @@ from dataclasses import dataclass
 from math import log
 
 from pyspark.ml.regression import AFTSurvivalRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from millwright.functions.clock import HOUR, WEEK, hours_between
 from millwright.functions.sql import named
 from millwright.models.condition import CONDITION_FEATURES, daily_condition
 from millwright.models.linear import constant, feature_means, feature_vector, filled, linear
+from millwright.models.signals import Signals
 from millwright.sources.workspace import checkpointed
 
-# With fewer failures than this per feature, the fleet gets one constant failure rate instead.
-_FAILURES_PER_FEATURE = 10
+# Two lives, in units of the mean, whose best Weibull fit is exactly a constant failure rate with that mean.
+_PRIOR_LIVES = (0.166443, 1.833557)
 
 
 @dataclass(frozen=True)
 class LifeModel:
-    """A Weibull distribution of hours to failure, whose log-scale is a formula over the condition features."""
+    """A Weibull distribution of hours to failure, learnt from so many different ``failures``.
+
+    Its log-scale is a formula over the condition features.
+    """
 
     log_scale: str
     shape: float
+    failures: int
 
     def quantile(self, share: float) -> str:
         """The formula for the hours within which that share of such equipment fails."""
@@ -37,13 +42,13 @@ class LifeModel:
         return f"-expm1(-exp(({constant(log(hours))} - {self.log_scale}) * {constant(self.shape)}))"
 
 
-def life_histories(readings: DataFrame) -> DataFrame:
+def life_histories(readings: DataFrame, signals: Signals = Signals()) -> DataFrame:
     """``daily_condition``, with the ``hours`` that the equipment then ran and whether it ``failed``."""
     later_days = (
         "OVER (PARTITION BY equipment_id ORDER BY reading_day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
     return (
-        daily_condition(readings)
+        daily_condition(readings, signals)
         .selectExpr(
             "*",
             f"min(first_fault_at) {later_days} AS next_fault_at",
@@ -59,36 +64,53 @@ def life_histories(readings: DataFrame) -> DataFrame:
 
 
 def fit_life_model(histories: DataFrame) -> LifeModel:
-    """Learn from ``life_histories``. If nothing has ever failed, every estimate is null."""
+    """Learn from ``life_histories``, in one way at every size. If nothing has ever failed, every estimate is null."""
     examples = histories.where("NOT in_fault AND hours > 0")
-    failures, exposure = examples.selectExpr("count_if(failed)", "sum(hours)").collect()[0]
+    deviations = (f"coalesce(stddev_pop({name}), 0)" for name in CONDITION_FEATURES)
+    failures, mean_life, *spreads = examples.selectExpr(
+        "count(DISTINCT equipment_id, next_fault_at)", "try_divide(sum(hours), count_if(failed))", *deviations
+    ).collect()[0]
     if not failures:
-        return LifeModel("double(NULL)", shape=1)
-    mean_life = exposure / failures
-    if failures < _FAILURES_PER_FEATURE * len(CONDITION_FEATURES):
-        return LifeModel(constant(log(mean_life)), shape=1)
+        return LifeModel("double(NULL)", shape=1, failures=0)
 
     # In units of the mean life, the optimiser's starting point is already the constant-rate model.
     means = feature_means(examples, CONDITION_FEATURES)
-    training = examples.select(feature_vector(means), *named(label=f"hours / {mean_life!r}D", censor="double(failed)"))
-    fit = AFTSurvivalRegression(tol=1e-5).fit(training)
+    observed = examples.select(*means, *named(label=f"hours / {mean_life!r}D", censor="double(failed)"))
+    training = observed.union(_prior_examples(histories.sparkSession, list(means.values()), spreads))
+    fit = AFTSurvivalRegression(tol=1e-5).fit(training.select(feature_vector(means), "label", "censor"))
     log_scale = linear(fit.intercept + log(mean_life), fit.coefficients.toArray(), filled(CONDITION_FEATURES, means))
-    return LifeModel(log_scale, shape=1 / fit.scale)
+    return LifeModel(log_scale, 1 / fit.scale, failures)
+
+
+def _prior_examples(spark: SparkSession, means: list[float], spreads: list[float]) -> DataFrame:
+    """A prior in the form of examples (Greenland, 2007): a deviation more or less of any feature changes nothing.
+
+    It keeps the fit of a few failures from running wild, and is outweighed as real ones gather.
+    """
+    rows = (
+        [*means[:place], means[place] + side * max(spread, 1e-3), *means[place + 1 :], life, 1]
+        for place, spread in enumerate(spreads)
+        for side in (-1, 1)
+        for life in _PRIOR_LIVES
+    )
+    return spark.sql("VALUES " + ", ".join(f"({', '.join(map(constant, row))})" for row in rows)).coalesce(1)
 
 
-def remaining_life(readings: DataFrame, coverage: float = 0.8) -> DataFrame:
+def remaining_life(readings: DataFrame, coverage: float = 0.8, signals: Signals = Signals()) -> DataFrame:
     """Per equipment, from its last reading (``as_of``): the median hours to its next fault, and a range.
 
     The fault should come between ``low_hours`` and ``high_hours`` in the share ``coverage`` of
-    cases. Equipment whose last reading is faulty (``in_fault``) has no life left.
+    cases. Equipment whose last reading is faulty (``in_fault``) has no life left. ``failures_seen``
+    counts the fleet's failures behind the estimate: with few, it stays near the fleet's mean life.
     """
-    histories = checkpointed(life_histories(readings))
+    histories = checkpointed(life_histories(readings, signals))
     model = fit_life_model(histories)
     shares = {"remaining_hours": 0.5, "low_hours": (1 - coverage) / 2, "high_hours": (1 + coverage) / 2}
     return histories.where("seen_until IS NULL").selectExpr(
         "equipment_id",
         "last_reading_at AS as_of",
         "in_fault",
+        f"{model.failures}L AS failures_seen",
         *(f"IF(in_fault, 0, {model.quantile(share)}) AS {name}" for name, share in shares.items()),
         f"IF(in_fault, 1, {model.chance_within(WEEK / HOUR)}) AS failure_chance_7d",
     )

@@ -1,16 +1,20 @@
 """Logistic regression on named formulas: fitted by MLlib, applied as SQL."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from math import log
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import DataFrame
 
 from millwright.functions.sql import named
 from millwright.models.linear import constant, feature_means, feature_vector, filled, linear
 from millwright.sources.workspace import checkpointed
 
+# MLlib multiplies a bound by its feature's deviation, which may be 0, so infinity will not do.
+_UNBOUNDED = 1e9
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -31,14 +35,19 @@ class Classifier:
 
 
 def fit_classifier(
-    rows: DataFrame, features: Mapping[str, str], label: str, classes: int = 2, balanced: bool = False
+    rows: DataFrame,
+    features: Mapping[str, str],
+    label: str,
+    classes: int = 2,
+    balanced: bool = False,
+    alarming: Collection[str] = (),
 ) -> Classifier:
     """Learn the formula ``label``, a class number from 0, from every row. Features may be null.
 
     Rows with the same features and label are merged into one weighted example first. With
     coarse features the optimiser then iterates over a grid that does not grow with the table.
-    ``balanced`` gives each class the same total weight. With fewer than two classes to learn
-    from, the result is their smoothed frequencies.
+    ``balanced`` gives each class the same total weight. More of an ``alarming`` feature never speaks
+    for class 0. With fewer than two classes to learn from, the result is their smoothed frequencies.
     """
     examples = checkpointed(rows.groupBy(*named(features, label=label)).agg(*named(weight="count(*)")))
     sizes = dict(examples.groupBy("label").sum("weight").collect())
@@ -52,6 +61,11 @@ def fit_classifier(
     means = feature_means(examples, features, "weight")
     training = examples.select(feature_vector(means), *named(label=place, weight=f"weight * array({scales})[{place}]"))
     regression = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, tol=1e-4, maxIter=50)
+    if alarming:
+        lowest = [0 if name in alarming and number else -_UNBOUNDED for name in features for number in seen]
+        highest = [0 if name in alarming and not number else _UNBOUNDED for name in features for number in seen]
+        regression.setLowerBoundsOnCoefficients(DenseMatrix(len(seen), len(features), lowest))
+        regression.setUpperBoundsOnCoefficients(DenseMatrix(len(seen), len(features), highest))
     fit = regression.fit(training)
 
     log_odds = ["double('-inf')"] * classes

@@ -1,25 +1,55 @@
-"""Physical signs of wear and overload, from one reading's measurements alone.
-
-Sensors report codes such as -127 degrees or 0 volts when they fail. A signal is null where its
-measurement is not believable, so that a broken sensor does not read as a broken machine.
-"""
+"""Physical signs of wear and overload, from one reading's measurements alone."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import pairwise
 
+from millwright.functions.numeric import finite
+
 # Nominal low-voltage supplies. A reading is taken to be on the nearest one.
 SUPPLY_VOLTAGES = (120, 230, 400, 690)
 
-
-def _believable(value: str, low: float, high: float) -> str:
-    return f"IF({value} BETWEEN {low} AND {high}, double({value}), NULL)"
-
+# What the plant's sensors report in place of a measurement when they fail.
+ERROR_CODES = {"temperature_c": (-127, 850), "ambient_temperature_c": (-127, 850), "voltage_v": (0,)}
 
 _NEAREST_SUPPLY = "CASE {} ELSE {} END".format(
     " ".join(f"WHEN voltage_v < {(low + high) // 2} THEN {low}" for low, high in pairwise(SUPPLY_VOLTAGES)),
     SUPPLY_VOLTAGES[-1],
 )
 
-TEMPERATURE_RISE = _believable("double(temperature_c) - ambient_temperature_c", -50, 200)
-CURRENT = _believable("abs(current_a)", 0, 200)
-LOG_VIBRATION = f"log1p({_believable('vibration_ms2', 0, 100)})"
-VOLTAGE_SAG_PCT = _believable(f"100 * (1 - voltage_v / {_NEAREST_SUPPLY})", -25, 25)
+
+@dataclass(frozen=True)
+class Signals:
+    """The formulas of the signals, for sensors with the given ``error_codes`` per field.
+
+    A signal is null only where its measurement is missing, not finite or an error code, so that a broken
+    sensor does not read as a broken machine. Every other value counts, however extreme. Beyond its usual
+    range a signal grows with the logarithm, so a few wild values can't take over a fit.
+    """
+
+    error_codes: Mapping[str, Sequence[float]] = field(default_factory=ERROR_CODES.copy)
+
+    @property
+    def temperature_rise(self) -> str:
+        return _damped(f"({self._measured('temperature_c')} - {self._measured('ambient_temperature_c')})", usual=100)
+
+    @property
+    def current(self) -> str:
+        return _damped(f"abs({self._measured('current_a')})", usual=50)
+
+    @property
+    def log_vibration(self) -> str:
+        return f"log1p(abs({self._measured('vibration_ms2')}))"
+
+    @property
+    def voltage_sag_pct(self) -> str:
+        return _damped(f"(100 * (1 - {self._measured('voltage_v')} / {_NEAREST_SUPPLY}))", usual=25)
+
+    def _measured(self, name: str) -> str:
+        is_real = [finite(name), *(f"{name} != {code}" for code in self.error_codes.get(name, ()))]
+        return f"IF({' AND '.join(is_real)}, double({name}), NULL)"
+
+
+def _damped(value: str, usual: float) -> str:
+    """The value itself up to ``usual`` in size, and from there on a logarithm with the same slope."""
+    return f"IF(abs({value}) <= {usual}, {value}, signum({value}) * {usual} * (1 + ln(abs({value}) / {usual})))"

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.models import anomaly, clusters, cost, diagnosis, forecast, lifetime
+from millwright.models.signals import Signals
 from millwright.queries import predictions
 from millwright.queries.common import CUTOFF, split_at
 from millwright.sources import landing
@@ -67,6 +68,24 @@ def test_trigger_scores_ignore_the_fields_that_give_the_trigger_away(spark, odd_
     assert_same_rows(scores(blinded), scores(readings), tolerance=1e-6)
 
 
+def test_extreme_readings_count_and_error_codes_do_not(spark, sample_dir):
+    history = landing.readings(spark, sample_dir)
+    cases = [{"current_a": amperes} for amperes in (199.0, 201.0, 500.0, 1e300)]
+    cases += [{"temperature_c": degrees} for degrees in (219, 221, 849, None, -127, 850)]
+    readings = frame(spark, [reading(**case) for case in cases])
+    scored = diagnosis.with_trigger_score(readings, diagnosis.fit_trigger_model(history))
+    rows = diagnosis.with_predicted_type(scored, diagnosis.fit_failure_type_model(history)).collect()
+    assert [row.predicted_type for row in rows] == 4 * ["Overload"] + 3 * ["Overheating"] + 3 * ["None"]
+    assert min(row.score for row in rows[:4]) > 0.9
+    assert rows[7].score < rows[4].score <= rows[5].score <= rows[6].score
+    assert rows[7].score == rows[8].score == rows[9].score < 0.2
+
+
+def test_error_codes_are_the_caller_s_choice(spark):
+    readings = frame(spark, [reading(current_a=9999.0), reading(current_a=-9.0), reading(current_a=INF)])
+    assert rows_of(readings.selectExpr(Signals({"current_a": [9999]}).current)) == [(None,), (9.0,), (None,)]
+
+
 def test_a_type_that_training_never_saw_is_never_predicted(spark):
     seen = [reading(failure_type="None"), reading(failure_type="Overheating", temperature_c=90)]
     unseen = [reading(temperature_c=85), reading(temperature_c=40), reading(current_a=NAN, vibration_ms2=INF)]
@@ -128,13 +147,25 @@ def test_remaining_life_has_one_ordered_range_per_equipment(spark, sample_dir):
     assert life.where(f"IF(in_fault, high_hours = 0, {ordered}) IS NOT TRUE").isEmpty()
 
 
-def test_few_failures_give_one_constant_failure_rate(spark):
+def test_one_failure_gives_about_a_constant_failure_rate_and_none_gives_no_estimate(spark):
     rows = [reading(0), reading(100, fault_detected=1), reading(130)]
-    median = pytest.approx(100 * np.log(2), rel=1e-5)
-    assert lifetime.remaining_life(frame(spark, rows)).first().remaining_hours == median
+    life = lifetime.remaining_life(frame(spark, rows)).first()
+    assert (life.failures_seen, life.remaining_hours) == (1, pytest.approx(100 * np.log(2), rel=0.02))
     assert lifetime.remaining_life(frame(spark, rows[:1])).first().remaining_hours is None
 
 
+def test_in_a_fleet_of_three_the_hotter_machine_has_less_life_left(spark):
+    # Each machine warms up for four days, fails on the fifth, and starts anew. They stop at different points.
+    rows = [
+        reading(24 * day, equipment_id=name, temperature_c=40 + 10 * (day % 5), fault_detected=int(day % 5 == 4))
+        for name, days in {"cool": 11, "hot": 14, "warm": 12}.items()
+        for day in range(days)
+    ]
+    cool, hot, warm = sorted(lifetime.remaining_life(frame(spark, rows)).collect())
+    assert cool.remaining_hours > 1.1 * warm.remaining_hours > 1.2 * hot.remaining_hours
+    assert cool.failures_seen == 6
+
+
 @pytest.mark.parametrize("name", FITTED)
 def test_models_answer_on_odd_tables_and_on_empty_ones(spark, odd_dir, empty_dir, name):
     answers = as_pandas(getattr(predictions, name)(spark, odd_dir))
