@@ -35,3 +35,8 @@ def standard_name_of(header: str) -> str:
         name = f"replace({name}, {literal(symbol)}, {literal(replacement)})"
     spellings = ", ".join(f"{literal(old)}, {literal(new)}" for old, new in CANONICAL_NAMES.items())
     return f"coalesce(try_element_at(map({spellings}), {name}), {name})"
+
+
+def folded(label: str) -> str:
+    """A label without its case and its outer tabs and spaces, no-break and ideographic ones included."""
+    return f"lower(btrim({label}, ' \t\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}'))"

@@ -2,16 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from millwright.functions.spread import pooled, spread_of
 from millwright.functions.sql import literal, named, quoted, text_array
-from millwright.operators.skew import for_sketching
+from millwright.operators.histograms import histograms, moments, quantiles
 from millwright.record import CATEGORY_COLUMNS, MEASURE_COLUMNS
 
-# The most precise quantile sketch that Spark offers, at up to 1.5 MB, and how many of them one task merges.
-_SKETCH_SIZE = 65_535
-_SKETCHES_PER_MERGE = 128
+_QUARTILES = (0.25, 0.5, 0.75)
+_SUMMARY = pa.schema(
+    {"field_name": pa.string(), "count": pa.int64()}
+    | dict.fromkeys(("mean", "stddev", "min", "p25", "p50", "p75", "max"), pa.float64())
+)
 
 
 def per_value(
@@ -85,46 +87,19 @@ def categorical_distributions(rows: DataFrame, fields: Sequence[str] = CATEGORY_
     return per_value(rows, fields).orderBy("field_name", "field_value")
 
 
-def numeric_summary(rows: DataFrame, fields: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
-    """Count, mean, sample deviation, extremes and quartiles, one row per field, from one scan.
+def numeric_summary(rows: DataFrame, fields: Sequence[str] = MEASURE_COLUMNS, tolerance: float = 5e-5) -> DataFrame:
+    """Count, mean, sample deviation, extremes and quartiles, one row per field. NaN ranks above every number.
 
-    Quartiles are values of the field, taken from a KLL sketch (Karnin, Lang and Liberty, 2016).
-    They are exact for up to 65,535 values; beyond that, their rank is almost surely within
-    ``count / 20000``. Sketches merge in two steps, so no task receives those of the whole scan.
+    Quartiles are values of the field, whose rank is always within ``tolerance`` times the count, and the
+    same on every run. One scan gives histograms, and a second usually settles the quartiles.
     """
-    values = for_sketching(rows).select(
-        *named({field: f"double({quoted(field)})" for field in fields}),
-        *named(task_group=f"spark_partition_id() div {_SKETCHES_PER_MERGE}"),
-    )
-    parts = values.groupBy("task_group").agg(*named({field: _partial_description(quoted(field)) for field in fields}))
-    return parts.selectExpr(f"inline(array({', '.join(map(_description, fields))}))")
-
-
-def _partial_description(value: str) -> str:
-    """Aggregate: what ``_description`` needs of some rows. The sketch would skip NaN, so it gets infinity instead."""
-    return f"""struct(
-        count({value}) AS n, sum({value}) AS total, IF(count({value}) > 0, {spread_of(value)}, NULL) AS spread,
-        min({value}) AS low, max({value}) AS high,
-        count_if(isnan({value})) AS nans, max(nanvl({value}, NULL)) AS highest_number,
-        kll_sketch_agg_double(nanvl({value}, double('inf')), {_SKETCH_SIZE}) AS sketch)"""
-
-
-def _description(field: str) -> str:
-    """Aggregate: a field's row of the summary, from its partial descriptions. NaN ranks above every number."""
-    part = quoted(field)
-    count = f"coalesce(sum({part}.n), 0)"
-    sketch = f"kll_merge_agg_double({part}.sketch, {_SKETCH_SIZE})"
-    stddev = pooled(f"sort_array(collect_list({part}.spread))", "whole -> sqrt(try_divide(whole.m2, whole.n - 1))")
-
-    def quartile(share: float) -> str:
-        number = f"least(kll_sketch_get_quantile_double({sketch}, {share}D), max({part}.highest_number))"
-        among_nans = f"sum({part}.nans) > {1 - share} * {count}"
-        return f"CASE WHEN {among_nans} THEN double('nan') WHEN {count} > 0 THEN {number} END"
-
-    return f"""struct(
-        {literal(field)} AS field_name, {count} AS count, try_divide(sum({part}.total), {count}) AS mean,
-        {stddev} AS stddev, min({part}.low) AS min,
-        {quartile(0.25)} AS p25, {quartile(0.5)} AS p50, {quartile(0.75)} AS p75, max({part}.high) AS max)"""
+    bins = histograms(rows, fields)
+    found = quantiles(rows, fields, bins, _QUARTILES, tolerance)
+    summary = []
+    for field, own in zip(fields, bins):
+        ordered = [own[0].low, *(found[field, share] for share in _QUARTILES), own[-1].high] if own else []
+        summary.append(dict(zip(_SUMMARY.names, [field, *moments(own), *ordered])))
+    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(summary, _SUMMARY))
 
 
 def profile_report(rows: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from millwright.functions.naming import folded
 from millwright.functions.sql import literal, named, present
 from millwright.operators.profiling import for_every_field, per_value
 from millwright.record import ADDRESS, CATEGORY_COLUMNS, KEY_COLUMNS, NUMERIC_COLUMNS
 
-_SPACES = " \t\N{NO-BREAK SPACE}"
 
 
 class QualityError(ValueError):
@@ -124,7 +124,7 @@ def label_variants(readings: DataFrame, fields: Sequence[str] = ("equipment_id",
     Summaries compare text exactly, so each of these splits a group. The result maps every
     ``variant`` to its ``usual_spelling``; of equally common spellings, the first in byte order is usual.
     """
-    alike = f"PARTITION BY field_name, lower(btrim(field_value, {literal(_SPACES)}))"
+    alike = f"PARTITION BY field_name, {folded('field_value')}"
     return (
         per_value(readings, fields)
         .selectExpr("*", f"min(struct(-count, field_value, count)) OVER ({alike}) AS usual")

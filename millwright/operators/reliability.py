@@ -9,16 +9,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from millwright.functions.clock import DAY, HOUR, hours_between, in_micros, micros_between
+from millwright.functions.naming import folded
 from millwright.functions.sql import named, present
 from millwright.operators.skew import running_totals, with_range_slices
 from millwright.operators.timeline import fitting_slices, state_runs
-from millwright.operators.trailing import Occurrences, trailing
-from millwright.sources.workspace import checkpointed
+from millwright.operators.trailing import Occurrences, per_moment, trailing
 
 MOMENT = ("equipment_id", "reading_time")
 
-# The values of ``operational_status`` that controllers send.
-STATUSES = ("Running", "Idle", "Stopped", "Servicing")
+# The values of ``operational_status`` that controllers send, in lower case.
+STATUSES = ("running", "idle", "stopped", "servicing")
 
 # A run lasts until the next one starts, and the last run until its own last moment.
 _RUN_MICROS = micros_between("started_at", "coalesce(ended_at, last_at)")
@@ -121,12 +121,12 @@ def availability(readings: DataFrame, slice_width: timedelta = DAY) -> DataFrame
 def utilisation(readings: DataFrame, slice_width: timedelta = DAY) -> DataFrame:
     """Each equipment's hours per operational status, the share of them spent running, and how often it left off.
 
-    A status lasts until the next moment that has one. Where the readings of a moment disagree,
-    the first in byte order counts. Any text beyond the ``STATUSES`` adds to ``other_hours``.
+    Statuses compare without case and outer spaces, and last until the next moment that has one. Where the
+    readings of a moment disagree, the first in byte order counts. Any other text adds to ``other_hours``.
     """
-    statuses = moments(readings.where(present("operational_status")), status="min(operational_status)")
+    statuses = moments(readings.where(present("operational_status")), status=f"min({folded('operational_status')})")
     runs = state_runs(statuses, "equipment_id", "status", fitting_slices(readings, "equipment_id", slice_width))
-    kinds = {**{status.lower(): f"status = '{status}'" for status in STATUSES}, "other": f"status NOT IN {STATUSES}"}
+    kinds = {**{status: f"status = '{status}'" for status in STATUSES}, "other": f"status NOT IN {STATUSES}"}
     micros = {kind: f"sum(IF({condition}, micros, 0))" for kind, condition in kinds.items()}
     return (
         runs.selectExpr("*", f"{_RUN_MICROS} AS micros")
@@ -146,10 +146,11 @@ def trigger_lead_time(readings: DataFrame, look_back: timedelta = 48 * HOUR, sli
     faulty_runs = condition_runs(readings, slice_width).where("faulty")
     onsets = faulty_runs.selectExpr("equipment_id", "started_at AS reading_time")
     warnings = moments(readings.where("predictive_maintenance_trigger = 1"), warned_at="reading_time")
-    events = checkpointed(warnings.unionByName(onsets, allowMissingColumns=True))
-    is_onset = "bool_or(warned_at IS NULL)"
+    warned = Occurrences("warned_at")
+    events = warnings.unionByName(onsets, allowMissingColumns=True)
+    events = per_moment(events, "equipment_id", warned, is_onset="bool_or(warned_at IS NULL)")
     return (
-        trailing(events, "equipment_id", Occurrences("warned_at"), look_back, slice_width, is_onset=is_onset)
+        trailing(events, "equipment_id", warned, look_back, slice_width)
         .where("is_onset")
         .selectExpr(
             "equipment_id",

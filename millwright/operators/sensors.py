@@ -16,7 +16,7 @@ def reporting_gaps(readings: DataFrame, factor: float = 3, slice_width: timedelt
 
     The median keeps one count per different length. A sensor's intervals add up to its time
     span, so there are at most sqrt(2 * ticks) lengths, however often it reports: under 3,000
-    for six weeks of whole seconds.
+    for six weeks of whole seconds, and 2.7 million if its clock jitters by microseconds.
     """
     slices = fitting_slices(readings, "sensor_id", slice_width)
     reports = readings.where(present(*ADDRESS)).select(*ADDRESS).distinct()

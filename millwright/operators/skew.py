@@ -29,22 +29,29 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MAX_PARTIAL_SKETCHES)
 
 
-def _hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, key_hash: str, sizes: DataFrame | None) -> dict[int, int]:
     """The hashes of the keys that fill half a task or more, each with the number of salts it needs."""
     tasks = shuffle_partitions(rows.sparkSession)
     most = min(2 * tasks, _MAX_HOT_KEYS)
-    sketch = f"approx_top_k({key_hash}, {most}, {max(4 * most, 256)})"
-    total, commonest = for_sketching(rows).selectExpr("count(*)", sketch).collect()[0]
+    if sizes is None:
+        sketch = f"approx_top_k({key_hash}, {most}, {max(4 * most, 256)})"
+        total, commonest = for_sketching(rows).selectExpr("count(*)", sketch).collect()[0]
+    else:
+        total = sizes.selectExpr("sum(count)").collect()[0][0]
+        commonest = sizes.selectExpr(key_hash, "count").orderBy("count", ascending=False).take(most)
     return {key: ceil(count / total * tasks * _SALTS_PER_TASK) for key, count in commonest if count * most > total}
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
     """Join on equal keys, spreading the ``rows`` of each hot key over as many tasks as it needs.
 
     One pass over the keys, in fixed memory and without a shuffle of the rows, finds the hot ones.
     Only their ``lookup`` rows are copied, once per salt. The salt hashes a row with its input
     partition, so it separates identical rows and is the same when a lost task runs again. The
-    result is that of the plain join. Select the needed columns first.
+    result is that of the plain join. Select the needed columns first. A caller who has the ``count``
+    of rows per key already can pass it as ``sizes``, and save that pass.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
@@ -52,7 +59,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         raise ValueError(f"The keys {list(keys)} must have the same types on both sides")
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     on = list(keys)
-    if hot := _hot_keys(rows, key_hash):
+    if hot := _hot_keys(rows, key_hash, sizes):
         is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
         salts = f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})[{key_hash}]"
         rows = rows.selectExpr("*", f"IF({is_hot}, pmod(hash(spark_partition_id(), *), {salts}), 0) AS salt")

@@ -17,6 +17,7 @@ from millwright.functions import spread
 from millwright.functions.clock import DAY, MINUTE, epoch_micros, in_micros
 from millwright.functions.sql import evaluated_once, named
 from millwright.operators.timeline import fitting_slices
+from millwright.sources.workspace import checkpointed
 
 # Every slice merges all those of one span, so that work grows with the square of their number.
 _NARROWEST_SLICE = 10 * MINUTE
@@ -84,19 +85,24 @@ class Spread:
         return sums.withColumn(column, F.expr(f"IF(s0 > 0, {so_far}, NULL)")).drop("origin", "s0", "s1", "s2")
 
 
-def trailing(
-    rows: DataFrame, key: str, summary: Summary, span: timedelta, slice_width: timedelta = DAY, **aggregates: str
-) -> DataFrame:
-    """Per key and ``reading_time``: the given aggregates of its rows, and ``recent``, the summary of the span before.
+def per_moment(rows: DataFrame, key: str, summary: Summary, **aggregates: str) -> DataFrame:
+    """Per key and ``reading_time``, neither null: the given aggregates of its rows, and their summary as ``part``.
+
+    This is the only pass over the rows. Everything that ``trailing`` needs comes from its stored result.
+    """
+    return checkpointed(rows.groupBy(key, "reading_time").agg(*named(aggregates, part=summary.of_group())))
+
+
+def trailing(moments: DataFrame, key: str, summary: Summary, span: timedelta, slice_width: timedelta = DAY) -> DataFrame:
+    """The rows of ``per_moment`` with ``recent``, the summary of the span before each, in place of ``part``.
 
     The span includes its start, excludes the moment itself, and must be a whole number of slices.
-    Keys and times must not be null.
     """
     if span < slice_width or span % slice_width:
         raise ValueError(f"A span of {span} is not a whole number of slices of {slice_width}")
-    slices = fitting_slices(rows, key, slice_width, _NARROWEST_SLICE)
+    slices = fitting_slices(moments, key, slice_width, _NARROWEST_SLICE)
     steps = span // slices.width
-    moments = rows.groupBy(key, "reading_time").agg(*named(aggregates, part=summary.of_group()))
+    aggregates = [column for column in moments.columns if column not in (key, "reading_time", "part")]
 
     # Each moment appears at its own time, and again one span later, when it is about to expire.
     placed = slices.assign(moments).selectExpr("*", f"{epoch_micros('reading_time')} AS tick")
@@ -112,7 +118,7 @@ def trailing(
     ends = ends.where("reading_time IS NOT NULL")
     ends = summary.running(ends, "part", in_order, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
 
-    middles = _whole_slices_before(slices.assign(rows), key, summary, steps - 1)
+    middles = _whole_slices_before(slices.assign(moments), key, summary, steps - 1)
     return (
         ends.join(middles, [key, "slice"])
         .selectExpr("*", f"{evaluated_once(summary.merged('oldest', 'middle'))} AS earlier")
@@ -122,7 +128,8 @@ def trailing(
 
 def _whole_slices_before(sliced: DataFrame, key: str, summary: Summary, count: int) -> DataFrame:
     """Per key and slice, ``middle``: the summary of the ``count`` slices before it."""
-    totals = sliced.groupBy(key, "slice").agg(*named(part=summary.of_group()))
+    so_far = summary.running(sliced, "part", f"PARTITION BY {key}, slice ORDER BY reading_time", "ROWS UNBOUNDED PRECEDING")
+    totals = so_far.groupBy(key, "slice").agg(*named(part="max_by(part, reading_time)"))
     nothing = f"CAST(NULL AS {dict(totals.dtypes)['part']})"
     before = f"OVER (PARTITION BY {key} ORDER BY slice RANGE BETWEEN {count} PRECEDING AND 1 PRECEDING)"
     parts = f"collect_list(part) {before}" if count else f"array({nothing})"

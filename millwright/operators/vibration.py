@@ -11,7 +11,7 @@ from millwright.functions.spread import pooled, spread
 from millwright.functions.sql import named, present
 from millwright.operators.reliability import MOMENT
 from millwright.operators.skew import salted_join
-from millwright.operators.trailing import Spread, trailing
+from millwright.operators.trailing import Spread, per_moment, trailing
 from millwright.sources.workspace import checkpointed
 
 
@@ -25,14 +25,16 @@ def rolling_alerts(
     """Readings whose vibration is more than ``deviations`` above their equipment's mean over the ``span`` before.
 
     Baselines are worked out once per moment. Only the few moments whose peak crosses the limit
-    are joined back to their readings.
+    are joined back to their readings, so those are scanned twice in all.
     """
     measured = readings.where(f"{present(*MOMENT)} AND {finite('vibration_ms2')}").select(
         "equipment_id", "sensor_id", "reading_time", "vibration_ms2"
     )
     limit = f"baseline_mean + {deviations} * baseline_stddev"
+    level = Spread("vibration_ms2")
+    moments = per_moment(measured, "equipment_id", level, peak="max(vibration_ms2)")
     suspects = (
-        trailing(measured, "equipment_id", Spread("vibration_ms2"), span, slice_width, peak="max(vibration_ms2)")
+        trailing(moments, "equipment_id", level, span, slice_width)
         .selectExpr(
             *MOMENT,
             "peak",
@@ -43,7 +45,8 @@ def rolling_alerts(
         .where(f"baseline_rows >= {min_baseline_rows} AND peak > {limit}")
         .drop("peak")
     )
-    return salted_join(measured, suspects, MOMENT).where(f"vibration_ms2 > {limit}")
+    sizes = moments.selectExpr(*MOMENT, "part.n AS count")
+    return salted_join(measured, suspects, MOMENT, sizes=sizes).where(f"vibration_ms2 > {limit}")
 
 
 _UNCLIPPED = """named_struct(

@@ -36,6 +36,11 @@ def two_places(value: str) -> str:
     return f"(CASE WHEN isfinite({value}) THEN round(({value})::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE ELSE {value} END)"
 
 
+def folded(label: str) -> str:
+    """A label without its case and outer spaces."""
+    return f"lower(trim({label}, ' ' || chr(9) || chr(160) || chr(12288)))"
+
+
 def rows_where(condition: str) -> str:
     """Aggregate: the number of rows that meet a condition."""
     return f"count(*) FILTER ({condition})"

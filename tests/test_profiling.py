@@ -73,6 +73,18 @@ def test_numeric_summary_stays_within_its_bound_over_many_values_and_tasks(spark
     assert tuple(rare) == ("rare", 1, 7.0, None, *5 * [7.0])
 
 
+def test_quartiles_are_repeatable_and_can_be_exact(spark):
+    crowded = "1 + id * 1e-15D AS crowded"
+    table = spark.range(20_000).selectExpr(crowded, "(id - 9000) * pow(10, id % 600 - 300) AS vast", "-id / 7 AS low")
+    exact = [np.sort(column)[[4999, 9999, 14_999]].tolist() for column in table.toArrow().columns]
+
+    def quartiles(rows, **tolerance):
+        return [[row.p25, row.p50, row.p75] for row in profiling.numeric_summary(rows, rows.columns, **tolerance).collect()]
+
+    assert quartiles(table, tolerance=0) == exact
+    assert quartiles(table) == quartiles(table.repartition(7))
+
+
 def test_numeric_summary_ranks_nan_last_and_describes_an_empty_table(spark):
     table = frame(spark, [(1.0,), (INF,), (NAN,), (NAN,)], "v double")
     assert_same_rows(profiling.numeric_summary(table, ["v"]), [("v", 4, NAN, NAN, 1.0, 1.0, INF, NAN, NAN)])

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from millwright.operators import cleaning, summaries
+from millwright.operators import cleaning, profiling, reliability, summaries, timeline, vibration
 from millwright.operators.skew import salted_join
 from millwright.queries import dashboard
 from millwright.queries.catalogue import all_queries
@@ -67,7 +67,6 @@ def test_the_worst_equipment_is_thinned_out_before_its_shuffle(spark, odd_dir, p
         "null_counts",
         "key_cardinality",
         "categorical_distributions",
-        "numeric_summary",
         "trigger_leakage_screen",
         "label_variants",
         "approx_field_cardinality",
@@ -84,6 +83,28 @@ def test_reports_scan_once_and_need_no_join_or_python(spark, odd_dir, plan_of, n
     assert not re.search("Join|Cartesian|Python|Pandas", plan)
 
 
+@pytest.mark.parametrize(
+    "report, slice_moments",
+    [(vibration.rolling_alerts, 1), (reliability.availability, 500), (profiling.numeric_summary, 500)],
+    ids=["alerts with crowded slices", "availability of a large table", "numeric summary"],
+)
+def test_reports_that_look_ahead_read_their_rows_at_most_twice_in_all(spark, monkeypatch, odd_dir, report, slice_moments):
+    monkeypatch.setattr(timeline, "MAX_SLICE_MOMENTS", slice_moments)
+    readings, rows_read = landing.readings(spark, odd_dir), spark.sparkContext.accumulator(0)
+    size = readings.count()
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched = readings.mapInArrow(counted, readings.schema)
+    # Parquet knows its number of rows without reading any.
+    watched.count = lambda: size
+    report(watched).collect()
+    assert size <= rows_read.value <= 2 * size
+
+
 @pytest.fixture
 def hot_join(spark, settings):
     """9,000 rows of which half have the key 0 and a sixth a null key, and a lookup with that key twice."""
