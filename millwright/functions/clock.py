@@ -46,9 +46,14 @@ def epoch_micros(time: str) -> str:
     return micros_between(_EPOCH, time)
 
 
+def from_epoch_micros(micros: str) -> str:
+    """The time so many microseconds after 1970 began."""
+    return f"({_EPOCH} + ({micros}) * INTERVAL 1 MICROSECOND)"
+
+
 def in_utc(instant: str) -> str:
     """A time with a zone, such as a file's, as a UTC clock shows it."""
-    return f"({_EPOCH} + unix_micros({instant}) * INTERVAL 1 MICROSECOND)"
+    return from_epoch_micros(f"unix_micros({instant})")
 
 
 def slice_number(time: str, width: timedelta) -> str:

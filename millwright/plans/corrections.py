@@ -1,13 +1,16 @@
-"""Merging upserts and deletes into a stored table of readings."""
+"""Merging upserts, deletes and newly landed readings into a stored table of readings."""
 
 import logging
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millwright.operators.changes import apply_changes, winning_changes
+from millwright.functions.sql import named
+from millwright.operators.changes import apply_changes, table_changes, winning_changes
 from millwright.operators.cleaning import with_reading_day
 from millwright.record import ADDRESS, RECORD_COLUMNS, RECORD_SCHEMA
-from millwright.sources.day_table import DayTable
+from millwright.sources.day_table import Day, DayTable
 from millwright.sources.keyed_table import KeyedTable
 from millwright.sources.workspace import checkpointed
 
@@ -17,34 +20,71 @@ log = logging.getLogger(__name__)
 class CorrectedReadings:
     """Readings partitioned by day, each with the ``change_id`` that wrote it, if any.
 
-    The winning change of every address is kept beside them, deletes included, so an old change
-    that turns up in a later merge cannot undo a newer one.
+    The winning change of every address is kept beside them, deletes included. So an old change that
+    turns up later cannot undo a newer one, and a reading that lands after its correction is corrected too.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = DayTable(spark, f"{root}/readings", f"{RECORD_SCHEMA}, change_id bigint, reading_day date")
         self.applied = KeyedTable(spark, f"{root}/applied_changes", ADDRESS)
+        self.landed = KeyedTable(spark, f"{root}/landed_totals", ["reading_day"])
 
     def store(self, readings: DataFrame) -> None:
-        """Replace the table with uncorrected readings."""
-        self.table.replace(with_reading_day(readings.selectExpr(*RECORD_COLUMNS, "bigint(NULL) AS change_id")))
-
-    def merge(self, corrections: DataFrame) -> None:
-        """Apply corrections, rewriting only the days that they address. Order and repeats don't matter."""
-        winners = winning_changes(corrections)
-        version = self.applied.next_version()
-        if version > 0:
+        """Bring the table in line with all the readings that have landed, and apply the known changes to them.
+
+        Control totals over three columns tell which days differ from the last time. Only those are written.
+        """
+        totals = named(row_count="count(*)", checksum=f"sum(hash({', '.join(ADDRESS)}, arrived_at))")
+        now = with_reading_day(readings).groupBy("reading_day").agg(*totals)
+        before = self.landed.read() if self.landed.versions() else now.limit(0)
+        differences = checkpointed(table_changes(before, now, ["reading_day"]))
+        uncorrected = with_reading_day(readings.selectExpr(*RECORD_COLUMNS, "bigint(NULL) AS change_id"))
+        self._restate(self.table.days_of(differences), uncorrected)
+        outcome = differences.selectExpr("* EXCEPT (action)", "action = 'delete' AS deleted")
+        self.landed.commit(self.landed.next_version(), outcome)
+
+    def merge(self, corrections: DataFrame, readings: DataFrame | None = None) -> None:
+        """Apply corrections, and ``store`` the readings if they are given, writing each affected day once.
+
+        Order and repeats don't matter, and a change that is known already affects no day.
+        """
+        winners = with_reading_day(winning_changes(corrections))
+        if self.applied.versions():
             addresses = winners.select(*ADDRESS)
-            rivals = self.applied.read(narrow=lambda rows: rows.join(addresses, list(ADDRESS), "left_semi"))
-            winners = winning_changes(winners.unionByName(rivals))
-        winners = checkpointed(with_reading_day(winners))
-        days = self.table.days_of(winners)
-        log.info("Restating %d days of %s", len(days), self.table.path)
-        if days:
-            # Recorded first, so that a merge that stops halfway still outranks older changes.
-            self.applied.commit(version, winners.drop("reading_day"))
-            self.table.restate(days, lambda stored: apply_changes(stored, winners))
+            rivals = checkpointed(self.applied.read(narrow=lambda rows: rows.join(addresses, list(ADDRESS), "left_semi")))
+            winners = with_reading_day(winning_changes(winners.unionByName(rivals))).subtract(rivals)
+        self.applied.commit(max(self.applied.next_version(), self.table.next_load()), winners)
+        if readings is None:
+            self._restate()
+        else:
+            self.store(readings)
 
     def read(self) -> DataFrame:
         """The stored readings: the 27 fields and ``change_id``."""
         return self.table.read().drop("reading_day")
+
+    def _restate(self, reloaded: Collection[Day] = (), uncorrected: DataFrame | None = None) -> None:
+        """Write the days that have changes waiting, and take the ``reloaded`` days afresh from ``uncorrected``.
+
+        Changes are recorded first, and a load is numbered as the last version that it reflects. So those
+        above the latest load are waiting, also after a stop.
+        """
+        latest, days = self.applied.next_version() - 1, set(reloaded)
+        if latest >= self.table.next_load():
+            days |= self.table.days_of(self.applied.history(since=self.table.next_load()))
+
+        def corrected(rows: DataFrame) -> DataFrame:
+            if reloaded:
+                rows = rows.where(~_on_days(reloaded)).unionByName(uncorrected.where(_on_days(reloaded)))
+            if latest < 0:
+                return rows
+            return apply_changes(rows, self.applied.read(narrow=lambda changes: changes.where(_on_days(days))))
+
+        log.info("Restating %d days of %s", len(days), self.table.path)
+        if days:
+            self.table.restate(days, corrected, latest)
+
+
+def _on_days(days: Collection[Day]) -> Column:
+    day = F.col("reading_day")
+    return F.when(day.isNull(), None in days).otherwise(day.isin([own for own in days if own]))

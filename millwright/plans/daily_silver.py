@@ -39,7 +39,7 @@ class DailyLoader:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = f"{RECORD_SCHEMA}, {DERIVED_SCHEMA}, reading_day date, load_id bigint"
+        schema = f"{RECORD_SCHEMA}, {DERIVED_SCHEMA}, reading_day date"
         self.silver = DayTable(spark, f"{root}/silver", schema)
         self.totals = KeyedTable(spark, f"{root}/daily_totals", ["reading_day"])
 
@@ -47,8 +47,8 @@ class DailyLoader:
         """Add a load. Ids must ascend; repeating a load, finished or not, stores its rows once."""
         if self.totals.is_committed(load_id):
             return
-        rows = _daily_silver(readings)
-        self.silver.add_load(rows, load_id)
+        self.silver.add_load(_daily_silver(readings), load_id)
+        rows = self.silver.read_load(load_id)
         totals = rows.groupBy("reading_day").agg(*named(row_count="count(*)", total_faults="sum(fault_detected)"))
         self.totals.accumulate(load_id, totals, {"row_count": "sum", "total_faults": "sum"})
 

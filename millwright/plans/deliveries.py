@@ -11,6 +11,7 @@ from millwright.record import STANDARD_SCHEMA
 from millwright.sources.archive import parse_lines
 from millwright.sources.day_table import DayTable
 from millwright.sources.keyed_table import KeyedTable
+from millwright.sources.landing import lines_between
 from millwright.sources.workspace import checkpointed
 
 log = logging.getLogger(__name__)
@@ -69,8 +70,8 @@ class DeliveryLoader:
 
 def _silver_of(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     """The Silver rows of some deliveries. Their range of ids lets the scan skip the rest of the archive."""
-    first, last = deliveries.selectExpr("min(file_id)", "max(file_id)").collect()[0]
-    candidates = lines.where(lines.file_id.between(first, last))
+    first, last = deliveries.selectExpr("min(file_id)", "max(file_id)").fillna(0).collect()[0]
+    candidates = lines_between(lines, first, last)
     return to_silver(parse_lines(salted_join(candidates, deliveries, ["file_id"]), *deliveries.columns))
 
 

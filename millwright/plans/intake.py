@@ -1,39 +1,91 @@
-"""From a folder of CSV files to a landing folder, on which every report and load can run."""
+"""From a drop folder of CSV files to a landing folder, on which every report and load can run."""
+
+import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import in_utc
 from millwright.functions.sql import named
 from millwright.operators.csv_checks import number_lines
 from millwright.record import RECORD_COLUMNS
 from millwright.sources import landing
-from millwright.sources.csv_files import list_files, read_sensor_csv, read_text_lines
-from millwright.sources.sinks import replace_table
+from millwright.sources.archive import parse_lines
+from millwright.sources.csv_files import list_files, read_text_lines
+from millwright.sources.filesystem import committed_numbers, holds_only, mark_committed
+from millwright.sources.sinks import is_complete, replace_table, write_table
 
-_ARRIVED_AT = in_utc("_metadata.file_modification_time")
+log = logging.getLogger(__name__)
 
-# A file keeps its id from one intake to the next. Written again, it gets a new one, and counts as a resend.
-_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_modification_time)"
 
+def land_csv_files(
+    spark: SparkSession, input_dir: str, data_dir: str, files_per_run: int = 10_000, **csv_options
+) -> list[int]:
+    """Add the new and changed files of a folder to the landing tables, and return the numbers of the runs made.
 
-def land_csv_files(spark: SparkSession, input_dir: str, data_dir: str, **csv_options) -> dict[str, DataFrame]:
-    """Replace the readings, the line archive and the deliveries of a landing folder, and return them as stored.
+    A file is landed if its size or modification time differs from its last landed version, however old it
+    is, and no other file is opened. Each version is a delivery, which arrived when it was written. A file
+    of no bytes counts as not written yet. The tables that others fill are left alone, or created empty.
 
-    Each file is one delivery, which arrived when it was last written. The corrections and the
-    limits are left as they are, or created empty.
+    A run adds one folder to each table and changes nothing earlier. After a stop, the next call finishes it.
     """
-    files = list_files(spark, input_dir)
-    lines = read_text_lines(spark, input_dir).withColumn("file_id", F.expr(_FILE_ID))
-    records = read_sensor_csv(spark, input_dir, **csv_options)
-    tables = {
-        landing.READINGS: records.selectExpr("*", _ARRIVED_AT).toDF(*RECORD_COLUMNS, "arrived_at"),
-        landing.CSV_LINES: number_lines(lines),
-        # Listed last, so that a load never finds a new delivery whose lines are still missing.
-        landing.DELIVERIES: files.select(
-            *named(file_id=_FILE_ID, file_name="_metadata.file_path", arrived_at=_ARRIVED_AT)
-        ),
-    }
+    for name in landing.LANDED_TABLES:
+        if not holds_only(spark, landing.table_path(data_dir, name), f"{landing.RUN}=*"):
+            raise FileExistsError(f"Refusing to add to {landing.table_path(data_dir, name)}, which was not landed here")
+    listed = list_files(spark, input_dir)
     for name, schema in landing.MAINTAINED_TABLES.items():
         spark.createDataFrame([], schema).limit(0).write.parquet(landing.table_path(data_dir, name), mode="ignore")
-    return {name: replace_table(rows, landing.table_path(data_dir, name)) for name, rows in tables.items()}
+
+    runs, made = f"{data_dir}/intake_runs", []
+    while True:
+        run = max(committed_numbers(spark, runs), default=0) + 1
+        folder = {name: landing.run_path(data_dir, name, run) for name in landing.LANDED_TABLES}
+        backlog = is_complete(spark, folder[landing.CSV_LINES])
+        if not backlog:
+            register = landing.deliveries(spark, data_dir) if run > 1 else None
+            chosen = replace_table(_next_files(listed, register, run, files_per_run), f"{runs}/{run}")
+            paths = [_without_wildcards(row.file_name) for row in chosen.select("file_name").collect()]
+            if not paths:
+                return made
+            log.info("Landing %d files in run %d", len(paths), run)
+            text = read_text_lines(spark, paths).withColumnRenamed("file_id", "uri")
+            write_table(number_lines(text.join(F.broadcast(chosen), "uri")), folder[landing.CSV_LINES])
+            backlog = len(paths) == files_per_run
+
+        # The rest comes from the stored lines, so it agrees with them even if the files have changed again.
+        chosen, lines = spark.read.parquet(f"{runs}/{run}"), spark.read.parquet(folder[landing.CSV_LINES])
+        readings = parse_lines(lines.join(F.broadcast(chosen), "file_id"), "arrived_at", **csv_options)
+        rest = {landing.READINGS: readings.toDF(*RECORD_COLUMNS, "arrived_at"), landing.DELIVERIES: chosen.drop("uri")}
+        for name, rows in rest.items():
+            if not is_complete(spark, folder[name]):
+                write_table(rows, folder[name])
+        mark_committed(spark, runs, run)
+        made.append(run)
+        if not backlog:
+            return made
+
+
+def _next_files(listed: DataFrame, register: DataFrame | None, run: int, most: int) -> DataFrame:
+    """The oldest files that differ from their last landed version, as rows of the register with their ``uri``."""
+    version = "struct(file_size, arrived_at)"
+    if register is None:
+        listed = listed.selectExpr("*", "NULL AS landed")
+    else:
+        latest = register.groupBy("file_name").agg(*named(landed=f"max_by({version}, file_id)"))
+        listed = listed.join(latest, "file_name", "left").where(f"landed IS DISTINCT FROM {version}")
+    return (
+        listed.orderBy("arrived_at", "file_name")
+        .limit(most)
+        .selectExpr(
+            f"{run * landing.IDS_PER_RUN}L + row_number() OVER (ORDER BY arrived_at, file_name) AS file_id",
+            "file_name",
+            "arrived_at",
+            "file_size",
+            "IF(landed IS NULL, 'new', 'changed') AS action",
+            "uri",
+        )
+    )
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

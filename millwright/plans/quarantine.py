@@ -18,7 +18,7 @@ def quarantine_load(lines: DataFrame, output_root: str) -> dict[str, DataFrame]:
     Every data line ends up in exactly one of them, and is parsed once. Plainly sound lines go
     straight to Silver; only the few others are validated field by field and kept for both writes.
     """
-    layout = Layout(output_root)
+    layout, lines = Layout(output_root), lines.select("file_id", "line_no", "line_text")
     validated = checkpointed(validate_lines(data_lines(lines).where(f"NOT {PLAINLY_SOUND}")))
     cleared = validated.where("reason IS NULL").drop(*QUARANTINE_COLUMNS)
     accepted = parse_lines(lines.where(PLAINLY_SOUND)).unionByName(cleared)

@@ -44,7 +44,6 @@ FIELDS = (
     Field("Predictive Maintenance Trigger", "predictive_maintenance_trigger", "int"),
 )
 
-RAW_SCHEMA = ", ".join(f"`{field.header}` {field.type}" for field in FIELDS)
 RECORD_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in FIELDS)
 READINGS_SCHEMA = f"{RECORD_SCHEMA}, arrived_at timestamp_ntz"
 

@@ -1,9 +1,11 @@
 """The archive that keeps delivered CSV files as a table, one row per line."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millwright.functions.sql import literal
-from millwright.record import FIELDS, RAW_SCHEMA
+from millwright.record import FIELDS
+from millwright.sources.csv_typing import CsvTyping
 
 _NOT_BLANK = "trim(line_text) != ''"
 
@@ -18,10 +20,11 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(f"line_no > 0 AND {_NOT_BLANK}")
 
 
-def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
-    """Type the data lines exactly as the file reader would, followed by the ``keep`` columns."""
-    record = f"from_csv(line_text, {literal(RAW_SCHEMA)}, map('mode', 'PERMISSIVE')) AS record"
-    return data_lines(lines).selectExpr(record, *keep).select("record.*", *keep)
+def parse_lines(lines: DataFrame, *keep: str, **options) -> DataFrame:
+    """Type the data lines exactly as the file reader would with these options, followed by the ``keep`` columns."""
+    typing = CsvTyping(options)
+    record = F.from_csv("line_text", typing.schema, options).alias("record")
+    return typing.finish(data_lines(lines).select(record, *keep).select("record.*", *keep))
 
 
 def restore_csv_files(lines: DataFrame, folder: str) -> str:

@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.record import FIELDS, RAW_SCHEMA
+from millwright.functions.clock import in_utc
+from millwright.record import FIELDS
+from millwright.sources.csv_typing import CsvTyping
 
 # Deliveries are filed in subfolders by plant and day.
 _OPTIONS = {"header": True, "recursiveFileLookup": True}
 
+# By default a stream skips any file a week older than the newest, and a backfill often keeps its files' times.
+WATCH_OPTIONS = {"maxFileAge": "365000d", "recursiveFileLookup": True}
+
 
 def read_sensor_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read a file or folder into the 27 typed fields, under their raw names.
@@ -15,12 +20,15 @@ def read_sensor_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     null and extra ones are dropped, so no line is lost. ``options`` go to Spark's CSV reader,
     for example ``mode="FAILFAST"``, ``enforceSchema=False`` or ``dateFormat``.
     """
-    return spark.read.schema(RAW_SCHEMA).options(**_OPTIONS | options).csv(path)
+    typing = CsvTyping(options)
+    return typing.finish(spark.read.schema(typing.schema).options(**_OPTIONS | options).csv(path))
 
 
 def stream_sensor_csv(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """Watch a folder, reading each new file as ``read_sensor_csv`` does."""
-    return spark.readStream.schema(RAW_SCHEMA).options(**_OPTIONS | options).csv(folder)
+    """Watch a folder, reading each new file as ``read_sensor_csv`` does, however old it is."""
+    typing = CsvTyping(options)
+    reader = spark.readStream.schema(typing.schema).options(**_OPTIONS | WATCH_OPTIONS | options)
+    return typing.finish(reader.csv(folder))
 
 
 def read_untyped_csv(spark: SparkSession, path: str, width: int = len(FIELDS)) -> DataFrame:
@@ -36,11 +44,13 @@ def read_untyped_csv(spark: SparkSession, path: str, width: int = len(FIELDS)) -
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``_metadata`` of every file that is not empty. No file is opened."""
-    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata")
+    """The ``file_name``, ``uri``, ``file_size`` and time (``arrived_at``) of each file with content. None is opened."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "path AS file_name", "_metadata.file_path AS uri", "length AS file_size", f"{in_utc('modificationTime')} AS arrived_at"
+    )
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every ``line_text`` with its file's path (``file_id``), the start of its ``split``, and its ``place`` in that."""
     return spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_id",

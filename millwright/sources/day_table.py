@@ -1,48 +1,56 @@
-"""Large tables: plain Parquet with one folder per day, changed a few days at a time."""
+"""Large tables: Parquet with folders per day, changed a few days at a time."""
 
-import logging
+import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millwright.logs import timed
-from millwright.sources.filesystem import entry_names, read_marker, write_marker
-from millwright.sources.sinks import replace_table
-
-log = logging.getLogger(__name__)
+from millwright.sources.filesystem import committed_numbers, entry_names, mark_committed, read_marker, write_marker
+from millwright.sources.sinks import write_table
 
 Day = date | None
 
+# For each day's folder name, the loads that hold its rows, oldest first, each with how often its rows were folded.
+Parts = dict[str, list[tuple[int, int]]]
+
 # Spark's name for the partition of a null value.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class DayTable:
-    """A Parquet folder partitioned by a date column, which any Parquet reader can open.
+    """Numbered loads, each partitioned by a date column. Rows without a day share the null partition.
+
+    A load writes its rows once, into a new folder, with a list of the loads that then make up each day.
+    It counts once it is marked as committed, so readers never see half of one, and a stop loses nothing.
+    Writes are rebalanced by day: a small day gets one file, and a very large one is split over many tasks.
 
-    Writes are rebalanced by day, so a small day gets one file and a very large one is split
-    over many tasks. Rows without a day share the null partition.
+    With ``fold_every``, a load takes over a day's newest folders whenever that many of one size have
+    gathered. A day then has a logarithmic number of folders, and a row is rewritten as rarely.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     day: str = "reading_day"
+    fold_every: int | None = None
+
+    def next_load(self) -> int:
+        """The number after the latest load, or 0 for a table that doesn't exist yet."""
+        return max(committed_numbers(self.spark, self.path), default=-1) + 1
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The stored rows, or only those of some days, whose folders alone are then listed and scanned."""
-        folders = entry_names(self.spark, self.path, f"{self.day}=[^/,]+?")
-        if days is not None:
-            folders &= set(map(self._folder, days))
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(folders)))
+        parts = self._parts()
+        chosen = parts if days is None else parts.keys() & map(self._folder, days)
+        return self._scan({folder: parts[folder] for folder in chosen})
+
+    def read_load(self, load_id: int) -> DataFrame:
+        """The rows that one load wrote."""
+        return self._scan({folder: [(load_id, 0)] for folder in self._folders_of(load_id)})
 
     def days_of(self, rows: DataFrame) -> set[Day]:
         """The days that some rows belong to. The calendar bounds their number."""
@@ -50,56 +58,50 @@ class DayTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        write_marker(self.spark, self._state_path, "settled")
-        return replace_table(rows, self.path, [self.day])
+        self._commit(self.next_load(), rows, {}, {})
+        return self.read()
 
     def add_load(self, rows: DataFrame, load_id: int) -> None:
-        """Add rows to their days without touching a file of any other load.
-
-        Inside each day a load has a subfolder of its own, which a repeat of that load replaces.
-        The table's schema must therefore end in ``load_id bigint``.
-        """
-        load = rows.hint("rebalance", self.day).withColumn("load_id", F.lit(load_id).cast("bigint"))
-        self._overwrite_partitions(load, self.day, "load_id")
-
-    def restate(self, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some days with ``change(those rows)``, leaving other days' files alone.
-
-        The new rows are staged in full before any old file goes, so a stop loses nothing: the
-        next call first completes the swap. ``change`` must be safe to apply twice.
-        """
-        if read_marker(self.spark, self._state_path) == "staged":
-            log.warning("Completing an interrupted restatement of %s", self.path)
-            self._swap_in_staged()
-        stored = self.read(days)
-        stored_days = self.days_of(stored)
-        if not stored_days:
-            self._overwrite_partitions(change(stored).hint("rebalance", self.day), self.day)
+        """Add rows to their days. Ids must ascend, and a load that is committed already is skipped."""
+        if load_id < self.next_load():
             return
-        staged = replace_table(change(stored), self._staged_path)
-        write_marker(self.spark, self._state_path, "staged")
-        self._swap_in_staged()
-        for emptied in stored_days - self.days_of(staged):
-            replace_table(staged.drop(self.day).limit(0), f"{self.path}/{self._folder(emptied)}")
-        # The rows that this call staged are as large as the days themselves, so they are not left behind.
-        replace_table(staged.limit(0), self._staged_path)
+        kept, folded, levels = self._parts(), {}, {}
+        for folder, parts in kept.items():
+            level = 0
+            while self.fold_every and sum(own == level for _, own in parts) + 1 >= self.fold_every:
+                level += 1
+            folded[folder] = [part for part in parts if part[1] < level]
+            kept[folder], levels[folder] = [part for part in parts if part[1] >= level], level
+        self._commit(load_id, rows.unionByName(self._scan(folded)) if any(folded.values()) else rows, kept, levels)
+
+    def restate(self, days: Collection[Day], change: Callable[[DataFrame], DataFrame], load_id: int = 0) -> None:
+        """Replace the rows of some days with ``change(those rows)``, as a load numbered ``load_id`` or higher."""
+        replaced = set(map(self._folder, days))
+        kept = {folder: parts for folder, parts in self._parts().items() if folder not in replaced}
+        self._commit(max(load_id, self.next_load()), change(self.read(days)), kept, {})
+
+    def _commit(self, load_id: int, rows: DataFrame, parts: Parts, levels: dict[str, int]) -> None:
+        write_table(rows, self._load_path(load_id), [self.day])
+        for folder in self._folders_of(load_id):
+            parts.setdefault(folder, []).append((load_id, levels.get(folder, 0)))
+        write_marker(self.spark, f"{self._load_path(load_id)}/_days.json", json.dumps(parts, sort_keys=True))
+        mark_committed(self.spark, self.path, load_id)
+
+    def _parts(self) -> Parts:
+        latest = self.next_load() - 1
+        return json.loads(read_marker(self.spark, f"{self._load_path(latest)}/_days.json")) if latest >= 0 else {}
+
+    def _scan(self, parts: Parts) -> DataFrame:
+        paths = sorted(f"{self._load_path(load_id)}/{folder}" for folder, own in parts.items() for load_id, _ in own)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).drop("load_id")
 
     def _folder(self, day: Day) -> str:
         return f"{self.day}={day or _NULL_DAY}"
 
-    @property
-    def _staged_path(self) -> str:
-        return f"{self.path.rstrip('/')}.staging/rows"
-
-    @property
-    def _state_path(self) -> str:
-        return f"{self.path.rstrip('/')}.staging/state"
-
-    def _swap_in_staged(self) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(self._staged_path)
-        self._overwrite_partitions(staged.hint("rebalance", self.day), self.day)
-        write_marker(self.spark, self._state_path, "settled")
+    def _folders_of(self, load_id: int) -> set[str]:
+        return entry_names(self.spark, self._load_path(load_id), f"{self.day}=[^/,]+?")
 
-    def _overwrite_partitions(self, rows: DataFrame, *partition_by: str) -> None:
-        with timed("write_days", self.path):
-            rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", list(partition_by))
+    def _load_path(self, load_id: int) -> str:
+        return f"{self.path}/load_id={load_id}"

@@ -3,10 +3,12 @@
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.functions.sql import named, quoted, struct_of
 from millwright.sources.filesystem import committed_numbers, mark_committed
 from millwright.sources.sinks import replace_table
+from millwright.sources.workspace import checkpointed
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -17,14 +19,18 @@ class KeyedTable:
     A version counts once it is marked as committed, so readers never see half an update, and a
     job that numbers versions by run or by batch can repeat one without applying it twice.
     Every ``snapshot_every`` versions the whole table is written out, which bounds the folders
-    that a read merges. Null is a key like any other. There must be one writer at a time.
+    that a read merges. Files are sorted by ``sort_by``, so that a filter on it can skip most of
+    them. Null is a key like any other. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16, sort_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.sort_by = list(sort_by)
         self._stored_schema = None
 
     def versions(self) -> list[int]:
@@ -84,7 +90,11 @@ class KeyedTable:
         """
         if self.versions():
             columns = [quoted(column) for column in (*self.keys, *combine)]
-            stored = self.read().selectExpr(*columns, "false AS touched")
+            totals = checkpointed(totals)
+            touched = totals.selectExpr(f"{struct_of(self.keys)} AS touched_key")
+            is_touched = F.expr(f"{struct_of(self.keys)} = touched_key")
+            stored = self.read(narrow=lambda rows: rows.join(touched, is_touched, "left_semi"))
+            stored = stored.selectExpr(*columns, "false AS touched")
             folds = {column: f"{function}({quoted(column)})" for column, function in combine.items()}
             totals = (
                 stored.union(totals.selectExpr(*columns, "true AS touched"))
@@ -112,5 +122,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         defaults = [] if "deleted" in rows.columns else ["false AS deleted"]
         stamped = rows.selectExpr("*", *defaults, f"{version}L AS version")
+        if self.sort_by:
+            stamped = stamped.sortWithinPartitions(self.sort_by)
         self._stored_schema = replace_table(stamped, f"{self.path}/{kind}/{version}").schema
         mark_committed(self.spark, f"{self.path}/{kind}", version)

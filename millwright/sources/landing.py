@@ -1,17 +1,24 @@
-"""The landing folder: five Parquet tables of what the plant has sent."""
+"""The landing folder: Parquet tables of what the plant has sent."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.record import RECORD_SCHEMA
+from millwright.record import READINGS_SCHEMA, RECORD_SCHEMA
 
 READINGS = "sensor_readings"
+LOGGER_READINGS = "logger_readings"
 CSV_LINES = "sensor_csv_lines"
 DELIVERIES = "sensor_csv_files"
 CORRECTIONS = "reading_corrections"
 MEASURE_LIMITS = "measure_limits"
 
-# The tables that people fill rather than the loggers, with their columns.
+# The tables that the intake of CSV files fills. Each of its runs adds a partition, and takes a range of delivery ids.
+LANDED_TABLES = (CSV_LINES, READINGS, DELIVERIES)
+RUN = "intake_run"
+IDS_PER_RUN = 1 << 32
+
+# The tables that others fill, with their columns.
 MAINTAINED_TABLES = {
+    LOGGER_READINGS: READINGS_SCHEMA,
     CORRECTIONS: f"change_id bigint, changed_at timestamp_ntz, change_kind string, {RECORD_SCHEMA}",
     MEASURE_LIMITS: "measure_name string, low_limit double, high_limit double",
 }
@@ -22,13 +29,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def run_path(data_dir: str, name: str, run: int) -> str:
+    """Where the rows lie that one run of the intake added to a table."""
+    return f"{table_path(data_dir, name)}/{RUN}={run}"
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed but uncleaned records, each with the time at which it landed (``arrived_at``)."""
-    return _table(spark, data_dir, READINGS)
+    return _table(spark, data_dir, READINGS).drop(RUN)
+
+
+def logger_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A second feed like ``readings``, from portable loggers with sensor ids of their own."""
+    return _table(spark, data_dir, LOGGER_READINGS)
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +53,13 @@ def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, CSV_LINES)
 
 
+def lines_between(lines: DataFrame, first_id: int, last_id: int) -> DataFrame:
+    """The archived lines of a range of deliveries. Only the partitions of their intake runs are scanned."""
+    if RUN in lines.columns:
+        lines = lines.where(lines[RUN].between(first_id // IDS_PER_RUN, last_id // IDS_PER_RUN))
+    return lines.where(lines.file_id.between(first_id, last_id))
+
+
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered CSV file: ``file_id``, ``file_name`` and ``arrived_at``."""
     return _table(spark, data_dir, DELIVERIES)

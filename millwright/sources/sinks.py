@@ -23,8 +23,8 @@ def _require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"Refusing to replace {path}, which holds something other than a stored table")
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a Parquet folder with the rows, and return them as stored.
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace a Parquet folder with the rows.
 
     Spark empties the folder first, so the rows must not come from it. ``DayTable.restate`` allows that.
     """
@@ -32,11 +32,16 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
     with timed("replace_table", path):
         laid_out.write.options(**_REPLACE_OPTIONS).parquet(path, "overwrite", list(partition_by))
+
+
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``write_table``, returning the rows as stored."""
+    write_table(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether the last ``replace_table`` of the folder ran to its end."""
+    """Whether the last write of the folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
 
 

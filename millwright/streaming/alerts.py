@@ -18,7 +18,7 @@ from millwright.operators.reliability import MOMENT
 from millwright.operators.timeline import TimeSlices
 from millwright.sources.day_table import DayTable
 from millwright.sources.keyed_table import KeyedTable
-from millwright.streaming.job import StreamJob
+from millwright.streaming.job import FOLD_EVERY, StreamJob
 
 
 class FaultIncidents(StreamJob):
@@ -29,26 +29,30 @@ class FaultIncidents(StreamJob):
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = 6 * HOUR):
         super().__init__(spark, root)
         self.gap = gap
-        self.table = KeyedTable(spark, f"{root}/incidents", ["equipment_id", "opened_at"])
+        self.table = KeyedTable(spark, f"{root}/incidents", ["equipment_id", "opened_at"], sort_by=["last_day"])
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("last_day")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         faults = stream.where(f"{present(*MOMENT)} AND fault_detected = 1").select(*MOMENT, "vibration_ms2")
         return faults.writeStream.foreachBatch(self._revise)
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.commit(batch_id, self._changes(batch))
+        # Parquet scans can skip by dates, but not by times without a zone.
+        self.table.commit(batch_id, self._changes(batch).selectExpr("*", "date(last_fault_at) AS last_day"))
 
-    def _stored_near(self, batch: DataFrame) -> DataFrame:
+    def stored_near(self, batch: DataFrame) -> DataFrame:
         """The incidents that a batch may extend. Their ends only move later, so no latest version is missed."""
         gap = interval(self.gap)
         reach = batch.groupBy(*named(faulty_id="equipment_id")).agg(
             *named(earliest=f"min(reading_time) - {gap}", latest=f"max(reading_time) + {gap}")
         )
         in_reach = F.expr("equipment_id = faulty_id AND last_fault_at >= earliest AND opened_at <= latest")
-        return self.table.read(narrow=lambda rows: rows.join(reach, in_reach, "left_semi"))
+        first_day = batch.selectExpr(f"coalesce(unix_date(date(min(reading_time) - {gap})), 0)").first()[0]
+        recent = f"last_day >= date_from_unix_date({first_day})"
+        near = self.table.read(narrow=lambda rows: rows.where(recent).join(reach, in_reach, "left_semi"))
+        return near.drop("last_day")
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         # Faults within one gap-wide slice belong together, which leaves an equipment a few rows a day.
@@ -68,7 +72,7 @@ class FaultIncidents(StreamJob):
             .drop("slice")
         )
         if self.table.versions():
-            bursts = bursts.unionByName(self._stored_near(batch).selectExpr("*", "true AS is_stored"))
+            bursts = bursts.unionByName(self.stored_near(batch).selectExpr("*", "true AS is_stored"))
 
         in_order = "PARTITION BY equipment_id ORDER BY opened_at, is_stored"
         latest_so_far = f"max(last_fault_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -98,17 +102,16 @@ class TriggerFollowUp(StreamJob):
 
     The table is a log by day of every trigger and every fault; a fault is its own ``fault_at``.
     A match can only move earlier, so a batch appends what it revises and the earliest entry wins.
-    Nothing is rewritten, and a batch opens only the days within a horizon of its own.
+    A batch opens only the days within a horizon of its own.
     """
 
     INPUTS = (*MOMENT, "fault_detected", "predictive_maintenance_trigger")
-    _SCHEMA = """equipment_id string, reading_time timestamp_ntz, is_trigger boolean, fault_at timestamp_ntz,
-                 reading_day date, load_id bigint"""
+    _SCHEMA = "equipment_id string, reading_time timestamp_ntz, is_trigger boolean, fault_at timestamp_ntz, reading_day date"
 
     def __init__(self, spark: SparkSession, root: str, horizon: timedelta = DAY):
         super().__init__(spark, root)
         self.horizon = horizon
-        self.table = DayTable(spark, f"{root}/triggers_and_faults", self._SCHEMA)
+        self.table = DayTable(spark, f"{root}/triggers_and_faults", self._SCHEMA, fold_every=FOLD_EVERY)
 
     def read(self) -> DataFrame:
         triggers = self.table.read().where("is_trigger").groupBy("equipment_id", *named(trigger_at="reading_time"))
@@ -124,8 +127,7 @@ class TriggerFollowUp(StreamJob):
         return events.writeStream.foreachBatch(self._append_revisions)
 
     def _append_revisions(self, batch: DataFrame, batch_id: int) -> None:
-        # A repeated batch must not mistake its own earlier output for what was known before it.
-        stored = self._stored_near(batch).where(f"load_id < {batch_id}").selectExpr(*batch.columns, "true AS is_stored")
+        stored = self._stored_near(batch).selectExpr(*batch.columns, "true AS is_stored")
         events = batch.selectExpr("*", "false AS is_stored").union(stored)
         self.table.add_load(with_reading_day(self._revisions(events)), batch_id)
 

@@ -1,14 +1,13 @@
 """Streams that append records: Silver from CSV files, and readings without their resends."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millwright.operators.cleaning import DERIVED_SCHEMA, to_silver, with_reading_day
-from millwright.record import ADDRESS, RECORD_COLUMNS, RECORD_SCHEMA, STANDARD_SCHEMA
+from millwright.record import FIELDS, RECORD_COLUMNS, RECORD_SCHEMA, STANDARD_SCHEMA
 from millwright.sources.csv_files import stream_sensor_csv
 from millwright.sources.day_table import DayTable
-from millwright.streaming.job import FILES_PER_BATCH, StreamJob
+from millwright.streaming.job import FILES_PER_BATCH, FOLD_EVERY, StreamJob
 
 
 class SilverIngest(StreamJob):
@@ -29,28 +28,30 @@ class DistinctReadings(StreamJob):
 
     That rules out a watermark, and Spark's own deduplication would then keep every record in
     its state for ever. Here the output is the memory: a copy has the day of its original, so a
-    batch is compared only with the stored records of the days that it holds.
+    batch is compared only with the days that it holds. Each record is stored with a 128-bit digest,
+    and that is the only column of those days which a batch reads or shuffles.
     """
 
-    def __init__(self, spark: SparkSession, root: str, small_batch_rows: int = 2_000_000):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.small_batch_rows = small_batch_rows
-        self.table = DayTable(spark, f"{root}/readings", f"{RECORD_SCHEMA}, reading_day date, load_id bigint")
+        schema = f"{RECORD_SCHEMA}, digest binary, reading_day date"
+        self.table = DayTable(spark, f"{root}/readings", schema, fold_every=FOLD_EVERY)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(*RECORD_COLUMNS)
 
+    def unseen(self, readings: DataFrame) -> DataFrame:
+        """The different records among some readings that are not stored yet, as rows of the table."""
+        batch = with_reading_day(readings.selectExpr(*RECORD_COLUMNS, f"{_record_digest()} AS digest"))
+        seen = self.table.read(self.table.days_of(batch)).select("digest")
+        return batch.dropDuplicates(["digest"]).join(seen, "digest", "left_anti").select(batch.columns)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return with_reading_day(stream.selectExpr(*RECORD_COLUMNS)).writeStream.foreachBatch(self._append_new)
-
-    def _append_new(self, batch: DataFrame, batch_id: int) -> None:
-        rows_per_day = dict(batch.groupBy("reading_day").count().collect())
-        # A repeated batch must not mistake its own earlier output for the originals.
-        stored = self.table.read(rows_per_day).where(f"load_id < {batch_id}").drop("load_id")
-        if sum(rows_per_day.values()) <= self.small_batch_rows:
-            # A small batch can tell the scan which addresses it holds, at eight bytes each.
-            addresses = F.broadcast(batch.select(F.xxhash64(*ADDRESS).alias("address")))
-            stored = stored.join(addresses, F.xxhash64(*ADDRESS) == F.col("address"), "left_semi")
-        records = batch.selectExpr("*", "false AS seen").unionByName(stored.selectExpr("*", "true AS seen"))
-        fresh = records.groupBy(batch.columns).agg(F.bool_or("seen").alias("seen")).where("NOT seen").drop("seen")
-        self.table.add_load(fresh, batch_id)
+        return stream.writeStream.foreachBatch(lambda batch, number: self.table.add_load(self.unseen(batch), number))
+
+
+def _record_digest() -> str:
+    """A digest that equal records share. Lengths keep texts apart, and adding zero makes -0.0 into 0.0."""
+    forms = {"string": "concat(octet_length({0}), ':', {0})", "double": "string({0} + 0D)"}
+    parts = (f"coalesce({forms.get(field.type, 'string({0})').format(field.name)}, '')" for field in FIELDS)
+    return f"unhex(left(sha2(concat_ws(',', {', '.join(parts)}), 256), 32))"

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millwright.record import READINGS_SCHEMA, RECORD_COLUMNS
+from millwright.sources.csv_files import WATCH_OPTIONS
 from millwright.sources.keyed_table import KeyedTable
 
 # A backlog is worked off in batches of this many files, so a restart never repeats more.
 FILES_PER_BATCH = 10_000
 
+# Every batch adds a folder to each day that it touches, and this many of one size are folded into one.
+FOLD_EVERY = 8
+
 
 class StreamJob(ABC):
     """A stream and the tables that it maintains.
@@ -27,8 +31,9 @@ class StreamJob(ABC):
         self.root = root
 
     def watch(self, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The job's input as a stream of the files that land in a folder."""
-        return self.spark.readStream.schema(READINGS_SCHEMA).options(maxFilesPerTrigger=files_per_batch).parquet(folder)
+        """The job's input as a stream of the files that land in a folder, however old they are."""
+        reader = self.spark.readStream.schema(READINGS_SCHEMA).options(**WATCH_OPTIONS)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. It runs a batch ``every`` interval, or else catches up and stops."""

@@ -7,13 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("sensor_readings", "sensor_csv_lines", "sensor_csv_files", "reading_corrections", "measure_limits")
+from tests.plant import SCHEMAS
 
 
 def duck(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a landing folder's tables."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)

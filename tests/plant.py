@@ -19,6 +19,7 @@ SCHEMAS = {
     "sensor_csv_files": "file_id bigint, file_name string, arrived_at timestamp_ntz",
     "reading_corrections": f"change_id bigint, changed_at timestamp_ntz, change_kind string, {RECORD_SCHEMA}",
     "measure_limits": "measure_name string, low_limit double, high_limit double",
+    "logger_readings": READINGS_SCHEMA,
 }
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -99,10 +100,12 @@ def write_landing(folder: Path, **tables) -> str:
     return str(folder)
 
 
-def land_readings(folder: Path, rows: list[dict]) -> None:
+def land_readings(folder: Path, rows: list[dict]) -> Path:
     """Add one file of readings to a folder."""
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(rows, READINGS_SCHEMA), folder / f"{len(list(folder.iterdir()))}.parquet")
+    file = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(rows, READINGS_SCHEMA), file)
+    return file
 
 
 def _plausible_reading(rng: random.Random) -> dict:
@@ -191,6 +194,8 @@ _BROKEN_LINES = [
     csv_line(current_a='"9,5"', sensor_id=""),
     csv_line(x="2147483648", y="99999999999999999999", z="-2147483648"),
     csv_line(reading_time="13/01/2025 10:00"),
+    csv_line(vibration_ms2="98.6F", current_a="2d", power_w="0x1p3", last_maintenance_date="2025-1-3"),
+    csv_line(reading_time="2025-1-3 1:2:3", last_maintenance_date="2025-01-13 noon"),
     csv_line(reading_time="2025-03-09 02:30:00"),
     csv_line(last_maintenance_date="2025-02-30"),
     csv_line(sensor_id='""', external_factors='"ends in a quote\\""'),
@@ -250,4 +255,5 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         ("Voltage_V", 0.0, 1.0),
         ("failure_type", 0.0, 1.0),
     ]
-    return dict(zip(SCHEMAS, (readings, lines, deliveries, corrections, limits)))
+    loggers = [reading(hour / 6, sensor_id="LG-1", vibration_ms2=min(hour, 20) / 8) for hour in range(30)]
+    return dict(zip(SCHEMAS, (readings, lines, deliveries, corrections, limits, loggers)))

@@ -42,11 +42,37 @@ def test_an_ill_typed_value_nulls_only_its_own_field(spark, tmp_path):
     assert record.failure_type == "None"
 
 
+def test_files_archive_and_quarantine_agree_that_lax_forms_are_ill_typed(spark, tmp_path):
+    lax = [
+        ("vibration_ms2", "98.6F", 8),
+        ("current_a", "2d", 4),
+        ("power_w", "0x1p3", 6),
+        ("last_maintenance_date", "2025-01-13 noon", 13),
+        ("last_maintenance_date", "2025-1-3", 13),
+        ("reading_time", "2025-1-3 1:2:3", 2),
+    ]
+    texts = [csv_line(sensor_id=text, **{name: text}) for name, text, _ in lax]
+    write_csv(tmp_path / "a.csv", HEADER, *texts)
+    lines = frame(spark, [(1, number, text) for number, text in enumerate(texts, 1)], SCHEMAS["sensor_csv_lines"])
+    expected = [(text, field_no) for _, text, field_no in lax]
+    for records in (read_sensor_csv(spark, str(tmp_path)), parse_lines(lines)):
+        silver = rows_of(to_silver(records))
+        assert_same_rows([(row[0], at) for row in silver for at, value in enumerate(row, 1) if value is None], expected)
+    assert_same_rows(validate_lines(lines).where("reason = 'ill_typed'").select("Sensor_ID", "field_no"), expected)
+
+
+def test_the_strict_modes_also_apply_to_lax_forms(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", HEADER, csv_line(power_w=""), csv_line(vibration_ms2="98.6F"))
+    assert len(read_sensor_csv(spark, str(tmp_path), mode="DROPMALFORMED").collect()) == 1
+    with pytest.raises(Exception, match="Ill-typed Vibration.*98.6F"):
+        read_sensor_csv(spark, str(tmp_path), mode="FAILFAST").collect()
+
+
 def test_reader_options_are_passed_on(spark, tmp_path):
     write_csv(tmp_path / "a.csv", HEADER, csv_line(last_maintenance_date="13/01/2025"))
     (record,) = read_sensor_csv(spark, str(tmp_path), dateFormat="dd/MM/yyyy").collect()
     assert str(record["Last Maintenance Date"]) == "2025-01-13"
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="Ill-typed Last Maintenance Date: 13/01/2025"):
         read_sensor_csv(spark, str(tmp_path), mode="FAILFAST").collect()
 
 

@@ -3,11 +3,16 @@
 import os
 from datetime import UTC
 
+import pytest
+
+from millwright.plans import intake
 from millwright.plans.deliveries import DeliveryLoader
 from millwright.plans.intake import land_csv_files
+from millwright.queries.catalogue import all_queries
 from millwright.sources import landing
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, data_files
 from tests.plant import HEADER, SCHEMAS, at, csv_line, frame, reading
+from tests.stops import Stopped, stopping
 
 
 def deliver(path, hours, *lines):
@@ -21,17 +26,20 @@ def test_landed_tables_hold_the_files_and_keep_the_limits(spark, tmp_path):
     data = str(tmp_path / "landing")
     limits = frame(spark, [("z", 0.0, 9.0)], SCHEMAS[landing.MEASURE_LIMITS])
     limits.write.parquet(landing.table_path(data, landing.MEASURE_LIMITS))
-    deliver(tmp_path / "csv/north hall/a.csv", 5, csv_line(), "", csv_line(voltage_v="ERR"))
+    deliver(tmp_path / "csv/north hall/a [1]{2}*%20.csv", 5, csv_line(), "", csv_line(voltage_v="ERR"))
     deliver(tmp_path / "csv/a.csv", 7)
     land_csv_files(spark, str(tmp_path / "csv"), data)
 
     for name, schema in SCHEMAS.items():
-        assert spark.read.parquet(landing.table_path(data, name)).dtypes == frame(spark, [], schema).dtypes
+        columns = frame(spark, [], schema).dtypes
+        assert spark.read.parquet(landing.table_path(data, name)).dtypes[: len(columns)] == columns
     expected = [reading(arrived_at=at(5)), reading(arrived_at=at(5), voltage_v=None)]
     assert_same_rows(landing.readings(spark, data), frame(spark, expected))
     lines = landing.csv_lines(spark, data).join(landing.deliveries(spark, data), "file_id")
     assert_same_rows(lines.select("arrived_at", "line_no"), [(at(7), 0), *((at(5), number) for number in range(4))])
     assert_same_rows(landing.measure_limits(spark, data), limits)
+    for name, rows in {"csv_quarantine_load": 1, "stream_dedup_readings": 2, "stuck_sensors": 0}.items():
+        assert all_queries()[name](spark, data).count() == rows
 
 
 def test_a_file_written_again_is_a_resend_and_an_unchanged_one_is_not(spark, tmp_path):
@@ -39,7 +47,52 @@ def test_a_file_written_again_is_a_resend_and_an_unchanged_one_is_not(spark, tmp
     deliver(tmp_path / "csv/kept.csv", 1, csv_line())
     for hours, lines in ((2, 3), (30, 2)):
         deliver(tmp_path / "csv/resent.csv", hours, *lines * [csv_line()])
-        landed = land_csv_files(spark, str(tmp_path / "csv"), data)
-        loader.load(landed[landing.DELIVERIES], landed[landing.CSV_LINES])
+        land_csv_files(spark, str(tmp_path / "csv"), data)
+        loader.load(landing.deliveries(spark, data), landing.csv_lines(spark, data))
     contents = loader.contents().selectExpr("substring_index(file_name, '/', -1)", "deliveries", "row_count")
     assert_same_rows(contents, [("kept.csv", 1, 1), ("resent.csv", 2, 2)])
+
+
+def test_only_new_and_changed_files_are_opened_and_only_their_lines_are_scanned(spark, tmp_path):
+    folder, data = tmp_path / "csv", str(tmp_path / "landing")
+    for name in ("kept", "grown"):
+        deliver(folder / name, 10, csv_line(sensor_id="first"))
+    assert land_csv_files(spark, str(folder), data) == [1]
+    assert land_csv_files(spark, str(folder), data) == []
+    loader = DeliveryLoader(spark, str(tmp_path / "lake"))
+    loader.load(landing.deliveries(spark, data), landing.csv_lines(spark, data))
+    first_lines = data_files(landing.run_path(data, landing.CSV_LINES, 1))
+
+    # With the same size and time, only opening this file could reveal its other content.
+    deliver(folder / "kept", 10, csv_line(sensor_id="other"))
+    deliver(folder / "grown", 10, csv_line(sensor_id="first and more"))
+    deliver(folder / "backfill", -90_000, csv_line(sensor_id="old"))
+    assert land_csv_files(spark, str(folder), data, files_per_run=1) == [2, 3]
+    register = landing.deliveries(spark, data).selectExpr(landing.RUN, "substring_index(file_name, '/', -1)", "action")
+    assert_same_rows(register, [(1, "kept", "new"), (1, "grown", "new"), (2, "backfill", "new"), (3, "grown", "changed")])
+    assert sorted(row.sensor_id for row in landing.readings(spark, data).collect()) == [*2 * ["first"], "first and more", "old"]
+    assert data_files(landing.run_path(data, landing.CSV_LINES, 1)) == first_lines
+
+    lines = landing.csv_lines(spark, data)
+    for file in first_lines:
+        # Corrupted on purpose: the load fails if it opens the lines of the first run.
+        file.write_bytes(b"not Parquet")
+    loader.load(landing.deliveries(spark, data), lines)
+    assert loader.silver.read().count() == 3
+
+
+@pytest.mark.parametrize("step", ["number_lines", "parse_lines", "mark_committed"])
+def test_a_stopped_run_is_finished_without_losing_or_doubling_rows(spark, tmp_path, step):
+    folder, data = tmp_path / "csv", str(tmp_path / "landing")
+    deliver(folder / "a.csv", 1, csv_line(sensor_id="a"))
+    with pytest.raises(Stopped), stopping(intake, step):
+        land_csv_files(spark, str(folder), data)
+    deliver(folder / "b.csv", 0, csv_line(sensor_id="b"))
+    land_csv_files(spark, str(folder), data)
+    assert_same_rows(landing.readings(spark, data).select("sensor_id"), [("a",), ("b",)])
+    assert landing.csv_lines(spark, data).join(landing.deliveries(spark, data), "file_id", "full").count() == 4
+
+
+def test_a_landing_folder_that_was_made_otherwise_is_refused(spark, odd_dir, tmp_path):
+    with pytest.raises(FileExistsError):
+        land_csv_files(spark, str(tmp_path), odd_dir)

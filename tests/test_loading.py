@@ -9,9 +9,8 @@ from millwright.plans.daily_silver import DailyLoader, replace_daily_silver
 from millwright.plans.deliveries import DeliveryLoader
 from millwright.plans.gold import IncrementalGold, WarehouseCopy
 from millwright.queries import loading_sql
-from millwright.sources import landing
+from millwright.sources import day_table, landing
 from millwright.sources.archive import parse_lines
-from millwright.sources.day_table import DayTable
 from millwright.sources.keyed_table import KeyedTable
 from millwright.streaming.replay import instalments
 from tests.comparison import assert_same_rows, data_files, duck
@@ -63,7 +62,7 @@ def test_a_late_load_adds_to_its_days_once_and_rewrites_nothing(spark, tmp_path)
 
     assert files.items() <= data_files(loader.silver.path).items()
     at_once = replace_daily_silver(frame(spark, first + late), str(tmp_path / "at_once"))
-    assert_same_rows(loader.silver.read().drop("load_id"), at_once)
+    assert_same_rows(loader.silver.read(), at_once)
     assert_same_rows(
         loader.restatements(2),
         [
@@ -79,13 +78,28 @@ def test_corrections_may_come_newest_first_twice_and_with_a_stop(spark, odd_dir,
     older, newer = instalments(landing.corrections(spark, odd_dir), "changed_at", 2)
     target = CorrectedReadings(spark, str(tmp_path))
     target.store(landing.readings(spark, odd_dir))
-    with pytest.raises(Stopped), stopping(DayTable, "_overwrite_partitions"):
+    with pytest.raises(Stopped), stopping(day_table, "mark_committed"):
         target.merge(newer)
     for corrections in (newer, older, older):
         CorrectedReadings(spark, str(tmp_path)).merge(corrections)
     assert_same_rows(target.read(), duck(odd_dir, loading_sql.CORRECTIONS_MERGE))
 
 
+def test_readings_that_land_between_merges_end_as_in_one_merge_of_everything(spark, odd_dir, tmp_path):
+    readings, corrections = landing.readings(spark, odd_dir), landing.corrections(spark, odd_dir)
+    target = CorrectedReadings(spark, str(tmp_path))
+    # The second landing also holds rows that arrived before those of the first, as a backfill does.
+    target.merge(corrections.where("change_id % 2 = 0"), readings.where("voltage_v % 2 = 0"))
+    with pytest.raises(Stopped), stopping(day_table, "mark_committed", after=True):
+        target.merge(corrections, readings)
+    target.merge(corrections, readings)
+    assert_same_rows(target.read(), duck(odd_dir, loading_sql.CORRECTIONS_MERGE))
+
+    files = data_files(target.table.path)
+    target.merge(corrections, readings.unionByName(frame(spark, [reading(sensor_id="one more")])))
+    assert [file.parent.name for file in data_files(target.table.path).keys() - files] == ["reading_day=2025-02-03"]
+
+
 def test_incremental_gold_equals_a_rebuild_however_often_a_run_is_repeated(spark, odd_dir, tmp_path):
     readings = landing.readings(spark, odd_dir)
     parts = instalments(readings, "arrived_at", 3)

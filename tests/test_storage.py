@@ -8,7 +8,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from millwright.sources import keyed_table, workspace
+from millwright.sources import day_table, keyed_table, workspace
 from millwright.sources.day_table import DayTable
 from millwright.sources.filesystem import TemporaryFolder
 from millwright.sources.keyed_table import KeyedTable
@@ -77,26 +77,40 @@ def test_day_table_reads_chosen_days(days):
     assert_same_rows(days.read([]), [])
 
 
-def test_restating_can_empty_a_day_and_leaves_other_days_alone(days, tmp_path):
-    untouched = data_files(tmp_path / f"table/reading_day={WEDNESDAY}")
+def test_restating_writes_a_day_once_can_empty_one_and_leaves_the_others_alone(days):
+    before = data_files(days.path)
     days.restate([MONDAY, TUESDAY], lambda rows: rows.where("v = 3"))
     assert_same_rows(days.read(), [(3, TUESDAY), (4, WEDNESDAY), (5, None)])
-    assert data_files(tmp_path / f"table/reading_day={WEDNESDAY}") == untouched
-    assert days.spark.read.parquet(f"{days.path}.staging/rows").isEmpty()
+    after = data_files(Path(days.path).parent)
+    assert before.items() <= after.items()
+    assert [file.parent.name for file in after.keys() - before.keys()] == [f"reading_day={TUESDAY}"]
 
 
-def test_a_stop_in_the_middle_of_the_swap_loses_nothing(days, tmp_path):
-    with pytest.raises(Stopped), stopping(DayTable, "_overwrite_partitions"):
-        days.restate([TUESDAY], lambda rows: rows.where("v = 3"))
-    # The worst moment: the day's old folder is gone, and its new one is not there yet.
-    shutil.rmtree(tmp_path / f"table/reading_day={TUESDAY}")
+def test_a_restatement_that_stops_at_the_last_step_never_shows(days):
+    with pytest.raises(Stopped), stopping(day_table, "mark_committed"):
+        days.restate([MONDAY, TUESDAY], lambda rows: rows.selectExpr("-v AS v", "reading_day"))
+    assert_same_rows(days.read([MONDAY, TUESDAY]), [(1, MONDAY), (2, TUESDAY), (3, TUESDAY)])
     days.restate([TUESDAY], lambda rows: rows.where("v = 3"))
     assert_same_rows(days.read(), [(1, MONDAY), (3, TUESDAY), (4, WEDNESDAY), (5, None)])
 
 
-def test_replacing_a_partitioned_table_leaves_no_older_day_in_any_session(spark, settings, days):
+def test_many_small_loads_are_folded_into_few_folders_across_stops_and_repeats(spark, tmp_path):
+    table = DayTable(spark, str(tmp_path), DAILY, fold_every=3)
+    rows = [(number, MONDAY) for number in range(8)] + [(8, None), (9, MONDAY)]
+    for number, row in enumerate(rows):
+        if number == 8:
+            with pytest.raises(Stopped), stopping(day_table, "mark_committed"):
+                table.add_load(frame(spark, [row], DAILY), number)
+        for _ in range(2):
+            table.add_load(frame(spark, [row], DAILY), number)
+    assert_same_rows(table.read(), rows)
+    assert len(table.read([MONDAY]).inputFiles()) == 2
+
+
+def test_replacing_a_partitioned_table_leaves_no_older_day_in_any_session(spark, settings, tmp_path):
     settings("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    assert_same_rows(replace_table(frame(spark, [(9, MONDAY)], DAILY), days.path, ["reading_day"]), [(9, MONDAY)])
+    for day in (TUESDAY, MONDAY):
+        assert_same_rows(replace_table(frame(spark, [(9, day)], DAILY), str(tmp_path), ["reading_day"]), [(9, day)])
 
 
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):

@@ -1,9 +1,13 @@
 """Streaming jobs reach the batch result whatever the order of the feed, and after a crash in mid-batch."""
 
+import os
+import re
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from millwright.functions.clock import HOUR
+from millwright.functions.clock import DAY, HOUR
 from millwright.queries import streams_sql
 from millwright.sources import landing
 from millwright.sources.archive import restore_csv_files
@@ -14,7 +18,7 @@ from millwright.streaming.alerts import FaultIncidents, TriggerFollowUp
 from millwright.streaming.ingest import DistinctReadings, SilverIngest
 from millwright.streaming.replay import replay_readings
 from tests.comparison import assert_same_rows, data_files, duck
-from tests.plant import at, land_readings, odd_tables, reading
+from tests.plant import HEADER, NAN, at, csv_line, frame, land_readings, odd_tables, reading
 from tests.stops import stopping
 
 
@@ -60,6 +64,54 @@ def test_silver_ingest_appends_a_repeated_batch_once(spark, odd_dir, tmp_path):
     assert_same_rows(job.read(), duck(odd_dir, streams_sql.STREAM_SILVER_INGEST))
 
 
+@pytest.mark.parametrize(
+    "job_type",
+    [SilverIngest, DistinctReadings, EquipmentSummary, EquipmentState, HourlyFaults, FaultIncidents, TriggerFollowUp],
+)
+def test_a_file_that_is_a_month_old_when_it_lands_is_read_once(spark, tmp_path, job_type):
+    folder, root = tmp_path / "feed", str(tmp_path / "job")
+    folder.mkdir()
+    for days_old in (0, 30):
+        row = reading(days_old, equipment_id=f"EQ-{days_old}", fault_detected=1, predictive_maintenance_trigger=1)
+        if job_type is SilverIngest:
+            file = folder / f"{days_old}.csv"
+            file.write_text(f"{HEADER}\n{csv_line(row)}", encoding="utf-8")
+        else:
+            file = land_readings(folder, [row])
+        os.utime(file, 2 * (time.time() - days_old * DAY.total_seconds(),))
+        catch_up(job_type(spark, root), folder)
+    catch_up(job_type(spark, root), folder)
+    rows = [row.asDict() for row in job_type(spark, root).read().collect()]
+    assert len(rows) == 2
+    assert all(row.get(count, 1) == 1 for row in rows for count in ("total_observations", "observations", "fault_rows"))
+
+
+def test_only_exact_resends_are_dropped_and_only_digests_are_read_back(spark, capsys, tmp_path):
+    job = DistinctReadings(spark, str(tmp_path / "job"))
+    first = [reading(current_a=0.0, power_w=NAN), reading(sensor_id=None, reading_time=None), reading(fault_status=None)]
+    resent = [{**first[0], "current_a": -0.0, "arrived_at": at(900)}, first[1]]
+    different = [
+        reading(fault_status=""),
+        reading(fault_status="a,1:b", failure_type=None),
+        reading(fault_status="a", failure_type="b,"),
+        reading(fault_status=None, reading_time=at(1e-9)),
+    ]
+    stored = feed(job, tmp_path / "feed", first + first, resent + different)
+    assert_same_rows(stored, frame(spark, first + different).drop("arrived_at"))
+    job.unseen(frame(spark, first)).explain("formatted")
+    assert re.findall("ReadSchema: (.*)", capsys.readouterr().out) == ["struct<digest:binary>"]
+
+
+def test_the_state_is_one_whole_reading_and_a_late_one_cannot_set_it_back(spark, tmp_path):
+    latest = reading(5, arrived_at=at(6), sensor_id="b", temperature_c=None)
+    batches = [
+        [reading(1, fault_detected=1), reading(5, sensor_id="z"), latest, reading(9, equipment_id=None)],
+        [reading(3, arrived_at=at(99), fault_detected=1), reading(4, fault_detected=2), {**latest, "sensor_id": None}],
+    ]
+    state = feed(EquipmentState(spark, str(tmp_path / "job")), tmp_path / "feed", *batches)
+    assert_same_rows(state, [("EQ-1", at(5), at(6), "b", "Running", "Normal", None, 1.25, at(3))])
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
     for hours in range(3):
         land_readings(tmp_path / "feed", [reading(hours / 10)])
@@ -94,6 +146,13 @@ def test_a_late_fault_joins_two_incidents(spark, tmp_path):
     assert at(19.5) not in [row.opened_at for row in job.table.history(since=1).collect()]
 
 
+def test_the_scan_of_stored_incidents_is_limited_to_the_time_of_the_batch(spark, capsys, tmp_path):
+    job = FaultIncidents(spark, str(tmp_path / "job"))
+    feed(job, tmp_path / "feed", [reading(fault_detected=1)])
+    job.stored_near(frame(spark, [reading(245)])).explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(last_day,2025-02-12\)", capsys.readouterr().out)
+
+
 def test_late_rows_confirm_and_revise_triggers(spark, tmp_path):
     def triggers(*hours):
         return [reading(hour, predictive_maintenance_trigger=1) for hour in hours]
@@ -112,7 +171,7 @@ def test_late_rows_confirm_and_revise_triggers(spark, tmp_path):
 def test_a_follow_up_batch_opens_only_the_days_within_its_horizon(spark, tmp_path):
     job = TriggerFollowUp(spark, str(tmp_path / "job"), horizon=30 * HOUR)
     feed(job, tmp_path / "feed", [reading(hour, predictive_maintenance_trigger=1) for hour in (0, 239)])
-    (old_file,) = data_files(f"{job.table.path}/reading_day={at(0).date()}")
+    (old_file,) = data_files(f"{job.table.path}/load_id=0/reading_day={at(0).date()}")
     content = old_file.read_bytes()
     # Corrupted on purpose: the next batch fails if it opens this file.
     old_file.write_bytes(b"not Parquet")
@@ -125,8 +184,8 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, odd_dir, tmp_pat
     rows = odd_tables()["sensor_readings"]
     for part in range(3):
         land_readings(tmp_path / "table", rows[part::3])
-    job = DistinctReadings(spark, str(tmp_path / "job"), small_batch_rows=0)
+    job = DistinctReadings(spark, str(tmp_path / "job"))
     result = replay_readings(job, str(tmp_path / "table"), str(tmp_path / "feed"), parts=3)
     assert_same_rows(result, duck(odd_dir, streams_sql.STREAM_DEDUP_READINGS))
-    assert_same_rows(job.table.read().select("load_id").distinct(), [(0,), (1,), (2,)])
+    assert job.table.next_load() == 3 and not any(job.table.read_load(load).isEmpty() for load in range(3))
     assert not (tmp_path / "feed").exists()
