@@ -20,7 +20,7 @@ from millwright.plans.deliveries import DeliveryLoader
 from millwright.plans.gold import IncrementalGold, WarehouseCopy
 from millwright.plans.intake import land_csv_files
 from millwright.plans.quarantine import quarantine_load
-from millwright.plans.refresh import Layout, full_refresh, reconcile
+from millwright.plans.refresh import Layout, full_refresh, reconcile, refresh_dashboard
 from millwright.plans.releases import OUTPUTS, Releases
 from millwright.plans.training import ModelShelf, train
 from millwright.queries.catalogue import all_queries
@@ -70,13 +70,17 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the dashboard's figures from the stored Gold tables."""
+    """Show the dashboard's figures from the stored Gold tables, and store all of them if asked."""
     tables = _stored_tables(spark, args.input)
     equipment, failures = tables["gold_equipment"], tables["gold_failure"]
+    if args.output:
+        refresh_dashboard(equipment, failures, args.output)
     if args.criticality:
         equipment = dashboard.criticality_slice(equipment, args.criticality)
     _show("Headlines", dashboard.overview(equipment).orderBy("is_total", "total_observations", ascending=False))
     _show("Worst equipment", dashboard.worst_equipment(equipment).orderBy("total_faults", ascending=False), 30)
+    faults = dashboard.headlines(equipment, "total_faults", by=["equipment_id"])
+    _show("Faults by equipment", faults.orderBy("total_faults", ascending=False), 50)
     _show("Failure types", dashboard.failure_type_share(failures).orderBy("share_pct", ascending=False))
     _show("Maintenance by failure type", failures.orderBy("total_records", ascending=False))
 
@@ -111,9 +115,11 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Make a landing folder from CSV files, for the reports and the incremental loads."""
-    stored = land_csv_files(spark, args.input, args.output, **dict(args.csv_option))
-    _show("Latest deliveries", stored[landing.DELIVERIES].orderBy("arrived_at", ascending=False))
+    """Add the new and changed CSV files to a landing folder, for the reports and the incremental loads."""
+    if runs := land_csv_files(spark, args.input, args.output, **dict(args.csv_option)):
+        _show("Files landed", landing.deliveries(spark, args.output).where(f"{landing.RUN} >= {runs[0]}"))
+    else:
+        log.info("No new or changed files")
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -146,11 +152,9 @@ def _load_readings(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the landed corrections into a stored copy of the readings, which the first run creates."""
+    """Bring a stored copy of the readings up to date with the landed readings and corrections."""
     target = CorrectedReadings(spark, args.output)
-    if not target.applied.versions():
-        target.store(landing.readings(spark, args.data))
-    target.merge(landing.corrections(spark, args.data))
+    target.merge(landing.corrections(spark, args.data), landing.readings(spark, args.data))
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -236,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--tolerance", type=_share, default=0, metavar="SHARE", help=tolerance)
     slicer = command("dashboard", _dashboard, input=refreshed)
     slicer.add_argument("--criticality", action="append", help="limit the equipment figures to this; may be repeated")
+    slicer.add_argument("--output", metavar="PATH", help="Parquet folder to replace with every visual's figures")
     command("sql", _sql, input=refreshed).add_argument("statement", help=f"a query on the view {SILVER_VIEW}")
 
     lines = command("quarantine", _quarantine, output=root).add_mutually_exclusive_group(required=True)

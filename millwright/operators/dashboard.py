@@ -1,12 +1,31 @@
 """The maintenance dashboard's figures, taken from the Gold equipment and failure summaries."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.numeric import mean_of_hundredths
-from millwright.functions.sql import named, present
+from millwright.functions.sql import literal, named, present
+
+# The dashboard's visuals with the measure that each shows, and for equipment charts what their bars stand for.
+_CARDS = {
+    "kpi_total_faults": "total_faults",
+    "kpi_maintenance_triggers": "maintenance_triggers",
+    "kpi_avg_fault_rate": "avg_fault_rate_pct",
+}
+_EQUIPMENT_CHARTS = {
+    "faults_by_equipment": ("equipment_id", "total_faults"),
+    "cost_by_criticality": ("equipment_criticality", "avg_maintenance_cost_usd"),
+}
+_FAILURE_CHARTS = {
+    "failure_type_distribution": "total_records",
+    "repair_time_by_failure_type": "avg_repair_time_hours",
+    "vibration_by_failure_type": "avg_vibration_ms2",
+    "temperature_by_failure_type": "avg_temperature_c",
+    "triggers_by_failure_type": "maintenance_triggers",
+}
 
 
 def _headline_formulas(weighted: bool) -> dict[str, str]:
@@ -74,3 +93,29 @@ def failure_type_share(failures: DataFrame) -> DataFrame:
 def failure_chart(failures: DataFrame, measure: str) -> DataFrame:
     """One measure of the failure summary per failure type: the data of a bar chart."""
     return failures.select("failure_type", measure)
+
+
+def figures(equipment: DataFrame, failures: DataFrame) -> DataFrame:
+    """The ``value`` of every card and chart (``visual``) per ``category``, in one long table for a BI tool.
+
+    Each visual is given for the whole fleet (``is_total``). Those that come from the equipment summary
+    are also given per ``equipment_criticality``, one for each choice of the slicer. Cards have no category.
+    """
+
+    def visuals(rows: DataFrame, category: str, measures: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+        pairs = ", ".join(f"{literal(visual)}, double({measure})" for visual, measure in measures.items())
+        return rows.selectExpr("*", f"stack({len(measures)}, {pairs}) AS (visual, value)").selectExpr(
+            "visual",
+            f"{not by} AS is_total",
+            f"string({by[0] if by else 'NULL'}) AS equipment_criticality",
+            f"string({category}) AS category",
+            "value",
+        )
+
+    parts = [visuals(failures, "failure_type", _FAILURE_CHARTS)]
+    for by in ([], ["equipment_criticality"]):
+        parts.append(visuals(headlines(equipment, *_CARDS.values(), by=by), "NULL", _CARDS, by))
+        for visual, (category, measure) in _EQUIPMENT_CHARTS.items():
+            bars = headlines(equipment, measure, by=list(dict.fromkeys([*by, category])))
+            parts.append(visuals(bars, category, {visual: measure}, by))
+    return reduce(DataFrame.union, parts)

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.functions.sql import literal
+from millwright.operators import dashboard
 from millwright.operators.cleaning import to_silver
 from millwright.operators.summaries import (
     EQUIPMENT_KEYS,
@@ -76,6 +77,11 @@ def full_refresh(spark: SparkSession, input_dir: str, output_root: str, **csv_op
     }
 
 
+def refresh_dashboard(gold_equipment: DataFrame, gold_failure: DataFrame, path: str) -> DataFrame:
+    """Replace the stored figures of all cards and charts from the Gold tables alone, and return them as stored."""
+    return replace_table(dashboard.figures(gold_equipment, gold_failure), path)
+
+
 def reconcile(outputs: Mapping[str, DataFrame]) -> DataFrame:
     """Control totals, one row per output. In a sound refresh they differ only in ``row_count``."""
     return reduce(DataFrame.union, (_control_totals(name, rows) for name, rows in outputs.items()))

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.operators import dashboard, statistics, summaries
+from millwright.plans.refresh import Layout, refresh_dashboard
 from millwright.sources import landing
+from millwright.sources.sinks import replace_table
+from millwright.sources.workspace import scratch_folder
 
 
 def _equipment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +59,14 @@ def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.overview(_equipment(spark, data_dir))
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both Gold tables, and publish from them the figures of every card and chart for each slicer choice."""
+    layout = Layout(scratch_folder(spark))
+    equipment = replace_table(_equipment(spark, data_dir), layout.gold_equipment)
+    failures = replace_table(_failures(spark, data_dir), layout.gold_failure)
+    return refresh_dashboard(equipment, failures, f"{layout.root}/dashboard")
+
+
 def worst_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pieces of equipment with the most faults in each criticality, and what they cost."""
     return dashboard.worst_equipment(_equipment(spark, data_dir))

@@ -31,6 +31,29 @@ SELECT grouping(equipment_criticality) = 1 AS is_total, equipment_criticality,
        {_MEAN_RATE}, 100 * sum(total_faults) / sum(total_observations) AS pooled_fault_rate_pct, {_MEAN_COST}
 FROM {_EQUIPMENT} GROUP BY ROLLUP (equipment_criticality)"""
 
+_EQUIPMENT_VISUAL = f"""
+SELECT '{{0[0]}}' AS visual, grouping(choice) = 1 AS is_total, choice AS equipment_criticality,
+       {{0[1]}}::VARCHAR AS category, ({{0[2]}})::DOUBLE AS value
+FROM (SELECT *, equipment_criticality AS choice FROM {_EQUIPMENT}) GROUP BY ROLLUP (choice) {{0[3]}}"""
+_EQUIPMENT_VISUALS = [
+    ("kpi_total_faults", "NULL", "sum(total_faults)", ""),
+    ("kpi_maintenance_triggers", "NULL", "sum(maintenance_triggers)", ""),
+    ("kpi_avg_fault_rate", "NULL", _exact_mean("fault_rate_pct"), ""),
+    ("faults_by_equipment", "equipment_id", "sum(total_faults)", ", equipment_id"),
+    ("cost_by_criticality", "equipment_criticality", _exact_mean("avg_maintenance_cost_usd"), ", category"),
+]
+_FAILURE_VISUALS = [
+    ("failure_type_distribution", "total_records"),
+    ("repair_time_by_failure_type", "avg_repair_time_hours"),
+    ("vibration_by_failure_type", "avg_vibration_ms2"),
+    ("temperature_by_failure_type", "avg_temperature_c"),
+    ("triggers_by_failure_type", "maintenance_triggers"),
+]
+
+DASHBOARD_REFRESH = f"""
+FROM {sql.stacked(_EQUIPMENT_VISUAL, _EQUIPMENT_VISUALS)}
+UNION ALL FROM {sql.stacked(f"SELECT '{{0[0]}}', true, NULL, failure_type, {{0[1]}} FROM {_FAILURES}", _FAILURE_VISUALS)}"""
+
 WORST_EQUIPMENT = f"""
 SELECT equipment_criticality,
        (row_number() OVER (PARTITION BY equipment_criticality ORDER BY total_faults DESC, equipment_id))::INTEGER

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.operators import floor, maintenance, reliability, sensors, vibration
+from millwright.operators import floor, maintenance, reliability, resampling, sensors, vibration
 from millwright.sources import landing
 
 
@@ -16,6 +16,11 @@ def equipment_fault_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.fault_trend(landing.readings(spark, data_dir))
 
 
+def equipment_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each equipment's temperature, vibration and current at every full hour, with gaps of up to a day bridged."""
+    return resampling.regular_series(landing.readings(spark, data_dir))
+
+
 def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive faulty readings joined into episodes, so that one breakdown counts once."""
     return reliability.fault_episodes(landing.readings(spark, data_dir))
@@ -77,8 +82,8 @@ def sensor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a sensor reported exactly the same vibration three or more times in a row."""
-    return sensors.stuck_sensors(landing.readings(spark, data_dir))
+    """The periods in which a sensor or logger reported exactly the same vibration three or more times in a row."""
+    return sensors.stuck_sensors(landing.readings(spark, data_dir).unionByName(landing.logger_readings(spark, data_dir)))
 
 
 def neighbour_fault_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

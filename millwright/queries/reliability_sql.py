@@ -47,19 +47,19 @@ FROM {_MOMENTS} GROUP BY 1"""
 
 EQUIPMENT_UTILISATION = f"""
 WITH spells AS (
-    SELECT equipment_id, min(operational_status) AS status, lead(status) OVER in_order AS next_status,
+    SELECT equipment_id, min({sql.folded("operational_status")}) AS status, lead(status) OVER in_order AS next_status,
            {_hours("reading_time", "lead(reading_time) OVER in_order")} AS hours
     FROM {_TIMED} WHERE operational_status IS NOT NULL GROUP BY equipment_id, reading_time
     WINDOW in_order AS (PARTITION BY equipment_id ORDER BY reading_time)
 )
 SELECT equipment_id,
-       coalesce(sum(hours) FILTER (status = 'Running'), 0) AS running_hours,
-       coalesce(sum(hours) FILTER (status = 'Idle'), 0) AS idle_hours,
-       coalesce(sum(hours) FILTER (status = 'Stopped'), 0) AS stopped_hours,
-       coalesce(sum(hours) FILTER (status = 'Servicing'), 0) AS servicing_hours,
-       coalesce(sum(hours) FILTER (status NOT IN ('Running', 'Idle', 'Stopped', 'Servicing')), 0) AS other_hours,
+       coalesce(sum(hours) FILTER (status = 'running'), 0) AS running_hours,
+       coalesce(sum(hours) FILTER (status = 'idle'), 0) AS idle_hours,
+       coalesce(sum(hours) FILTER (status = 'stopped'), 0) AS stopped_hours,
+       coalesce(sum(hours) FILTER (status = 'servicing'), 0) AS servicing_hours,
+       coalesce(sum(hours) FILTER (status NOT IN ('running', 'idle', 'stopped', 'servicing')), 0) AS other_hours,
        running_hours / nullif(sum(hours), 0) AS utilisation,
-       {sql.rows_where("status = 'Running' AND next_status != status")} AS halts
+       {sql.rows_where("status = 'running' AND next_status != status")} AS halts
 FROM spells GROUP BY 1"""
 
 TRIGGER_LEAD_TIME = f"""
@@ -173,7 +173,8 @@ WITH reports AS (
            lead(reading_time) OVER in_order AS next_at,
            row_number() OVER in_order - row_number() OVER (PARTITION BY sensor_id, stuck_value ORDER BY reading_time)
                AS others_before
-    FROM sensor_readings WHERE sensor_id IS NOT NULL AND reading_time IS NOT NULL AND vibration_ms2 IS NOT NULL
+    FROM (FROM sensor_readings UNION ALL FROM logger_readings)
+    WHERE sensor_id IS NOT NULL AND reading_time IS NOT NULL AND vibration_ms2 IS NOT NULL
     GROUP BY 1, 2 WINDOW in_order AS (PARTITION BY sensor_id ORDER BY reading_time)
 )
 SELECT sensor_id, min(reading_time) AS started_at, max(reading_time) AS last_at, count(*) AS reports, stuck_value,
@@ -209,3 +210,28 @@ SELECT prone.* EXCLUDE (id), origin.x AS hotspot_x, origin.y AS hotspot_y, origi
 FROM prone
 JOIN (SELECT id, min(reached) AS smallest, count(*) AS hotspot_size FROM reachable GROUP BY 1) USING (id)
 JOIN prone AS origin ON origin.id = smallest"""
+
+_SERIES = ("temperature_c", "vibration_ms2", "current_a")
+_POINTS = f"""
+    SELECT equipment_id, '{{0}}' AS measure, reading_time AS time, avg(DISTINCT {{0}}::DOUBLE) AS value
+    FROM {_TIMED} WHERE isfinite({{0}}::DOUBLE) GROUP BY ALL"""
+
+EQUIPMENT_HOURLY_SERIES = f"""
+WITH points AS {sql.stacked(_POINTS, _SERIES)},
+hours AS (
+    SELECT equipment_id, min(reading_time) AS first_at,
+           unnest(generate_series(date_trunc('hour', first_at), max(reading_time), INTERVAL 1 HOUR)) AS grid_time
+    FROM {_TIMED} GROUP BY 1
+),
+grid AS (SELECT equipment_id, grid_time, unnest({list(_SERIES)}) AS measure FROM hours WHERE grid_time >= first_at),
+filled AS (
+    SELECT grid.*,
+           CASE WHEN a.time = b.time THEN a.value WHEN b.time <= a.time + INTERVAL 24 HOUR
+                THEN a.value + (b.value - a.value) * (epoch_us(grid_time - a.time) / epoch_us(b.time - a.time))
+           END AS value
+    FROM grid
+    ASOF LEFT JOIN points a ON a.equipment_id = grid.equipment_id AND a.measure = grid.measure AND a.time <= grid_time
+    ASOF LEFT JOIN points b ON b.equipment_id = grid.equipment_id AND b.measure = grid.measure AND b.time >= grid_time
+)
+SELECT equipment_id, grid_time, {", ".join(f"max(value) FILTER (measure = '{name}') AS {name}" for name in _SERIES)}
+FROM filled GROUP BY 1, 2"""

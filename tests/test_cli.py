@@ -46,6 +46,8 @@ def test_refresh_and_the_commands_that_read_its_outputs(spark, run, csv_dir, tmp
 
     assert "EQ-1" in run("dashboard", "--input", layout.root, "--criticality", "High")
     assert "EQ-1" not in run("dashboard", "--input", layout.root, "--criticality", "Low")
+    run("dashboard", "--input", layout.root, "--output", tmp_path / "figures")
+    assert spark.read.parquet(str(tmp_path / "figures")).select("visual").distinct().count() == 10
     assert "460" in run("sql", "--input", layout.root, "SELECT sum(voltage_v) FROM sensor_maintenance")
 
     assert "insert" in run("sync", "--input", layout.gold_equipment, "--output", tmp_path / "copy")
