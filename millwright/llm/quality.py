@@ -1,4 +1,4 @@
-"""A quality classifier: the nearest labelled documents in a latent semantic space vote (Deerwester and others, 1990)."""
+"""A quality classifier: the nearest labelled texts in a latent semantic space vote (Deerwester and others, 1990)."""
 
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -40,7 +40,7 @@ class QualityModel:
         """Each text's unit vector in the latent space. A text without words has the zero vector."""
         return _unit(_term_weights(texts) @ self.projection)
 
-    def votes(self, vectors: np.ndarray, neighbours: int) -> np.ndarray:
+    def votes(self, vectors: np.ndarray, neighbours: int, sharpness: float = 1) -> np.ndarray:
         """The similarity-weighted share of label 1 among each vector's nearest examples, by exact cosines."""
         if not len(self.labels):
             return np.full(len(vectors), 0.5)
@@ -51,7 +51,7 @@ class QualityModel:
             cosines = vectors[start : start + step] @ self.examples.T
             least = np.partition(cosines, farthest, axis=1)[:, [farthest]]
             rows, voters = np.nonzero(cosines >= np.maximum(least, np.finfo(np.float32).tiny))
-            weights = cosines[rows, voters]
+            weights = cosines[rows, voters].astype(np.float64) ** sharpness
             total = np.bincount(rows, weights, len(cosines))
             in_favour = np.bincount(rows, weights * self.labels[voters], len(cosines))
             np.divide(in_favour, total, out=scores[start : start + step], where=total > 0)
@@ -77,7 +77,8 @@ def fit_quality(
     marked = marked.where("id IS NOT NULL AND label IN (0, 1)")
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 52)) / (1 << 52)
     # The filter spares the task that merges the top rows from receiving a full set from every partition.
-    chosen = marked.where(draw * marked.count() < 2 * max_examples).distinct().orderBy(draw, "label").limit(max_examples)
+    likely = marked.where(draw * marked.count() < 2 * max_examples).distinct()
+    chosen = likely.orderBy(draw, "label").limit(max_examples)
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
     examples = texts.join(F.broadcast(chosen), "id").select("text", "label").distinct()
 
@@ -100,19 +101,22 @@ def fit_quality(
     return QualityModel(projection, _unit(weights @ projection), np.array([row.label for row in sample])[has_words])
 
 
-def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15, text_column: str = "text") -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: QualityModel, neighbours: int = 15, sharpness: float = 16, text_column: str = "text"
+) -> DataFrame:
     """The documents with a ``score`` from 0 to 1, which replaces a column of that name.
 
     Each whole text is compared with every example. The nearest ``neighbours`` vote, and so do all that tie
-    with the last of them, each with its cosine if that is positive. A text that gets no vote, such as a
-    null or empty one, scores the examples' share of label 1, or 0.5 if there are none. Nothing is shuffled.
+    with the last of them, each with its cosine to the power ``sharpness`` if that cosine is positive. So two
+    close examples of a rare kind outweigh many distant ones. A text that gets no vote, such as a null or
+    empty one, scores the examples' share of label 1, or 0.5 if there are none. Nothing is shuffled.
     """
     if neighbours < 1:
         raise ValueError("At least one neighbour must vote")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(values: pa.Array) -> Columns:
-        return {"score": shared.value.votes(shared.value.vectors(Texts.of(values)), neighbours)}
+        return {"score": shared.value.votes(shared.value.vectors(Texts.of(values)), neighbours, sharpness)}
 
     return with_computed(docs, score, "score double", column(text_column))
 

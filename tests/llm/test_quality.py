@@ -33,6 +33,11 @@ def test_tied_neighbours_all_vote_and_opposite_ones_do_not():
     assert model.votes(np.array([[1.0]]), 50).tolist() == [0.75]
 
 
+def test_one_close_example_outweighs_several_distant_ones():
+    model = QualityModel(np.eye(2), np.array([[1.0, 0.0], *5 * [[0.8, 0.6]]]), np.array([0, *5 * [1]]))
+    assert model.votes(np.array([[1.0, 0.0]]), 6, sharpness=16) == pytest.approx([5 / (5 + 1.25**16)])
+
+
 def test_odd_rows_have_defined_scores(spark):
     rows = [(seed, prose(seed, 60) if seed % 4 else junk(seed)) for seed in range(40)] + [(40, None), (None, "no id")]
     marks = [(seed, int(seed % 4 > 0)) for seed in range(41)] + [(None, 0), (1, None), (2, 7), (3, 1), (999, 0)]
