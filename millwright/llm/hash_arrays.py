@@ -8,12 +8,11 @@ rows. That comes to under ten bytes an entry, and all workers of a machine share
 from dataclasses import dataclass, field
 from math import ceil
 from pathlib import Path
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from millwright.llm.arrays import offsets_of, runs
 from millwright.sources.filesystem import qualified
@@ -93,8 +92,8 @@ class HashArrays:
 
     def _shard(self, number: int) -> "_Shard":
         if number not in self._mapped:
-            address = urlsplit(self.location)
-            folder = address.path if address.scheme == "file" else SparkFiles.get(Path(address.path).name)
+            scheme, _, path = self.location.partition(":")
+            folder = path if scheme == "file" else SparkFiles.get(Path(path).name)
             files = list(Path(folder, f"shard={number}").glob("part-*"))
             if len(files) != 1:
                 raise FileNotFoundError(f"This worker can't see shard {number} of {self.location}")
@@ -105,14 +104,17 @@ class HashArrays:
 def store_shards(shards: DataFrame, folder: str) -> str:
     """Write each ``shard``'s ``file`` to a new folder, and return its full location.
 
-    Spark's text writer puts the bytes down as they are, and commits them safely if tasks are lost. Workers
-    map a mounted folder in place. From any other store, Spark copies the folder to each executor's disk.
+    Spark's text writer puts the bytes down as they are, and commits them safely if tasks are lost.
     """
-    spark = shards.sparkSession
-    with shuffle_files_released(spark):
+    with shuffle_files_released(shards.sparkSession):
         shards.selectExpr("shard", "string(file)").write.partitionBy("shard").text(folder, compression="none")
+    return offer_to_workers(shards.sparkSession, folder)
+
+
+def offer_to_workers(spark: SparkSession, folder: str) -> str:
+    """A folder's full location. Workers map a mounted one in place; any other is copied to each executor's disk."""
     location = qualified(spark, folder)
-    if urlsplit(location).scheme != "file":
+    if not location.startswith("file:"):
         spark.sparkContext.addFile(location, recursive=True)
     return location
 

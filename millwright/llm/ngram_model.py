@@ -4,6 +4,7 @@ Tokens are the words between ASCII white space, without the case of A to Z, and
 Start tokens fill the context of a text's first words. No n-gram is pruned.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -11,14 +12,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import GOLDEN, hash_order, mixed, offsets_of, per_segment, ranges, run_offsets
 from millwright.llm.exchange import PARCELS, Exchange, Mail, gathered
-from millwright.llm.hash_arrays import HashArrays, KeySpace, store_shards
+from millwright.llm.hash_arrays import HashArrays, KeySpace, offer_to_workers, store_shards
 from millwright.llm.tasks import Columns, column, map_batches, private_name, with_computed
 from millwright.llm.texts import Texts, small_batches, words_of
+from millwright.sources.filesystem import read_marker, write_marker
 from millwright.sources.workspace import scratch_folder
 
 _START, _END = np.uint64(1), np.uint64(2)
@@ -26,7 +28,8 @@ _START, _END = np.uint64(1), np.uint64(2)
 # What is stored per n-gram. As an event: its count, and the count that the model uses, which below the highest
 # order is the number of different tokens before it. As a context: the total of the latter over the n-grams
 # that extend it, and how much discounting takes from them.
-_COUNT, _ADJUSTED, _TOTAL, _RESERVED = range(4)
+_STATISTICS = 4
+_COUNT, _ADJUSTED, _TOTAL, _RESERVED = range(_STATISTICS)
 
 # For counts of 0, 1, 2 and more, where a corpus is too small or too regular for its own discounts to be estimated.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -35,6 +38,7 @@ _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _BYTES_PER_TOKEN = 6
 _RECORDS_PER_SEND = 1 << 20
 
+_DESCRIPTION = "model.json"
 _SHARDS = "shard long, file binary, kinds long, tokens long, adjusted long, n1 long, n2 long, n3 long, n4 long"
 
 
@@ -66,7 +70,7 @@ def fit_ngrams(
 ) -> list[Order]:
     """Count every n-gram of every text, and return the model's orders from unigrams up.
 
-    The tables go to new folders inside ``folder``, by default scratch space that lasts as long as the
+    The model is stored in ``folder`` for ``load_ngrams``, or else in scratch space that lasts as long as the
     application. A null text is an empty one, repeated rows count each time, and an empty table gives a
     model that knows no token.
 
@@ -88,6 +92,23 @@ def fit_ngrams(
         count = partial(_count, space, order, length, orders[0] if orders else None)
         files = Exchange(space.shards).deliver(map_batches(texts, count, PARCELS), partial(_shard, space), _SHARDS)
         orders.insert(0, _stored(files, space, f"{folder}/{length}-grams{private_name()}"))
+    described = [
+        vars(own) | {"table": [own.table.location.rpartition("/")[2], space.shards, sorted(own.table.present)]}
+        for own in orders
+    ]
+    write_marker(docs.sparkSession, f"{folder}/{_DESCRIPTION}", json.dumps(described))
+    return orders
+
+
+def load_ngrams(spark: SparkSession, folder: str) -> list[Order]:
+    """The model that ``fit_ngrams`` last finished in a folder."""
+    described, orders = read_marker(spark, f"{folder}/{_DESCRIPTION}"), []
+    if described is None:
+        raise FileNotFoundError(f"No n-gram model is stored in {folder}")
+    for own in json.loads(described):
+        name, shards, present = own.pop("table")
+        location = offer_to_workers(spark, f"{folder}/{name}")
+        orders.append(Order(HashArrays(KeySpace(shards), _STATISTICS, location, frozenset(present)), **own))
     return orders
 
 
@@ -175,7 +196,7 @@ def _count(
 def _shard(space: KeySpace, number: int, mail: Mail) -> Iterator[Columns]:
     keys, *amounts = mail.pop(0)
     keys, sums = _added_up(keys, amounts)
-    rows = np.zeros((len(keys), 4))
+    rows = np.zeros((len(keys), _STATISTICS))
     for statistic, values in enumerate(sums):
         rows[:, statistic] = values.astype(np.float32) if statistic == _RESERVED else np.rint(values)
     if len(amounts) == 1:
@@ -201,7 +222,7 @@ def _stored(files: DataFrame, space: KeySpace, folder: str) -> Order:
     n1, n2, n3, n4 = (totals[f"n{count}"] for count in range(1, 5))
     discounts = _discounts([n1, n2, n3, n4])
     reserved = float(np.dot(discounts[1:], [n1, n2, totals["kinds"] - n1 - n2]))
-    table = HashArrays(space, 4, location, frozenset(map(int, totals["shards"].split())))
+    table = HashArrays(space, _STATISTICS, location, frozenset(map(int, totals["shards"].split())))
     return Order(table, discounts, totals["kinds"], totals["tokens"], totals["adjusted"], reserved)
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from millwright.llm import queries
 from millwright.llm.hash_arrays import HashArrays, KeySpace
-from millwright.llm.ngram_model import fit_ngrams, score_texts
+from millwright.llm.ngram_model import fit_ngrams, load_ngrams, score_texts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, results, sample_table
 
 START, END = "start", "end"
@@ -76,10 +76,11 @@ def test_a_model_of_nothing_scores_zero(spark):
     assert results(scored, "n_tokens", "n_known", "score", "base_score") == [(3, 0, 0, 0)]
 
 
-def test_workers_get_a_model_from_a_store_that_they_cannot_mount(spark, tmp_path):
+def test_workers_get_a_stored_model_from_a_store_that_they_cannot_mount(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./all", tmp_path.as_uri())
     docs = documents(spark, [(1, "a b a")])
-    [(score,)] = results(score_texts(docs, fit_ngrams(docs, 2, "viewfs://models/all")), "score")
+    fit_ngrams(docs, 2, "viewfs://models/all")
+    [(score,)] = results(score_texts(docs, load_ngrams(spark, "viewfs://models/all")), "score")
     assert score == pytest.approx(Textbook(["a b a"], 2).figures("a b a")[3])
 
 
