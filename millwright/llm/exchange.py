@@ -39,7 +39,7 @@ class Exchange:
     def deliver(
         self, parcels: DataFrame, handle: Callable[..., Iterable[Columns]], schema: str, beside: DataFrame | None = None
     ) -> DataFrame:
-        """Call ``handle(address, mail)`` once per address, and also pass it the rows of ``beside`` with that address."""
+        """Call ``handle(address, mail)`` once per address, also passing any rows that ``beside`` has for it."""
         for span in self._spans()[1:]:
             parcels = map_groups([parcels], "address", partial(_relay, span), PARCELS)
         sides = [parcels] if beside is None else [parcels, beside]

@@ -22,7 +22,8 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source_column: str =
     """A ``weight`` for each ``source``, repeating ``cycle`` over the sources by code point, null last."""
     sources = docs.select(column(source_column).cast("string").alias("source")).distinct()
     order = ["unnamed", "source"]
-    ranked = running_totals(with_range_slices(sources.withColumn("unnamed", F.isnull("source")), order), [], order, n="1")
+    sliced = with_range_slices(sources.withColumn("unnamed", F.isnull("source")), order)
+    ranked = running_totals(sliced, [], order, n="1")
     turn = ((F.col("running_n") - 1) % len(cycle)).cast("int")
     return ranked.select("source", F.get(F.lit([float(weight) for weight in cycle]), turn).alias("weight"))
 
@@ -81,11 +82,9 @@ def plan_mix(
     )
     planned = with_source(keyed, ScratchTable(budgets.join(cuts, "source", "left")).rows)
     last_epoch = "CASE WHEN key < cut_key THEN size WHEN key = cut_key THEN least(size, cut_share) ELSE 0 END"
-    results = {"size": "size", "source_size": "source_size", "target": "target", "taken": f"epochs * size + {last_epoch}"}
-    return planned.select(
-        *(F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in results),
-        *(F.expr(formula).alias(name) for name, formula in results.items()),
-    )
+    results = ("size", "source_size", "target", "taken")
+    own = (F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in results)
+    return planned.withColumn("taken", F.expr(f"epochs * size + {last_epoch}")).select(*own, *results)
 
 
 def mixed_corpus(plan: DataFrame, text_column: str = "text") -> DataFrame:

@@ -67,8 +67,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a model that has not seen the labels of the held-out quarter."""
     docs, held_out = table(spark, data_dir, "documents"), _in_fold(2, of=4)
     model = fit_quality(docs, table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.7).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Each document's tokens, and whether they overflow a context of 4096. The folder defaults to ``TOKENIZER_DIR``."""
     model_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     counted = count_tokens(table(spark, data_dir, "documents"), model_path)
-    return counted.select("doc_id", _bytes().alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+    over_limit = (F.col("n_tokens") > 4096).alias("over_limit")
+    return counted.select("doc_id", _bytes().alias("n_bytes"), "n_tokens", over_limit)
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -1,4 +1,4 @@
-"""The results of the corpus queries that SQL can state, in DuckDB's dialect. The tests compare the queries with them."""
+"""The results of the corpus queries that SQL can state, in DuckDB's dialect, for the tests to compare with."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -12,7 +12,8 @@ items AS (
     FROM benchmark WHERE width > 0
 ),
 windows AS (
-    SELECT item, width, unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS run
+    SELECT item, width,
+        unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS run
     FROM items
 ),
 runs AS (
@@ -36,7 +37,8 @@ WITH lines AS (
     FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS own FROM documents)
 ),
 keyed AS (
-    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'), {_CASES}) AS key FROM lines
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'), {_CASES}) AS key
+    FROM lines
 ),
 judged AS (
     SELECT *, length(key) >= 20 AND count(DISTINCT doc_id) OVER same >= 3 AND doc_id < max(doc_id) OVER same AS dropped

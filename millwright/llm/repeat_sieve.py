@@ -53,10 +53,14 @@ def candidate_phrases(texts: DataFrame, window: int, records: int) -> DataFrame:
 
     anchors = map_batches(texts.select("address", "text"), partial(_send_anchors, by_anchor, window, records), PARCELS)
     shared = by_anchor.deliver(anchors, partial(_return_shared, by_text), PARCELS)
-    return by_text.deliver(shared, partial(_cut_phrases, by_anchor, window), _PHRASES, beside=texts)
+    # Repeated rows share an address, so they are thinned out before it is loaded. That takes no further shuffle.
+    once = texts.repartition("address").groupBy("address", "id", "text_hash").agg(F.any_value("text").alias("text"))
+    return by_text.deliver(shared, partial(_cut_phrases, by_anchor, window), _PHRASES, beside=once)
 
 
-def _send_anchors(by_anchor: Exchange, window: int, records: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _send_anchors(
+    by_anchor: Exchange, window: int, records: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     def parts() -> Iterator[tuple[np.ndarray, ...]]:
         rows_before = 0
         for batch in batches:

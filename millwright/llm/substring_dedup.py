@@ -46,11 +46,8 @@ def remove_repeated_substrings(
     distinct.drop()
 
     # A phrase goes whole from all but the first document that has it. That one loses what sorting found.
-    verdicts = (
-        uses.rows.groupBy("digest")
-        .agg(F.min("id").alias("first_id"))
-        .join(repeats.rows.groupBy("digest").agg(F.collect_list(F.array("start", "end")).alias("found")), "digest", "left")
-    )
+    found = repeats.rows.groupBy("digest").agg(F.collect_list(F.array("start", "end")).alias("found"))
+    verdicts = uses.rows.groupBy("digest").agg(F.min("id").alias("first_id")).join(found, "digest", "left")
     cuts = ScratchTable(
         salted_join(uses.rows, verdicts, ["digest"])
         .selectExpr("id", "text_hash", "start", "explode(IF(id > first_id, array(array(0L, size)), found)) AS span")

@@ -35,7 +35,9 @@ def searched(text, items, min_words, min_coverage):
     return len(own), len(hit), sorted(names), longest
 
 
-@pytest.mark.parametrize("min_words, min_coverage, automaton_bytes", [(6, 1.0, 1 << 20), (7, 0.6, 1 << 20), (6, 1.0, 400)])
+@pytest.mark.parametrize(
+    "min_words, min_coverage, automaton_bytes", [(6, 1.0, 1 << 20), (7, 0.6, 1 << 20), (6, 1.0, 400)]
+)
 def test_hits_are_those_of_a_plain_search(spark, min_words, min_coverage, automaton_bytes):
     items = [(seed, prose(seed, 3 + seed, vocabulary=3)) for seed in range(22)]
     items += [(30, "X"), (31, "ÉA, İ"), (None, "tick tick tick"), (32, None), (33, "?!"), items[9], (34, items[9][1])]
@@ -50,7 +52,9 @@ def test_hits_are_those_of_a_plain_search(spark, min_words, min_coverage, automa
 
 def test_ten_shared_words_are_cut_out_and_nine_stay(spark):
     items = spark.createDataFrame([(10, "a b c d e f g h i j k"), (9, "Short item")], BENCHMARK)
-    rows = [(1, "Été: A, b c d e\nf g h i j. Short ITEM; end"), (2, "a b c d e f g h i x short"), (3, None), (4, "item")]
+    rows = [
+        (1, "Été: A, b c d e\nf g h i j. Short ITEM; end"), (2, "a b c d e f g h i x short"), (3, None), (4, "item")
+    ]
     assert results(decontaminate(documents(spark, rows), items), "doc_id", "kept_text", "n_hit", "item_ids") == [
         (1, "Été: ; end", 12, ["10", "9"]),
         (2, "a b c d e f g h i x short", 0, []),
@@ -61,7 +65,9 @@ def test_ten_shared_words_are_cut_out_and_nine_stay(spark):
 
 def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     passage, long = prose(1, 12), prose(2, 300_000)
-    found = decontaminate(documents(spark, [(1, f"{long} {passage}")]), spark.createDataFrame([(1, passage)], BENCHMARK))
+    found = decontaminate(
+        documents(spark, [(1, f"{long} {passage}")]), spark.createDataFrame([(1, passage)], BENCHMARK)
+    )
     assert results(found, "word_spans", "kept_text") == [([(300_000, 300_012)], f"{long} ")]
 
 

@@ -32,7 +32,9 @@ def test_the_hash_order_is_a_stable_sort_of_any_values(values):
 
 
 @quick
-@pytest.mark.parametrize("kind, pattern", [(NOT_SPACE, rb"\S+"), (ALPHANUMERIC, rb"[0-9a-z\x80-\xff]+")], ids=["any", "alnum"])
+@pytest.mark.parametrize(
+    "kind, pattern", [(NOT_SPACE, rb"\S+"), (ALPHANUMERIC, rb"[0-9a-z\x80-\xff]+")], ids=["any", "alnum"]
+)
 @given(texts=st.lists(st.none() | st.text("aaaaaaAb1É .\n\x0b\0", max_size=40), max_size=6))
 def test_words_and_their_hashes_follow_the_pattern(kind, pattern, texts):
     expected = [re.findall(pattern, (text or "").encode().lower()) for text in texts]

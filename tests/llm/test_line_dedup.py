@@ -29,7 +29,9 @@ def test_a_line_of_three_documents_stays_only_in_the_last(spark):
 
 def test_only_the_case_of_ascii_letters_is_ignored(spark):
     rows = [(1, f"É {FOOTER}"), (2, f"é {FOOTER.upper()}"), (3, f"é {FOOTER}"), (4, f"é {FOOTER}")]
-    assert results(drop_repeated_lines(documents(spark, rows)), "doc_id", "n_dropped") == [(1, 0), (2, 1), (3, 1), (4, 0)]
+    assert results(drop_repeated_lines(documents(spark, rows)), "doc_id", "n_dropped") == [
+        (1, 0), (2, 1), (3, 1), (4, 0)
+    ]
 
 
 def test_nulls_repeated_rows_and_a_very_long_text(spark):

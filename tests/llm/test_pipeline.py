@@ -19,7 +19,9 @@ LEAK = babble(900, SYLLABLES["north"], 14)
 def write_folder(folder, rows):
     types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64()]
     schema = pa.schema(zip(("doc_id", "text", "lang", "source", "n_chars"), types))
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / "documents.parquet")
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / "documents.parquet"
+    )
     pq.write_table(pa.table({"item_id": [1], "text": [LEAK]}), folder / "benchmark.parquet")
     return str(folder)
 

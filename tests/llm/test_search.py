@@ -51,7 +51,9 @@ def test_blocks_give_the_same_result_as_every_pair(spark):
 
 def test_odd_vectors(spark):
     unusable = [(2, None), (3, [1.0, None]), (4, [nan, 1.0]), (5, [-inf, 1.0]), (None, [9.0, 9.0])]
-    vectors = documents(spark, [(1, [1.0, 2.0]), (6, [3.0]), (6, [3.0]), (7, []), (8, [-1.0, 0.0, 5.0]), *unusable], SCHEMA)
+    vectors = documents(
+        spark, [(1, [1.0, 2.0]), (6, [3.0]), (6, [3.0]), (7, []), (8, [-1.0, 0.0, 5.0]), *unusable], SCHEMA
+    )
     found = top_inner_products(vectors.where("vec_id < 6"), vectors)
     assert sorted(found.collect()) == [(1, 1, 6, 3), (1, 2, 7, 0), (1, 3, 8, -1)]
 
@@ -67,5 +69,7 @@ def test_the_query_equals_its_statement(spark, sample_dir):
 
 def test_the_query_rounds_down_and_skips_non_finite_vectors(spark, tmp_path):
     vectors = pa.array([[1, 1], [-0.001, 0.5], [nan, 1], [inf, 1], [None, 1], None], pa.list_(pa.float32()))
-    pq.write_table(pa.table({"vec_id": [-50, 1, 50, 100, 150, 200], "embedding": vectors}), tmp_path / "embeddings.parquet")
+    pq.write_table(
+        pa.table({"vec_id": [-50, 1, 50, 100, 150, 200], "embedding": vectors}), tmp_path / "embeddings.parquet"
+    )
     assert queries.nearest_vectors(spark, str(tmp_path)).collect() == [(-50, 1, 1, 256 * 127)]

@@ -28,7 +28,9 @@ def looked_up(rows, window):
 
 
 def deduplicated(spark, rows, *arguments):
-    found = results(remove_repeated_substrings(documents(spark, rows), *arguments), "doc_id", "removed_spans", "kept_bytes")
+    found = results(
+        remove_repeated_substrings(documents(spark, rows), *arguments), "doc_id", "removed_spans", "kept_bytes"
+    )
     return ordered((doc_id, list(map(tuple, spans)), kept) for doc_id, spans, kept in found)
 
 
@@ -60,7 +62,9 @@ def test_fifty_shared_bytes_go_and_forty_nine_stay(spark):
 
 def test_a_very_long_copy_goes_whole(spark):
     long = prose(1, 250_000)
-    assert deduplicated(spark, [(1, long), (2, f"<{long}>")]) == [(1, [], long.encode()), (2, [(1, len(long) + 1)], b"<>")]
+    assert deduplicated(spark, [(1, long), (2, f"<{long}>")]) == [
+        (1, [], long.encode()), (2, [(1, len(long) + 1)], b"<>")
+    ]
 
 
 def test_pairs_whose_hashes_collide_are_still_told_apart(monkeypatch):

@@ -40,7 +40,9 @@ def merged_plainly(text, priorities):
 )
 def test_any_vocabulary_counts_as_plain_merging_does_with_ties_and_unordered_merges(priorities, texts, chunk_length):
     transducer = Transducer(Vocabulary(priorities, dummy_prefix=False), chunk_length)
-    assert transducer.count([text.encode() for text in texts]).tolist() == [merged_plainly(t, priorities) for t in texts]
+    assert transducer.count([text.encode() for text in texts]).tolist() == [
+        merged_plainly(t, priorities) for t in texts
+    ]
 
 
 def test_awkward_texts_count_as_in_the_library_also_after_the_machine_starts_afresh(model_path, library):
