@@ -5,6 +5,9 @@ last return the columns that they were given, with ``n_chars`` brought up to dat
 Null and letterless texts go in the first stage, repeated rows in the third, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from millwright.llm.line_dedup import drop_repeated_lines
 from millwright.llm.mixing import cyclic_weights, mixed_corpus, plan_mix
 from millwright.llm.near_duplicates import first_of_each_class, jaccard_classes
 from millwright.llm.queries import MIX_SCALE, SOURCE_WEIGHTS, table
+from millwright.session import create_session
+from millwright.sources.filesystem import exists
 from millwright.sources.workspace import ScratchTable
 
 # A language must be likelier than all others together, and must code the text in less than its own size.
@@ -82,7 +87,22 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(rows: DataFrame, docs: DataFrame, **changes: str) -> DataFrame:
     """The columns of ``docs`` again, those that are named with new values."""
-    values = {name: F.expr(formula) for name, formula in {"text": "text", **changes}.items()}
-    return rows.select(
-        [values.get(field.name, F.col("others")[field.name]).cast(field.dataType).alias(field.name) for field in docs.schema]
-    )
+    values = {name: F.col("others")[name] for name in docs.columns}
+    values |= {name: F.expr(formula) for name, formula in {"text": "text", **changes}.items()}
+    return rows.select([values[field.name].cast(field.dataType).alias(field.name) for field in docs.schema])
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build the training mix of a data folder, and store it as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, metavar="PATH", help="folder of the documents and benchmark tables")
+    parser.add_argument("--output", required=True, metavar="PATH", help="new folder for the mix")
+    args = parser.parse_args(argv)
+    spark = create_session("corpus pipeline")
+    if exists(spark, args.output):
+        parser.error(f"{args.output} exists already")
+    run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
