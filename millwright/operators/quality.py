@@ -119,12 +119,12 @@ def leakage_screen(
 
 
 def label_variants(readings: DataFrame, fields: Sequence[str] = ("equipment_id", *CATEGORY_COLUMNS)) -> DataFrame:
-    """The spellings that differ from a commoner one only by case or outer spaces, no-break spaces included.
+    """The spellings that differ from a commoner one only by case, outer spaces or how accents are encoded.
 
     Summaries compare text exactly, so each of these splits a group. The result maps every
     ``variant`` to its ``usual_spelling``; of equally common spellings, the first in byte order is usual.
     """
-    alike = f"PARTITION BY field_name, {folded('field_value')}"
+    alike = f"PARTITION BY field_name, collate({folded('field_value')}, 'UNICODE')"
     return (
         per_value(readings, fields)
         .selectExpr("*", f"min(struct(-count, field_value, count)) OVER ({alike}) AS usual")

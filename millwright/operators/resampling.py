@@ -58,7 +58,8 @@ def regular_series(
         .agg(*named(first_step=f"-{floor_div('-min(tick)', width)}", last_step=floor_div("max(tick)", width)))
         .where("first_step <= last_step")
         .selectExpr("*", f"explode_outer(sequence(first_step, last_step, {_STEPS_PER_PIECE})) AS piece")
-        .selectExpr("equipment_id", f"explode_outer(sequence(piece, least(piece + {_STEPS_PER_PIECE - 1}, last_step))) AS grid")
+        .selectExpr("equipment_id", "piece", f"least(piece + {_STEPS_PER_PIECE - 1}, last_step) AS piece_end")
+        .selectExpr("equipment_id", "explode_outer(sequence(piece, piece_end)) AS grid")
     )
     return (
         values.unionByName(blanks, allowMissingColumns=True)

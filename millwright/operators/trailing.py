@@ -93,7 +93,9 @@ def per_moment(rows: DataFrame, key: str, summary: Summary, **aggregates: str) -
     return checkpointed(rows.groupBy(key, "reading_time").agg(*named(aggregates, part=summary.of_group())))
 
 
-def trailing(moments: DataFrame, key: str, summary: Summary, span: timedelta, slice_width: timedelta = DAY) -> DataFrame:
+def trailing(
+    moments: DataFrame, key: str, summary: Summary, span: timedelta, slice_width: timedelta = DAY
+) -> DataFrame:
     """The rows of ``per_moment`` with ``recent``, the summary of the span before each, in place of ``part``.
 
     The span includes its start, excludes the moment itself, and must be a whole number of slices.
@@ -128,7 +130,8 @@ def trailing(moments: DataFrame, key: str, summary: Summary, span: timedelta, sl
 
 def _whole_slices_before(sliced: DataFrame, key: str, summary: Summary, count: int) -> DataFrame:
     """Per key and slice, ``middle``: the summary of the ``count`` slices before it."""
-    so_far = summary.running(sliced, "part", f"PARTITION BY {key}, slice ORDER BY reading_time", "ROWS UNBOUNDED PRECEDING")
+    in_order = f"PARTITION BY {key}, slice ORDER BY reading_time"
+    so_far = summary.running(sliced, "part", in_order, "ROWS UNBOUNDED PRECEDING")
     totals = so_far.groupBy(key, "slice").agg(*named(part="max_by(part, reading_time)"))
     nothing = f"CAST(NULL AS {dict(totals.dtypes)['part']})"
     before = f"OVER (PARTITION BY {key} ORDER BY slice RANGE BETWEEN {count} PRECEDING AND 1 PRECEDING)"

@@ -50,8 +50,8 @@ class CorrectedReadings:
         """
         winners = with_reading_day(winning_changes(corrections))
         if self.applied.versions():
-            addresses = winners.select(*ADDRESS)
-            rivals = checkpointed(self.applied.read(narrow=lambda rows: rows.join(addresses, list(ADDRESS), "left_semi")))
+            touched = winners.select(*ADDRESS)
+            rivals = checkpointed(self.applied.read(narrow=lambda rows: rows.join(touched, list(ADDRESS), "left_semi")))
             winners = with_reading_day(winning_changes(winners.unionByName(rivals))).subtract(rivals)
         self.applied.commit(max(self.applied.next_version(), self.table.next_load()), winners)
         if readings is None:

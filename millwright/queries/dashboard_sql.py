@@ -42,6 +42,7 @@ _EQUIPMENT_VISUALS = [
     ("faults_by_equipment", "equipment_id", "sum(total_faults)", ", equipment_id"),
     ("cost_by_criticality", "equipment_criticality", _exact_mean("avg_maintenance_cost_usd"), ", category"),
 ]
+_FAILURE_VISUAL = f"SELECT '{{0[0]}}', true, NULL, failure_type, {{0[1]}} FROM {_FAILURES}"
 _FAILURE_VISUALS = [
     ("failure_type_distribution", "total_records"),
     ("repair_time_by_failure_type", "avg_repair_time_hours"),
@@ -52,7 +53,7 @@ _FAILURE_VISUALS = [
 
 DASHBOARD_REFRESH = f"""
 FROM {sql.stacked(_EQUIPMENT_VISUAL, _EQUIPMENT_VISUALS)}
-UNION ALL FROM {sql.stacked(f"SELECT '{{0[0]}}', true, NULL, failure_type, {{0[1]}} FROM {_FAILURES}", _FAILURE_VISUALS)}"""
+UNION ALL FROM {sql.stacked(_FAILURE_VISUAL, _FAILURE_VISUALS)}"""
 
 WORST_EQUIPMENT = f"""
 SELECT equipment_criticality,

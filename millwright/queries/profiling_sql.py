@@ -126,7 +126,7 @@ LABEL_VARIANTS = f"""
 SELECT field_name, variant, count AS variant_rows,
        first(variant) OVER alike AS usual_spelling, first(count) OVER alike AS usual_rows
 FROM {_SPELLINGS}
-WINDOW alike AS (PARTITION BY field_name, {sql.folded("variant")} ORDER BY count DESC, variant)
+WINDOW alike AS (PARTITION BY field_name, nfc_normalize({sql.folded("variant")}) ORDER BY count DESC, variant)
 QUALIFY variant != usual_spelling"""
 
 ARRIVAL_COMPLETENESS = """

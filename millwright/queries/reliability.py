@@ -83,7 +83,7 @@ def sensor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a sensor or logger reported exactly the same vibration three or more times in a row."""
-    return sensors.stuck_sensors(landing.readings(spark, data_dir).unionByName(landing.logger_readings(spark, data_dir)))
+    return sensors.stuck_sensors(landing.both_feeds(spark, data_dir))
 
 
 def neighbour_fault_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,10 @@ def read_untyped_csv(spark: SparkSession, path: str, width: int = len(FIELDS)) -
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name``, ``uri``, ``file_size`` and time (``arrived_at``) of each file with content. None is opened."""
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
-        "path AS file_name", "_metadata.file_path AS uri", "length AS file_size", f"{in_utc('modificationTime')} AS arrived_at"
+        "path AS file_name",
+        "_metadata.file_path AS uri",
+        "length AS file_size",
+        f"{in_utc('modificationTime')} AS arrived_at",
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.record import READINGS_SCHEMA, RECORD_SCHEMA
+from millwright.sources.filesystem import exists
 
 READINGS = "sensor_readings"
 LOGGER_READINGS = "logger_readings"
@@ -43,9 +44,11 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, READINGS).drop(RUN)
 
 
-def logger_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A second feed like ``readings``, from portable loggers with sensor ids of their own."""
-    return _table(spark, data_dir, LOGGER_READINGS)
+def both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``readings`` and, if the plant has portable loggers, theirs too. Loggers have sensor ids of their own."""
+    if not exists(spark, table_path(data_dir, LOGGER_READINGS)):
+        return readings(spark, data_dir)
+    return readings(spark, data_dir).unionByName(_table(spark, data_dir, LOGGER_READINGS))
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,8 @@ class TriggerFollowUp(StreamJob):
     """
 
     INPUTS = (*MOMENT, "fault_detected", "predictive_maintenance_trigger")
-    _SCHEMA = "equipment_id string, reading_time timestamp_ntz, is_trigger boolean, fault_at timestamp_ntz, reading_day date"
+    _SCHEMA = """equipment_id string, reading_time timestamp_ntz, is_trigger boolean, fault_at timestamp_ntz,
+                 reading_day date"""
 
     def __init__(self, spark: SparkSession, root: str, horizon: timedelta = DAY):
         super().__init__(spark, root)

@@ -69,8 +69,12 @@ def test_only_new_and_changed_files_are_opened_and_only_their_lines_are_scanned(
     deliver(folder / "backfill", -90_000, csv_line(sensor_id="old"))
     assert land_csv_files(spark, str(folder), data, files_per_run=1) == [2, 3]
     register = landing.deliveries(spark, data).selectExpr(landing.RUN, "substring_index(file_name, '/', -1)", "action")
-    assert_same_rows(register, [(1, "kept", "new"), (1, "grown", "new"), (2, "backfill", "new"), (3, "grown", "changed")])
-    assert sorted(row.sensor_id for row in landing.readings(spark, data).collect()) == [*2 * ["first"], "first and more", "old"]
+    assert_same_rows(
+        register, [(1, "kept", "new"), (1, "grown", "new"), (2, "backfill", "new"), (3, "grown", "changed")]
+    )
+    assert sorted(row.sensor_id for row in landing.readings(spark, data).collect()) == [
+        *2 * ["first"], "first and more", "old"
+    ]
     assert data_files(landing.run_path(data, landing.CSV_LINES, 1)) == first_lines
 
     lines = landing.csv_lines(spark, data)

@@ -79,7 +79,9 @@ def test_quartiles_are_repeatable_and_can_be_exact(spark):
     exact = [np.sort(column)[[4999, 9999, 14_999]].tolist() for column in table.toArrow().columns]
 
     def quartiles(rows, **tolerance):
-        return [[row.p25, row.p50, row.p75] for row in profiling.numeric_summary(rows, rows.columns, **tolerance).collect()]
+        return [
+            [row.p25, row.p50, row.p75] for row in profiling.numeric_summary(rows, rows.columns, **tolerance).collect()
+        ]
 
     assert quartiles(table, tolerance=0) == exact
     assert quartiles(table) == quartiles(table.repartition(7))

@@ -88,7 +88,9 @@ def test_reports_scan_once_and_need_no_join_or_python(spark, odd_dir, plan_of, n
     [(vibration.rolling_alerts, 1), (reliability.availability, 500), (profiling.numeric_summary, 500)],
     ids=["alerts with crowded slices", "availability of a large table", "numeric summary"],
 )
-def test_reports_that_look_ahead_read_their_rows_at_most_twice_in_all(spark, monkeypatch, odd_dir, report, slice_moments):
+def test_reports_that_look_ahead_read_their_rows_at_most_twice_in_all(
+    spark, monkeypatch, odd_dir, report, slice_moments
+):
     monkeypatch.setattr(timeline, "MAX_SLICE_MOMENTS", slice_moments)
     readings, rows_read = landing.readings(spark, odd_dir), spark.sparkContext.accumulator(0)
     size = readings.count()

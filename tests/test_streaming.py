@@ -88,7 +88,9 @@ def test_a_file_that_is_a_month_old_when_it_lands_is_read_once(spark, tmp_path,
 
 def test_only_exact_resends_are_dropped_and_only_digests_are_read_back(spark, capsys, tmp_path):
     job = DistinctReadings(spark, str(tmp_path / "job"))
-    first = [reading(current_a=0.0, power_w=NAN), reading(sensor_id=None, reading_time=None), reading(fault_status=None)]
+    first = [
+        reading(current_a=0.0, power_w=NAN), reading(sensor_id=None, reading_time=None), reading(fault_status=None)
+    ]
     resent = [{**first[0], "current_a": -0.0, "arrived_at": at(900)}, first[1]]
     different = [
         reading(fault_status=""),

@@ -130,7 +130,9 @@ def test_the_trend_looks_back_six_calendar_days(report):
 
 def test_the_hourly_series_bridges_a_day_but_no_more_and_never_extrapolates(report):
     points = [(0.5, 10, NAN), (1.5, 20, 2.0), (1.5, 20, None), (1.5, 40, INF), (25.5, 54, None), (26, None, 7.0)]
-    rows = [reading(hour, temperature_c=degrees, vibration_ms2=level, current_a=None) for hour, degrees, level in points]
+    rows = [
+        reading(hour, temperature_c=degrees, vibration_ms2=level, current_a=None) for hour, degrees, level in points
+    ]
     expected = [(at(1), 20.0, None), *((at(hour), 28.5 + hour, None) for hour in range(2, 26)), (at(26), None, 7.0)]
     series = report("equipment_hourly_series", [*rows, reading(0.1, equipment_id="between hours")])
     assert_same_rows(series, [("EQ-1", *row, None) for row in expected])
@@ -174,8 +176,12 @@ def test_the_next_service_is_due_after_the_median_spacing(report):
 
 def test_survival_keeps_censored_cycles_at_risk_until_they_end(report):
     ages = [("a", 0, 1), ("a", 2, 1), ("a", 3, 1), ("b", 1, 0), ("b", 2, 2), ("c", 4, 1), ("d", 5, 0), ("e", -1, 1)]
-    rows = [reading(24 * age, equipment_id=name, fault_detected=n, last_maintenance_date=day(0)) for name, age, n in ages]
-    assert_same_rows(report("fault_free_survival", 2 * rows), [(2, 4, 1, 1, 0.75), (4, 2, 1, 0, 0.375), (5, 1, 0, 1, 0.375)])
+    rows = [
+        reading(24 * age, equipment_id=name, fault_detected=n, last_maintenance_date=day(0)) for name, age, n in ages
+    ]
+    assert_same_rows(
+        report("fault_free_survival", 2 * rows), [(2, 4, 1, 1, 0.75), (4, 2, 1, 0, 0.375), (5, 1, 0, 1, 0.375)]
+    )
 
 
 def test_a_gap_is_strictly_longer_than_three_median_intervals(report):
@@ -188,11 +194,15 @@ def test_a_frozen_logger_is_found_across_nulls_and_days_until_it_moves(report):
     levels = [(0, 1.0), (1, 1.0), (2, 0.5), (3, None), (30, 0.5), (30, 0.5), (60, 0.5), (61, 2.0), (62, 2.0)]
     rows = [reading(hour, sensor_id="LG-1", vibration_ms2=level) for hour, level in levels]
     conflicting = [*(reading(hour) for hour in range(5)), reading(2, vibration_ms2=9.0)]
-    assert_same_rows(report("stuck_sensors", conflicting, logger_readings=rows), [("LG-1", at(2), at(60), 3, 0.5, at(61))])
+    assert_same_rows(
+        report("stuck_sensors", conflicting, logger_readings=rows), [("LG-1", at(2), at(60), 3, 0.5, at(61))]
+    )
 
 
 def test_neighbours_are_at_most_ten_metres_apart_in_one_clock_hour(report):
-    faults = [("a", 0, -6, 0, 0), ("B", 0.9, 0, 8, 0), ("far", 0, -6, -10, 1), ("late", 1, -6, 0, 0), ("a", 0.5, -6, 0, 0)]
+    faults = [
+        ("a", 0, -6, 0, 0), ("B", 0.9, 0, 8, 0), ("far", 0, -6, -10, 1), ("late", 1, -6, 0, 0), ("a", 0.5, -6, 0, 0)
+    ]
     faults += [("a", 7, 0, 0, 0), ("B", 7, 0, 0, 0), ("nowhere", 7, 0, 0, None)]
     rows = [reading(hour, equipment_id=name, x=x, y=y, z=z, **FAULT) for name, hour, x, y, z in faults]
     assert_same_rows(report("neighbour_fault_pairs", rows), [("B", "a", 2, at(0), at(7))])
@@ -218,7 +228,9 @@ def test_a_field_that_gives_the_trigger_away_carries_one_bit(report):
 
 def test_the_worst_ten_need_a_fault_and_a_two_counts_twice(report):
     rows = [reading(equipment_id=f"EQ-{number}", fault_detected=1 + (number == 9)) for number in range(12)]
-    rows += [reading(equipment_id=name, equipment_criticality=None, fault_detected=n) for name, n in [("a", 0), ("b", 1)]]
+    rows += [
+        reading(equipment_id=name, equipment_criticality=None, fault_detected=n) for name, n in [("a", 0), ("b", 1)]
+    ]
     worst = report("worst_equipment", [*rows, reading(equipment_id=None, fault_detected=5)])
     ranking = [("High", place, f"EQ-{number}") for place, number in enumerate([9, 0, 1, 10, 11, 2, 3, 4, 5, 6], 1)]
     assert_same_rows(worst.select("equipment_criticality", "place", "equipment_id"), [*ranking, (None, 1, "b")])
@@ -305,9 +317,17 @@ def test_variants_map_to_the_commonest_spelling_and_then_the_first(report):
     )
 
 
+def test_decomposed_accents_are_variants_but_missing_ones_and_plain_digits_are_not(report):
+    labels = ["café m²", "café m²", "cafe\N{COMBINING ACUTE ACCENT} m²", "cafe m²", "café m2"]
+    variants = report("label_variants", [reading(external_factors=label) for label in labels])
+    assert_same_rows(variants.select("variant", "usual_spelling"), [(labels[2], labels[0])])
+
+
 def test_delay_is_counted_in_calendar_days_and_never_negative(report):
     rows = [reading(23, arrived_at=at(hour)) for hour in (-5, 23, 24, 72)] + [reading(reading_time=None)]
-    assert_same_rows(report("arrival_completeness", rows), [(day(0), 0, 2, 0.5), (day(0), 1, 1, 0.75), (day(0), 3, 1, 1.0)])
+    assert_same_rows(
+        report("arrival_completeness", rows), [(day(0), 0, 2, 0.5), (day(0), 1, 1, 0.75), (day(0), 3, 1, 1.0)]
+    )
 
 
 def test_a_broken_line_counts_under_its_first_fault(report):
