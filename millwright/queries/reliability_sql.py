@@ -223,15 +223,17 @@ hours AS (
            unnest(generate_series(date_trunc('hour', first_at), max(reading_time), INTERVAL 1 HOUR)) AS grid_time
     FROM {_TIMED} GROUP BY 1
 ),
-grid AS (SELECT equipment_id, grid_time, unnest({list(_SERIES)}) AS measure FROM hours WHERE grid_time >= first_at),
+bridges AS (
+    SELECT *, lead(time) OVER in_order AS next_time, lead(value) OVER in_order AS next_value FROM points
+    WINDOW in_order AS (PARTITION BY equipment_id, measure ORDER BY time) QUALIFY next_time <= time + INTERVAL 24 HOUR
+),
 filled AS (
-    SELECT grid.*,
-           CASE WHEN a.time = b.time THEN a.value WHEN b.time <= a.time + INTERVAL 24 HOUR
-                THEN a.value + (b.value - a.value) * (epoch_us(grid_time - a.time) / epoch_us(b.time - a.time))
-           END AS value
-    FROM grid
-    ASOF LEFT JOIN points a ON a.equipment_id = grid.equipment_id AND a.measure = grid.measure AND a.time <= grid_time
-    ASOF LEFT JOIN points b ON b.equipment_id = grid.equipment_id AND b.measure = grid.measure AND b.time >= grid_time
+    SELECT equipment_id, measure, time AS grid_time, value FROM points
+    UNION ALL
+    SELECT equipment_id, measure, grid_time,
+           value + (next_value - value) * (epoch_us(grid_time - time) / epoch_us(next_time - time))
+    FROM bridges, unnest(generate_series(date_trunc('hour', time), next_time, INTERVAL 1 HOUR)) AS grid(grid_time)
+    WHERE time < grid_time AND grid_time < next_time
 )
 SELECT equipment_id, grid_time, {", ".join(f"max(value) FILTER (measure = '{name}') AS {name}" for name in _SERIES)}
-FROM filled GROUP BY 1, 2"""
+FROM hours LEFT JOIN filled USING (equipment_id, grid_time) WHERE grid_time >= first_at GROUP BY 1, 2"""

@@ -43,6 +43,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
         columns, expected_columns = ([(f.name, str(f.type)) for f in side.schema] for side in (actual, expected))
         assert columns == expected_columns, f"{columns} instead of {expected_columns}"
+        # Sorting in Python is slow, so large tables first get the chance to be exactly equal.
+        order = [(name, "ascending") for name in actual.column_names]
+        if len(actual) > 10_000 and actual.sort_by(order).columns == expected.sort_by(order).columns:
+            return
     actual, expected = (rows_of(side) if isinstance(side, pa.Table) else side for side in (actual, expected))
     got, wanted = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for row, expected_row in zip(got, wanted):
