@@ -27,7 +27,11 @@ _HEADER_FIELDS = 10
 
 @dataclass(frozen=True)
 class KeySpace:
-    """Shortens hashes to the bits that a table of its size needs: two of them meet with a chance of 1e-9 per entry."""
+    """Shortens hashes to the bits that a table of its size needs.
+
+    An entry is mistaken for another with a chance of 1e-9. From 17 billion entries on, all 64 bits are in
+    use, and that chance grows in proportion.
+    """
 
     shards: int
 

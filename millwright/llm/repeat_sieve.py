@@ -24,8 +24,9 @@ from millwright.llm.texts import Texts, small_batches
 
 _PHRASES = "id long, text_hash long, start long, content binary, digest binary, kin long"
 
-# One anchor in this many ends a phrase.
+# One anchor in this many ends a phrase. Periodic text may have no such anchor, and is cut by length instead.
 _ANCHORS_PER_PHRASE = 24
+_MAX_PHRASE_WINDOWS = 4096
 
 _HIGHEST = np.iinfo(np.uint32).max
 
@@ -123,9 +124,12 @@ def _phrases(texts: Texts, anchors: _Anchors, is_shared: np.ndarray, window: int
     too_late = np.minimum(texts.lengths, window - 1)
     candidate[ranges(texts.offsets[1:] - too_late, too_late)] = False
 
-    edges = np.union1d(run_offsets(candidate), anchors.places[anchors.fingerprints % _ANCHORS_PER_PHRASE == 0])
+    cuts = anchors.places[anchors.fingerprints % _ANCHORS_PER_PHRASE == 0]
+    edges = np.union1d(run_offsets(candidate), cuts[np.diff(cuts, prepend=-window) >= window])
     chosen = candidate[edges[:-1]]
-    starts, ends = edges[:-1][chosen], edges[1:][chosen]
+    pieces = -(-np.diff(edges)[chosen] // _MAX_PHRASE_WINDOWS)
+    starts = np.repeat(edges[:-1][chosen], pieces) + _MAX_PHRASE_WINDOWS * ranges(0, pieces)
+    ends = np.minimum(starts + _MAX_PHRASE_WINDOWS, np.repeat(edges[1:][chosen], pieces))
     kin = np.minimum.reduceat(np.append(anchors.lowest, np.uint32(0)), np.column_stack([starts, ends]).ravel())[::2]
     return starts, ends + window - 1, kin.astype(np.int64)
 

@@ -13,7 +13,7 @@ SAMPLES = 128
 # For each sample, a mask and an odd factor that together shuffle the 32-bit values.
 _MASKS, _FACTORS = (mixed(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | 1).reshape(2, SAMPLES)
 
-_SHINGLES_PER_PRODUCT = 2048
+_CELLS_PER_PRODUCT = 1 << 21
 
 
 class ShingleSets(NamedTuple):
@@ -62,9 +62,10 @@ class ShingleSets(NamedTuple):
         rows, columns = owners(self.offsets)[is_common[tokens]], (np.cumsum(is_common) - 1)[tokens[is_common[tokens]]]
         sizes = self.sizes
         shared = np.zeros((len(sizes[left]), len(sizes[right])))
-        for start in range(0, n_common := is_common.sum(), _SHINGLES_PER_PRODUCT):
-            holds = np.zeros((len(sizes), min(_SHINGLES_PER_PRODUCT, n_common - start)), np.float32)
-            inside = (columns >= start) & (columns < start + _SHINGLES_PER_PRODUCT)
+        n_common, step = is_common.sum(), max(1, _CELLS_PER_PRODUCT // len(sizes))
+        for start in range(0, n_common, step):
+            holds = np.zeros((len(sizes), min(step, n_common - start)), np.float32)
+            inside = (columns >= start) & (columns < start + step)
             holds[rows[inside], columns[inside] - start] = 1
             shared += holds[left] @ holds[right].T
         return shared / (sizes[left, None] + sizes[right] - shared)

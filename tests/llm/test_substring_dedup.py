@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from millwright.llm import prefix_doubling, queries
+from millwright.llm.repeat_sieve import candidate_phrases
 from millwright.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpus import ODD_TEXTS, documents, ordered, prose, results, sample_table
 
@@ -67,6 +68,13 @@ def test_a_very_long_copy_goes_whole(spark):
     ]
 
 
+def test_periodic_text_is_cut_into_few_phrases_of_bounded_size(spark):
+    rows = [(copy, code, bytes([code]) * 20_000) for code in range(256) for copy in (1, 2)]
+    phrases = candidate_phrases(spark.createDataFrame(rows, "id long, text_hash long, text binary"), 50, 1 << 20)
+    windows = [row[0] for row in phrases.selectExpr("length(content) - 49").collect()]
+    assert len(windows) < 8 * len(rows) and max(windows) < 5000 and sum(windows) == len(rows) * (20_000 - 49)
+
+
 def test_pairs_whose_hashes_collide_are_still_told_apart(monkeypatch):
     monkeypatch.setattr(prefix_doubling, "mixed", np.zeros_like)
     order, groups, _ = prefix_doubling._sorted_pairs(np.uint64([1, 2, 1, 1]), np.uint64([5, 5, 6, 5]))
