@@ -48,6 +48,11 @@ class DayTable:
         chosen = parts if days is None else parts.keys() & map(self._folder, days)
         return self._scan({folder: parts[folder] for folder in chosen})
 
+    def read_from(self, first: date) -> DataFrame:
+        """The stored rows of one day and all later ones."""
+        start, end = self._folder(first), self._folder(None)
+        return self._scan({folder: parts for folder, parts in self._parts().items() if start <= folder < end})
+
     def read_load(self, load_id: int) -> DataFrame:
         """The rows that one load wrote."""
         return self._scan({folder: [(load_id, 0)] for folder in self._folders_of(load_id)})

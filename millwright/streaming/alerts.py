@@ -4,55 +4,68 @@ A reading may revise either result however late it comes, so the state cannot ex
 stored table itself: each batch reads back only the rows near its own, and commits what changed.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from millwright.functions.clock import DAY, HOUR, interval
+from millwright.functions.clock import DAY, HOUR, interval, time_literal
 from millwright.functions.sql import named, present
 from millwright.operators.cleaning import with_reading_day
 from millwright.operators.reliability import MOMENT
 from millwright.operators.timeline import TimeSlices
 from millwright.sources.day_table import DayTable
-from millwright.sources.keyed_table import KeyedTable
 from millwright.streaming.job import FOLD_EVERY, StreamJob
 
 
 class FaultIncidents(StreamJob):
-    """Bundles an equipment's fault readings into incidents that end after a silence longer than ``gap``."""
+    """Bundles an equipment's fault readings into incidents that end after a silence longer than ``gap``.
+
+    The table is a log of the incidents' versions, filed under the day of their last fault. That day only
+    moves later, so a batch finds the latest version of all that it can extend without opening earlier days.
+    """
 
     INPUTS = (*MOMENT, "fault_detected", "vibration_ms2")
+    _SCHEMA = """equipment_id string, opened_at timestamp_ntz, last_fault_at timestamp_ntz, fault_rows bigint,
+                 peak_vibration_ms2 double, deleted boolean, version bigint, last_day date"""
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = 6 * HOUR):
         super().__init__(spark, root)
         self.gap = gap
-        self.table = KeyedTable(spark, f"{root}/incidents", ["equipment_id", "opened_at"], sort_by=["last_day"])
+        self.table = DayTable(spark, f"{root}/incidents", self._SCHEMA, "last_day", FOLD_EVERY)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("last_day")
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        faults = stream.where(f"{present(*MOMENT)} AND fault_detected = 1").select(*MOMENT, "vibration_ms2")
-        return faults.writeStream.foreachBatch(self._revise)
-
-    def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        # Parquet scans can skip by dates, but not by times without a zone.
-        self.table.commit(batch_id, self._changes(batch).selectExpr("*", "date(last_fault_at) AS last_day"))
+        return self._current(self.table.read())
 
     def stored_near(self, batch: DataFrame) -> DataFrame:
-        """The incidents that a batch may extend. Their ends only move later, so no latest version is missed."""
+        """The incidents that a batch of faults may extend."""
+        first, last = batch.selectExpr("min(reading_time)", "max(reading_time)").collect()[0]
+        if first is None:
+            return self._current(self.table.read([]))
+        start, end = first - min(self.gap, first - datetime.min), last + min(self.gap, datetime.max - last)
+        in_time = f"last_fault_at >= {time_literal(start)} AND opened_at <= {time_literal(end)}"
         gap = interval(self.gap)
         reach = batch.groupBy(*named(faulty_id="equipment_id")).agg(
             *named(earliest=f"min(reading_time) - {gap}", latest=f"max(reading_time) + {gap}")
         )
         in_reach = F.expr("equipment_id = faulty_id AND last_fault_at >= earliest AND opened_at <= latest")
-        first_day = batch.selectExpr(f"coalesce(unix_date(date(min(reading_time) - {gap})), 0)").first()[0]
-        recent = f"last_day >= date_from_unix_date({first_day})"
-        near = self.table.read(narrow=lambda rows: rows.where(recent).join(reach, in_reach, "left_semi"))
-        return near.drop("last_day")
+        return self._current(self.table.read_from(start.date()).where(in_time).join(reach, in_reach, "left_semi"))
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        faults = stream.where(f"{present(*MOMENT)} AND fault_detected = 1").select(*MOMENT, "vibration_ms2")
+        return faults.writeStream.foreachBatch(self._revise)
+
+    def _revise(self, batch: DataFrame, batch_id: int) -> None:
+        stamps = f"{batch_id}L AS version", "date(last_fault_at) AS last_day"
+        self.table.add_load(self._changes(batch).selectExpr("*", *stamps), batch_id)
+
+    @staticmethod
+    def _current(versions: DataFrame) -> DataFrame:
+        latest = named(latest="max_by(struct(last_fault_at, fault_rows, peak_vibration_ms2, deleted), version)")
+        incidents = versions.groupBy("equipment_id", "opened_at").agg(*latest).where("NOT latest.deleted")
+        return incidents.select("equipment_id", "opened_at", "latest.*").drop("deleted")
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         # Faults within one gap-wide slice belong together, which leaves an equipment a few rows a day.
@@ -71,7 +84,7 @@ class FaultIncidents(StreamJob):
             )
             .drop("slice")
         )
-        if self.table.versions():
+        if self.table.next_load():
             bursts = bursts.unionByName(self.stored_near(batch).selectExpr("*", "true AS is_stored"))
 
         in_order = "PARTITION BY equipment_id ORDER BY opened_at, is_stored"

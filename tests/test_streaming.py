@@ -13,6 +13,7 @@ from millwright.sources import landing
 from millwright.sources.archive import restore_csv_files
 from millwright.sources.day_table import DayTable
 from millwright.sources.keyed_table import KeyedTable
+from millwright.streaming import alerts, ingest
 from millwright.streaming.aggregates import EquipmentState, EquipmentSummary, HourlyFaults
 from millwright.streaming.alerts import FaultIncidents, TriggerFollowUp
 from millwright.streaming.ingest import DistinctReadings, SilverIngest
@@ -22,6 +23,12 @@ from tests.plant import HEADER, NAN, at, csv_line, frame, land_readings, odd_tab
 from tests.stops import stopping
 
 
+@pytest.fixture
+def frequent_folding(monkeypatch):
+    for module in (alerts, ingest):
+        monkeypatch.setattr(module, "FOLD_EVERY", 2)
+
+
 def catch_up(job, folder):
     job.start(job.watch(str(folder))).awaitTermination()
 
@@ -40,11 +47,12 @@ def feed(job, folder, *batches):
         (EquipmentSummary, (KeyedTable, "commit"), streams_sql.STREAM_EQUIPMENT_SUMMARY),
         (EquipmentState, (KeyedTable, "commit"), streams_sql.STREAM_EQUIPMENT_STATE),
         (HourlyFaults, (KeyedTable, "commit"), streams_sql.STREAM_HOURLY_FAULTS),
-        (FaultIncidents, (KeyedTable, "commit"), streams_sql.STREAM_FAULT_INCIDENTS),
+        (FaultIncidents, (DayTable, "add_load"), streams_sql.STREAM_FAULT_INCIDENTS),
         (TriggerFollowUp, (DayTable, "add_load"), streams_sql.STREAM_TRIGGER_FOLLOWUP),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
+@pytest.mark.usefixtures("frequent_folding")
 def test_a_shuffled_feed_and_a_repeated_batch_change_nothing(spark, odd_dir, tmp_path, job_type, last_write, statement):
     rows, folder, root = odd_tables()["sensor_readings"], tmp_path / "feed", str(tmp_path / "job")
     feed(job_type(spark, root), folder, rows[0::3])
@@ -145,14 +153,16 @@ def test_a_late_fault_joins_two_incidents(spark, tmp_path):
     assert feed(job, tmp_path / "feed", faults(1, 13, 19.5)).count() == 3
     joined = feed(job, tmp_path / "feed", faults(7, 0))
     assert_same_rows(joined, [("EQ-1", at(0), at(13), 4, 13.0), ("EQ-1", at(19.5), at(19.5), 1, 19.5)])
-    assert at(19.5) not in [row.opened_at for row in job.table.history(since=1).collect()]
+    assert at(19.5) not in [row.opened_at for row in job.table.read_load(1).collect()]
 
 
 def test_the_scan_of_stored_incidents_is_limited_to_the_time_of_the_batch(spark, capsys, tmp_path):
     job = FaultIncidents(spark, str(tmp_path / "job"))
-    feed(job, tmp_path / "feed", [reading(fault_detected=1)])
-    job.stored_near(frame(spark, [reading(245)])).explain("formatted")
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(last_day,2025-02-12\)", capsys.readouterr().out)
+    feed(job, tmp_path / "feed", [reading(hour, fault_detected=1) for hour in (0, 239)], [reading(240)])
+    near = job.stored_near(frame(spark, [reading(245)]))
+    assert [file.split("/")[-2] for file in near.inputFiles()] == ["last_day=2025-02-12"]
+    near.explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(last_fault_at,2025-02-12T23:00", capsys.readouterr().out)
 
 
 def test_late_rows_confirm_and_revise_triggers(spark, tmp_path):
