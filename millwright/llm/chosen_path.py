@@ -12,10 +12,10 @@ from math import comb
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from millwright.functions.sql import named
 from millwright.llm.shingles import SAMPLES
-from millwright.operators.skew import salted_join
+from millwright.operators.skew import shuffle_partitions
 from millwright.sources.workspace import ScratchTable
 
 
@@ -50,23 +50,37 @@ def leaf_buckets(sets: DataFrame, plan: SearchPlan, small: int) -> DataFrame:
     """The buckets to compare by brute force: each ``node`` of the ``sets`` with a ``path`` and that bucket's ``size``.
 
     A bucket is split no further once it is ``small``, or holds most of its parent: then its sets are
-    alike, and splitting would only copy them. Buckets of one set end. All runs descend together.
+    alike, and splitting would only copy them. Buckets of one set end. All runs descend together,
+    and of the buckets in which the very same sets meet, one is kept.
     """
     draws = f"int({1 / plan.threshold}D + pmod(xxhash64(path), 1000000) / 1000000)"
     child = f"xxhash64(path, draw, samples[int(pmod(xxhash64(path, draw), {SAMPLES}))])"
     children = f"explode(transform(sequence(1, {draws}), draw -> {child})) AS path"
+    salt = f"pmod(hash(node), {8 * shuffle_partitions(sets.sparkSession)}) AS salt"
 
     samples = sets.select("node", "samples")
     frontier = samples.selectExpr("*", f"explode(sequence(1L, {plan.runs}L)) AS path", "bigint(NULL) AS size")
-    leaves = []
+    levels = []
     for depth in range(1, plan.max_depth + 1):
-        split = ScratchTable(frontier.selectExpr("node", "size AS parent_size", children))
-        sizes = split.rows.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
+        split = ScratchTable(frontier.selectExpr("node", salt, "size AS parent_size", children))
+        sized = _members_of(_per_bucket(split.rows, size="count(*)").where("size > 1"), split.rows)
         is_leaf = f"({depth == plan.max_depth} OR size <= {small} OR 2 * size > parent_size) IS TRUE AS is_leaf"
-        level = ScratchTable(salted_join(split.rows, sizes, ["path"]).selectExpr("node", "path", "size", is_leaf)).rows
+        levels.append(ScratchTable(sized.selectExpr("node", "salt", "path", "size", is_leaf)).rows)
         split.drop()
-        leaves.append(level.where("is_leaf").drop("is_leaf"))
-        if level.where("NOT is_leaf").isEmpty():
+        if levels[-1].where("NOT is_leaf").isEmpty():
             break
-        frontier = level.where("NOT is_leaf").join(samples, "node")
-    return reduce(DataFrame.union, leaves)
+        frontier = levels[-1].where("NOT is_leaf").join(samples, "node")
+
+    leaves = reduce(DataFrame.union, levels).where("is_leaf")
+    alike = _per_bucket(leaves, content="bit_xor(xxhash64(node))").groupBy("content")
+    different = alike.agg(*named(bucket="min(struct(path, salts))")).select("bucket.*")
+    return _members_of(different, leaves).select("node", "path", "size")
+
+
+def _per_bucket(members: DataFrame, **aggregates: str) -> DataFrame:
+    return members.groupBy("path").agg(*named(aggregates, salts="collect_set(salt)"))
+
+
+def _members_of(buckets: DataFrame, members: DataFrame) -> DataFrame:
+    """Join buckets back to their members. A bucket's row goes to each salt that it holds, so a large one is spread."""
+    return members.join(buckets.selectExpr("* EXCEPT (salts)", "explode(salts) AS salt"), ["path", "salt"])

@@ -119,10 +119,7 @@ def _sketch(width: int, values: pa.Array) -> Columns:
 
 def _plausible_blocks(sets: DataFrame, buckets: DataFrame, plan: SearchPlan, block_size: int) -> tuple[DataFrame, ...]:
     """The ``block`` of each ``node`` with a plausible partner, and each ``block`` with every ``other`` that holds one."""
-    # The same few sets meet in the buckets of many runs, and are compared in one of them.
-    contents = buckets.groupBy("path").agg(F.expr("bit_xor(xxhash64(node)) AS content"))
-    different = contents.groupBy("content").agg(F.min("path").alias("path")).select("path")
-    members = ScratchTable(salted_join(buckets, different, ["path"]).join(sets.select("node", "sketch"), "node"))
+    members = ScratchTable(buckets.join(sets.select("node", "sketch"), "node"))
 
     def tiled(rows: DataFrame) -> DataFrame:
         parts = f"ceil(size / {block_size})"
