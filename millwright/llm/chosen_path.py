@@ -33,14 +33,15 @@ class SearchPlan:
         """The fewest runs that find a pair at the very threshold with the given chance, even at the greatest depth."""
         if not 0 < threshold <= 1 or not 0 < recall < 1:
             raise ValueError("The threshold must be above 0 and at most 1, and the recall between 0 and 1")
-        chances = np.array([comb(SAMPLES, n) * threshold**n * (1 - threshold) ** (SAMPLES - n) for n in range(SAMPLES + 1)])
+        agreeing = range(SAMPLES + 1)
+        chances = np.array([comb(SAMPLES, n) * threshold**n * (1 - threshold) ** (SAMPLES - n) for n in agreeing])
         min_agreement = int(np.searchsorted(np.cumsum(chances), (1 - recall) / 4))
         if not min_agreement:
             raise ValueError(f"{SAMPLES} samples are too few for this recall at so low a threshold")
         draws, one_more = divmod(1 / threshold, 1)
         survives = np.ones(SAMPLES + 1)
         for _ in range(max_depth):
-            child_fails = 1 - survives * np.arange(SAMPLES + 1) / SAMPLES
+            child_fails = 1 - survives * np.array(agreeing) / SAMPLES
             survives = 1 - child_fails**draws * (1 - one_more + one_more * child_fails)
         enough = (runs for runs in count(1) if (chances * (1 - (1 - survives) ** runs))[min_agreement:].sum() >= recall)
         return cls(threshold, max_depth, next(enough), min_agreement)

@@ -21,6 +21,8 @@ from millwright.sources.workspace import ScratchTable
 # In a block, a text counts as one more member for each this many shingles.
 _SHINGLES_PER_MEMBER = 1024
 
+_LINKS = "node binary, root binary, links long"
+
 
 def jaccard_classes(
     docs: DataFrame,
@@ -67,21 +69,10 @@ def jaccard_classes(
     blocks, block_pairs = _plausible_blocks(sets.rows, leaf_buckets(sets.rows, plan, small_bucket), plan, block_size)
     chosen = blocks.join(sets.rows.select("node", "first.*", "copies"), "node")
     members = texts.join(chosen, ["id", "text_hash"]).select("node", "block", "copies", "text").dropDuplicates(["node"])
-    checked = compare_tiles(
-        members.join(block_pairs, "block"), partial(_exact_links, width, threshold), "node binary, root binary, links long"
-    )
-    links = ScratchTable(checked).rows
+    check = partial(_exact_links, width, threshold)
+    links = ScratchTable(compare_tiles(members.join(block_pairs, "block"), check, _LINKS))
 
-    components = connected_components(links.selectExpr("node AS a", "root AS b"))
-    labelled = ScratchTable(
-        sets.rows.select("node", "first", "copies")
-        .join(components, "node", "left")
-        .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .selectExpr("node", "first", "coalesce(component, node) AS component", "copies - 1 + coalesce(links, 0) AS links")
-    ).rows
-    sets.drop()
-    leaders = labelled.groupBy("component").agg(F.min("first").alias("leader"))
-    classes = salted_join(labelled.drop("first"), leaders, ["component"])
+    classes = _classes(sets.rows, links.rows)
     result = ScratchTable(
         salted_join(rows.rows.select("id", "text_hash", "node"), classes, ["node"], "left").selectExpr(
             "id AS doc_id",
@@ -91,7 +82,8 @@ def jaccard_classes(
             "leader IS NULL OR leader = struct(id, text_hash) AS is_first",
         )
     )
-    rows.drop()
+    for table in (rows, sets, links):
+        table.drop()
     return result.rows
 
 
@@ -118,7 +110,7 @@ def _sketch(width: int, values: pa.Array) -> Columns:
 
 
 def _plausible_blocks(sets: DataFrame, buckets: DataFrame, plan: SearchPlan, block_size: int) -> tuple[DataFrame, ...]:
-    """The ``block`` of each ``node`` with a plausible partner, and each ``block`` with every ``other`` that holds one."""
+    """The ``block`` of each ``node`` with a plausible partner, and the pairs (``block``, ``other``) to compare."""
     members = ScratchTable(buckets.join(sets.select("node", "sketch"), "node"))
 
     def tiled(rows: DataFrame) -> DataFrame:
@@ -143,6 +135,19 @@ def _plausible_blocks(sets: DataFrame, buckets: DataFrame, plan: SearchPlan, blo
     return blocks, block_pairs
 
 
+def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """For each ``node``, the first text of its class (``leader``), and the ``links`` of any one of its copies."""
+    components = connected_components(links.selectExpr("node AS a", "root AS b"))
+    labelled = ScratchTable(
+        sets.select("node", "first", "copies")
+        .join(components, "node", "left")
+        .join(links.groupBy("node").agg(F.sum("links").alias("n")), "node", "left")
+        .selectExpr("node", "first", "coalesce(component, node) AS component", "copies - 1 + coalesce(n, 0) AS links")
+    ).rows
+    leaders = labelled.groupBy("component").agg(F.min("first").alias("leader"))
+    return salted_join(labelled.drop("first"), leaders, ["component"])
+
+
 def _plausible_pairs(plan: SearchPlan, tiles: Tiles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     sketches = Texts.of(tiles.rows["sketch"]).data.reshape(-1, SAMPLES)
     for left, right in tiles.pairs():
