@@ -48,7 +48,7 @@ class SearchPlan:
 
 
 def leaf_buckets(sets: DataFrame, plan: SearchPlan, small: int) -> DataFrame:
-    """The buckets to compare by brute force: each ``node`` of the ``sets`` with a ``path`` and that bucket's ``size``.
+    """The buckets to compare by brute force: ``node``, ``path``, the bucket's ``size``, and ``is_pivot`` for its least.
 
     A bucket is split no further once it is ``small``, or holds most of its parent: then its sets are
     alike, and splitting would only copy them. Buckets of one set end. All runs descend together,
@@ -73,9 +73,9 @@ def leaf_buckets(sets: DataFrame, plan: SearchPlan, small: int) -> DataFrame:
         frontier = levels[-1].where("NOT is_leaf").join(samples, "node")
 
     leaves = reduce(DataFrame.union, levels).where("is_leaf")
-    alike = _per_bucket(leaves, content="bit_xor(xxhash64(node))").groupBy("content")
-    different = alike.agg(*named(bucket="min(struct(path, salts))")).select("bucket.*")
-    return _members_of(different, leaves).select("node", "path", "size")
+    alike = _per_bucket(leaves, content="bit_xor(xxhash64(node))", pivot="min(node)").groupBy("content")
+    different = alike.agg(*named(bucket="min(struct(path, pivot, salts))")).select("bucket.*")
+    return _members_of(different, leaves).selectExpr("node", "path", "size", "node = pivot AS is_pivot")
 
 
 def _per_bucket(members: DataFrame, **aggregates: str) -> DataFrame:

@@ -5,12 +5,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.chosen_path import SearchPlan, leaf_buckets
-from millwright.llm.shingles import SAMPLES, ShingleSets
+from millwright.llm.screening import plan_exact_checks
+from millwright.llm.shingles import ShingleSets
 from millwright.llm.tasks import Columns, column, private_name, row_key, with_computed
 from millwright.llm.texts import Texts
 from millwright.llm.tiles import Tiles, compare_tiles
@@ -18,9 +18,6 @@ from millwright.operators.graph import connected_components
 from millwright.operators.skew import salted_join
 from millwright.sources.workspace import ScratchTable
 
-# In a block, a text counts as one more member for each this many shingles.
-_SHINGLES_PER_MEMBER = 1024
-
 _LINKS = "node binary, root binary, links long"
 
 
@@ -47,9 +44,8 @@ def jaccard_classes(
     a row without an id takes no part and has no class. Repeated rows are copies. An empty table gives no rows.
 
     Copies are joined as one set. Chosen paths put similar sets into buckets, whose pairs are screened on
-    sketches. To keep pairs from becoming rows, sets with the same least plausible partner form a block,
-    and only pairs of blocks are passed on. Each of those is compared exactly, once. Large buckets and
-    blocks are split into parts of ``block_size``, so no task grows with a group, and no partner is left out.
+    sketches and then compared exactly, once. Large buckets and groups are split into parts of
+    ``block_size``, so no task grows with a group, and no partner is left out.
     """
     plan = SearchPlan.for_recall(threshold, recall, max_depth)
     texts = docs.select(*row_key(id_column, text_column), column(text_column).alias("text"))
@@ -66,11 +62,11 @@ def jaccard_classes(
         )
     )
 
-    blocks, block_pairs = _plausible_blocks(sets.rows, leaf_buckets(sets.rows, plan, small_bucket), plan, block_size)
+    buckets = leaf_buckets(sets.rows, plan, small_bucket)
+    blocks, seats = plan_exact_checks(sets.rows, buckets, plan.min_agreement, block_size)
     chosen = blocks.join(sets.rows.select("node", "first.*", "copies"), "node")
-    members = texts.join(chosen, ["id", "text_hash"]).select("node", "block", "copies", "text").dropDuplicates(["node"])
-    check = partial(_exact_links, width, threshold)
-    links = ScratchTable(compare_tiles(members.join(block_pairs, "block"), check, _LINKS))
+    members = texts.join(chosen, ["id", "text_hash"]).select("node", "label", "copies", "text").dropDuplicates(["node"])
+    links = ScratchTable(compare_tiles(members.join(seats, "label"), partial(_exact_links, width, threshold), _LINKS))
 
     classes = _classes(sets.rows, links.rows)
     result = ScratchTable(
@@ -109,32 +105,6 @@ def _sketch(width: int, values: pa.Array) -> Columns:
     }
 
 
-def _plausible_blocks(sets: DataFrame, buckets: DataFrame, plan: SearchPlan, block_size: int) -> tuple[DataFrame, ...]:
-    """The ``block`` of each ``node`` with a plausible partner, and the pairs (``block``, ``other``) to compare."""
-    members = ScratchTable(buckets.join(sets.select("node", "sketch"), "node"))
-
-    def tiled(rows: DataFrame) -> DataFrame:
-        parts = f"ceil(size / {block_size})"
-        block = f"xxhash64(path, pmod(xxhash64(node), {parts})) AS block"
-        others = f"explode(transform(sequence(0L, {parts} - 1), part -> xxhash64(path, part))) AS other"
-        return rows.selectExpr("*", block, others).drop("path", "size")
-
-    partners = compare_tiles(tiled(members.rows), partial(_least_partners, plan), "node binary, partner binary")
-    homes = ScratchTable(
-        partners.groupBy("node").agg(F.min("partner").alias("home")).join(sets.select("node", "n_shingles"), "node")
-    ).rows
-    weight = F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_MEMBER)
-    parts = homes.groupBy("home").agg(F.ceil(weight / block_size).alias("parts"))
-    block = "xxhash64(home, pmod(xxhash64(node), parts)) AS block"
-    blocks = ScratchTable(salted_join(homes, parts, ["home"]).selectExpr("node", block)).rows
-
-    labelled = tiled(members.rows.join(blocks.toDF("node", "label"), "node"))
-    touching = compare_tiles(labelled, partial(_label_pairs, plan), "a long, b long")
-    block_pairs = ScratchTable(touching.selectExpr("stack(2, a, b, b, a) AS (block, other)").distinct()).rows
-    members.drop()
-    return blocks, block_pairs
-
-
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``node``, the first text of its class (``leader``), and the ``links`` of any one of its copies."""
     components = connected_components(links.selectExpr("node AS a", "root AS b"))
@@ -148,45 +118,16 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     return salted_join(labelled.drop("first"), leaders, ["component"])
 
 
-def _plausible_pairs(plan: SearchPlan, tiles: Tiles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    sketches = Texts.of(tiles.rows["sketch"]).data.reshape(-1, SAMPLES)
-    for left, right in tiles.pairs():
-        same = sketches.take(left, axis=0) == sketches.take(right, axis=0)
-        plausible = np.bitwise_count(same.view(np.uint64)).sum(axis=1, dtype=np.uint8) >= plan.min_agreement
-        yield left[plausible], right[plausible]
-
-
-def _least_partners(plan: SearchPlan, tiles: Tiles) -> Iterator[Columns]:
-    """For each node with a plausible partner, the least among those and itself."""
-    nodes, ranks = _ranked(tiles.rows["node"])
-    least = np.full(len(nodes), len(nodes))
-    for left, right in _plausible_pairs(plan, tiles):
-        lower = np.minimum(ranks[left], ranks[right])
-        np.minimum.at(least, ranks[left], lower)
-        np.minimum.at(least, ranks[right], lower)
-    paired = least < len(nodes)
-    yield {"node": nodes.filter(paired), "partner": nodes.take(least[paired])}
-
-
-def _label_pairs(plan: SearchPlan, tiles: Tiles) -> Iterator[Columns]:
-    """The different pairs of labels that plausible pairs have."""
-    labels, ranks = np.unique(tiles.rows["label"].to_numpy(), return_inverse=True)
-    pairs = [np.unique(ranks[left] * len(labels) + ranks[right]) for left, right in _plausible_pairs(plan, tiles)]
-    a, b = np.divmod(np.unique(np.concatenate(pairs)), len(labels))
-    yield {"a": labels[a], "b": labels[b]}
-
-
 def _exact_links(width: int, threshold: float, tiles: Tiles) -> Iterator[Columns]:
     """For each linked node, the rows that it is linked to here, and the least node that these links connect it with."""
-    nodes, ranks = _ranked(tiles.rows["node"])
+    nodes, ranks = tiles.ranked("node")
     copies = tiles.rows["copies"].to_numpy()
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for start, end, middle in zip(tiles.offsets, tiles.offsets[1:], tiles.left_sizes):
+    for start, end, left_end, right_start in zip(tiles.offsets, tiles.offsets[1:], *tiles.sides()):
         sets = ShingleSets.of(Texts.of(tiles.rows["text"][start:end]), width)
-        right_start = middle % (end - start)
-        linked = sets.similarities(slice(middle), slice(right_start, None)) >= threshold
-        left, right = np.nonzero(linked if right_start else np.triu(linked, 1))
-        left, right = left + start, right + start + right_start
+        linked = sets.similarities(slice(left_end - start), slice(right_start - start, None)) >= threshold
+        left, right = np.nonzero(np.triu(linked, start - right_start + 1))
+        left, right = left + start, right + right_start
         np.add.at(links, ranks[left], copies[right])
         np.add.at(links, ranks[right], copies[left])
         _unite(roots, ranks[left], ranks[right])
@@ -206,9 +147,3 @@ def _roots_of(parents: np.ndarray, members: np.ndarray) -> np.ndarray:
     while ((above := parents[members]) != members).any():
         members = above
     return members
-
-
-def _ranked(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct values in order, and each value's place among them."""
-    distinct = values.unique().sort()
-    return distinct, pc.index_in(values, distinct).to_numpy().astype(np.int64)

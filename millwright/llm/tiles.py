@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from millwright.llm.arrays import owners, ranges, run_offsets, runs
@@ -19,16 +20,23 @@ class Tiles(NamedTuple):
     rows: pa.RecordBatch
     offsets: np.ndarray
 
-    @property
-    def left_sizes(self) -> np.ndarray:
-        """The rows of each tile's first block."""
-        return np.add.reduceat(self.rows["block"].to_numpy() == self.rows["left"].to_numpy(), self.offsets[:-1])
+    def sides(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each tile's left side ends and its right side starts. A block that faces itself is both sides."""
+        block, left, right = (self.rows[name].to_numpy() for name in ("block", "left", "right"))
+        starts = self.offsets[:-1]
+        left_ends = starts + np.add.reduceat(block == left, starts)
+        return left_ends, np.where((left == right)[starts], starts, left_ends)
+
+    def ranked(self, name: str) -> tuple[pa.Array, np.ndarray]:
+        """The distinct values of a column in order, and each row's place among them."""
+        distinct = self.rows[name].unique().sort()
+        return distinct, pc.index_in(self.rows[name], distinct).to_numpy().astype(np.int64)
 
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each pair of rows within a tile of one block, or across a tile of two, a bounded number at a time."""
-        tile = owners(self.offsets)
-        row, middle, end = np.arange(len(tile)), (self.offsets[:-1] + self.left_sizes)[tile], self.offsets[1:][tile]
-        first_partner = np.where(middle == end, row + 1, np.where(row < middle, middle, end))
+        """Each pair of a left row and a later right row of one tile, a bounded number at a time."""
+        tile, row = owners(self.offsets), np.arange(len(self.rows))
+        left_end, right_start, end = (edges[tile] for edges in (*self.sides(), self.offsets[1:]))
+        first_partner = np.where(row < left_end, np.maximum(row + 1, right_start), end)
         partners = end - first_partner
         for _, part in runs(np.cumsum(partners) // _PAIRS_AT_ONCE):
             yield np.repeat(row[part], partners[part]), ranges(first_partner[part], partners[part])

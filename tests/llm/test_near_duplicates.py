@@ -34,7 +34,8 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
-def test_links_and_classes_are_those_of_every_pair_when_groups_span_many_blocks(spark):
+@pytest.mark.parametrize("block_size", [2, 16])
+def test_links_and_classes_are_those_of_every_pair_when_groups_span_many_blocks(spark, block_size):
     base, strip, long = prose(1, 150), prose(2, 400).split(), prose(3, 200_000)
     texts = [edited(base, seed, seed % 5) for seed in range(120)]
     texts += [" ".join(strip[start : start + 100]) for start in range(0, 300, 7)]
@@ -42,7 +43,7 @@ def test_links_and_classes_are_those_of_every_pair_when_groups_span_many_blocks(
     texts += [long, edited(long, 5, 50), "Two Words", "two\twords", "two words more", *ODD_TEXTS, *ODD_TEXTS]
     random.Random(0).shuffle(texts)
     rows = [*enumerate(texts), (7, texts[7]), (8, base), (None, base)]
-    classes = jaccard_classes(documents(spark, rows), small_bucket=4, block_size=16)
+    classes = jaccard_classes(documents(spark, rows), small_bucket=4, block_size=block_size)
     assert ordered(classes.select("doc_id", "class_id", "n_links").collect()) == compared(rows)
 
 
