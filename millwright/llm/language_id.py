@@ -12,18 +12,23 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.arrays import eight_bytes, find, per_segment
 from millwright.llm.tasks import Columns, column, map_batches, with_computed
 from millwright.llm.texts import Texts, small_batches
+from millwright.operators.skew import running_totals
+from millwright.sources.workspace import ScratchTable
 
 UNDETERMINED = "und"
 
 # The leading 1 of a gram of 0 to 7 bytes.
 _MARKS = np.array([1 << 8 * length for length in range(8)], np.int64)
 
+# Each language's sample is measured and counted in this many parts.
+_SAMPLE_SLICES = 256
+
 
 @dataclass(frozen=True)
 class ContextTree:
@@ -99,14 +104,14 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn a tree per language from a sample of the rows that have a language and some text.
 
-    Each language gets about ``sample_documents`` whole documents, drawn by a hash of their ids, with
+    Each language gets about ``sample_documents`` whole documents, drawn by a hash of id and text, with
     identical texts counted once. The languages share ``sample_bytes`` evenly. That bounds the model,
     which has at most ``order + 1`` grams per sampled byte. Without such rows, it knows no language.
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must be from 0 to 6")
     labelled = docs.select(
-        (F.pmod(F.xxhash64(column(id_column)), F.lit(1 << 52)) / (1 << 52)).alias("draw"),
+        (F.pmod(F.xxhash64(column(id_column), column(text_column)), F.lit(1 << 52)) / (1 << 52)).alias("draw"),
         column(language_column).cast("string").alias("name"),
         column(text_column).alias("text"),
     ).where("name IS NOT NULL")
@@ -118,17 +123,16 @@ def fit_languages(
 
     names = [name for name, _ in sizes]
     allowance = sample_bytes // len(names)
-    so_far = Window.partitionBy("language").orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
-    sample = (
+    share = F.get(F.lit([min(1.0, sample_documents / rows) for _, rows in sizes]), "language")
+    drawn = ScratchTable(
         labelled.withColumn("language", (F.array_position(F.lit(names), F.col("name")) - 1).cast("int"))
-        .where(F.col("draw") < F.get(F.lit([sample_documents / rows for _, rows in sizes]), "language"))
-        .where(F.octet_length("text").between(1, allowance))
+        .where((F.col("draw") < share) & F.octet_length("text").between(1, allowance))
         .groupBy("language", "text")
-        .agg(F.min("draw").alias("draw"))
-        .withColumn("bytes_so_far", F.sum(F.octet_length("text")).over(so_far))
-        .where(F.col("bytes_so_far") <= allowance)
-        .select("language", "text")
+        .agg(F.min(F.col("draw") / share).alias("draw"))
+        .withColumn("slice", F.floor(F.col("draw") * _SAMPLE_SLICES))
     )
+    summed = running_totals(drawn.rows, ["language"], ["draw"], bytes="octet_length(text)")
+    sample = summed.where(F.col("running_bytes") <= allowance).select("language", "text")
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -141,6 +145,7 @@ def fit_languages(
 
     counts = map_batches(sample, count_grams, "language int, gram long, n long").groupBy("language", "gram").sum("n")
     languages, grams, totals = (values.to_numpy() for values in counts.toArrow().columns)
+    drawn.drop()
     trees = {
         names[language]: ContextTree.from_counts(grams[languages == language], totals[languages == language])
         for language in np.unique(languages)
