@@ -54,23 +54,25 @@ def leaf_buckets(sets: DataFrame, plan: SearchPlan, small: int) -> DataFrame:
     alike, and splitting would only copy them. Buckets of one set end. All runs descend together,
     and of the buckets in which the very same sets meet, one is kept.
     """
-    draws = f"int({1 / plan.threshold}D + pmod(xxhash64(path), 1000000) / 1000000)"
-    child = f"xxhash64(path, draw, samples[int(pmod(xxhash64(path, draw), {SAMPLES}))])"
-    children = f"explode(transform(sequence(1, {draws}), draw -> {child})) AS path"
+    draws = f"sequence(1, int({1 / plan.threshold}D + pmod(xxhash64(parent.path), 1000000) / 1000000))"
+    token = f"samples[int(pmod(xxhash64(parent.path, draw), {SAMPLES}))]"
+    child = f"struct(xxhash64(parent.path, draw, {token}) AS path, parent.size AS parent_size)"
+    children = f"inline(flatten(transform(parents, parent -> transform({draws}, draw -> {child}))))"
     salt = f"pmod(hash(node), {8 * shuffle_partitions(sets.sparkSession)}) AS salt"
 
     samples = sets.select("node", "samples")
-    frontier = samples.selectExpr("*", f"explode(sequence(1L, {plan.runs}L)) AS path", "bigint(NULL) AS size")
-    levels = []
+    roots = f"transform(sequence(1L, {plan.runs}L), run -> struct(run AS path, bigint(NULL) AS size)) AS parents"
+    frontier, levels = samples.selectExpr("*", roots), []
     for depth in range(1, plan.max_depth + 1):
-        split = ScratchTable(frontier.selectExpr("node", salt, "size AS parent_size", children))
+        split = ScratchTable(frontier.selectExpr("node", salt, children))
         sized = _members_of(_per_bucket(split.rows, size="count(*)").where("size > 1"), split.rows)
         is_leaf = f"({depth == plan.max_depth} OR size <= {small} OR 2 * size > parent_size) IS TRUE AS is_leaf"
         levels.append(ScratchTable(sized.selectExpr("node", "salt", "path", "size", is_leaf)).rows)
         split.drop()
         if levels[-1].where("NOT is_leaf").isEmpty():
             break
-        frontier = levels[-1].where("NOT is_leaf").join(samples, "node")
+        crowded = levels[-1].where("NOT is_leaf").groupBy("node")
+        frontier = crowded.agg(*named(parents="collect_list(struct(path, size))")).join(samples, "node")
 
     leaves = reduce(DataFrame.union, levels).where("is_leaf")
     alike = _per_bucket(leaves, content="bit_xor(xxhash64(node))", pivot="min(node)").groupBy("content")
