@@ -44,8 +44,8 @@ def jaccard_classes(
     a row without an id takes no part and has no class. Repeated rows are copies. An empty table gives no rows.
 
     Copies are joined as one set. Chosen paths put similar sets into buckets, whose pairs are screened on
-    sketches and then compared exactly, once. Large buckets and groups are split into parts of
-    ``block_size``, so no task grows with a group, and no partner is left out.
+    sketches and then compared exactly, once. Large buckets and groups are split into parts whose size
+    follows ``block_size``, so no task grows with a group, and no partner is left out.
     """
     plan = SearchPlan.for_recall(threshold, recall, max_depth)
     texts = docs.select(*row_key(id_column, text_column), column(text_column).alias("text"))

@@ -22,6 +22,9 @@ from millwright.sources.workspace import ScratchTable
 # In a block, a text weighs one more for each this many shingles.
 _SHINGLES_PER_WEIGHT = 1024
 
+# A sketch is far smaller than a text, so a part of a bucket has this many times the members of a block.
+_SKETCHES_PER_TEXT = 8
+
 
 def plan_exact_checks(
     sets: DataFrame, buckets: DataFrame, min_agreement: int, block_size: int
@@ -35,7 +38,7 @@ def plan_exact_checks(
     siblings = "explode(transform(sequence(0L, parts - 1), part -> xxhash64(family, part))) AS other"
     within = blocks.where("relatives > 1").select("label", "family", "parts").distinct()
 
-    tiles = _tiles_across_families(members.rows.join(blocks, "node"), block_size)
+    tiles = _tiles_across_families(members.rows.join(blocks, "node"), _SKETCHES_PER_TEXT * block_size)
     touching = compare_tiles(tiles, partial(_touching_blocks, min_agreement), "heavy long, light long, weight double")
     across = _bundled(ScratchTable(touching.distinct()).rows, block_size)
     members.drop()
@@ -49,13 +52,14 @@ def _family_blocks(members: DataFrame, sets: DataFrame, min_agreement: int, bloc
     Any grouping gives the same result, and a good one saves work. So the members of a large bucket only
     meet those of their own part and the bucket's pivot, which keeps this step linear.
     """
-    parts = f"ceil(size / {block_size})"
+    part_size = _SKETCHES_PER_TEXT * block_size
+    parts = f"ceil(size / {part_size})"
     own_parts = f"IF(is_pivot, sequence(0L, {parts} - 1), array(pmod(xxhash64(node, path), {parts})))"
     tiles = members.selectExpr("*", f"explode({own_parts}) AS part").selectExpr(
         "node", "sketch", "xxhash64(path, part) AS block", "xxhash64(path, part) AS other"
     )
     partners = compare_tiles(tiles, partial(_least_partners, min_agreement), "node binary, partner binary")
-    undecided = members.where(f"size > {block_size}").select("node", "node")
+    undecided = members.where(f"size > {part_size}").select("node", "node")
     families = partners.union(undecided).groupBy("node").agg(*named(family="xxhash64(min(partner))"))
     nodes = ScratchTable(families.join(sets.select("node", "n_shingles"), "node")).rows
 
@@ -66,18 +70,18 @@ def _family_blocks(members: DataFrame, sets: DataFrame, min_agreement: int, bloc
     return ScratchTable(salted_join(nodes, sizes, ["family"]).selectExpr("*", label)).rows
 
 
-def _tiles_across_families(members: DataFrame, block_size: int) -> DataFrame:
+def _tiles_across_families(members: DataFrame, part_size: int) -> DataFrame:
     """Tiles that hold every pair of a bucket from different families.
 
     A large bucket is cut into parts. Those of its largest family come last and are not paired with
     each other, so a bucket of near copies costs what its strangers cost.
     """
-    per_family = members.where(f"size > {block_size}").groupBy("path", "family").count()
+    per_family = members.where(f"size > {part_size}").groupBy("path", "family").count()
     large = per_family.groupBy("path").agg(
         *named(
             core="max(struct(count, family)).family",
-            core_parts=f"ceil(max(count) / {block_size})",
-            rest_parts=f"ceil((sum(count) - max(count)) / {block_size})",
+            core_parts=f"ceil(max(count) / {part_size})",
+            rest_parts=f"ceil((sum(count) - max(count)) / {part_size})",
         )
     )
     part = "IF(family = core, rest_parts + pmod(xxhash64(node), core_parts), pmod(xxhash64(node), rest_parts))"
