@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from millwright.functions.sql import named, struct_of
 from millwright.operators.cleaning import DERIVED_SCHEMA, to_silver, with_reading_day
-from millwright.record import FIELDS, RECORD_COLUMNS, RECORD_SCHEMA, STANDARD_SCHEMA
+from millwright.record import RECORD_COLUMNS, RECORD_SCHEMA, STANDARD_SCHEMA
 from millwright.sources.csv_files import stream_sensor_csv
 from millwright.sources.day_table import DayTable
 from millwright.streaming.job import FILES_PER_BATCH, FOLD_EVERY, StreamJob
 
+# The two halves of a record's digest. The hash skips nulls, so each field also says whether it is one.
+_MARKED_FIELDS = ", ".join(f"{name} IS NULL, {name}" for name in RECORD_COLUMNS)
+_DIGEST = {"digest_high": f"xxhash64(0, {_MARKED_FIELDS})", "digest_low": f"xxhash64(1, {_MARKED_FIELDS})"}
+
 
 class SilverIngest(StreamJob):
     """Appends the rows of each new CSV file to Silver. The file sink's log makes that exactly once."""
@@ -34,7 +39,7 @@ class DistinctReadings(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = f"{RECORD_SCHEMA}, digest binary, reading_day date"
+        schema = f"{RECORD_SCHEMA}, digest_high bigint, digest_low bigint, reading_day date"
         self.table = DayTable(spark, f"{root}/readings", schema, fold_every=FOLD_EVERY)
 
     def read(self) -> DataFrame:
@@ -42,16 +47,9 @@ class DistinctReadings(StreamJob):
 
     def unseen(self, readings: DataFrame) -> DataFrame:
         """The different records among some readings that are not stored yet, as rows of the table."""
-        batch = with_reading_day(readings.selectExpr(*RECORD_COLUMNS, f"{_record_digest()} AS digest"))
-        seen = self.table.read(self.table.days_of(batch)).select("digest")
-        return batch.dropDuplicates(["digest"]).join(seen, "digest", "left_anti").select(batch.columns)
+        seen = self.table.read(self.table.days_of(with_reading_day(readings))).select(*_DIGEST)
+        batch = readings.select(*named(_DIGEST, record=struct_of(RECORD_COLUMNS))).dropDuplicates(list(_DIGEST))
+        return with_reading_day(batch.join(seen, list(_DIGEST), "left_anti").select("record.*", *_DIGEST))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(lambda batch, number: self.table.add_load(self.unseen(batch), number))
-
-
-def _record_digest() -> str:
-    """A digest that equal records share. Lengths keep texts apart, and adding zero makes -0.0 into 0.0."""
-    forms = {"string": "concat(octet_length({0}), ':', {0})", "double": "string({0} + 0D)"}
-    parts = (f"coalesce({forms.get(field.type, 'string({0})').format(field.name)}, '')" for field in FIELDS)
-    return f"unhex(left(sha2(concat_ws(',', {', '.join(parts)}), 256), 32))"

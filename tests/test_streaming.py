@@ -109,7 +109,7 @@ def test_only_exact_resends_are_dropped_and_only_digests_are_read_back(spark, ca
     stored = feed(job, tmp_path / "feed", first + first, resent + different)
     assert_same_rows(stored, frame(spark, first + different).drop("arrived_at"))
     job.unseen(frame(spark, first)).explain("formatted")
-    assert re.findall("ReadSchema: (.*)", capsys.readouterr().out) == ["struct<digest:binary>"]
+    assert re.findall("ReadSchema: (.*)", capsys.readouterr().out) == ["struct<digest_high:bigint,digest_low:bigint>"]
 
 
 def test_the_state_is_one_whole_reading_and_a_late_one_cannot_set_it_back(spark, tmp_path):
