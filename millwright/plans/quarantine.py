@@ -21,7 +21,7 @@ def quarantine_load(lines: DataFrame, output_root: str) -> dict[str, DataFrame]:
     layout, lines = Layout(output_root), lines.select("file_id", "line_no", "line_text")
     validated = checkpointed(validate_lines(data_lines(lines).where(f"NOT {PLAINLY_SOUND}")))
     cleared = validated.where("reason IS NULL").drop(*QUARANTINE_COLUMNS)
-    accepted = parse_lines(lines.where(PLAINLY_SOUND)).unionByName(cleared)
+    accepted = parse_lines(lines.where(PLAINLY_SOUND), well_formed=True).unionByName(cleared)
     rejected = validated.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
     return {
         "silver": replace_table(to_silver(accepted), layout.silver),

@@ -20,9 +20,9 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(f"line_no > 0 AND {_NOT_BLANK}")
 
 
-def parse_lines(lines: DataFrame, *keep: str, **options) -> DataFrame:
+def parse_lines(lines: DataFrame, *keep: str, well_formed: bool = False, **options) -> DataFrame:
     """Type the data lines exactly as the file reader would with these options, followed by the ``keep`` columns."""
-    typing = CsvTyping(options)
+    typing = CsvTyping(options, well_formed)
     record = F.from_csv("line_text", typing.schema, options).alias("record")
     return typing.finish(data_lines(lines).select(record, *keep).select("record.*", *keep))
 

@@ -16,13 +16,15 @@ class CsvTyping:
     """Typing in two steps, under the given options of Spark's CSV parser.
 
     That parser takes ``98.6F`` for a number and ``2025-01-13 noon`` for a date. So in ``schema`` such
-    fields are text, and ``finish`` types them by the same forms that the quarantine checks.
+    fields are text, and ``finish`` types them by the same forms that the quarantine checks. Text that
+    is known to be ``well_formed`` needs no second step.
     """
 
-    def __init__(self, options: Mapping[str, object]):
+    def __init__(self, options: Mapping[str, object], well_formed: bool = False):
         given = {key.lower(): str(value) for key, value in options.items()}
         self._mode = given.get("mode", "PERMISSIVE").upper()
-        self._as_text = [field for field in FIELDS if field.type in _LAX_TYPES and _LAX_TYPES[field.type] not in given]
+        doubtful = [] if well_formed else [sql_type for sql_type, option in _LAX_TYPES.items() if option not in given]
+        self._as_text = [field for field in FIELDS if field.type in doubtful]
         self.schema = ", ".join(f"{quoted(f.header)} {'string' if f in self._as_text else f.type}" for f in FIELDS)
 
     def finish(self, parsed: DataFrame) -> DataFrame:
