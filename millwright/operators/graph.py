@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.operators.skew import salted_join
-from millwright.sources.workspace import checkpointed
+from millwright.sources.workspace import ScratchTable
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,16 +18,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes. A hub's links are reduced before each shuffle and salted in each join, so no task holds
     them all. The label is one of the component's nodes.
     """
-    merges = []
-    links = checkpointed(links.select("a", "b"))
+    # Tables, because a checkpoint keeps its plan's size estimate, whose digits would triple with every pass.
+    merges, stored = [], ScratchTable(links.select("a", "b"))
     for seed in count():
+        links, earlier_links = stored.rows, stored
         neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         rank = F.xxhash64(F.lit(seed), "neighbour") if seed else F.col("neighbour")
-        merges.append(checkpointed(neighbours.groupBy("node").agg(F.min_by("neighbour", rank).alias("leader"))))
+        merges.append(ScratchTable(neighbours.groupBy("node").agg(F.min_by("neighbour", rank).alias("leader"))).rows)
         for end in ("a", "b"):
             links = _followed(links, end, merges[-1])
-        links = checkpointed(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if links.isEmpty():
+        stored = ScratchTable(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        earlier_links.drop()
+        if stored.rows.isEmpty():
             break
 
     labels = merges.pop()
