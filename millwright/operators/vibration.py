@@ -12,7 +12,7 @@ from millwright.functions.sql import named, present
 from millwright.operators.reliability import MOMENT
 from millwright.operators.skew import salted_join
 from millwright.operators.trailing import Spread, per_moment, trailing
-from millwright.sources.workspace import checkpointed
+from millwright.sources.workspace import ScratchTable, checkpointed
 
 
 def rolling_alerts(
@@ -87,13 +87,13 @@ def _clip_across_chunks(levels: DataFrame, wide: DataFrame, deviations: float) -
     settled = []
     while not active.isEmpty():
         limits = active.selectExpr("equipment_id", "explode(sequence(0, chunks - 1)) AS chunk", "clip")
-        clips = checkpointed(
+        clips = ScratchTable(
             chunks.join(limits, ["equipment_id", "chunk"])
             .selectExpr("equipment_id", "readings", "clip", f"{pooled(_KEPT_LEVELS)} AS part")
             .groupBy("equipment_id", "clip")
             .agg(*named(readings="sum(readings)", parts="sort_array(collect_list(part))"))
             .selectExpr("equipment_id", "readings", f"{_next_clip('parts', deviations)} AS clip")
-        )
+        ).rows
         settled.append(clips.where("clip.settled"))
         active = clips.where("NOT clip.settled").join(wide, "equipment_id")
     return reduce(DataFrame.union, settled)

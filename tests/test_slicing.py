@@ -153,6 +153,12 @@ def test_components_equal_a_plain_search(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(groups.values())))
 
 
+def test_a_chain_of_many_passes_stays_cheap_to_plan(spark):
+    labels = connected_components(spark.range(5000).selectExpr("id AS a", "id + 1 AS b"))
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**200
+    assert labels.groupBy("component").count().select("count").collect() == [(5001,)]
+
+
 def test_a_long_line_of_equipment_is_one_hotspot(spark):
     line = [reading(x=6 * step - 900, y=8 * step, fault_detected=1) for step in range(300)]
     apart = [reading(x=-906, y=-8, z=1, fault_detected=1)]
