@@ -1,6 +1,5 @@
 """Join documents whose word shingles have a high Jaccard similarity, and group them into classes."""
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -9,17 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.llm.chosen_path import SearchPlan, leaf_buckets
+from millwright.llm.large_families import links_within_families
+from millwright.llm.links import links_in_tiles
 from millwright.llm.screening import plan_exact_checks
 from millwright.llm.shingles import ShingleSets
 from millwright.llm.tasks import Columns, column, private_name, row_key, with_computed
 from millwright.llm.texts import Texts
-from millwright.llm.tiles import Tiles, compare_tiles
 from millwright.operators.graph import connected_components
 from millwright.operators.skew import salted_join
 from millwright.sources.workspace import ScratchTable
 
-_LINKS = "node binary, root binary, links long"
-
 
 def jaccard_classes(
     docs: DataFrame,
@@ -37,7 +35,7 @@ def jaccard_classes(
     Two rows are linked if their sets of ``width``-word shingles have a similarity of at least ``threshold``.
     Words lie between ASCII white space, without the case of A to Z. ``n_links`` counts the other rows that
     a row is linked to. A class is what links connect, and is named by its least id, whose text ``is_first``.
-    Every link is checked exactly. One at the very threshold is found with the chance ``recall``, closer
+    No link is false. One at the very threshold is found with the chance ``recall``, closer
     ones more surely, and copies always.
 
     A text shorter than a shingle is one shingle. A null text or one without words is a class of its own, and
@@ -45,7 +43,8 @@ def jaccard_classes(
 
     Copies are joined as one set. Chosen paths put similar sets into buckets, whose pairs are screened on
     sketches and then compared exactly, once. Large buckets and groups are split into parts whose size
-    follows ``block_size``, so no task grows with a group, and no partner is left out.
+    follows ``block_size``, so no task grows with a group, and no partner is left out. In a large group of
+    near copies, the links that a lower bound proves are counted without looking at their pairs.
     """
     plan = SearchPlan.for_recall(threshold, recall, max_depth)
     texts = docs.select(*row_key(id_column, text_column), column(text_column).alias("text"))
@@ -65,8 +64,9 @@ def jaccard_classes(
     buckets = leaf_buckets(sets.rows, plan, small_bucket)
     blocks, seats = plan_exact_checks(sets.rows, buckets, plan.min_agreement, block_size)
     chosen = blocks.join(sets.rows.select("node", "first.*", "copies"), "node")
-    members = texts.join(chosen, ["id", "text_hash"]).select("node", "label", "copies", "text").dropDuplicates(["node"])
-    links = ScratchTable(compare_tiles(members.join(seats, "label"), partial(_exact_links, width, threshold), _LINKS))
+    members = ScratchTable(texts.join(chosen, ["id", "text_hash"]).drop("id", "text_hash").dropDuplicates(["node"]))
+    links = ScratchTable(_exact_links(members.rows, seats, width, threshold, block_size))
+    members.drop()
 
     classes = _classes(sets.rows, links.rows)
     result = ScratchTable(
@@ -105,6 +105,13 @@ def _sketch(width: int, values: pa.Array) -> Columns:
     }
 
 
+def _exact_links(members: DataFrame, seats: DataFrame, width: int, threshold: float, block_size: int) -> DataFrame:
+    """The links in the tiles that ``seats`` lays out, and those within the families of several blocks."""
+    seated = members.select("node", "label", "copies", "text").join(seats, "label")
+    links, crowded = links_in_tiles(seated, partial(_similarities, width), threshold), members.where("parts > 1")
+    return links if crowded.isEmpty() else links.union(links_within_families(crowded, width, threshold, block_size))
+
+
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``node``, the first text of its class (``leader``), and the ``links`` of any one of its copies."""
     components = connected_components(links.selectExpr("node AS a", "root AS b"))
@@ -118,32 +125,5 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     return salted_join(labelled.drop("first"), leaders, ["component"])
 
 
-def _exact_links(width: int, threshold: float, tiles: Tiles) -> Iterator[Columns]:
-    """For each linked node, the rows that it is linked to here, and the least node that these links connect it with."""
-    nodes, ranks = tiles.ranked("node")
-    copies = tiles.rows["copies"].to_numpy()
-    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for start, end, left_end, right_start in zip(tiles.offsets, tiles.offsets[1:], *tiles.sides()):
-        sets = ShingleSets.of(Texts.of(tiles.rows["text"][start:end]), width)
-        linked = sets.similarities(slice(left_end - start), slice(right_start - start, None)) >= threshold
-        left, right = np.nonzero(np.triu(linked, start - right_start + 1))
-        left, right = left + start, right + right_start
-        np.add.at(links, ranks[left], copies[right])
-        np.add.at(links, ranks[right], copies[left])
-        _unite(roots, ranks[left], ranks[right])
-    linked = np.flatnonzero(links)
-    yield {"node": nodes.take(linked), "root": nodes.take(_roots_of(roots, linked)), "links": links[linked]}
-
-
-def _unite(parents: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Join the trees of each pair in a forest whose roots are their trees' least members."""
-    while len(a):
-        a, b = _roots_of(parents, a), _roots_of(parents, b)
-        a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
-        np.minimum.at(parents, b, a)
-
-
-def _roots_of(parents: np.ndarray, members: np.ndarray) -> np.ndarray:
-    while ((above := parents[members]) != members).any():
-        members = above
-    return members
+def _similarities(width: int, rows: pa.RecordBatch, left: slice, right: slice) -> np.ndarray:
+    return ShingleSets.of(Texts.of(rows["text"]), width).similarities(left, right)

@@ -2,25 +2,26 @@
 
 A pair meets in many buckets, and a group of near copies has very many pairs, so pairs never become rows.
 Instead, sets with the same least plausible partner form a family, which is cut into blocks of bounded weight.
-What is passed on is which blocks to compare: those of one family, and those that a plausible pair connects.
+What is passed on is which blocks to compare: a small family with itself, and those that a plausible pair connects.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from millwright.functions.sql import named
-from millwright.llm.shingles import SAMPLES
+from millwright.llm.arrays import owners
+from millwright.llm.shingles import SAMPLES, SHINGLES_PER_WEIGHT
 from millwright.llm.tasks import Columns
 from millwright.llm.texts import Texts
 from millwright.llm.tiles import Tiles, compare_tiles
 from millwright.operators.skew import salted_join
 from millwright.sources.workspace import ScratchTable
 
-# In a block, a text weighs one more for each this many shingles.
-_SHINGLES_PER_WEIGHT = 1024
+Pairs = tuple[np.ndarray, np.ndarray]
 
 # A sketch is far smaller than a text, so a part of a bucket has this many times the members of a block.
 _SKETCHES_PER_TEXT = 8
@@ -31,19 +32,20 @@ def plan_exact_checks(
 ) -> tuple[DataFrame, DataFrame]:
     """The ``label`` of each ``node``'s block, and for each label its side (``block``) and the ``other`` in its tiles.
 
-    Every pair that shares a bucket and ``min_agreement`` samples faces each other in exactly one tile.
+    Every pair that shares a bucket and ``min_agreement`` samples faces each other in exactly one tile, unless
+    it lies within a ``family`` of several ``parts``. One block of each family ``is_sample``.
     """
     members = ScratchTable(buckets.join(sets.select("node", "sketch"), "node"))
     blocks = _family_blocks(members.rows, sets, min_agreement, block_size)
-    siblings = "explode(transform(sequence(0L, parts - 1), part -> xxhash64(family, part))) AS other"
-    within = blocks.where("relatives > 1").select("label", "family", "parts").distinct()
+    within = blocks.where("relatives > 1 AND parts = 1").select("label").distinct()
 
     tiles = _tiles_across_families(members.rows.join(blocks, "node"), _SKETCHES_PER_TEXT * block_size)
     touching = compare_tiles(tiles, partial(_touching_blocks, min_agreement), "heavy long, light long, weight double")
     across = _bundled(ScratchTable(touching.distinct()).rows, block_size)
     members.drop()
-    seats = ScratchTable(within.selectExpr("label", "label AS block", siblings).union(across)).rows
-    return blocks.select("node", "label").join(seats, "label", "left_semi"), seats
+    seats = ScratchTable(within.selectExpr("label", "label AS block", "label AS other").union(across)).rows
+    blocks = blocks.select("label", "node", "family", "parts", "is_sample")
+    return blocks.where("parts = 1").join(seats, "label", "left_semi").union(blocks.where("parts > 1")), seats
 
 
 def _family_blocks(members: DataFrame, sets: DataFrame, min_agreement: int, block_size: int) -> DataFrame:
@@ -63,11 +65,14 @@ def _family_blocks(members: DataFrame, sets: DataFrame, min_agreement: int, bloc
     families = partners.union(undecided).groupBy("node").agg(*named(family="xxhash64(min(partner))"))
     nodes = ScratchTable(families.join(sets.select("node", "n_shingles"), "node")).rows
 
-    total = f"(count(*) + sum(n_shingles) / {_SHINGLES_PER_WEIGHT})"
+    total = f"(count(*) + sum(n_shingles) / {SHINGLES_PER_WEIGHT})"
     blocks = f"least(count(*), ceil({total} / {block_size}))"
-    sizes = nodes.groupBy("family").agg(*named(relatives="count(*)", parts=blocks, weight=f"{total} / {blocks}"))
-    label = "xxhash64(family, pmod(xxhash64(node), parts)) AS label"
-    return ScratchTable(salted_join(nodes, sizes, ["family"]).selectExpr("*", label)).rows
+    sizes = nodes.groupBy("family").agg(
+        *named(relatives="count(*)", parts=blocks, weight=f"{total} / {blocks}", drawn="min(xxhash64(node))")
+    )
+    part = "pmod(xxhash64(node), parts)"
+    places = named(label=f"xxhash64(family, {part})", is_sample=f"{part} = pmod(drawn, parts)")
+    return ScratchTable(salted_join(nodes, sizes, ["family"]).select("*", *places).drop("drawn")).rows
 
 
 def _tiles_across_families(members: DataFrame, part_size: int) -> DataFrame:
@@ -106,19 +111,28 @@ def _bundled(touching: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _plausible_pairs(min_agreement: int, tiles: Tiles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _plausible(min_agreement: int, tiles: Tiles, pairs: Iterable[Pairs]) -> Iterator[Pairs]:
     sketches = Texts.of(tiles.rows["sketch"]).data.reshape(-1, SAMPLES)
-    for left, right in tiles.pairs():
+    for left, right in pairs:
         same = sketches.take(left, axis=0) == sketches.take(right, axis=0)
         plausible = np.bitwise_count(same.view(np.uint64)).sum(axis=1, dtype=np.uint8) >= min_agreement
         yield left[plausible], right[plausible]
 
 
 def _least_partners(min_agreement: int, tiles: Tiles) -> Iterator[Columns]:
-    """For each node with a plausible partner, the least among those and itself."""
+    """For each node with a plausible partner, the least among those and itself.
+
+    All meet their tile's least node first. Those that match it can't do better, and need not meet each other.
+    """
     nodes, ranks = tiles.ranked("node")
+    tile, rows = owners(tiles.offsets), np.arange(len(ranks))
+    heads = np.lexsort((ranks, tile))[tiles.offsets[:-1]][tile]
+    unmatched = rows != heads
+    matched = next(_plausible(min_agreement, tiles, [(rows[unmatched], heads[unmatched])]))
+    unmatched[matched[0]] = False
+
     least = np.full(len(nodes), len(nodes))
-    for left, right in _plausible_pairs(min_agreement, tiles):
+    for left, right in chain([matched], _plausible(min_agreement, tiles, tiles.pairs_with(unmatched))):
         lower = np.minimum(ranks[left], ranks[right])
         np.minimum.at(least, ranks[left], lower)
         np.minimum.at(least, ranks[right], lower)
@@ -132,7 +146,7 @@ def _touching_blocks(min_agreement: int, tiles: Tiles) -> Iterator[Columns]:
     blocks = np.rec.fromarrays([tiles.rows["weight"], tiles.rows["label"]], names="weight, label")
     blocks, ranks = np.unique(blocks, return_inverse=True)
     pairs = []
-    for left, right in _plausible_pairs(min_agreement, tiles):
+    for left, right in _plausible(min_agreement, tiles, tiles.pairs()):
         numbers = np.maximum(ranks[left], ranks[right]) * len(blocks) + np.minimum(ranks[left], ranks[right])
         pairs.append(np.unique(numbers[family[left] != family[right]]))
     heavy, light = np.divmod(np.unique(np.concatenate(pairs)), len(blocks))

@@ -10,6 +10,9 @@ from millwright.llm.texts import Texts, words_of
 
 SAMPLES = 128
 
+# In a block, a set weighs one more for each this many shingles.
+SHINGLES_PER_WEIGHT = 1024
+
 # For each sample, a mask and an odd factor that together shuffle the 32-bit values.
 _MASKS, _FACTORS = (mixed(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | 1).reshape(2, SAMPLES)
 
@@ -56,7 +59,12 @@ class ShingleSets(NamedTuple):
         return np.column_stack(lowest)
 
     def similarities(self, left: slice, right: slice) -> np.ndarray:
-        """The exact Jaccard similarity of each left set with each right one, by matrix products. None may be empty."""
+        """The exact Jaccard similarity of each left set with each right one. None may be empty."""
+        shared = self.overlaps(left, right)
+        return shared / (self.sizes[left, None] + self.sizes[right] - shared)
+
+    def overlaps(self, left: slice, right: slice) -> np.ndarray:
+        """How many shingles each left set shares with each right one, by matrix products."""
         tokens, _ = pd.factorize(self.hashes)
         is_common = np.bincount(tokens) > 1
         rows, columns = owners(self.offsets)[is_common[tokens]], (np.cumsum(is_common) - 1)[tokens[is_common[tokens]]]
@@ -68,4 +76,4 @@ class ShingleSets(NamedTuple):
             inside = (columns >= start) & (columns < start + step)
             holds[rows[inside], columns[inside] - start] = 1
             shared += holds[left] @ holds[right].T
-        return shared / (sizes[left, None] + sizes[right] - shared)
+        return shared

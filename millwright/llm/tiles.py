@@ -37,9 +37,14 @@ class Tiles(NamedTuple):
         tile, row = owners(self.offsets), np.arange(len(self.rows))
         left_end, right_start, end = (edges[tile] for edges in (*self.sides(), self.offsets[1:]))
         first_partner = np.where(row < left_end, np.maximum(row + 1, right_start), end)
-        partners = end - first_partner
-        for _, part in runs(np.cumsum(partners) // _PAIRS_AT_ONCE):
-            yield np.repeat(row[part], partners[part]), ranges(first_partner[part], partners[part])
+        return _pairs(first_partner, end - first_partner)
+
+    def pairs_with(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In tiles of one block each, the pairs of which at least one row is ``wanted``."""
+        tile, following = owners(self.offsets), np.arange(1, len(self.rows) + 1)
+        order = np.lexsort((~wanted, tile))
+        for left, right in _pairs(following, (self.offsets[1:][tile] - following) * wanted[order]):
+            yield order[left], order[right]
 
 
 def compare_tiles(members: DataFrame, compare: Callable[[Tiles], Iterable[Columns]], schema: str) -> DataFrame:
@@ -59,3 +64,9 @@ def compare_tiles(members: DataFrame, compare: Callable[[Tiles], Iterable[Column
     tiled = members.selectExpr("*", "least(block, other) AS left", "greatest(block, other) AS right").drop("other")
     together = tiled.repartition("left", "right").sortWithinPartitions("left", "right", "block")
     return map_batches(together, compare_whole, schema)
+
+
+def _pairs(first_partner: np.ndarray, partners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    rows = np.arange(len(partners))
+    for _, part in runs(np.cumsum(partners) // _PAIRS_AT_ONCE):
+        yield np.repeat(rows[part], partners[part]), ranges(first_partner[part], partners[part])

@@ -3,9 +3,10 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
-from millwright.llm import queries
+from millwright.llm import large_families, queries
 from millwright.llm.chosen_path import SearchPlan
 from millwright.llm.near_duplicates import first_of_each_class, jaccard_classes
 from tests.llm.corpus import ODD_TEXTS, documents, ordered, prose, results, sample_table
@@ -47,6 +48,47 @@ def test_links_and_classes_are_those_of_every_pair_when_groups_span_many_blocks(
     assert ordered(classes.select("doc_id", "class_id", "n_links").collect()) == compared(rows)
 
 
+def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    seated, compare = [], large_families.links_in_tiles
+
+    def counting(members, *arguments):
+        seated.append(members.count())
+        return compare(members, *arguments)
+
+    monkeypatch.setattr(large_families, "links_in_tiles", counting)
+    base = prose(1, 300)
+    docs = documents(spark, [(doc_id, edited(base, doc_id % 500, 2)) for doc_id in range(600)])
+    classes = jaccard_classes(docs, block_size=16)
+    assert classes.groupBy("class_id", "n_links").count().collect() == [(0, 599, 600)]
+    assert seated == [0]
+
+
+@pytest.mark.parametrize("threshold, sample_block", [(0.8, 0), (0.8, 9), (0.5, 0), (1.0, 0)])
+def test_a_family_has_the_links_of_every_pair_whatever_its_centre(spark, threshold, sample_block):
+    base = [f"w{number}" for number in range(50)]
+    sets = [
+        frozenset(base[front : 50 - back] + [f"{kind}{number}" for number in range(extra)])
+        for front in range(7)
+        for back in range(7)
+        for kind, extra in [("a", 0), ("a", 5), ("b", 5), ("b", 10)]
+    ]
+    labels = [at % 5 for at in range(len(sets))] + [9, 9]
+    sets += [frozenset(["stranger"]), frozenset(["another"])]
+    rows = [
+        {"node": bytes([at]), "copies": at % 3 + 1, "text": " ".join(words), "label": labels[at]}
+        for at, words in enumerate(sets)
+    ]
+    members = spark.createDataFrame(pa.Table.from_pylist(rows)).selectExpr(
+        "*", "1L AS family", "100L AS parts", f"label = {sample_block} AS is_sample"
+    )
+    found = large_families.links_within_families(members, 1, threshold, block_size=16)
+    expected = {
+        bytes([at]): sum(to % 3 + 1 for to, b in enumerate(sets) if to != at and len(a & b) / len(a | b) >= threshold)
+        for at, a in enumerate(sets)
+    }
+    assert dict(found.groupBy("node").sum("links").collect()) == {node: n for node, n in expected.items() if n}
+
+
 def test_the_threshold_counts_and_the_first_of_each_class_stays(spark):
     at, below = prose(1, 104).split(), prose(2, 104).split()
     rows = [(5, " ".join(at)), (3, " ".join(at[:84])), (6, " ".join(below)), (7, " ".join(below[:83]))]
