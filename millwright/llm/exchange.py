@@ -45,6 +45,15 @@ class Exchange:
         sides = [parcels] if beside is None else [parcels, beside]
         return map_groups(sides, "address", lambda address, own, *rest: handle(address, _opened(own), *rest), schema)
 
+    def wave(self, number: int, of: int) -> str:
+        """A condition on ``address`` that picks a share of the addresses, and every parcel on its way to them."""
+        return f"address DIV {self._spans()[0]} % {of} = {number}"
+
+    @property
+    def hops(self) -> int:
+        """How many shuffles a record passes, each of which keeps a copy of it on disk."""
+        return len(self._spans())
+
     def _spans(self) -> list[int]:
         """How many addresses still share a parcel in each shuffle."""
         hops = 1

@@ -7,11 +7,16 @@ suffix that is alone in its interval gets rank 0 and is left out from then on.
 
 Pairs are dealt to the sorting tasks by hash, not by range, so that a common prefix can't fill one task.
 The intervals are exact, but are not numbered in alphabetical order, which finding repeats doesn't need.
+
+A step's pairs are several times the size of their text. So they are ranked in waves, again by hash, and
+the answers go home in waves too. Each wave's shuffle files are freed before the next one starts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,65 +24,64 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from millwright.llm.arrays import GOLDEN, eight_bytes, hash_order, mixed, offsets_of, pack, ranges, run_offsets, unpack
-from millwright.llm.exchange import PARCELS, Exchange, Mail
+from millwright.llm.exchange import PARCELS, Exchange, Mail, gathered
 from millwright.llm.tasks import Columns, map_batches, map_groups
-from millwright.sources.workspace import ScratchTable
+from millwright.sources.workspace import ScratchTable, ScratchWaves
 
 # The first ranks are the bytes themselves, and this many fit.
 _MAX_SEED_BYTES = 7
 
-# A position is its block, then this many bits for its place in the block.
+# A position is its block, then this many bits for its place in the block. A rank likewise starts with its sorter.
 _PLACE_BITS = 32
 
-# Topics: pairs on their way to be ranked and back, and runs of places that have the same pairs as other ones.
-_PAIRS, _COPIES = range(2)
+# With this many waves for each shuffle that a pair passes, a wave takes about as much disk as a step's answers.
+# Every further wave would read all the ranks once more.
+_WAVES_PER_HOP = 3
+
+# A wave of less than this many blocks' pairs would save too little disk to be worth its jobs.
+_BLOCKS_PER_WAVE = 48
+
+_PAIRS_PER_SENDING = 1 << 19
 
-_BLOCKS = "address long, text binary, layout binary, digests binary"
+_BLOCKS = "address long, pairs binary, copies binary, layout binary, digests binary"
 _REPEATS = "digest binary, start long, end long"
 
 
-def later_occurrences(phrases: DataFrame, blocks: int, window: int) -> ScratchTable:
+def later_occurrences(
+    phrases: DataFrame, blocks: int, window: int, release: Callable[[], None] | None = None
+) -> ScratchWaves:
     """The byte ranges of each phrase that are covered by a window which a phrase with a smaller id has too.
 
     The phrases have ``digest``, ``id``, ``content``, ``kin`` and an ``address`` below ``blocks``. The ranges
-    (``digest``, ``start``, ``end``) may overlap. Each step's ranks are stored, and dropped after the next.
+    (``digest``, ``start``, ``end``) may overlap. Each step's ranks are stored, and dropped once their pairs
+    are ranked. ``release`` is called as soon as the phrases have been read for the last time.
     """
     lengths = [window, (window + 1) // 2]
     while lengths[-1] > _MAX_SEED_BYTES:
         lengths.append((lengths[-1] + 1) // 2)
-    lengths.reverse()
-    by_block, by_pair = Exchange(blocks), Exchange((blocks + 1) // 2)
-    steps = [_Step(by_block, by_pair, *pair, window, is_first=pair[0] == lengths[0]) for pair in pairwise(lengths)]
-
-    text = ScratchTable(map_groups([phrases], "address", _block, _BLOCKS))
-    state, earlier = text.rows.select("address", "text"), None
-    for step in steps:
-        if step.is_last:
-            state = state.join(text.rows.select("address", "layout"), "address")
-        pairs = map_batches(state, step.send_pairs, PARCELS)
-        answers = by_pair.deliver(pairs, step.rank_pairs, PARCELS)
-        if step.is_last:
-            stored = ScratchTable(by_block.deliver(answers, step.find_repeats, _REPEATS, text.rows.drop("text")))
-        else:
-            stored = ScratchTable(by_block.deliver(answers, step.keep_ranks, "address long, ranks binary"))
-        if earlier:
-            earlier.drop()
-        state, earlier = stored.rows, stored
-    text.drop()
-    return stored
-
-
-def _block(address: int, phrases: pa.Table) -> Iterator[Columns]:
-    """Phrases end to end, with a spare byte after each. Similar ones are neighbours, which compresses well."""
+    hops = Exchange(ceil(blocks / 2 / _WAVES_PER_HOP)).hops
+    waves = min(ceil(blocks / _BLOCKS_PER_WAVE), _WAVES_PER_HOP * hops)
+    by_block, by_pair = Exchange(blocks), Exchange(ceil(blocks / 2 / waves))
+    step = None
+    for longer, length in pairwise(lengths):
+        step = _Step(by_block, by_pair, waves, length, longer, window, is_first=length == lengths[-1], following=step)
+
+    state = ScratchTable(map_groups([phrases], "address", partial(_block, step), _BLOCKS))
+    if release:
+        release()
+    while step:
+        state, step = step.run(state), step.following
+    return state
+
+
+def _block(step: "_Step", address: int, phrases: pa.Table) -> Iterator[Columns]:
+    """Phrases end to end, with a spare place after each. Similar ones are neighbours, which compresses well."""
     phrases = phrases.sort_by([("kin", "ascending"), ("digest", "ascending")])
     contents = phrases["content"].to_pylist()
     sizes = np.array([len(content) for content in contents])
-    yield {
-        "address": [address],
-        "text": [pack(sizes, np.frombuffer(b"\0".join([*contents, b""]), np.uint8))],
-        "layout": [pack(sizes, phrases["id"].to_numpy())],
-        "digests": [b"".join(phrases["digest"].to_pylist())],
-    }
+    layout, digests = pack(sizes, phrases["id"].to_numpy()), b"".join(phrases["digest"].to_pylist())
+    paired = step.paired(offsets_of(sizes + 1)[:-1], sizes, np.frombuffer(b"".join(contents), np.uint8), layout)
+    yield {"address": [address], **paired, "layout": [layout], "digests": [digests]}
 
 
 @dataclass(frozen=True)
@@ -86,90 +90,140 @@ class _Step:
 
     by_block: Exchange
     by_pair: Exchange
+    waves: int
     length: int
     longer: int
     window: int
     is_first: bool
+    following: "_Step | None"
 
     @property
     def is_last(self) -> bool:
-        return self.longer == self.window
-
-    def send_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield from self._send_block(*(values[row].as_py() for values in batch.columns))
+        return self.following is None
 
-    def _send_block(self, address: int, state: bytes, layout: bytes | None = None) -> Iterator[Columns]:
-        """Send each of a block's different pairs once, with a note: whether it recurs, or at last its least id."""
-        if self.is_first:
-            # The first pairs travel as the text that they cover, which compresses better.
-            sizes, text = unpack(state)
-            places = ranges(offsets_of(sizes + 1)[:-1], sizes - self.longer + 1)
-            pairs = [sliding_window_view(text, self.longer)[places].view(f"V{self.longer}").ravel()]
-        else:
-            (starts, sizes, ranks), offset = unpack(state), self.longer - self.length
-            places, at = ranges(starts, sizes - offset), ranges(offsets_of(sizes)[:-1], sizes - offset)
-            pairs = [ranks[at], ranks[at + offset]]
-        order, groups, hashes = _sorted_pairs(*self._ranks_of(pairs))
+    @property
+    def offset(self) -> int:
+        return self.longer - self.length
+
+    def run(self, state: ScratchTable | ScratchWaves) -> ScratchWaves:
+        """Replace the stored blocks by those of the following step, or at last by the repeats."""
+        pairs = state.rows.select("address", "pairs")
+        answers = ScratchWaves(
+            self.by_pair.deliver(
+                map_batches(pairs, partial(self.send_pairs, wave), PARCELS), partial(self.rank_pairs, wave), PARCELS
+            )
+            for wave in range(self.waves)
+        )
+        homes = ScratchTable(state.rows.drop("pairs"))
+        state.drop()
+        handle, schema = (self.find_repeats, _REPEATS) if self.is_last else (self.keep_ranks, _BLOCKS)
+        shares = (self.by_block.wave(wave, self.waves) for wave in range(self.waves))
+        stored = ScratchWaves(
+            self.by_block.deliver(answers.rows.where(own), handle, schema, homes.rows.where(own)) for own in shares
+        )
+        answers.drop()
+        homes.drop()
+        return stored
+
+    def paired(self, starts: np.ndarray, sizes: np.ndarray, values: np.ndarray, layout: bytes) -> Columns:
+        """The ``pairs`` and ``copies`` of a block, from its stretches of ranks, or at first of text.
+
+        Each different pair is marked once for sending, with a note: whether it recurs, or at last its least id.
+        The copies are the runs of places that have the same pairs as other ones.
+        """
+        pair_counts = sizes - (self.longer - 1 if self.is_first else self.offset)
+        places, at = ranges(starts, pair_counts), ranges(offsets_of(sizes)[:-1], pair_counts)
+        ranks = self._ranks_in(values)
+        order, groups, _ = _sorted_pairs(ranks[at], ranks[at + self.offset])
         leaders, counts = order[groups[:-1]], np.diff(groups)
 
-        notes = np.zeros(len(places), np.int64)
+        notes = np.zeros(len(values), np.int64 if self.is_last else bool)
         if self.is_last:
-            ids = _ids_by_place(layout)[places[order]]
+            notes[at] = _ids_by_place(layout)[places]
+            ids = notes[at[order]]
             least = np.minimum.reduceat(ids, groups[:-1])
             earliest = np.flatnonzero(ids == np.repeat(least, counts))
             leaders = order[earliest[np.searchsorted(earliest, groups[:-1])]]
-            notes[leaders] = least
         else:
-            notes[leaders] = counts > 1
+            notes[at[leaders]] = counts > 1
         distances = np.empty_like(places)
         distances[order] = np.repeat(places[leaders], counts)
         np.subtract(places, distances, out=distances)
-        places += address << _PLACE_BITS
 
-        sent = np.flatnonzero(distances == 0)
-        to = hashes[sent] % np.uint64(self.by_pair.addresses)
-        yield self.by_pair.send(to, *(values[sent] for values in (places, notes, *pairs)), topic=_PAIRS)
+        sent = np.zeros(len(values), bool)
+        sent[at] = distances == 0
+        if not self.is_first:
+            values = values * (sent | np.roll(sent, self.offset))
         edges = run_offsets(distances, places - np.arange(len(places)))
         copied = distances[edges[:-1]] != 0
         heads = edges[:-1][copied]
-        to = np.full(len(heads), address % self.by_pair.addresses)
-        yield self.by_pair.send(to, places[heads], np.diff(edges)[copied], distances[heads], topic=_COPIES)
+        return {
+            "pairs": [pack(starts, sizes, values, sent, notes)],
+            "copies": [pack(places[heads], np.diff(edges)[copied], distances[heads])],
+        }
+
+    def send_pairs(self, wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """Send the pairs of one wave. Several blocks share their parcels, which keeps those large."""
+        shares = (
+            self._share(wave, address.as_py(), pairs.as_py())
+            for batch in batches
+            for address, pairs in zip(*batch.columns)
+        )
+        for positions, *rest in gathered(shares, _PAIRS_PER_SENDING):
+            order = np.argsort(positions, kind="stable")
+            to, *rest = (values[order] for values in rest)
+            yield self.by_pair.send(to, positions[order], *rest)
+
+    def _share(self, wave: int, address: int, packed: bytes) -> tuple[np.ndarray, ...]:
+        """The positions, sorters, notes and pairs that a block has for one wave."""
+        starts, sizes, values, sent, notes = unpack(packed)
+        ranks, offsets = self._ranks_in(values), offsets_of(sizes)
+        sorters = _dealt(ranks[: -self.offset], ranks[self.offset :], self.waves * self.by_pair.addresses)
+        sorters -= np.uint64(wave * self.by_pair.addresses)
+        at = np.flatnonzero((sorters < self.by_pair.addresses) & sent[: -self.offset])
+        positions = at + np.repeat(starts - offsets[:-1], np.diff(np.searchsorted(at, offsets)))
+        if self.is_first:
+            # The first pairs travel as the text that they cover, which compresses better.
+            pairs = [sliding_window_view(values, self.longer)[at].view(f"V{self.longer}").ravel()]
+        else:
+            pairs = [ranks[at], ranks[at + self.offset]]
+        return positions + (address << _PLACE_BITS), sorters[at], notes[at], *pairs
 
-    def rank_pairs(self, address: int, mail: Mail) -> Iterator[Columns]:
+    def rank_pairs(self, wave: int, address: int, mail: Mail) -> Iterator[Columns]:
         """Sort one share of the pairs, and tell their blocks the new rank of each that isn't unique."""
-        if _COPIES in mail:
-            yield self.by_block.send(mail[_COPIES][0] >> _PLACE_BITS, *mail[_COPIES], topic=_COPIES)
-        if _PAIRS in mail:
-            positions, notes, *pairs = mail.pop(_PAIRS)
-            order, groups, _ = _sorted_pairs(*self._ranks_of(pairs))
-            counts, answers = np.diff(groups), np.empty_like(positions)
-            if self.is_last:
-                answers[order] = np.repeat(np.minimum.reduceat(notes[order], groups[:-1]), counts)
-                wanted = answers < notes
-            else:
-                repeated = (counts > 1) | (notes[order[groups[:-1]]] > 0)
-                answers[order] = np.repeat((np.cumsum(repeated) * self.by_pair.addresses + address) * repeated, counts)
-                wanted = answers > 0
-            yield self.by_block.send(positions[wanted] >> _PLACE_BITS, positions[wanted], answers[wanted], topic=_PAIRS)
-
-    def keep_ranks(self, address: int, mail: Mail) -> Iterator[Columns]:
+        positions, notes, *pairs = mail.pop(0)
+        order, groups, _ = _sorted_pairs(*self._ranks_of(pairs))
+        counts, answers = np.diff(groups), np.empty_like(positions)
+        if self.is_last:
+            answers[order] = np.repeat(np.minimum.reduceat(notes[order], groups[:-1]), counts)
+            wanted = np.flatnonzero(answers < notes)
+        else:
+            repeated = (counts > 1) | notes[order[groups[:-1]]]
+            sorter = wave * self.by_pair.addresses + address
+            answers[order] = np.repeat((np.cumsum(repeated) + (sorter << _PLACE_BITS)) * repeated, counts)
+            wanted = np.flatnonzero(answers)
+        # Ascending positions are packed as their steps.
+        wanted = wanted[np.argsort(positions[wanted], kind="stable")]
+        yield self.by_block.send(positions[wanted] >> _PLACE_BITS, positions[wanted], answers[wanted])
+
+    def keep_ranks(self, address: int, mail: Mail, block: pa.Table) -> Iterator[Columns]:
         """A block's new ranks. Only stretches without a unique suffix that are long enough for a window stay."""
-        if _PAIRS not in mail:
+        if not mail:
             return
-        places, answers, copies, originals = _received(mail)
+        places, answers, copies, originals = _received(mail, block)
         ranks = np.zeros(max(places.max(), copies.max(initial=0)) + 1, np.uint64)
         ranks[places] = answers
         ranks[copies] = ranks[originals]
         starts, sizes = _stretches(ranks > 0, self.window - self.longer + 1)
         if len(starts):
-            yield {"address": [address], "ranks": [pack(starts, sizes, ranks[ranges(starts, sizes)])]}
+            layout, digests = block["layout"][0].as_py(), block["digests"][0].as_py()
+            paired = self.following.paired(starts, sizes, ranks[ranges(starts, sizes)], layout)
+            yield {"address": [address], **paired, "layout": [layout], "digests": [digests]}
 
     def find_repeats(self, _: int, mail: Mail, block: pa.Table) -> Iterator[Columns]:
         """The windows of a block whose interval also holds a smaller id, as byte ranges of their phrases."""
         layout = block["layout"][0].as_py()
-        places, answers, copies, originals = _received(mail)
+        places, answers, copies, originals = _received(mail, block)
         ids = _ids_by_place(layout)
         least = ids.copy()
         least[places] = answers
@@ -182,12 +236,27 @@ class _Step:
         starts -= offsets[phrase]
         yield {"digest": list(map(bytes, digests[phrase])), "start": starts, "end": starts + sizes + self.window - 1}
 
+    def _ranks_in(self, values: np.ndarray) -> np.ndarray:
+        """The rank at each of a block's values. In the first step, that is the next ``length`` bytes."""
+        return eight_bytes(values) & np.uint64((1 << 8 * self.length) - 1) if self.is_first else values
+
     def _ranks_of(self, pairs: list[np.ndarray]) -> list[np.ndarray]:
         """The two ranks of each pair. In the first step, those are its first and its last ``length`` bytes."""
         if not self.is_first:
             return pairs
         words, mask = eight_bytes(pairs[0].view(np.uint8)), np.uint64((1 << 8 * self.length) - 1)
-        return [words[start :: self.longer] & mask for start in (0, self.longer - self.length)]
+        return [words[start :: self.longer] & mask for start in (0, self.offset)]
+
+
+def _dealt(first: np.ndarray, second: np.ndarray, sorters: int) -> np.ndarray:
+    """Each pair's sorter. Every wave asks for all of them, so the hash is a cheap one, computed in place."""
+    hashes = first * GOLDEN
+    hashes ^= second
+    hashes *= GOLDEN
+    hashes >>= np.uint64(32)
+    hashes *= np.uint64(sorters)
+    hashes >>= np.uint64(32)
+    return hashes
 
 
 def _sorted_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -202,13 +271,12 @@ def _sorted_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ..
     return order, groups, hashes
 
 
-def _received(mail: Mail) -> tuple[np.ndarray, ...]:
+def _received(mail: Mail, block: pa.Table) -> tuple[np.ndarray, ...]:
     """The places that got an answer and their answers, then the places that copy others and their originals."""
-    nothing, in_block = np.zeros(0, np.int64), (1 << _PLACE_BITS) - 1
-    positions, answers = mail.get(_PAIRS, [nothing] * 2)
-    heads, sizes, distances = mail.get(_COPIES, [nothing] * 3)
-    copies = ranges(heads & in_block, sizes)
-    return positions & in_block, answers, copies, copies - np.repeat(distances, sizes)
+    positions, answers = mail.get(0, [np.zeros(0, np.int64)] * 2)
+    heads, sizes, distances = unpack(block["copies"][0].as_py())
+    copies = ranges(heads, sizes)
+    return positions & (1 << _PLACE_BITS) - 1, answers, copies, copies - np.repeat(distances, sizes)
 
 
 def _stretches(marked: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ anchor is in one document only can't repeat. Hash collisions let more text throu
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
 from hashlib import blake2b
 from math import ceil
@@ -21,6 +22,7 @@ from millwright.llm.arrays import GOLDEN, eight_bytes, hash_order, mixed, ranges
 from millwright.llm.exchange import PARCELS, Exchange, Mail, gathered
 from millwright.llm.tasks import Columns, map_batches
 from millwright.llm.texts import Texts, small_batches
+from millwright.sources.workspace import ScratchTable
 
 _PHRASES = "id long, text_hash long, start long, content binary, digest binary, kin long"
 
@@ -40,12 +42,15 @@ class _Anchors(NamedTuple):
     lowest: np.ndarray
 
 
-def candidate_phrases(texts: DataFrame, window: int, records: int) -> DataFrame:
+def candidate_phrases(texts: DataFrame, window: int, records: int, cleanup: ExitStack | None = None) -> DataFrame:
     """Stretches of the texts (``id``, ``text_hash``, ``text``) that between them hold every window that may repeat.
 
     A phrase has its ``start`` in its text, its ``content`` and a ``digest`` of that. Phrases end at places
     that depend only on the text around them, so copies of a passage give mostly identical phrases.
     Phrases that overlap much tend to have the same ``kin``. A task handles about ``records`` anchors.
+
+    The shared anchors are stored first, so that the shuffles of all anchors are gone before the texts are
+    shuffled. That table lasts until ``cleanup`` closes, or else as long as the application.
     """
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     by_anchor = Exchange(max(1, ceil(2 * size / (window - _anchor_length(window) + 2) / records)))
@@ -53,10 +58,12 @@ def candidate_phrases(texts: DataFrame, window: int, records: int) -> DataFrame:
     texts = texts.withColumn("address", F.pmod(F.xxhash64("id", "text_hash"), F.lit(by_text.addresses)))
 
     anchors = map_batches(texts.select("address", "text"), partial(_send_anchors, by_anchor, window, records), PARCELS)
-    shared = by_anchor.deliver(anchors, partial(_return_shared, by_text), PARCELS)
+    shared = ScratchTable(by_anchor.deliver(anchors, partial(_return_shared, by_text), PARCELS))
+    if cleanup:
+        cleanup.callback(shared.drop)
     # Repeated rows share an address, so they are thinned out before it is loaded. That takes no further shuffle.
     once = texts.repartition("address").groupBy("address", "id", "text_hash").agg(F.any_value("text").alias("text"))
-    return by_text.deliver(shared, partial(_cut_phrases, by_anchor, window), _PHRASES, beside=once)
+    return by_text.deliver(shared.rows, partial(_cut_phrases, by_anchor, window), _PHRASES, beside=once)
 
 
 def _send_anchors(

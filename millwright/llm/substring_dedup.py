@@ -1,5 +1,6 @@
 """Remove every long byte string that an earlier document has too, by suffix sorting (Lee and others, 2022)."""
 
+from contextlib import ExitStack
 from math import ceil
 
 import pyarrow as pa
@@ -36,14 +37,14 @@ def remove_repeated_substrings(
         raise ValueError("The window must be at least 2 bytes")
     text = F.coalesce(column(text_column), F.lit("")).cast("binary")
     texts = docs.select(*row_key(id_column, text_column), text.alias("text")).where("id IS NOT NULL")
-    phrases = ScratchTable(candidate_phrases(texts, window, block_bytes))
+    with ExitStack() as cleanup:
+        phrases = ScratchTable(candidate_phrases(texts, window, block_bytes, cleanup))
     uses = ScratchTable(phrases.rows.selectExpr("id", "text_hash", "start", "digest", "length(content) AS size"))
     distinct = ScratchTable(
         phrases.rows.groupBy("digest").agg(*(F.min(name).alias(name) for name in ("id", "kin", "content")))
     )
     phrases.drop()
-    repeats = later_occurrences(*_in_blocks(distinct.rows, block_bytes), window)
-    distinct.drop()
+    repeats = later_occurrences(*_in_blocks(distinct.rows, block_bytes), window, release=distinct.drop)
 
     # A phrase goes whole from all but the first document that has it. That one loses what sorting found.
     found = repeats.rows.groupBy("digest").agg(F.collect_list(F.array("start", "end")).alias("found"))

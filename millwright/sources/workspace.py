@@ -2,8 +2,9 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,6 +61,19 @@ class ScratchTable:
         self._folder.remove()
 
 
+class ScratchWaves:
+    """A scratch table computed in waves, one after another, so that only one wave's shuffle files are on disk."""
+
+    def __init__(self, waves: Iterable[DataFrame]) -> None:
+        self._tables = [ScratchTable(rows) for rows in waves]
+        self.rows = reduce(DataFrame.union, (table.rows for table in self._tables))
+
+    def drop(self) -> None:
+        """Free the files of every wave, once nothing will read ``rows`` again."""
+        for table in self._tables:
+            table.drop()
+
+
 @contextmanager
 def shuffle_files_released(spark: SparkSession) -> Iterator[None]:
     """Have the writes inside free their shuffle files as they end, not at some later garbage collection."""

@@ -1,6 +1,7 @@
 """Substring deduplication, against a dictionary of every window."""
 
 import random
+from functools import partial
 from hashlib import sha256
 from itertools import groupby
 
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 
 from millwright.llm import prefix_doubling, queries
+from millwright.llm.exchange import Exchange
 from millwright.llm.repeat_sieve import candidate_phrases
 from millwright.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpus import ODD_TEXTS, documents, ordered, prose, results, sample_table
@@ -51,6 +53,22 @@ def test_removed_bytes_are_those_of_a_dictionary_of_windows(spark, window, block
     assert deduplicated(spark, rows, window, block_bytes) == ordered(looked_up(rows, window))
 
 
+@pytest.mark.parametrize("fan_out", [512, 8], ids=["direct", "relayed"])
+def test_many_blocks_shuffle_only_a_share_of_their_pairs_at_a_time(spark, monkeypatch, fan_out):
+    chance, source, shuffled = random.Random(0), prose(1, 6000), []
+    starts = [chance.randrange(len(source)) for _ in range(150)]
+    rows = [(n, source[start : start + 400]) for n, start in enumerate(starts)]
+
+    class Watched(Exchange):
+        def deliver(self, parcels, *rest):
+            shuffled.append(parcels.selectExpr("coalesce(sum(length(body)), 0)").first()[0])
+            return Exchange.deliver(self, parcels, *rest)
+
+    monkeypatch.setattr(prefix_doubling, "Exchange", partial(Watched, fan_out=fan_out))
+    assert deduplicated(spark, rows, 24, 300) == ordered(looked_up(rows, 24))
+    assert max(shuffled) < sum(shuffled) / 6
+
+
 def test_fifty_shared_bytes_go_and_forty_nine_stay(spark):
     a, b = prose(1, 20)[:50], prose(2, 20)[:60]
     rows = [(1, f"<{a}>{a}|{b[:30]}"), (2, f"{b[30:]}({a})"), (3, f"[{a[:49]}]{b}")]
