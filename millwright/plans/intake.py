@@ -11,7 +11,7 @@ from millwright.operators.csv_checks import number_lines
 from millwright.record import RECORD_COLUMNS
 from millwright.sources import landing
 from millwright.sources.archive import parse_lines
-from millwright.sources.csv_files import list_files, read_text_lines
+from millwright.sources.csv_files import list_files, read_text_lines, small_files_packed
 from millwright.sources.filesystem import committed_numbers, holds_only, mark_committed
 from millwright.sources.sinks import is_complete, replace_table, write_table
 
@@ -32,10 +32,22 @@ def land_csv_files(
     for name in landing.LANDED_TABLES:
         if not holds_only(spark, landing.table_path(data_dir, name), f"{landing.RUN}=*"):
             raise FileExistsError(f"Refusing to add to {landing.table_path(data_dir, name)}, which was not landed here")
-    listed = list_files(spark, input_dir)
-    for name, schema in landing.MAINTAINED_TABLES.items():
-        spark.createDataFrame([], schema).limit(0).write.parquet(landing.table_path(data_dir, name), mode="ignore")
+    with small_files_packed(spark):
+        # A backlog takes several runs, which share one look at each file's size and time.
+        listed = list_files(spark, input_dir).persist()
+        try:
+            for name, schema in landing.MAINTAINED_TABLES.items():
+                empty = spark.createDataFrame([], schema).limit(0)
+                empty.write.parquet(landing.table_path(data_dir, name), mode="ignore")
+            return _land_listed(spark, listed, data_dir, files_per_run, csv_options)
+        finally:
+            listed.unpersist()
 
+
+def _land_listed(
+    spark: SparkSession, listed: DataFrame, data_dir: str, files_per_run: int, csv_options: dict
+) -> list[int]:
+    """Finish any stopped run, then make runs until every listed file is landed."""
     runs, made = f"{data_dir}/intake_runs", []
     while True:
         run = max(committed_numbers(spark, runs), default=0) + 1

@@ -1,5 +1,8 @@
 """Folders of the loggers' headed CSV files."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.functions.clock import in_utc
@@ -43,6 +46,26 @@ def read_untyped_csv(spark: SparkSession, path: str, width: int = len(FIELDS)) -
     return text.drop(*text.columns[width:])
 
 
+@contextmanager
+def small_files_packed(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs inside give each task many small files, whatever the session's own settings.
+
+    By default Spark lists every named path in a task of its own, and counts every file as 4 MB or more.
+    """
+    packed = {
+        "spark.sql.files.openCostInBytes": "32k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+    }
+    before = {key: spark.conf.get(key) for key in packed}
+    try:
+        for key, value in packed.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name``, ``uri``, ``file_size`` and time (``arrived_at``) of each file with content. None is opened."""
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(

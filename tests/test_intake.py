@@ -85,6 +85,26 @@ def test_only_new_and_changed_files_are_opened_and_only_their_lines_are_scanned(
     assert loader.silver.read().count() == 3
 
 
+def test_small_files_share_their_tasks_whatever_the_settings_of_the_session(spark, settings, tmp_path):
+    settings("spark.sql.files.openCostInBytes", "4m")
+    settings("spark.sql.files.maxPartitionBytes", "16m")
+    context = spark.sparkContext
+    files = 50 * context.defaultParallelism
+    for number in range(files):
+        deliver(tmp_path / f"csv/{number}.csv", 1, csv_line())
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        land_csv_files(spark, str(tmp_path / "csv"), str(tmp_path / "landing"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    status = context.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup("small files") for stage in status.getJobInfo(job).stageIds}
+    assert 0 < sum(stage.numCompletedTasks for stage in map(status.getStageInfo, stages) if stage) < files / 2
+    assert landing.readings(spark, str(tmp_path / "landing")).count() == files
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
+
+
 @pytest.mark.parametrize("step", ["number_lines", "parse_lines", "mark_committed"])
 def test_a_stopped_run_is_finished_without_losing_or_doubling_rows(spark, tmp_path, step):
     folder, data = tmp_path / "csv", str(tmp_path / "landing")
