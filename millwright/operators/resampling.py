@@ -6,13 +6,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from millwright.functions.clock import DAY, HOUR, epoch_micros, from_epoch_micros, in_micros
-from millwright.functions.numeric import finite, floor_div
+from millwright.functions.numeric import finite_or_null, floor_div
 from millwright.functions.sql import named, present, quoted
 from millwright.operators.reliability import MOMENT
+from millwright.operators.skew import dealt, tasks_for
 
 # A grid is generated in pieces of this many steps, so that a stray time centuries away builds no huge array.
 _STEPS_PER_PIECE = 10_000
 
+# The times of one step are hashed to this many parts, so that a burst of readings is thinned out by many tasks.
+_PARTS_PER_STEP = 32
+
 
 def regular_series(
     readings: DataFrame,
@@ -25,44 +29,67 @@ def regular_series(
     A measure's points are the times with a finite value; different values at one time are averaged. Between
     two points at most ``max_gap`` apart it is interpolated linearly. Elsewhere it is null.
 
-    Only the first and last point of each step can matter, and only those reach the window. So the
-    calendar, not the number of readings, bounds what a task holds of one piece of equipment.
+    Only the first and last points of each step can matter, and few others reach the equipment's window. So
+    the calendar, not the number of readings, bounds what a task holds of one piece of equipment. The grid
+    may be many times larger than the readings. It is made after the last shuffle, and never moves.
     """
     width = in_micros(step)
+    values = {f"value_{number}": measure for number, measure in enumerate(measures)}
     timed = readings.where(present(*MOMENT)).selectExpr(
         "equipment_id",
         f"{epoch_micros('reading_time')} AS tick",
-        f"array({', '.join(f'double({quoted(measure)})' for measure in measures)}) AS measured",
-    )
-    ends = (
-        timed.selectExpr("equipment_id", "tick", "posexplode_outer(measured) AS (measure, value)")
-        .where(finite("value"))
-        .groupBy("equipment_id", "measure", "tick")
-        .agg(*named(value="avg(DISTINCT value)"))
-        .groupBy("equipment_id", "measure", *named(step=floor_div("tick", width)))
-        .agg(*named(after="min(struct(tick, value))", latest="max(struct(tick, value))"))
-        .selectExpr("*", "lag(latest) OVER (PARTITION BY equipment_id, measure ORDER BY step) AS before")
+        # Adding zero makes one value of 0.0 and -0.0.
+        *(f"double({finite_or_null(quoted(measure))}) + 0D AS {value}" for value, measure in values.items()),
     )
-    reached = f"""CASE
-        WHEN after.tick - before.tick <= {in_micros(max_gap)} THEN sequence({floor_div("before.tick", width)} + 1, step)
-        WHEN after.tick = step * {width} THEN array(step) END"""
-    share = f"((grid * {width} - before.tick) / (after.tick - before.tick))"
-    values = ends.selectExpr("*", f"explode({reached}) AS grid").selectExpr(
-        "equipment_id",
-        "grid",
-        "measure",
-        f"IF(after.tick = grid * {width}, after.value, before.value + (after.value - before.value) * {share}) AS value",
-    )
-    blanks = (
-        timed.groupBy("equipment_id")
-        .agg(*named(first_step=f"-{floor_div('-min(tick)', width)}", last_step=floor_div("max(tick)", width)))
+    tasks = tasks_for(readings.sparkSession, readings.count())
+    points = _outer_points(timed, list(values), width, tasks)
+    if tasks:
+        points = points.repartition(tasks, "equipment_id")
+
+    # Each time stands for the grid from itself until just before the next time.
+    in_order = "OVER (PARTITION BY equipment_id ORDER BY tick)"
+    so_far = "OVER (PARTITION BY equipment_id ORDER BY tick ROWS UNBOUNDED PRECEDING)"
+    around = {"last_tick": f"coalesce(lead(tick) {in_order} - 1, tick)"}
+    for value in values:
+        point = f"IF({value} IS NULL, NULL, named_struct('tick', tick, 'value', {value}))"
+        around[f"before_{value}"] = f"last({point}) IGNORE NULLS {so_far}"
+        around[f"after_{value}"] = f"lead({point}) IGNORE NULLS {in_order}"
+    first_step, last_step = f"-{floor_div('-tick', width)}", floor_div("last_tick", width)
+    piece_end = f"least(piece + {_STEPS_PER_PIECE - 1}, last_step)"
+    filled = {measure: _on_grid(value, f"grid * {width}", max_gap) for value, measure in values.items()}
+    return (
+        points.select("equipment_id", "tick", *named(around))
+        .selectExpr("*", f"{first_step} AS first_step", f"{last_step} AS last_step")
         .where("first_step <= last_step")
         .selectExpr("*", f"explode_outer(sequence(first_step, last_step, {_STEPS_PER_PIECE})) AS piece")
-        .selectExpr("equipment_id", "piece", f"least(piece + {_STEPS_PER_PIECE - 1}, last_step) AS piece_end")
-        .selectExpr("equipment_id", "explode_outer(sequence(piece, piece_end)) AS grid")
+        .selectExpr("*", f"explode_outer(sequence(piece, {piece_end})) AS grid")
+        .select("equipment_id", *named(grid_time=from_epoch_micros(f"grid * {width}")), *named(filled))
     )
+
+
+def _outer_points(timed: DataFrame, values: Sequence[str], width: int, tasks: int | None) -> DataFrame:
+    """The mean values at the times that are first or last in their part of a step: of all, or of a measure's."""
+    part = {"step": floor_div("tick", width), "part": f"pmod(hash(tick), {_PARTS_PER_STEP})"}
+    keys = ["equipment_id", *part]
+    in_part = f"OVER (PARTITION BY {', '.join(keys)})"
+    ticks = ["tick", *(f"IF({value} IS NULL, NULL, tick)" for value in values)]
+    ends = ", ".join(f"{end}({tick}) {in_part}" for tick in ticks for end in ("min", "max"))
+    mean = "IF(size({0}) < 2, get({0}, 0), aggregate(sort_array({0}), 0D, (total, one) -> total + one) / size({0}))"
     return (
-        values.unionByName(blanks, allowMissingColumns=True)
-        .groupBy("equipment_id", *named(grid_time=from_epoch_micros(f"grid * {width}")))
-        .agg(*named({name: f"max(IF(measure = {number}, value, NULL))" for number, name in enumerate(measures)}))
+        dealt(timed.select("*", *named(part)), keys, tasks)
+        .groupBy(*keys, "tick")
+        .agg(*named({value: mean.format(f"collect_set({value})") for value in values}))
+        .selectExpr("equipment_id", "tick", *values, f"tick IN ({ends}) AS is_outer")
+        .where("is_outer")
+        .drop("is_outer")
     )
+
+
+def _on_grid(value: str, tick: str, max_gap: timedelta) -> str:
+    """A measure at a time, from its last point up to that time and its first point after it."""
+    before, after = f"before_{value}", f"after_{value}"
+    share = f"(({tick} - {before}.tick) / ({after}.tick - {before}.tick))"
+    return f"""CASE
+        WHEN {before}.tick = {tick} THEN {before}.value
+        WHEN {after}.tick - {before}.tick <= {in_micros(max_gap)}
+        THEN {before}.value + ({after}.value - {before}.value) * {share} END"""

@@ -1,6 +1,6 @@
 """Joins and running totals that stay parallel when one key holds much of the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,12 @@ _SALTS_PER_TASK = 16
 # Enough tasks to keep a very large cluster busy, and few enough that their sketches fit one task.
 _MAX_PARTIAL_SKETCHES = 16_000
 
+# A task groups or sorts this many readings in a few hundred MB.
+ROWS_PER_TASK = 400_000
+
+# More tasks than this would strain the driver. Beyond it, tasks grow and spill instead.
+_MAX_TASKS = 200_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle."""
@@ -29,9 +35,8 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MAX_PARTIAL_SKETCHES)
 
 
-def _hot_keys(rows: DataFrame, key_hash: str, sizes: DataFrame | None) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, key_hash: str, sizes: DataFrame | None, tasks: int) -> dict[int, int]:
     """The hashes of the keys that fill half a task or more, each with the number of salts it needs."""
-    tasks = shuffle_partitions(rows.sparkSession)
     most = min(2 * tasks, _MAX_HOT_KEYS)
     if sizes is None:
         sketch = f"approx_top_k({key_hash}, {most}, {max(4 * most, 256)})"
@@ -59,7 +64,7 @@ def salted_join(
         raise ValueError(f"The keys {list(keys)} must have the same types on both sides")
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     on = list(keys)
-    if hot := _hot_keys(rows, key_hash, sizes):
+    if hot := _hot_keys(rows, key_hash, sizes, shuffle_partitions(rows.sparkSession)):
         is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
         salts = f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})[{key_hash}]"
         rows = rows.selectExpr("*", f"IF({is_hot}, pmod(hash(spark_partition_id(), *), {salts}), 0) AS salt")
@@ -69,6 +74,35 @@ def salted_join(
     return joined.selectExpr(*map(quoted, dict.fromkeys(rows.columns + joined.columns))).drop("salt")
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int | None:
+    """How many tasks hold the rows at ``ROWS_PER_TASK`` each, or None if they are too few to need a plan."""
+    if row_count <= ROWS_PER_TASK:
+        return None
+    return max(min(ceil(row_count / ROWS_PER_TASK), _MAX_TASKS), spark.sparkContext.defaultParallelism)
+
+
+def dealt(
+    rows: DataFrame,
+    keys: Sequence[str],
+    tasks: int | None,
+    merge_copies: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+) -> DataFrame:
+    """Deal the rows by their keys to ``tasks`` tasks, where a grouping or window that has those keys then runs.
+
+    Left to itself, a grouping holds a whole input split in memory, and then a fixed share of the table.
+    One pass over the keys finds the hot ones. If there are any, ``merge_copies`` first thins out the rows
+    under a salt, so copies of one row never fill a task. It must group by the columns that it doesn't know.
+    """
+    if tasks is None:
+        return rows
+    keys = [quoted(key) for key in keys]
+    key_hash = f"xxhash64({', '.join(keys)})"
+    if hot := _hot_keys(rows, key_hash, None, tasks):
+        salt = f"IF({key_hash} IN ({', '.join(f'{key}L' for key in hot)}), spark_partition_id(), 0) AS _salt"
+        rows = merge_copies(rows.selectExpr("*", salt).repartition(tasks, *keys, "_salt")).drop("_salt")
+    return rows.repartition(tasks, *keys)
+
+
 def with_range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the rows into ranges of similar size along ``order``, numbered in the column ``slice``.
 
