@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from millwright.functions.clock import DAY, micros_between
 from millwright.functions.sql import named, present
+from millwright.operators.skew import dealt
 from millwright.operators.timeline import fitting_slices, intervals, state_runs
 from millwright.record import ADDRESS
 from millwright.sources.workspace import checkpointed
@@ -49,13 +50,14 @@ def stuck_sensors(
     A live signal jitters, so a flat one hints at a frozen sensor. Times without a value are
     skipped, and a time with two different values ends a period.
     """
+    slices = fitting_slices(readings, "sensor_id", slice_width)
     reports = (
-        readings.where(present(*ADDRESS, measure))
+        dealt(readings.where(present(*ADDRESS, measure)).select(*ADDRESS, measure), ADDRESS, slices.tasks)
         .groupBy(*ADDRESS)
         .agg(*named(stuck_value=f"IF(min({measure}) = max({measure}), double(min({measure})), NULL)"))
     )
     return (
-        state_runs(reports, "sensor_id", "stuck_value", fitting_slices(readings, "sensor_id", slice_width))
+        state_runs(reports, "sensor_id", "stuck_value", slices)
         .where(f"{present('stuck_value')} AND moments >= {min_reports}")
         .selectExpr("sensor_id", "started_at", "last_at", "moments AS reports", "stuck_value", "ended_at AS freed_at")
     )

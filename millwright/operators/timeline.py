@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.clock import DAY, HOUR, MINUTE, slice_number
 from millwright.functions.sql import named, present
+from millwright.operators.skew import tasks_for
 
 # A task sorts this many moments in a few seconds.
 MAX_SLICE_MOMENTS = 1_000_000
@@ -30,11 +31,13 @@ class TimeSlices:
     """Slices of time of one ``width`` for the rows that meet the condition ``busy``.
 
     Other rows get slices ``stretch`` times as wide, each under the number of its first narrow slice.
+    A large table also has a number of ``tasks`` that its slices need between them.
     """
 
     width: timedelta
     busy: str = "true"
     stretch: int = 1
+    tasks: int | None = None
 
     def assign(self, rows: DataFrame, time: str = "reading_time") -> DataFrame:
         """Add ``slice``, the number of the slice that holds each row's time."""
@@ -43,14 +46,19 @@ class TimeSlices:
             number = f"IF({self.busy}, {number}, {slice_number(time, self.width * self.stretch)} * {self.stretch})"
         return rows.selectExpr("*", f"{number} AS slice")
 
+    def deal(self, rows: DataFrame, key: str) -> DataFrame:
+        """Bring each key's slice together. A larger table gets more tasks, not larger ones."""
+        return rows.repartition(self.tasks, key, "slice") if self.tasks else rows.repartition(key, "slice")
+
 
 def fitting_slices(readings: DataFrame, key: str, widest: timedelta = DAY, narrowest: timedelta = MINUTE) -> TimeSlices:
     """Slices of ``widest``, narrowed for the keys that would have more than about ``MAX_SLICE_MOMENTS`` in one.
 
     A small table needs only its row count. A large one costs a scan of two columns per width tried.
     """
-    slices = TimeSlices(widest)
-    if readings.count() <= MAX_SLICE_MOMENTS:
+    size = readings.count()
+    slices = TimeSlices(widest, tasks=tasks_for(readings.sparkSession, size))
+    if size <= MAX_SLICE_MOMENTS:
         return slices
     timed = readings.where(present(key, "reading_time"))
     for width in _NARROWER_WIDTHS:
@@ -58,7 +66,7 @@ def fitting_slices(readings: DataFrame, key: str, widest: timedelta = DAY, narro
             busy = _busy_keys(slices.assign(timed.where(slices.busy)), key)
             if busy is None:
                 break
-            slices = TimeSlices(width, busy, widest // width)
+            slices = TimeSlices(width, busy, widest // width, slices.tasks)
     return slices
 
 
@@ -87,10 +95,10 @@ def state_runs(moments: DataFrame, key: str, state: str, slices: TimeSlices) ->
         "1L AS moments",
         "CAST(NULL AS timestamp_ntz) AS ended_at",
     )
-    runs = _fuse(pieces, key, state)
+    runs = _fuse(slices.deal(pieces, key), key, state)
     # Only a slice's first and last run can reach beyond it. They meet in the key's null slice.
     regrouped = runs.withColumn("slice", F.expr("IF(run_no > 1 AND ended_at IS NOT NULL, slice, NULL)"))
-    return _fuse(regrouped.drop("run_no"), key, state).drop("slice", "run_no")
+    return _fuse(slices.deal(regrouped.drop("run_no"), key), key, state).drop("slice", "run_no")
 
 
 def _fuse(pieces: DataFrame, key: str, state: str) -> DataFrame:

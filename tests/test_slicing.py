@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from millwright.functions.clock import DAY, HOUR, MINUTE
-from millwright.operators import floor, reliability, sensors, statistics, timeline, vibration
+from millwright.operators import floor, reliability, sensors, skew, statistics, timeline, vibration
 from millwright.operators.graph import connected_components
 from millwright.queries import profiling_sql, reliability_sql
 from millwright.sources import landing
@@ -95,6 +95,22 @@ def test_results_stay_the_same_when_crowded_slices_are_narrowed(spark, monkeypat
     assert_same_rows(operator(landing.readings(spark, odd_dir)), duck(odd_dir, statement))
 
 
+@pytest.mark.parametrize(
+    "operator, source, statement",
+    [
+        (sensors.stuck_sensors, landing.both_feeds, reliability_sql.STUCK_SENSORS),
+        (reliability.fault_episodes, landing.readings, reliability_sql.FAULT_EPISODES),
+    ],
+    ids=["stuck sensors", "episodes"],
+)
+def test_runs_are_found_in_as_many_tasks_as_the_table_needs(spark, monkeypatch, odd_dir, operator, source, statement):
+    readings = source(spark, odd_dir)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", readings.count() // 20)
+    runs = operator(readings)
+    assert runs.rdd.getNumPartitions() >= 20
+    assert_same_rows(runs, duck(odd_dir, statement))
+
+
 def test_a_span_must_be_whole_slices(spark):
     with pytest.raises(ValueError, match="whole number of slices"):
         reliability.trigger_lead_time(frame(spark, []), look_back=30 * HOUR)
