@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame
 
 from millwright.functions.sql import literal, named, quoted, text_array
 from millwright.operators.histograms import histograms, moments, quantiles
+from millwright.operators.skew import dealt, tasks_for
 from millwright.record import CATEGORY_COLUMNS, MEASURE_COLUMNS
 
+# Far more lots than tasks, so that they fill the tasks evenly.
+_LOTS = 1 << 24
+
 _QUARTILES = (0.25, 0.5, 0.75)
 _SUMMARY = pa.schema(
     {"field_name": pa.string(), "count": pa.int64()}
@@ -56,8 +60,19 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 
 def distinct_records(rows: DataFrame) -> DataFrame:
-    """Each different row once, with its number of ``copies``. Copies merge before the shuffle."""
-    return rows.groupBy(*map(quoted, rows.columns)).agg(*named(copies="count(*)"))
+    """Each different row once, with its number of ``copies``.
+
+    A large table is dealt by hash to as many tasks as its size needs, which takes a count and a look for
+    rows with very many copies. The hash only picks the task: rows are compared field by field.
+    """
+    fields = [quoted(column) for column in rows.columns]
+    lots = rows.selectExpr("*", f"pmod(hash({', '.join(fields)}), {_LOTS}) AS _lot", "1L AS _copies")
+    together = dealt(lots, ["_lot"], tasks_for(rows.sparkSession, rows.count()), _merge_copies)
+    return _merge_copies(together).selectExpr(*fields, "_copies AS copies")
+
+
+def _merge_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*map(quoted, rows.drop("_copies").columns)).agg(*named(_copies="sum(_copies)"))
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:
@@ -105,8 +120,8 @@ def numeric_summary(rows: DataFrame, fields: Sequence[str] = MEASURE_COLUMNS, to
 def profile_report(rows: DataFrame) -> DataFrame:
     """Per field: its nulls, distinct values and commonest value's count, beside the table's size.
 
-    The table is read once. Values are counted over the distinct records, weighted by their
-    copies, so the same pass yields the number of distinct records.
+    Values are counted over the distinct records, weighted by their copies. So once
+    ``distinct_records`` has sized its tasks, one pass over the table yields every figure.
     """
     values = per_value(distinct_records(rows), rows.columns, holders="sum(copies)", records="count(*)")
     figures = {

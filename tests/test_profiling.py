@@ -7,7 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from millwright.operators import profiling, quality, sketches, statistics
+from millwright.operators import profiling, quality, sketches, skew, statistics
 from millwright.queries import profiling as queries
 from millwright.queries.common import raw_records, records
 from millwright.record import FIELDS, MEASURE_COLUMNS, RECORD_COLUMNS
@@ -169,3 +169,12 @@ def test_equipment_quantiles_are_close(spark, data_dir):
         assert count == len(ordered)
         assert_ranks(ordered, estimates, [0.5, 0.95, 0.99], count / 200 + 1)
     assert not values
+
+
+def test_distinct_records_are_held_by_as_many_tasks_as_the_table_needs(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    fields = ["IF(id % 3 = 0, NULL, id) AS `a.b`", "IF(id % 2 = 0, 0D, double('-0.0')) AS zero", "double('nan') AS x"]
+    rows = spark.range(9000, numPartitions=16).selectExpr(*fields)
+    tasks = profiling.distinct_records(rows).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(row["count"] for row in tasks.collect()) <= 500
+    assert_same_rows(profiling.duplicate_rows(rows), [(9000, 6001, 2999)])
