Scan a small CSV file once when landing it

Symptom: incremental_landing opened and read every new CSV file twice, only to number its lines.
Evidence: each run had a second text scan that counts lines per split, even for files of one split. On 0.03 GB the query read 6,363,811 rows in 173 stages.
Fix: only files too large for one task are counted split by split; the others are numbered in the scan that stores them.
Effect: at 1 GB of input CPU 1276 -> 744 s, shuffle 1.86 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.22 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5389 -> 2803 s, shuffle 11.78 -> 11.80 GB, spill 0.00 -> 0.00 GB, read 28.76 -> 21.61 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 858 -> 1138 s, shuffle 1.86 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.22 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -29,9 +29,14 @@ def _sql_type(inferred_type: str) -> str:
     return "timestamp_ntz" if inferred_type == "timestamp" else inferred_type
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Turn ``read_text_lines`` into the shape of the line archive. A large file is numbered split by split."""
-    counted = running_totals(text.withColumnRenamed("split", "slice"), ["file_id"], ["place"], lines="1")
+def number_lines(text: DataFrame, large: str = "true") -> DataFrame:
+    """Turn ``read_text_lines`` into the shape of the line archive.
+
+    A file that meets the condition ``large`` is numbered split by split, which takes a second scan to count
+    each split's lines. Any other is numbered whole, in one task.
+    """
+    sliced = text.selectExpr("*", f"IF({large}, split, 0) AS slice")
+    counted = running_totals(sliced, ["file_id"], ["split", "place"], divided=large, lines="1")
     return counted.selectExpr("file_id", "running_lines - 1 AS line_no", "line_text")
 
 

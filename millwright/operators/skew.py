@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.functions.sql import named, quoted
 from millwright.sources.workspace import checkpointed
@@ -112,12 +113,17 @@ def with_range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return checkpointed(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS slice"))
 
 
-def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: str) -> DataFrame:
+def running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], divided: str | None = None, **amounts: str
+) -> DataFrame:
     """Add ``running_<name>`` and ``total_<name>`` for each amount, without sorting a group in one task.
 
     The rows need a ``slice`` column that never falls along ``order``, and group columns without
     nulls. Each slice adds up its own rows and starts from the totals of the slices before it,
     so only one row per slice meets in a group's task. Rows that tie share a running total.
+
+    The slices' totals cost a second pass over the rows. If only the groups that meet some condition
+    have several slices, pass it as ``divided``, and that pass skips the others.
     """
 
     def window(partition: Sequence[str], rest: str = "") -> str:
@@ -127,7 +133,8 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     earlier_slices = window(group, "ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     so_far_in_slice = window(sliced, f"ORDER BY {', '.join(order)}")
     offsets = (
-        rows.groupBy(sliced)
+        rows.where(divided or "true")
+        .groupBy(sliced)
         .agg(*named({name: f"sum({amount})" for name, amount in amounts.items()}))
         .selectExpr(
             *sliced,
@@ -135,5 +142,10 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str],
             *(f"sum({name}) {window(group)} AS total_{name}" for name in amounts),
         )
     )
+    joined = rows.join(offsets, sliced, "left" if divided else "inner")
+    if divided:
+        undivided = {f"before_{name}": "0" for name in amounts}
+        undivided |= {f"total_{name}": f"sum({amount}) {window(sliced)}" for name, amount in amounts.items()}
+        joined = joined.withColumns({name: F.expr(f"coalesce({name}, {value})") for name, value in undivided.items()})
     running = [f"before_{name} + sum({amount}) {so_far_in_slice} AS running_{name}" for name, amount in amounts.items()]
-    return rows.join(offsets, sliced).selectExpr("*", *running).drop("slice", *(f"before_{name}" for name in amounts))
+    return joined.selectExpr("*", *running).drop("slice", *(f"before_{name}" for name in amounts))

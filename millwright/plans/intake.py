@@ -2,6 +2,7 @@
 
 import logging
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from millwright.operators.csv_checks import number_lines
 from millwright.record import RECORD_COLUMNS
 from millwright.sources import landing
 from millwright.sources.archive import parse_lines
-from millwright.sources.csv_files import list_files, read_text_lines, small_files_packed
+from millwright.sources.csv_files import list_files, read_text_lines, small_files_packed, split_size
 from millwright.sources.filesystem import committed_numbers, holds_only, mark_committed
 from millwright.sources.sinks import is_complete, replace_table, write_table
 
@@ -56,13 +57,12 @@ def _land_listed(
         if not backlog:
             register = landing.deliveries(spark, data_dir) if run > 1 else None
             chosen = replace_table(_next_files(listed, register, run, files_per_run), f"{runs}/{run}")
-            paths = [_without_wildcards(row.file_name) for row in chosen.select("file_name").collect()]
-            if not paths:
+            sizes = dict(chosen.select("file_name", "file_size").collect())
+            if not sizes:
                 return made
-            log.info("Landing %d files in run %d", len(paths), run)
-            text = read_text_lines(spark, paths).withColumnRenamed("file_id", "uri")
-            write_table(number_lines(text.join(F.broadcast(chosen), "uri")), folder[landing.CSV_LINES])
-            backlog = len(paths) == files_per_run
+            log.info("Landing %d files in run %d", len(sizes), run)
+            write_table(_numbered_lines(spark, chosen, sizes), folder[landing.CSV_LINES])
+            backlog = len(sizes) == files_per_run
 
         # The rest comes from the stored lines, so it agrees with them even if the files have changed again.
         chosen, lines = spark.read.parquet(f"{runs}/{run}"), spark.read.parquet(folder[landing.CSV_LINES])
@@ -77,6 +77,17 @@ def _land_listed(
             return made
 
 
+def _numbered_lines(spark: SparkSession, chosen: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """The lines of the chosen files. Only a file that is too large for one task is scanned twice."""
+    limit = split_size(spark, sum(sizes.values()))
+    scans = []
+    for large in (False, True):
+        if paths := [_without_wildcards(name) for name, size in sizes.items() if (size > limit) == large]:
+            scans.append(read_text_lines(spark, paths).withColumn("is_large", F.lit(large)))
+    text = reduce(DataFrame.union, scans).withColumnRenamed("file_id", "uri")
+    return number_lines(text.join(F.broadcast(chosen), "uri"), large="is_large")
+
+
 def _next_files(listed: DataFrame, register: DataFrame | None, run: int, most: int) -> DataFrame:
     """The oldest files that differ from their last landed version, as rows of the register with their ``uri``."""
     version = "struct(file_size, arrived_at)"

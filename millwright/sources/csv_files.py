@@ -76,6 +76,14 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def split_size(spark: SparkSession, total_size: int) -> int:
+    """About how many bytes Spark gives a task when it scans files of this total size. It splits no smaller file."""
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    least = in_bytes(spark.conf.get("spark.sql.files.openCostInBytes"))
+    most = in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    return min(most, max(least, total_size // spark.sparkContext.defaultParallelism))
+
+
 def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every ``line_text`` with its file's path (``file_id``), the start of its ``split``, and its ``place`` in that."""
     return spark.read.text(path, recursiveFileLookup=True).selectExpr(

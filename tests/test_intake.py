@@ -1,7 +1,10 @@
 """Landing plain CSV files. The files and their broken lines are made up."""
 
 import os
+import re
+from collections import Counter
 from datetime import UTC
+from unittest import mock
 
 import pytest
 
@@ -105,6 +108,42 @@ def test_small_files_share_their_tasks_whatever_the_settings_of_the_session(spar
     assert spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
 
 
+@pytest.mark.parametrize(
+    "files, scans", [({"small": 1}, {"small": 1}), ({"small": 1, "large": 100}, {"small": 1, "large": 2})]
+)
+def test_only_files_larger_than_a_task_are_scanned_twice(spark, settings, capsys, tmp_path, files, scans):
+    settings("spark.sql.files.maxPartitionBytes", "2k")
+    settings("spark.sql.maxMetadataStringLength", 10_000)
+    for name, lines in files.items():
+        deliver(tmp_path / "csv" / name, 1, *lines * [csv_line()])
+    with mock.patch.object(intake, "write_table", wraps=intake.write_table) as writes:
+        land_csv_files(spark, str(tmp_path / "csv"), str(tmp_path / "landing"))
+    for write in writes.call_args_list:
+        write.args[0].explain()
+    assert Counter(re.findall(r"FileScan text.*/csv/(\w+)", capsys.readouterr().out)) == scans
+
+
+@pytest.mark.parametrize("limit", [0, 2000, 10**6], ids=["by split", "both ways", "whole"])
+def test_large_small_and_odd_files_keep_their_line_numbers(spark, settings, monkeypatch, tmp_path, limit):
+    settings("spark.sql.files.maxPartitionBytes", 2000)
+    monkeypatch.setattr(intake, "split_size", lambda *_: limit)
+    folder, data = tmp_path / "csv", str(tmp_path / "landing")
+    files = {
+        "large": [csv_line(sensor_id=str(number)) for number in range(100)],
+        "repeats": [csv_line(), "", csv_line(), " ", ",,,"],
+        "header only": [],
+    }
+    for name, lines in files.items():
+        deliver(folder / name, 1, *lines)
+    (folder / "line ends").write_bytes(b"\na\r\nb\rc\n")
+    land_csv_files(spark, str(folder), data)
+
+    expected = [(name, *line) for name, lines in files.items() for line in enumerate([HEADER, *lines])]
+    expected += [("line ends", *line) for line in enumerate(["", "a", "b", "c"])]
+    stored = landing.csv_lines(spark, data).join(landing.deliveries(spark, data), "file_id")
+    assert_same_rows(stored.selectExpr("substring_index(file_name, '/', -1)", "line_no", "line_text"), expected)
+
+
 @pytest.mark.parametrize("step", ["number_lines", "parse_lines", "mark_committed"])
 def test_a_stopped_run_is_finished_without_losing_or_doubling_rows(spark, tmp_path, step):
     folder, data = tmp_path / "csv", str(tmp_path / "landing")

@@ -50,6 +50,15 @@ def test_running_totals_carry_across_many_ranges(spark, settings, odd_dir, opera
     assert_same_rows(operator(landing.readings(spark, odd_dir)), duck(odd_dir, statement))
 
 
+def test_running_totals_are_the_same_when_undivided_groups_skip_the_second_pass(spark):
+    rows = [("a", 0, 1, 5), ("a", 1, 2, 6), ("b", 0, 1, 7), ("b", 0, 1, 7), ("b", 0, 2, None), ("c", 0, 1, None)]
+    amounts = frame(spark, rows, "name string, slice int, place int, amount int")
+    assert_same_rows(
+        skew.running_totals(amounts, ["name"], ["place"], divided="name = 'a'", paid="amount"),
+        skew.running_totals(amounts, ["name"], ["place"], paid="amount"),
+    )
+
+
 @pytest.mark.parametrize(
     "hours_apart, limits, expected",
     [
