Shuffle most moments once, not three times, for trailing windows

Symptom: rolling_vibration_alerts wrote and read 340 MB of shuffle for 74 MB of input.
Evidence: every moment moved at its own time and again at its expiry (131 MB), and once more for the daily totals (51 MB).
Fix: move each machine's history in blocks of eight spans, with the span before, and make the expiring copies and daily totals inside the task. Busy machines still go slice by slice, and tasks grow in number with the table. trigger_lead_time shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 745 -> 756 s, shuffle 3.62 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 508 -> 268 MB; at 6 GB of input CPU 3304 -> 2926 s, shuffle 22.84 -> 11.60 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.45 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 474 -> 436 MB; with hot keys, at 1 GB of input CPU 686 -> 741 s, shuffle 3.35 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 512 -> 268 MB.

@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from millwright.functions.clock import DAY, HOUR, MINUTE, slice_number
 from millwright.functions.sql import named, present
 from millwright.operators.skew import tasks_for
+from millwright.sources.workspace import checkpointed
 
 # A task sorts this many moments in a few seconds.
 MAX_SLICE_MOMENTS = 1_000_000
 
+# Groups are hashed to tasks, which fill evenly only if each has room for many.
+_GROUPS_PER_TASK = 50
+
 # With more busy keys than this, every key is treated as busy.
 MAX_NAMED_KEYS = 1000
 
@@ -73,13 +77,34 @@ def fitting_slices(readings: DataFrame, key: str, widest: timedelta = DAY, narro
 def _busy_keys(sliced: DataFrame, key: str) -> str | None:
     """A condition that every key with a crowded slice meets, or None if there is no such key."""
     sizes = sliced.groupBy(key, "slice").agg(*named(moments="approx_count_distinct(reading_time, 0.2)"))
-    crowded = sizes.where(f"moments > {MAX_SLICE_MOMENTS}").selectExpr(f"xxhash64({key})").distinct()
-    hashes = [f"{row[0]}L" for row in crowded.take(MAX_NAMED_KEYS + 1)]
+    return _any_of(sizes.where(f"moments > {MAX_SLICE_MOMENTS}"), key)
+
+
+def _any_of(rows: DataFrame, key: str) -> str | None:
+    """A condition of bounded length that every key of the rows meets, or None if there are no rows."""
+    hashes = [f"{row[0]}L" for row in rows.selectExpr(f"xxhash64({key})").distinct().take(MAX_NAMED_KEYS + 1)]
     if not hashes:
         return None
     return f"xxhash64({key}) IN ({', '.join(hashes)})" if len(hashes) <= MAX_NAMED_KEYS else "true"
 
 
+@dataclass(frozen=True)
+class KeyLoad:
+    """A table's number of ``rows``, a condition that its ``busy`` keys meet, and how many rows meet it."""
+
+    rows: int
+    busy: str
+    busy_rows: int
+
+
+def key_load(rows: DataFrame, key: str, *within: str) -> KeyLoad:
+    """Find the keys whose rows, or whose rows ``within`` some group, are too many to keep together. One scan."""
+    sizes = checkpointed(rows.groupBy(key, *within).count())
+    busy = _any_of(sizes.where(f"count > {MAX_SLICE_MOMENTS // _GROUPS_PER_TASK}"), key) or "false"
+    total, busy_total = sizes.selectExpr("sum(count)", f"sum(IF({busy}, count, 0))").first()
+    return KeyLoad(total or 0, busy, busy_total or 0)
+
+
 def state_runs(moments: DataFrame, key: str, state: str, slices: TimeSlices) -> DataFrame:
     """One row per maximal run of the same state, from one row per key and time.
 

@@ -4,6 +4,9 @@ Spark's sliding frame adds up the whole span again for every row, in one task pe
 is cut into slices, and a span is put together from three parts: the start of the moment's own
 slice, the whole slices before that, and the end of the slice one span ago. The first and last
 are frames that only grow, within one key and slice; the middle needs one row per slice.
+
+Slices are shuffled in blocks, each with a copy of the span before it, so a task has all three parts at
+hand. A busy key's blocks are single slices, which are sent the slice one span ago and their middle.
 """
 
 from dataclasses import dataclass
@@ -15,13 +18,18 @@ from pyspark.sql import functions as F
 
 from millwright.functions import spread
 from millwright.functions.clock import DAY, MINUTE, epoch_micros, in_micros
-from millwright.functions.sql import evaluated_once, named
-from millwright.operators.timeline import fitting_slices
+from millwright.functions.numeric import floor_div
+from millwright.functions.sql import evaluated_once, named, present
+from millwright.operators.skew import shuffle_partitions, tasks_for
+from millwright.operators.timeline import TimeSlices, fitting_slices, key_load
 from millwright.sources.workspace import checkpointed
 
 # Every slice merges all those of one span, so that work grows with the square of their number.
 _NARROWEST_SLICE = 10 * MINUTE
 
+# One span in so many is shuffled twice. Longer blocks would make more keys busy.
+_SPANS_PER_BLOCK = 8
+
 
 class Summary(Protocol):
     """A mergeable description of some rows, held in a struct. Null describes no rows."""
@@ -102,29 +110,66 @@ def trailing(
     """
     if span < slice_width or span % slice_width:
         raise ValueError(f"A span of {span} is not a whole number of slices of {slice_width}")
-    slices = fitting_slices(moments, key, slice_width, _NARROWEST_SLICE)
-    steps = span // slices.width
     aggregates = [column for column in moments.columns if column not in (key, "reading_time", "part")]
+    moments = moments.where(present(key, "reading_time"))
+    load = key_load(TimeSlices(span * _SPANS_PER_BLOCK).assign(moments), key, "slice")
+    slices = fitting_slices(moments.where(load.busy), key, slice_width, _NARROWEST_SLICE)
+    steps = span // slices.width
+
+    # A block has the number of its first slice. A moment goes to its own, and to the one in which it expires.
+    own, later = (
+        f"IF({load.busy}, {number}, {floor_div(number, steps * _SPANS_PER_BLOCK)} * {steps * _SPANS_PER_BLOCK})"
+        for number in ("slice", f"slice + {steps}")
+    )
+    sliced = slices.assign(moments)
+    middles = _whole_slices_before(sliced.where(load.busy), key, summary, steps - 1).selectExpr("*", "slice AS block")
+    sent = sliced.selectExpr("*", f"explode(array_distinct(array({own}, {later}))) AS block")
+    blocks = _deal_blocks(sent.unionByName(middles, allowMissingColumns=True), key, 2 * load.rows)
 
     # Each moment appears at its own time, and again one span later, when it is about to expire.
-    placed = slices.assign(moments).selectExpr("*", f"{epoch_micros('reading_time')} AS tick")
-    ends = placed.selectExpr("*", "explode(array(false, true)) AS expiring").selectExpr(
-        key,
-        f"IF(expiring, slice + {steps}, slice) AS slice",
-        f"IF(expiring, tick + {in_micros(span)}, tick) AS tick",
-        "IF(expiring, part, NULL) AS oldest",
-        *(f"IF(expiring, NULL, {column}) AS {column}" for column in ("reading_time", "part", *aggregates)),
+    ends = (
+        blocks.selectExpr("*", f"{epoch_micros('reading_time')} AS tick")
+        .selectExpr("*", "explode(array(false, true)) AS expiring")
+        .where(f"IF(expiring, block = {later}, slice + {steps} > block)")
+        .selectExpr(
+            key,
+            "block",
+            f"IF(expiring, slice + {steps}, slice) AS slice",
+            f"IF(expiring, tick + {in_micros(span)}, tick) AS tick",
+            "IF(expiring, part, NULL) AS oldest",
+            "middle",
+            *(f"IF(expiring, NULL, {column}) AS {column}" for column in ("reading_time", "part", *aggregates)),
+        )
     )
-    in_order = f"PARTITION BY {key}, slice ORDER BY tick"
-    ends = summary.running(ends, "oldest", f"{in_order} DESC, reading_time NULLS FIRST", "ROWS UNBOUNDED PRECEDING")
-    ends = ends.where("reading_time IS NOT NULL")
-    ends = summary.running(ends, "part", in_order, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    return (
+        _parts_of_spans(ends, key, summary, steps - 1)
+        .where(f"reading_time IS NOT NULL AND block = {own}")
+        .selectExpr("*", f"{evaluated_once(summary.merged('oldest', 'middle'))} AS older")
+        .selectExpr(key, "reading_time", *aggregates, f"{evaluated_once(summary.merged('older', 'newest'))} AS recent")
+    )
+
+
+def _deal_blocks(rows: DataFrame, key: str, sorted_rows: int) -> DataFrame:
+    """Bring each key's block together, in as many tasks as the rows that they will sort need."""
+    if tasks := tasks_for(rows.sparkSession, sorted_rows):
+        return rows.repartition(max(tasks, shuffle_partitions(rows.sparkSession)), key, "block")
+    return rows.repartition(key, "block")
 
-    middles = _whole_slices_before(slices.assign(moments), key, summary, steps - 1)
+
+def _parts_of_spans(ends: DataFrame, key: str, summary: Summary, whole_slices: int) -> DataFrame:
+    """Summarise the ``oldest``, ``middle`` and ``newest`` part of each moment's span, within its block."""
+    in_slice = f"PARTITION BY {key}, block, slice"
+    in_order = f"{in_slice} ORDER BY tick"
+    ends = summary.running(ends, "oldest", f"{in_order} DESC, reading_time NULLS FIRST", "ROWS UNBOUNDED PRECEDING")
+    ends = ends.where("reading_time IS NOT NULL OR middle IS NOT NULL")
+    # The last moment of a slice holds its total, and works out the middle for all the others.
+    totals = "IF(is_last, part, NULL)"
+    middle = _merged_slices_before(totals, dict(ends.dtypes)["part"], f"{key}, block", summary, whole_slices)
     return (
-        ends.join(middles, [key, "slice"])
-        .selectExpr("*", f"{evaluated_once(summary.merged('oldest', 'middle'))} AS earlier")
-        .selectExpr(key, "reading_time", *aggregates, f"{evaluated_once(summary.merged('earlier', 'part'))} AS recent")
+        summary.running(ends, "part", in_order, "ROWS UNBOUNDED PRECEDING")
+        .selectExpr("*", f"lag(part) OVER ({in_order}) AS newest", f"lead(tick) OVER ({in_order}) IS NULL AS is_last")
+        .withColumn("middle", F.expr(f"IF(is_last, {middle}, middle)"))
+        .withColumn("middle", F.expr(f"first(middle) IGNORE NULLS OVER ({in_slice})"))
     )
 
 
@@ -133,8 +178,13 @@ def _whole_slices_before(sliced: DataFrame, key: str, summary: Summary, count: i
     in_order = f"PARTITION BY {key}, slice ORDER BY reading_time"
     so_far = summary.running(sliced, "part", in_order, "ROWS UNBOUNDED PRECEDING")
     totals = so_far.groupBy(key, "slice").agg(*named(part="max_by(part, reading_time)"))
-    nothing = f"CAST(NULL AS {dict(totals.dtypes)['part']})"
-    before = f"OVER (PARTITION BY {key} ORDER BY slice RANGE BETWEEN {count} PRECEDING AND 1 PRECEDING)"
-    parts = f"collect_list(part) {before}" if count else f"array({nothing})"
-    middle = f"aggregate({parts}, {nothing}, (a, b) -> {summary.merged('a', 'b')}) AS middle"
-    return totals.selectExpr(key, "slice", middle)
+    middle = _merged_slices_before("part", dict(totals.dtypes)["part"], key, summary, count)
+    return totals.selectExpr(key, "slice", f"{middle} AS middle")
+
+
+def _merged_slices_before(total: str, sql_type: str, group: str, summary: Summary, count: int) -> str:
+    """Window: the summary of the group's ``count`` slices before a row's own. One row of each has its ``total``."""
+    nothing = f"CAST(NULL AS {sql_type})"
+    before = f"OVER (PARTITION BY {group} ORDER BY slice RANGE BETWEEN {count} PRECEDING AND 1 PRECEDING)"
+    parts = f"collect_list({total}) {before}" if count else f"array({nothing})"
+    return f"aggregate({parts}, {nothing}, (a, b) -> {summary.merged('a', 'b')})"
