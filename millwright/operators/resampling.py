Thin out only busy equipment before resampling

Symptom: equipment_hourly_series wrote and read 110 MB of shuffle for 74 MB of input.
Evidence: all readings were shuffled to thin out bursts (65 MB), which removed only 11% of them, and then again by equipment (45 MB).
Fix: count the readings of each machine first. Only busy machines are thinned out; the others go straight to their one shuffle and sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 519 -> 416 s, shuffle 1.16 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.76 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 84 -> 50 MB; at 6 GB of input CPU 2249 -> 1541 s, shuffle 7.45 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 4.54 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 554 -> 440 s, shuffle 1.07 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -10,6 +10,7 @@ from millwright.functions.numeric import finite_or_null, floor_div
 from millwright.functions.sql import named, present, quoted
 from millwright.operators.reliability import MOMENT
 from millwright.operators.skew import dealt, tasks_for
+from millwright.operators.timeline import key_load
 
 # A grid is generated in pieces of this many steps, so that a stray time centuries away builds no huge array.
 _STEPS_PER_PIECE = 10_000
@@ -29,9 +30,9 @@ def regular_series(
     A measure's points are the times with a finite value; different values at one time are averaged. Between
     two points at most ``max_gap`` apart it is interpolated linearly. Elsewhere it is null.
 
-    Only the first and last points of each step can matter, and few others reach the equipment's window. So
-    the calendar, not the number of readings, bounds what a task holds of one piece of equipment. The grid
-    may be many times larger than the readings. It is made after the last shuffle, and never moves.
+    Readings are shuffled once, by equipment. Only the first and last points of each step can matter, so those
+    of busy equipment are thinned out first: the calendar, not their number, bounds what a task holds of them.
+    The grid may be many times larger than the readings. It is made after the last shuffle, and never moves.
     """
     width = in_micros(step)
     values = {f"value_{number}": measure for number, measure in enumerate(measures)}
@@ -41,12 +42,17 @@ def regular_series(
         # Adding zero makes one value of 0.0 and -0.0.
         *(f"double({finite_or_null(quoted(measure))}) + 0D AS {value}" for value, measure in values.items()),
     )
-    tasks = tasks_for(readings.sparkSession, readings.count())
-    points = _outer_points(timed, list(values), width, tasks)
-    if tasks:
-        points = points.repartition(tasks, "equipment_id")
+    load = key_load(timed, "equipment_id")
+    tasks, busy_tasks = (tasks_for(readings.sparkSession, count) for count in (load.rows, load.busy_rows))
+    thinned = _outer_points(timed.where(load.busy), list(values), width, busy_tasks)
+    rows = timed.where(f"NOT ({load.busy})").union(thinned)
+    rows = rows.repartition(tasks, "equipment_id") if tasks else rows.repartition("equipment_id")
+    # A window shares the sort of those below, where a grouping would hold the rows a second time.
+    sets = {value: f"collect_set({value}) OVER (PARTITION BY equipment_id, tick)" for value in values}
+    means = {value: _mean(value) for value in values}
+    points = rows.select("equipment_id", "tick", *named(sets)).select("equipment_id", "tick", *named(means))
 
-    # Each time stands for the grid from itself until just before the next time.
+    # The last row of each time stands for the grid from that time until just before the next.
     in_order = "OVER (PARTITION BY equipment_id ORDER BY tick)"
     so_far = "OVER (PARTITION BY equipment_id ORDER BY tick ROWS UNBOUNDED PRECEDING)"
     around = {"last_tick": f"coalesce(lead(tick) {in_order} - 1, tick)"}
@@ -74,17 +80,22 @@ def _outer_points(timed: DataFrame, values: Sequence[str], width: int, tasks: in
     in_part = f"OVER (PARTITION BY {', '.join(keys)})"
     ticks = ["tick", *(f"IF({value} IS NULL, NULL, tick)" for value in values)]
     ends = ", ".join(f"{end}({tick}) {in_part}" for tick in ticks for end in ("min", "max"))
-    mean = "IF(size({0}) < 2, get({0}, 0), aggregate(sort_array({0}), 0D, (total, one) -> total + one) / size({0}))"
     return (
         dealt(timed.select("*", *named(part)), keys, tasks)
-        .groupBy(*keys, "tick")
-        .agg(*named({value: mean.format(f"collect_set({value})") for value in values}))
-        .selectExpr("equipment_id", "tick", *values, f"tick IN ({ends}) AS is_outer")
+        .selectExpr("*", f"tick IN ({ends}) AS is_outer")
         .where("is_outer")
-        .drop("is_outer")
+        .groupBy(*keys, "tick")
+        .agg(*named({value: _mean(f"collect_set({value})") for value in values}))
+        .drop(*part)
     )
 
 
+def _mean(numbers: str) -> str:
+    """The mean of an array, whatever its order, or null if it is empty."""
+    total = f"aggregate(sort_array({numbers}), 0D, (total, one) -> total + one)"
+    return f"IF(size({numbers}) < 2, get({numbers}, 0), {total} / size({numbers}))"
+
+
 def _on_grid(value: str, tick: str, max_gap: timedelta) -> str:
     """A measure at a time, from its last point up to that time and its first point after it."""
     before, after = f"before_{value}", f"after_{value}"

@@ -1,11 +1,13 @@
 """The regular series on tables that take many tasks."""
 
-from millwright.operators import skew
+import pytest
+
+from millwright.operators import skew, timeline
 from millwright.operators.resampling import regular_series
 from millwright.queries import reliability_sql
 from millwright.sources import landing
 from tests.comparison import assert_same_rows, duck
-from tests.plant import reading, write_landing
+from tests.plant import INF, NAN, reading, write_landing
 
 
 def test_the_grid_is_never_shuffled_or_sorted(spark, odd_dir, capsys):
@@ -25,3 +27,37 @@ def test_bursts_copies_and_long_gaps_give_the_same_series_in_many_tasks(spark, m
     expected = duck(data_dir, reliability_sql.EQUIPMENT_HOURLY_SERIES)
     assert expected.num_rows == 10_012
     assert_same_rows(regular_series(landing.readings(spark, data_dir)), expected)
+
+
+def test_the_readings_of_quiet_equipment_are_shuffled_and_sorted_once(spark, odd_dir, capsys):
+    regular_series(landing.readings(spark, odd_dir)).explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "Sort [")] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 10**6], ids=["many tasks", "few tasks"])
+@pytest.mark.parametrize(
+    "slice_moments, named_keys, shuffles",
+    [(10**6, 9, 1), (5000, 9, 2), (5000, 0, 2)],
+    ids=["all quiet", "one busy", "all busy"],
+)
+def test_thinning_out_busy_equipment_keeps_the_series_of_odd_readings(
+    spark, monkeypatch, capsys, tmp_path, slice_moments, named_keys, shuffles, rows_per_task
+):
+    monkeypatch.setattr(timeline, "MAX_SLICE_MOMENTS", slice_moments)
+    monkeypatch.setattr(timeline, "MAX_NAMED_KEYS", named_keys)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", rows_per_task)
+    rows = [reading(n / 256, temperature_c=n if n % 97 == 5 else None, vibration_ms2=n / 8) for n in range(700)]
+    rows += [*400 * [reading(5, vibration_ms2=6.0)], *200 * [reading(equipment_id=None)], reading(reading_time=None)]
+    for name in ("EQ-1", "quiet", ""):
+        rows += [
+            reading(hours, equipment_id=name, vibration_ms2=value, current_a=None)
+            for hours in (3.5, 5, 8)
+            for value in (0.0, -0.0, hours, hours, 7.0, None, NAN, INF)
+        ]
+        rows += 2 * [reading(40, equipment_id=name, temperature_c=None, vibration_ms2=None, current_a=None)]
+    data_dir = write_landing(tmp_path, sensor_readings=rows)
+    series = regular_series(landing.readings(spark, data_dir))
+    series.explain()
+    assert capsys.readouterr().out.count("Exchange") >= shuffles
+    assert_same_rows(series, duck(data_dir, reliability_sql.EQUIPMENT_HOURLY_SERIES))
